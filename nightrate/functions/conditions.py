@@ -28,13 +28,18 @@ def all_present(columns: Iterable[str]) -> Column:
     return all_of(F.col(name).isNotNull() for name in columns)
 
 
-def is_missing(value: Column, data_type: DataType) -> Column:
-    """True for null, for NaN and for the empty string."""
+def missing_as_null(value: Column, data_type: DataType) -> Column:
+    """The value, with NaN and the empty string replaced by null."""
     if isinstance(data_type, StringType):
-        return value.isNull() | (value == "")
+        return F.when(value != "", value)
     if isinstance(data_type, (DoubleType, FloatType)):
-        return value.isNull() | F.isnan(value)
-    return value.isNull()
+        return F.nanvl(value, F.lit(None))
+    return value
+
+
+def is_missing(value: Column, data_type: DataType) -> Column:
+    """True for null, for NaN and for the empty string."""
+    return missing_as_null(value, data_type).isNull()
 
 
 def first_that_holds(cases: Mapping[str, Column], otherwise: str | None = None) -> Column:

@@ -4,12 +4,16 @@ Distances are derived from straight lines between points in space. Their order i
 great-circle distances, and neither the poles nor the date line need special care.
 """
 
+import itertools
+
+import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 EARTH_RADIUS_M = 6_371_008.8
 
 _HILBERT_BITS = 30
+_BITS_PER_STRIDE = 3
 # The Hilbert curve as a state machine, one line per orientation and one entry per quadrant (2x + y).
 # An entry is 4 * (the quadrant's place along the curve) + (the orientation inside that quadrant).
 _HILBERT_STEPS = (
@@ -42,12 +46,22 @@ def hilbert_index(latitude: Column, longitude: Column) -> Column:
     last_cell = 2**_HILBERT_BITS - 1
     x = F.floor((longitude + 180) * (last_cell / 360))
     y = F.floor((latitude + 180) * (last_cell / 360))
-    steps = F.lit([entry for orientation in _HILBERT_STEPS for entry in orientation])
+    side = 2**_BITS_PER_STRIDE
+    strides = F.lit(np.array([_stride(*start) for start in itertools.product(range(4), range(side), range(side))]))
 
-    def descend(path: Column, bit: Column) -> Column:
+    def descend(path: Column, shift: Column) -> Column:
         orientation = path.bitwiseAND(3)
-        quadrant = 2 * F.getbit(x, bit) + F.getbit(y, bit)
-        return 4 * (path - orientation) + steps[(4 * orientation + quadrant).cast("int")]
+        column, row = (F.call_function("shiftright", axis, shift).bitwiseAND(side - 1) for axis in (x, y))
+        return side**2 * (path - orientation) + strides[((orientation * side + column) * side + row).cast("int")]
+
+    shifts = F.sequence(F.lit(_HILBERT_BITS - _BITS_PER_STRIDE), F.lit(0), F.lit(-_BITS_PER_STRIDE))
+    return F.shiftright(F.aggregate(shifts, F.lit(0).cast("bigint"), descend), 2)
+
 
-    bits = F.sequence(F.lit(_HILBERT_BITS - 1), F.lit(0))
-    return F.shiftright(F.aggregate(bits, F.lit(0).cast("bigint"), descend), 2)
+def _stride(orientation: int, column: int, row: int) -> int:
+    """Several steps of the state machine at once, in the form of one entry."""
+    place = 0
+    for bit in reversed(range(_BITS_PER_STRIDE)):
+        digit, orientation = divmod(_HILBERT_STEPS[orientation][2 * (column >> bit & 1) + (row >> bit & 1)], 4)
+        place = 4 * place + digit
+    return 4 * place + orientation

@@ -17,7 +17,8 @@ _TIMESTAMP = r"\A *+(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2
 
 def finite(number: Column) -> Column:
     """The number itself, or null for NaN and the infinities."""
-    return F.when(F.abs(number) < math.inf, number)
+    # The remainder turns infinities into NaN and leaves all else alone. Unlike a test it reads the number once.
+    return F.nanvl(number % math.inf, F.lit(None))
 
 
 def parse_number(text: Column) -> Column:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType
 
 from nightrate.functions.conditions import all_of
-from nightrate.operators.columns import as_rows, columns_of_type
+from nightrate.operators.columns import columns_of_type
 from nightrate.operators.execution import collect_if_small
 from nightrate.operators.ranking import top_per_group
 
@@ -41,8 +41,8 @@ class Features:
 
 def category_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The ``count`` of every non-null ``category_value`` of every ``column_name``, from one scan."""
-    values = as_rows("column_name", {name: {"category_value": F.col(name)} for name in columns})
-    return df.select(values).where("category_value IS NOT NULL").groupBy("column_name", "category_value").count()
+    values = df.unpivot([], list(columns), "column_name", "category_value")
+    return values.where("category_value IS NOT NULL").groupBy("column_name", "category_value").count()
 
 
 def learn_dictionary(df: DataFrame, columns: Sequence[str], max_values: int | None = None) -> Dictionary:

@@ -64,7 +64,6 @@ def forest_pipeline(features: Features, log_label: str, trees: int = 50, max_dep
         maxDepth=max_depth,
         maxBins=_BINS,
         minInstancesPerNode=5,
-        featureSubsetStrategy="0.5",
         seed=SEED,
     )
     return Pipeline(stages=[*index_stages(features, maxUnordered=_BINS), forest, exponentiate()])

@@ -6,8 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from nightrate.functions.conditions import is_missing
-from nightrate.operators.columns import as_rows
+from nightrate.functions.conditions import missing_as_null
 from nightrate.operators.execution import cut_lineage
 from nightrate.operators.joins import join_lookup
 from nightrate.operators.quantiles import MEDIAN, column_quantiles, grouped_quantiles
@@ -17,14 +16,12 @@ FillValues = Mapping[str, float | str | None]
 
 def flag_missing(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Append ``<column>_na``, 1.0 at a gap and else 0.0, so that a model can tell filled values apart."""
-    return df.withColumns({f"{name}_na": _is_gap(df, name).cast("double") for name in columns})
+    return df.withColumns({f"{name}_na": _present(df, name).isNull().cast("double") for name in columns})
 
 
 def fill_missing(df: DataFrame, values: FillValues) -> DataFrame:
     """Put each column's fill value into its gaps. With a fill value of None they become null."""
-    return df.withColumns(
-        {name: F.when(_is_gap(df, name), value).otherwise(F.col(name)) for name, value in values.items()}
-    )
+    return df.withColumns({name: F.coalesce(_present(df, name), F.lit(value)) for name, value in values.items()})
 
 
 def learn_medians(df: DataFrame, columns: Sequence[str]) -> dict[str, float | None]:
@@ -37,17 +34,14 @@ def learn_approximate_medians(
     df: DataFrame, columns: Sequence[str], rank_error: float = 1e-4
 ) -> dict[str, float | None]:
     """A value of each column whose rank is within ``rank_error`` of the middle. No rows are shuffled."""
-    medians = [
-        F.percentile_approx(F.when(~_is_gap(df, name), F.col(name)), 0.5, round(1 / rank_error)).alias(name)
-        for name in columns
-    ]
+    medians = [F.percentile_approx(_present(df, name), 0.5, round(1 / rank_error)).alias(name) for name in columns]
     return df.agg(*medians).first().asDict()
 
 
 def learn_modes(df: DataFrame, columns: Sequence[str]) -> dict[str, str | None]:
     """The most frequent non-empty value of each text column. Ties go to the smallest."""
     modes = (
-        df.select(as_rows("column", {name: {"value": F.col(name)} for name in columns}))
+        df.unpivot([], list(columns), "column", "value")
         .where(F.col("value") != "")
         .groupBy("column", "value")
         .count()
@@ -70,8 +64,8 @@ def fill_by_group(df: DataFrame, columns: Sequence[str], by: Sequence[str], min_
     A group with fewer than ``min_donors`` values in a column falls back on that column's overall median.
     The struct ``fill_origin`` gives, per column, the ``source`` of the median and its number of ``donors``.
     """
-    present = {name: {"value": F.when(~_is_gap(df, name), F.col(name))} for name in columns}
-    counts = cut_lineage(df.select(*by, as_rows("column", present)).groupBy(*by, "column", "value").count())
+    cells = df.unpivot(list(by), list(columns), "column", "value")
+    counts = cut_lineage(cells.where(_present(cells, "value").isNotNull()).groupBy(*by, "column", "value").count())
 
     def medians(keys: Sequence[str]) -> DataFrame:
         return grouped_quantiles(counts, [*keys, "column"], "value", {"median": MEDIAN}, weight="count")
@@ -90,11 +84,10 @@ def fill_by_group(df: DataFrame, columns: Sequence[str], by: Sequence[str], min_
         median, donors = overall.get(name, (None, 0))
         source = F.when(local.isNotNull(), "group").otherwise("overall").alias("source")
         origins.append(F.struct(source, F.coalesce(local["n"], F.lit(donors)).alias("donors")).alias(name))
-        fill_value = F.coalesce(local["median"], F.lit(median))
-        filled[name] = F.when(_is_gap(df, name), fill_value).otherwise(F.col(name))
+        filled[name] = F.coalesce(_present(df, name), local["median"], F.lit(median))
     joined = join_lookup(flag_missing(df, columns), per_group, by, match_nulls=True)
     return joined.withColumns({**filled, "fill_origin": F.struct(*origins)}).drop("_local")
 
 
-def _is_gap(df: DataFrame, name: str) -> Column:
-    return is_missing(F.col(name), df.schema[name].dataType)
+def _present(df: DataFrame, name: str) -> Column:
+    return missing_as_null(F.col(name), df.schema[name].dataType)

@@ -3,8 +3,11 @@
 A join on grid cells compares every pair in a cell, which grows quadratically as points crowd together,
 and it misses neighbors that lie far off. Here the candidates are ordered along a Hilbert curve and
 packed into bounding boxes of ``FAN_OUT`` each, those into larger boxes, and so on. Every point then
-descends through the boxes, with one equi-join per level, and keeps only those that could still hold a
-nearest neighbor. A point meets a few dozen boxes per level however dense or lopsided the data is.
+descends through the boxes, with one equi-join per level, and keeps only those within its reach.
+
+The reach shrinks on the way down. Each box names two witnesses: small boxes inside it that are sure to
+hold ``k`` candidates. No nearest neighbor can lie beyond a witness, so a point opens only a few boxes per
+level, however dense or lopsided the data is.
 """
 
 from collections.abc import Sequence
@@ -16,12 +19,14 @@ from nightrate.functions.geo import arc_length, hilbert_index, is_valid_point, t
 from nightrate.operators import execution
 from nightrate.operators.ranking import top_per_group, with_running_total
 
-FAN_OUT = 8
+FAN_OUT = 16
 
 _AXES = ("_x", "_y", "_z")
+_CORNERS = tuple(f"{axis}_{end}" for axis in _AXES for end in ("low", "high"))
+_WITNESSES = ("_first_witness", "_last_witness")
 # Distances that round to the same millimeter tie, so pruning must leave that much room.
 _TIE_MARGIN_M = 0.002
-_BOX_BYTES = 120
+_BOX_BYTES = 240
 
 
 def nearest_neighbors(
@@ -46,24 +51,23 @@ def nearest_neighbors(
     """
     if k is None and within_m is None:
         raise ValueError("Give k or within_m: without either, every point would pair with every candidate.")
+    if different and k != 1:
+        raise ValueError("Only the single nearest neighbor can be asked to differ in a column.")
 
-    leaves = _leaves(_located(candidates), candidate_key, k, same, different)
-    levels = _levels(leaves, same, first_fan_out=max(FAN_OUT, k or 0))
+    label = F.col(different) if different else None
+    leaves, *levels = _levels(_leaves(_located(candidates), candidate_key, k, same, label), same, k or 1)
 
     reach = F.lit(float("inf") if within_m is None else within_m + _TIE_MARGIN_M)
     tasks = int(points.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     search = _located(points).repartition(tasks, key).withColumns({"_parent": F.lit(0), "_reach": reach})
-    eligible = ~F.col("_sole_label").eqNullSafe(F.col(different)) if different else F.lit(True)
-    for boxes in reversed(levels[1:]):
-        opened = search.join(boxes, [*same, "_parent"]).where(eligible)
-        kept = _within_reach(opened, key, k, labeled=different is not None)
-        search = kept.select(*points.columns, *_AXES, "_reach", F.col("_node").alias("_parent"))
-
-    pairs = (
-        search.join(levels[0], [*same, "_parent"])
-        .where(eligible & (_distance_to_box() <= F.col("_reach")))
-        .select(*points.columns, "neighbor", arc_length(_distance_to_box()).alias("distance_m"))
-    )
+    for boxes in reversed(levels):
+        opened = _open(search, boxes, same, label)
+        carried = [*points.columns, *_AXES, F.col("_node").alias("_parent"), "_near"]
+        search = opened.select(*carried, (_shrunk_reach(key, label) if k else reach).alias("_reach"))
+        search = search.where(F.col("_near") <= F.col("_reach"))
+
+    distance = arc_length(F.col("_near")).alias("distance_m")
+    pairs = _open(search, leaves, same, label).select(*points.columns, "neighbor", distance)
     if within_m is not None:
         pairs = pairs.where(F.col("distance_m") <= within_m)
     if k is None:
@@ -77,84 +81,98 @@ def _located(df: DataFrame) -> DataFrame:
     return df.where(is_valid_point(*point)).withColumns(dict(zip(_AXES, to_cartesian(*point))))
 
 
-def _leaves(
-    candidates: DataFrame, key: str, k: int | None, same: Sequence[str], different: str | None
-) -> DataFrame:
-    """The candidates as boxes of one point each, numbered from 0 along the curve within their group."""
-    if k is not None:
-        # Candidates at one spot tie, so only the smallest keys can win. A point's own label rules out
-        # at most k of those that remain.
-        spot = [*same, "latitude", "longitude"]
-        if different:
-            candidates = top_per_group(candidates, [*spot, different], [key], k)
-        candidates = top_per_group(candidates, spot, [key], 2 * k if different else k).drop("position")
-
-    payload = [name for name in candidates.columns if name not in _AXES]
+def _leaves(candidates: DataFrame, key: str, k: int | None, same: Sequence[str], label: Column | None) -> DataFrame:
+    """The candidates, numbered from 0 along the curve within their group."""
+    payload = F.struct(*[name for name in candidates.columns if name not in _AXES])
+    spot = ["latitude", "longitude", *same]
+    # Candidates at one spot tie, so only the smallest keys can win. A point's own label rules out one at most.
+    if label is not None:
+        candidates = top_per_group(top_per_group(candidates, [*spot, label], [key], 1), spot, [key], 2)
+    elif k is not None:
+        candidates = top_per_group(candidates, spot, [key], k)
+
     on_curve = candidates.withColumn("_curve", hilbert_index(F.col("latitude"), F.col("longitude")))
-    numbered = with_running_total(on_curve, F.lit(1), ["_curve", key], same).select(
-        *same,
-        *_AXES,
-        (F.col("running_total") - 1).alias("_node"),
-        (F.col(different) if different else F.lit(0)).alias("_sole_label"),
-        F.struct(*payload).alias("neighbor"),
+    with execution.cached(on_curve):
+        numbered = with_running_total(on_curve, F.lit(1), ["_curve", key], same)
+    return execution.cut_lineage(
+        numbered.select(
+            *same,
+            *_AXES,
+            (F.col("running_total") - 1).alias("_node"),
+            (F.lit(0) if label is None else label).alias("_label"),
+            payload.alias("neighbor"),
+        )
     )
-    corners = {f"{axis}_{end}": F.col(axis) for axis in _AXES for end in ("low", "high")}
-    return execution.cut_lineage(numbered).withColumns({**corners, "_size": F.lit(1)}).drop(*_AXES)
 
 
-def _levels(leaves: DataFrame, same: Sequence[str], first_fan_out: int) -> list[DataFrame]:
-    """The leaves and the ever larger boxes around them. The boxes of the last level all have parent 0."""
+def _levels(leaves: DataFrame, same: Sequence[str], k: int) -> list[DataFrame]:
+    """The leaves as boxes of one point, then ever larger boxes. Those of the last level all have parent 0.
+
+    A level is marked for broadcast if its number of rows and its widest row prove it small.
+    """
     row_bytes = _BOX_BYTES + 2 * F.octet_length(F.col("neighbor").cast("string"))
-    count, groups, last_node, width = leaves.agg(
+    count, groups, last_node, widest = leaves.agg(
         F.count("*"), F.count_if(F.col("_node") == 0), F.max("_node"), F.max(row_bytes)
     ).first()
 
-    levels = []
-    boxes, fan_out, leaves_per_box = leaves, first_fan_out, 1
+    boxes = leaves.withColumns({corner: F.col(corner.rpartition("_")[0]) for corner in _CORNERS}).drop(*_AXES)
+    itself = F.when(F.lit(k == 1), F.struct("_label", *_CORNERS))
+    boxes = boxes.withColumns({"_size": F.lit(1), **dict.fromkeys(_WITNESSES, itself)})
+
+    levels, leaves_per_box = [], 1
     while True:
-        boxes = boxes.withColumn("_parent", F.floor(F.col("_node") / fan_out))
-        most_bytes = (count // leaves_per_box + groups) * (width or 0)
+        boxes = boxes.withColumn("_parent", F.floor(F.col("_node") / FAN_OUT))
+        most_bytes = (count // leaves_per_box + groups) * (widest or 0)
         levels.append(F.broadcast(boxes) if most_bytes <= execution.SMALL_TABLE_BYTES else boxes)
-        leaves_per_box *= fan_out
+        leaves_per_box *= FAN_OUT
         if leaves_per_box > (last_node or 0):
             return levels
-        boxes, fan_out = _enclose(boxes, same), FAN_OUT
+        boxes = _enclose(boxes, same, k)
 
 
-def _enclose(boxes: DataFrame, same: Sequence[str]) -> DataFrame:
-    """The box around the children of each parent. ``_sole_label`` is null once it holds several labels."""
-    label = F.col("_sole_label")
-    one_label = (F.min(label) == F.max(label)) & (F.count(label) == F.count("*"))
-    return boxes.groupBy(*same, F.col("_parent").alias("_node")).agg(
-        *[F.min(f"{axis}_low").alias(f"{axis}_low") for axis in _AXES],
-        *[F.max(f"{axis}_high").alias(f"{axis}_high") for axis in _AXES],
+def _enclose(boxes: DataFrame, same: Sequence[str], k: int) -> DataFrame:
+    """The box around the children of each parent. Its witnesses have its lowest and its highest label."""
+    first, last = _WITNESSES
+    enclosing = boxes.groupBy(F.col("_parent").alias("_node"), *same).agg(
+        *[(F.min if corner.endswith("low") else F.max)(corner).alias(corner) for corner in _CORNERS],
         F.sum("_size").alias("_size"),
-        F.when(one_label, F.min(label)).alias("_sole_label"),
+        F.min(first).alias(first),
+        F.max(last).alias(last),
     )
+    if k == 1:
+        return enclosing
+    itself = F.when(F.col("_size") >= k, F.struct(F.lit(0).alias("_label"), *_CORNERS))
+    return enclosing.withColumns({witness: F.coalesce(witness, itself) for witness in _WITNESSES})
 
 
-def _within_reach(opened: DataFrame, key: str, k: int | None, labeled: bool) -> DataFrame:
-    """Drop the boxes that lie wholly beyond some box that is sure to hold ``k`` eligible candidates."""
-    near = opened.withColumn("_near", _distance_to_box()).where(F.col("_near") <= F.col("_reach"))
-    if k is None:
-        return near
-    # A box with several labels holds at least one candidate of a label other than the point's.
-    sure = F.when(F.lit(labeled) & F.col("_sole_label").isNull(), 1).otherwise(F.col("_size"))
-    bound = F.min(F.when(sure >= k, _distance_across_box())).over(Window.partitionBy(key)) + _TIE_MARGIN_M
-    return near.withColumn("_reach", F.least("_reach", bound)).where(F.col("_near") <= F.col("_reach"))
+def _open(search: DataFrame, boxes: DataFrame, same: Sequence[str], label: Column | None) -> DataFrame:
+    """The children of each point's boxes that are within its reach and hold a label other than its own."""
+    opened = search.join(boxes, ["_parent", *same]).withColumn("_near", _distance_to_box())
+    if label is not None:
+        first, last = (F.col(witness)["_label"] for witness in _WITNESSES)
+        opened = opened.where((first != label) | (last != label))
+    return opened.where(F.col("_near") <= F.col("_reach"))
+
+
+def _shrunk_reach(key: str, label: Column | None) -> Column:
+    """The reach that just covers the closest usable witness of all the point's opened boxes."""
+    spans = [
+        _distance_across(witness) if label is None else F.when(witness["_label"] != label, _distance_across(witness))
+        for witness in map(F.col, _WITNESSES)
+    ]
+    return F.least("_reach", F.min(F.least(*spans)).over(Window.partitionBy(key)) + _TIE_MARGIN_M)
 
 
 def _distance_to_box() -> Column:
     """The straight line from the point to the nearest spot of the box."""
-    return _length(
-        [F.greatest(F.col(f"{a}_low") - F.col(a), F.col(a) - F.col(f"{a}_high"), F.lit(0.0)) for a in _AXES]
-    )
+    return _length([F.greatest(F.col(f"{a}_low") - F.col(a), F.col(a) - F.col(f"{a}_high"), F.lit(0.0)) for a in _AXES])
 
 
-def _distance_across_box() -> Column:
-    """The straight line from the point to the farthest corner of the box."""
-    return _length([F.greatest(F.col(a) - F.col(f"{a}_low"), F.col(f"{a}_high") - F.col(a)) for a in _AXES])
+def _distance_across(box: Column) -> Column:
+    """The straight line from the point to the farthest corner of a box."""
+    return _length([F.greatest(F.col(a) - box[f"{a}_low"], box[f"{a}_high"] - F.col(a)) for a in _AXES])
 
 
 def _length(sides: Sequence[Column]) -> Column:
-    return F.sqrt(sum(F.pow(side, 2) for side in sides))
+    x, y, z = sides
+    return F.sqrt(x * x + y * y + z * z)

@@ -4,7 +4,7 @@ The jobs start from the table ``listing_files`` and land its uploads as files fi
 already lie in a folder, call ``load_exports`` or ``cleanse_exports``.
 """
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
@@ -26,22 +26,22 @@ def land_exports(data_dir: str, folder: Folder) -> str:
     return land_uploads(read_table(folder.spark, data_dir, "listing_files"), folder.child("exports"))
 
 
-def load_exports(reader: DataFrameReader | DataStreamReader, exports_dir: str) -> DataFrame:
-    """``file_id`` and the raw listing columns of every record, through ``spark.read`` or ``readStream``."""
-    records = apply_schema(read_records(reader, exports_dir, _FIELDS), LISTING_SCHEMA)
+def load_exports(spark: SparkSession, exports_dir: str, stream: DataStreamReader | None = None) -> DataFrame:
+    """``file_id`` and the raw listing columns of every record, in one batch or through a ``stream`` reader."""
+    records = apply_schema(read_records(spark, exports_dir, _FIELDS, stream), LISTING_SCHEMA)
     return records.select(upload_id(F.col("file_path")).alias("file_id"), *_FIELDS)
 
 
 def cleanse_exports(exports_dir: str, folder: Folder) -> DataFrame:
     """Cleanse a folder of exports into ``folder`` and return the stored table. The files are parsed once."""
-    with cached(repair_types(load_exports(folder.spark.read, exports_dir))) as typed:
+    with cached(repair_types(load_exports(folder.spark, exports_dir))) as typed:
         return store_cleansed(typed, folder)
 
 
 @job
 def load_listing_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load all uploaded exports into one raw table. A bad field or record never stops the load."""
-    return load_exports(spark.read, land_exports(data_dir, output_folder(spark, output_dir)))
+    return load_exports(spark, land_exports(data_dir, output_folder(spark, output_dir)))
 
 
 @job
@@ -55,7 +55,7 @@ def csv_to_cleansed_table(spark: SparkSession, data_dir: str, output_dir: str |
 def infer_csv_schema(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Infer each column's type from all records and from whole ones only, to show what torn records spoil."""
     exports_dir = land_exports(data_dir, output_folder(spark, output_dir))
-    return infer_types(read_records(spark.read, exports_dir, _FIELDS), _FIELDS)
+    return infer_types(read_records(spark, exports_dir, _FIELDS), _FIELDS)
 
 
 @job
@@ -65,7 +65,7 @@ def csv_file_audit(spark: SparkSession, data_dir: str, output_dir: str | None =
     Records with too few or too many fields are set aside, with their whole text, in ``misfit_records``.
     """
     folder = output_folder(spark, output_dir)
-    records = read_records(spark.read, land_exports(data_dir, folder), _FIELDS)
+    records = read_records(spark, land_exports(data_dir, folder), _FIELDS)
     file_id, multiline = upload_id(F.col("file_path")).alias("file_id"), spans_lines(_FIELDS).alias("multiline")
     shapes = cut_lineage(records.select(file_id, "field_count", "misfit_text", multiline))
     folder.write_table("misfit_records", shapes.where("misfit_text IS NOT NULL").drop("multiline"))

@@ -6,7 +6,7 @@ from pyspark.sql.types import StringType
 from nightrate.catalog import job
 from nightrate.listings import TYPED_COLUMNS
 from nightrate.operators.columns import columns_of_type
-from nightrate.operators.profiling import profile_types, summarize
+from nightrate.operators.profiling import missing_counts, profile_types, summarize
 from nightrate.operators.sketches import distinct_estimates, frequent_values
 from nightrate.plans.cleansing.recipe import repair_types
 from nightrate.sources.tables import read_table
@@ -20,6 +20,12 @@ def profile_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile_types(read_table(spark, data_dir, "listings"))
 
 
+@job
+def raw_missing_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the null, NaN and empty values of all raw columns, to judge which are complete enough to model."""
+    return missing_counts(read_table(spark, data_dir, "listings"))
+
+
 @job
 def column_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarize every typed model column: count, mean, spread, extremes and approximate quartiles."""

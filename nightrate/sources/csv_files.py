@@ -5,8 +5,9 @@ by the strict readers, so a bad field becomes null and never costs the rest of i
 """
 
 from collections.abc import Sequence
+from contextlib import AbstractContextManager
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import (
@@ -20,6 +21,7 @@ from pyspark.sql.types import (
 )
 
 from nightrate.functions.parsing import parse_as
+from nightrate.session import default_setting
 from nightrate.sources.tables import local_table
 
 # Left to detect the line end, Spark would misread files that mix LF and CRLF and would rewrite
@@ -37,24 +39,31 @@ INFERRED_TYPES = {
 }
 
 
-def read_records(reader: DataFrameReader | DataStreamReader, path: str, names: Sequence[str]) -> DataFrame:
-    """Every record under ``path`` as text fields by position, from a batch or a stream reader.
+def batched_listing(spark: SparkSession) -> AbstractContextManager[None]:
+    """Inside the block, list subfolders with a few tasks per core. Spark would start a task for each."""
+    tasks = 2 * spark.sparkContext.defaultParallelism
+    return default_setting(spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", tasks)
+
+
+def read_records(
+    spark: SparkSession, path: str, names: Sequence[str], stream: DataStreamReader | None = None
+) -> DataFrame:
+    """Every record under ``path`` as text fields by position, in one batch or through a ``stream`` reader.
 
     Empty and absent fields are null, and surplus fields are dropped. Three columns describe the record:
     ``file_path``, ``field_count``, and ``misfit_text``, its whole text if it has too few or too many fields.
     """
     schema = StructType([StructField(name, StringType()) for name in [*names, "misfit_text"]])
-    options = {**_DIALECT, "columnNameOfCorruptRecord": "misfit_text", "recursiveFileLookup": True}
+    reader = (stream or spark.read).schema(schema).options(**_DIALECT)
+    with batched_listing(spark):
+        parsed = reader.csv(path, columnNameOfCorruptRecord="misfit_text", recursiveFileLookup=True)
+
     misfit = F.col("misfit_text")
     separators = F.regexp_count(F.regexp_replace(misfit, _QUOTED_FIELD, ""), F.lit(","))
-    records = (
-        reader.schema(schema)
-        .options(**options)
-        .csv(path)
-        .withColumn("file_path", F.col("_metadata.file_path"))
-        .withColumn("field_count", F.coalesce(separators + 1, F.lit(len(names))))
-        .where(F.coalesce(F.length(misfit), F.lit(1)) > 0)
-    )
+    is_blank_line = F.coalesce(F.length(misfit) == 0, F.lit(False))
+    records = parsed.withColumns(
+        {"file_path": F.col("_metadata.file_path"), "field_count": F.coalesce(separators + 1, F.lit(len(names)))}
+    ).where(~is_blank_line)
 
     ends_in_quotes = F.coalesce(misfit.endswith('\r"'), F.lit(False))
     records = records.withColumn("_bare_end", F.when(~ends_in_quotes, F.col("field_count")))
@@ -116,10 +125,10 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -
     of one more scan.
     """
     if schema is not None:
-        return apply_schema(read_records(spark.read, path, schema.names), schema).select(*schema.names)
+        return apply_schema(read_records(spark, path, schema.names), schema).select(*schema.names)
 
     names = header_names(spark, path)
-    types = infer_types(read_records(spark.read, path, names), names).orderBy("position").collect()
+    types = infer_types(read_records(spark, path, names), names).orderBy("position").collect()
     inferred = [StructField(row.column_name, INFERRED_TYPES[row.whole_record_type]) for row in types]
     return read_csv(spark, path, StructType(inferred))
 
@@ -134,7 +143,8 @@ def header_names(spark: SparkSession, path: str) -> list[str]:
 
 def list_files(spark: SparkSession, path: str) -> DataFrame:
     """``file_path``, ``length`` and ``modified_at`` of the data files under ``path``. No content is read."""
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+    with batched_listing(spark):
+        files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
     return files.select(
         F.col("path").alias("file_path"), "length", F.col("modificationTime").alias("modified_at")
     )

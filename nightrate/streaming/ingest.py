@@ -8,6 +8,7 @@ from nightrate.listings import LISTING_SCHEMA, TYPED_COLUMNS
 from nightrate.operators.execution import cached
 from nightrate.plans.cleansing.recipe import rejection_reason, repair_types
 from nightrate.plans.ingest.exports import land_exports, load_exports
+from nightrate.sources.csv_files import batched_listing
 from nightrate.sources.storage import Folder, output_folder
 from nightrate.streaming.runner import drain, file_stream
 
@@ -22,7 +23,7 @@ def ingest_exports(exports_dir: str, folder: Folder) -> DataFrame:
     """
     spark = folder.spark
     accepted, quarantined = folder.child("accepted_records").create(), folder.child("quarantined_records")
-    raw = load_exports(file_stream(spark), exports_dir).withColumn("raw", F.struct(*LISTING_SCHEMA.names))
+    raw = load_exports(spark, exports_dir, file_stream(spark)).withColumn("raw", F.struct(*LISTING_SCHEMA.names))
     rejected = F.col("reason").isNotNull()
     judged = (
         repair_types(raw, keep=["file_id", "raw"])
@@ -38,7 +39,8 @@ def ingest_exports(exports_dir: str, folder: Folder) -> DataFrame:
             bad = records.where(rejected).select("file_id", "reason", "raw.*")
             bad.write.parquet(quarantined.path_of(partition), mode="overwrite")
 
-    drain(judged.writeStream.foreachBatch(route), folder, "ingest")
+    with batched_listing(spark):
+        drain(judged.writeStream.foreachBatch(route), folder, "ingest")
     schema = judged.select(*_ACCEPTED_COLUMNS).schema
     return spark.read.schema(schema).parquet(accepted.path).select(*_ACCEPTED_COLUMNS)
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 
 from nightrate.listings import SCRAPE_SCHEMA
+from nightrate.session import default_setting
 from nightrate.sources.storage import Folder
 from nightrate.sources.upsert_table import UpsertTable
 
@@ -35,16 +36,9 @@ def drain(writer: DataStreamWriter, folder: Folder, name: str) -> None:
     A repeat may come any time later, so no watermark can bound the ids that are remembered. Unless the
     session has chosen a state store, this one query keeps its state in RocksDB, off the heap.
     """
-    settings = folder.spark.conf
-    unset = settings.get(_STATE_STORE, None) is None
-    if unset:
-        settings.set(_STATE_STORE, _ROCKSDB)
-    try:
-        checkpoint = folder.path_of(f"{name}_checkpoint")
-        query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    finally:
-        if unset:
-            settings.unset(_STATE_STORE)
+    writer = writer.option("checkpointLocation", folder.path_of(f"{name}_checkpoint")).trigger(availableNow=True)
+    with default_setting(folder.spark, _STATE_STORE, _ROCKSDB):
+        query = writer.start()
     try:
         query.awaitTermination()
     finally:
