@@ -97,16 +97,16 @@ def rmse_by_round(model: PipelineModel, rows: DataFrame) -> tuple[int, list[floa
 
 
 def feature_importance(model: PipelineModel, features: Features, train: DataFrame) -> dict[str, float]:
-    """Each feature's share of the squared error that a boosted model removed from its training rows.
+    """Each feature's share of the squared error that a boosted model removed in training, largest first.
 
     Spark's own importances add up the gains of all trees, although every tree after the first is applied
-    only in part. Here each tree counts for the error that it actually removed.
+    only in part. Here each tree counts for the error that it actually removed. Ties go to the smaller name.
     """
-    removed = np.zeros(len(features.columns))
     boosted = find_stage(model, GBTRegressionModel)
-    if boosted is not None:
-        before_any_tree = train.agg(F.var_pop(boosted.getLabelCol())).first()[0]
-        gains = -np.diff([before_any_tree, *np.square(rmse_by_round(model, train)[1])])
-        for tree, gain in zip(boosted.trees, gains):
-            removed += max(gain, 0.0) * tree.featureImportances.toArray()
-    return dict(zip(features.columns, (removed / (removed.sum() or 1.0)).tolist()))
+    if boosted is None:
+        return {}
+    before_any_tree = train.agg(F.var_pop(boosted.getLabelCol())).first()[0]
+    gains = -np.diff([before_any_tree, *np.square(rmse_by_round(model, train)[1])])
+    removed = np.maximum(gains, 0) @ np.array([tree.featureImportances.toArray() for tree in boosted.trees])
+    shares = zip(features.columns, (removed / (removed.sum() or 1.0)).tolist())
+    return dict(sorted(shares, key=lambda entry: (-entry[1], entry[0])))

@@ -46,25 +46,29 @@ def drop_constant_candidates(filled: DataFrame, folder: Folder) -> tuple[DataFra
     return folder.write_table("varying_candidates", varying), local_table(folder.spark, verdicts, profile.schema)
 
 
-def rank_candidates(table: DataFrame, folder: Folder) -> list[tuple[str, float]]:
-    """The table's candidates with their importance for price, best first. Reported as ``importance_ranking``."""
+def rank_candidates(table: DataFrame) -> dict[str, float]:
+    """The table's candidates with their importance for price, best first."""
     features = Features.by_type(table, exclude=["listing_id", "price"])
-    importance = {}
-    if features.columns:
-        split = split_by_strata(table, "listing_id", "price")
-        train, validation = train_rows(split), holdout_rows(split)
+    if not features.columns:
+        return {}
+    split = split_by_strata(table, "listing_id", "price")
+    train, validation = train_rows(split), holdout_rows(split)
 
-        def fit(boosting: Boosting) -> PipelineModel:
-            # Values too rare for a bin of their own share the last one, so that no row is skipped.
-            encoding = index_stages(features, handleInvalid="keep", maxValues=boosting.bins - 1)
-            return fit_trees(Pipeline(stages=[*encoding, boosting.regressor("price")]), train, "listing_id")
+    def fit(boosting: Boosting) -> PipelineModel:
+        # Values too rare for a bin of their own share the last one, so that no row is skipped.
+        encoding = index_stages(features, handleInvalid="keep", maxValues=boosting.bins - 1)
+        return fit_trees(Pipeline(stages=[*encoding, boosting.regressor("price")]), train, "listing_id")
 
-        trials = search_until(_LADDER, fit, lambda model: evaluate(score_batch(model, validation), "price"))
-        importance = feature_importance(best_trial(trials).model, features, train)
+    trials = search_until(_LADDER, fit, lambda model: evaluate(score_batch(model, validation), "price"))
+    return feature_importance(best_trial(trials).model, features, train)
 
-    ranking = sorted(importance.items(), key=lambda entry: (-entry[1], entry[0]))
-    folder.write_json("importance_ranking", dict(ranking))
-    return ranking
+
+def screen(raw: DataFrame, folder: Folder) -> tuple[DataFrame, dict[str, float]]:
+    """All three steps. Returns the stored table and the ranking, which is reported as ``importance_ranking``."""
+    table, _ = drop_constant_candidates(fill_candidates(raw), folder)
+    ranking = rank_candidates(table)
+    folder.write_json("importance_ranking", ranking)
+    return table, ranking
 
 
 @job
@@ -90,11 +94,10 @@ def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def feature_screening(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Rank the varying candidates by their share of the price error that boosted trees remove."""
-    folder = output_folder(spark, output_dir)
-    table, _ = drop_constant_candidates(fill_missing_auto(spark, data_dir), folder)
+    _, ranking = screen(read_table(spark, data_dir, "listings"), output_folder(spark, output_dir))
     rows = [
         (feature, importance, position, position <= FEATURES_TO_SELECT)
-        for position, (feature, importance) in enumerate(rank_candidates(table, folder), start=1)
+        for position, (feature, importance) in enumerate(ranking.items(), start=1)
     ]
     return local_table(spark, rows, "feature string, importance double, position int, selected boolean")
 
@@ -104,10 +107,9 @@ def select_top_features(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, count: int = FEATURES_TO_SELECT
 ) -> DataFrame:
     """Cut the table down to its label and the ``count`` most important features, one row per value."""
-    folder = output_folder(spark, output_dir)
-    table, _ = drop_constant_candidates(fill_missing_auto(spark, data_dir), folder)
+    table, ranking = screen(read_table(spark, data_dir, "listings"), output_folder(spark, output_dir))
     values = {}
-    for name, _ in rank_candidates(table, folder)[:count]:
+    for name in list(ranking)[:count]:
         is_text = isinstance(table.schema[name].dataType, StringType)
         values[name] = {
             "number_value": F.lit(None).cast("double") if is_text else F.col(name),

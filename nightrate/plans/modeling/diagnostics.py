@@ -10,11 +10,11 @@ from nightrate.ml.encoding import in_dictionary, learn_dictionary
 from nightrate.ml.least_squares import fit_least_squares, fit_ridge
 from nightrate.ml.linear import effects_over_baseline
 from nightrate.ml.pipelines import save_model, score_batch
-from nightrate.ml.trees import rmse_by_round
+from nightrate.ml.trees import feature_importance, rmse_by_round
 from nightrate.operators.moments import collect_group_moments, pooled
 from nightrate.operators.ranking import top_per_group
 from nightrate.operators.splitting import TRAIN_PERCENT, holdout_rows, train_rows
-from nightrate.plans.features.modeling_rows import linear_terms, stored_modeling_rows
+from nightrate.plans.features.modeling_rows import PRICE_FEATURES, linear_terms, stored_modeling_rows
 from nightrate.plans.modeling.families import model_path, train_boosted, train_linear, train_log_linear
 from nightrate.sources.storage import output_folder
 from nightrate.sources.tables import local_table
@@ -44,6 +44,15 @@ def linear_model_coefficients(spark: SparkSession, data_dir: str, output_dir: st
     return local_table(spark, effects.items(), "term string, coefficient double")
 
 
+@job
+def boosted_feature_importance(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Rank the features of the boosted price model by their share of the log-price error that it removes."""
+    train = train_rows(stored_modeling_rows(data_dir, output_folder(spark, output_dir)))
+    ranking = feature_importance(train_boosted(train), PRICE_FEATURES, train)
+    rows = [(*entry, position) for position, entry in enumerate(ranking.items(), start=1)]
+    return local_table(spark, rows, "feature string, importance double, position int")
+
+
 @job
 def feature_group_ablation(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Measure what each group of features is worth by refitting the linear model without it."""

@@ -85,3 +85,18 @@ def log_linear_rmse(data_dir: str) -> float:
     """The hold-out error on log price that the tree models have to beat."""
     train, scored = train_and_scored(data_dir)
     return rmse(least_squares(train, train.log_price, scored), scored.log_price)
+
+
+def scored_records(data_dir: str) -> pd.DataFrame:
+    """The distinct feed records with their ``status`` and, where that allows one, the linear ``prediction``."""
+    train, _ = train_and_scored(data_dir)
+    medians = sql_result("imputation_skew_report", data_dir).to_pandas().set_index("column_name").fill_value
+    records = sql_result("typed_scrapes", data_dir).to_pandas().fillna(medians).sort_values("record_id")
+    obstacles = {
+        "rejected": ~(records.host_is_superhost.isin(["t", "f"]) & (records.minimum_nights <= 365)),
+        "incomplete": records[list(FEATURES)].isna().any(axis=1),
+        "unseen_category": ~records.record_id.isin(known_to(train, records).record_id),
+    }
+    status = np.select(list(obstacles.values()), list(obstacles), "scored")
+    prediction = np.where(status == "scored", least_squares(train, train.price, records), np.nan)
+    return records.assign(status=status, prediction=prediction)
