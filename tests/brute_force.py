@@ -91,7 +91,8 @@ def scored_records(data_dir: str) -> pd.DataFrame:
     """The distinct feed records with their ``status`` and, where that allows one, the linear ``prediction``."""
     train, _ = train_and_scored(data_dir)
     medians = sql_result("imputation_skew_report", data_dir).to_pandas().set_index("column_name").fill_value
-    records = sql_result("typed_scrapes", data_dir).to_pandas().fillna(medians).sort_values("record_id")
+    records = sql_result("typed_scrapes", data_dir).to_pandas().sort_values("record_id")
+    records = records.join(records[medians.index].isna().astype(float).add_suffix("_na")).fillna(medians)
     obstacles = {
         "rejected": ~(records.host_is_superhost.isin(["t", "f"]) & (records.minimum_nights <= 365)),
         "incomplete": records[list(FEATURES)].isna().any(axis=1),
