@@ -19,6 +19,8 @@ from nightrate.operators.ranking import top_per_group
 
 Dictionary = dict[str, list[str]]
 
+MAX_DICTIONARY_ENTRIES = 100_000
+
 
 @dataclass(frozen=True)
 class Features:
@@ -52,7 +54,7 @@ def learn_dictionary(df: DataFrame, columns: Sequence[str], max_values: int | No
     counts = category_counts(df, columns)
     if max_values:
         counts = top_per_group(counts, ["column_name"], [F.desc("count"), "category_value"], max_values)
-    found = collect_if_small(counts)
+    found = collect_if_small(counts, MAX_DICTIONARY_ENTRIES)
     if found is None:
         raise ValueError(f"The columns {list(columns)} hold too many different values to be categories.")
 

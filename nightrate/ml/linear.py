@@ -37,7 +37,7 @@ class IndependentFeatures(Estimator, DefaultParamsReadable, DefaultParamsWritabl
 class GammaRegression(Estimator, HasLabelCol, HasMaxIter, HasTol, DefaultParamsReadable, DefaultParamsWritable):
     """Gamma regression with a log link. The fitted model writes ``log_prediction``.
 
-    ``GeneralizedLinearRegression`` takes undamped steps, and never settles when a few labels are extreme.
+    ``GeneralizedLinearRegression`` takes undamped steps, and diverges when a few labels are extreme.
     This takes Newton steps from the fit of the log label, each one a weighted least-squares fit, and
     halves a step that does not lower the loss.
     """

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nightrate.ml.encoding import CategoryIndexerModel, Dictionary, in_dictionary
+from nightrate.sources.storage import Folder
 
 Stage = TypeVar("Stage")
 
@@ -58,29 +59,37 @@ def can_score(model: PipelineModel) -> Column:
     return in_dictionary(indexer.dictionary) if indexer else F.lit(False)
 
 
-def save_model(model: PipelineModel, path: str) -> PipelineModel:
-    """Save a fitted model in place of an earlier one, and return it as loaded from there."""
-    model.write().overwrite().save(path)
-    return load_model(path)
+def save_model(model: PipelineModel, folder: Folder, name: str) -> None:
+    """Save a fitted model as ``<name>_model``, in place of an earlier one."""
+    model.write().overwrite().save(folder.path_of(f"{name}_model"))
+    folder.mark_finished(f"{name}_model")
 
 
-def load_model(path: str) -> PipelineModel:
-    """Load a fitted model. Spark alone would also take a definition, and fail only when it scores."""
-    model = PipelineModel.load(path)
+def has_model(folder: Folder, name: str) -> bool:
+    return f"{name}_model" in folder.finished()
+
+
+def load_model(folder: Folder, name: str) -> PipelineModel:
+    """Load ``<name>_model``. Spark alone would also take a definition there, and fail only when it scores."""
+    model = PipelineModel.load(folder.path_of(f"{name}_model"))
     if any(isinstance(stage, Estimator) for stage in model.stages):
-        raise ValueError(f"{path} holds an untrained definition, not a fitted model.")
+        raise ValueError(f"{folder.path_of(name)}_model holds an untrained definition, not a fitted model.")
     return model
 
 
-def save_definition(definition: Pipeline, path: str) -> Pipeline:
-    """Save untrained stages in place of earlier ones, and return them as loaded, with the settings verified."""
-    definition.write().overwrite().save(path)
-    loaded = Pipeline.load(path)
+def save_definition(definition: Pipeline, folder: Folder, name: str) -> Pipeline:
+    """Save untrained stages as ``<name>_definition``, and return them as loaded, with the settings verified."""
+    definition.write().overwrite().save(folder.path_of(f"{name}_definition"))
+    loaded = load_definition(folder, name)
     if settings_of(loaded) != settings_of(definition):
-        raise ValueError(f"The definition loaded from {path} has other settings than the one saved.")
+        raise ValueError(f"The {name} definition has other settings after loading than it was saved with.")
     return loaded
 
 
+def load_definition(folder: Folder, name: str) -> Pipeline:
+    return Pipeline.load(folder.path_of(f"{name}_definition"))
+
+
 def settings_of(definition: Pipeline) -> list[tuple[str, dict[str, object]]]:
     """Each stage's kind and the values of all its parameters."""
     return [

@@ -4,19 +4,18 @@ import math
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import Pipeline, PipelineModel, Predictor
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor, RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nightrate.ml.encoding import Features, index_stages
 from nightrate.ml.pipelines import exponentiate, find_stage, untrained_model
-from nightrate.operators.execution import cached
+from nightrate.operators.execution import cut_lineage
 from nightrate.operators.splitting import SEED
-from nightrate.sources.storage import shared_root
 
 # Trees pass over the rows once per level, so a task should be worth starting and still fit in the cache.
-_FEWEST_ROWS_PER_TASK = 5_000
+_FEWEST_ROWS_PER_TASK = 8_000
 _MOST_ROWS_PER_TASK = 1_000_000
 
 _BINS = 64
@@ -45,6 +44,7 @@ class Boosting:
             stepSize=self.learning_rate / 2,
             maxBins=self.bins,
             minInstancesPerNode=10,
+            checkpointInterval=5,
             seed=self.seed,
         )
 
@@ -70,20 +70,24 @@ def forest_pipeline(features: Features, log_label: str, trees: int = 50, max_dep
 
 
 def fit_trees(definition: Pipeline, train: DataFrame, key: str) -> PipelineModel:
-    """Fit a tree pipeline on cached, evenly sized partitions, with its checkpoints on shared storage.
+    """Fit a tree pipeline on checkpointed, evenly sized partitions of its feature vectors.
 
-    The rows are laid out by key, so the sample behind the split points does not depend on the input files,
-    and a partition that is lost comes back in the same order.
+    Boosting runs hundreds of short stages. Without the checkpoint, each of their tasks would carry the whole
+    plan behind the vectors, and a lost executor would have to run that plan again. The rows are laid out by
+    key, so that the sample behind the split points does not depend on the input files.
     """
     rows = train.count()
     if not rows:
         return untrained_model()
-    spark = train.sparkSession
-    shared_root(spark)
-    worthwhile = min(spark.sparkContext.defaultParallelism, math.ceil(rows / _FEWEST_ROWS_PER_TASK))
+    worthwhile = min(train.sparkSession.sparkContext.defaultParallelism, math.ceil(rows / _FEWEST_ROWS_PER_TASK))
     tasks = max(worthwhile, math.ceil(rows / _MOST_ROWS_PER_TASK))
-    with cached(train.repartition(tasks, key).sortWithinPartitions(key)) as laid_out:
-        return definition.fit(laid_out)
+
+    stages = definition.getStages()
+    at, regressor = next((at, stage) for at, stage in enumerate(stages) if isinstance(stage, Predictor))
+    encoding = Pipeline(stages=stages[:at]).fit(train)
+    vectors = encoding.transform(train.repartition(tasks, key).sortWithinPartitions(key))
+    trees = regressor.fit(cut_lineage(vectors.select(regressor.getFeaturesCol(), regressor.getLabelCol())))
+    return PipelineModel([*encoding.stages, trees, *stages[at + 1 :]])
 
 
 def rmse_by_round(model: PipelineModel, rows: DataFrame) -> tuple[int, list[float]]:

@@ -1,23 +1,25 @@
 """Reuse of intermediate results, bounded collection and concurrent actions."""
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import TypeVar
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from nightrate.sources.storage import shared_root
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-# The most that is ever collected or broadcast in one piece.
-SMALL_TABLE_ROWS = 500_000
+# The most that is ever broadcast or built into a plan in one piece.
 SMALL_TABLE_BYTES = 64 * 2**20
 
+_BYTES_PER_FIELD = 16
+_MOST_PARTIALS = 4_096
 _CONCURRENT_ACTIONS = 6
 
 
@@ -39,11 +41,25 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
         df.unpersist()
 
 
-def collect_if_small(df: DataFrame, max_rows: int | None = None) -> pa.Table | None:
-    """All rows if they stay within the size bounds, else None so that the caller goes another way."""
-    max_rows = min(max_rows or SMALL_TABLE_ROWS, SMALL_TABLE_ROWS)
+def row_bytes(columns: Sequence[str]) -> Column:
+    """A generous measure of the memory that a row of these columns takes."""
+    return _BYTES_PER_FIELD * len(columns) + F.octet_length(F.struct(*columns).cast("string"))
+
+
+def is_small(size_in_bytes: int | None) -> bool:
+    """Whether so much data may be sent to every executor. None, the sum over no rows, counts as nothing."""
+    return (size_in_bytes or 0) <= SMALL_TABLE_BYTES
+
+
+def collect_if_small(df: DataFrame, max_rows: int) -> pa.Table | None:
+    """All rows if they are few and small enough, else None so that the caller goes another way."""
     table = df.limit(max_rows + 1).toArrow()
-    return table if table.num_rows <= max_rows and table.nbytes <= SMALL_TABLE_BYTES else None
+    return table if table.num_rows <= max_rows and is_small(table.nbytes) else None
+
+
+def with_few_partials(df: DataFrame) -> DataFrame:
+    """Read a huge input in fewer, longer tasks, so that one task can merge the sketches of them all."""
+    return df.coalesce(_MOST_PARTIALS)
 
 
 def spread(scan: DataFrame, key: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from nightrate.functions.conditions import missing_as_null
-from nightrate.operators.execution import cut_lineage
+from nightrate.operators.execution import cut_lineage, with_few_partials
 from nightrate.operators.joins import join_lookup
 from nightrate.operators.quantiles import MEDIAN, column_quantiles, grouped_quantiles
 
@@ -35,7 +35,7 @@ def learn_approximate_medians(
 ) -> dict[str, float | None]:
     """A value of each column whose rank is within ``rank_error`` of the middle. No rows are shuffled."""
     medians = [F.percentile_approx(_present(df, name), 0.5, round(1 / rank_error)).alias(name) for name in columns]
-    return df.agg(*medians).first().asDict()
+    return with_few_partials(df).agg(*medians).first().asDict()
 
 
 def learn_modes(df: DataFrame, columns: Sequence[str]) -> dict[str, str | None]:

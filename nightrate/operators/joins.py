@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nightrate.operators.execution import collect_if_small, cut_lineage
+from nightrate.operators.execution import cut_lineage, is_small, row_bytes
 from nightrate.sources.tables import local_table
 
 # A key with more rows than this is spread over several tasks.
@@ -22,11 +22,9 @@ def join_lookup(
     ``how`` is ``left`` or ``inner``. With ``match_nulls``, null is a key like any other.
     """
     lookup = cut_lineage(lookup)
-    small = collect_if_small(lookup)
-    if small is None:
-        return join_salted(rows, lookup, on, how, match_nulls)
-    local = rows.sparkSession.createDataFrame(small, lookup.schema)
-    return _join(rows, F.broadcast(local), on, how, match_nulls)
+    if is_small(lookup.agg(F.sum(row_bytes(lookup.columns))).first()[0]):
+        return _join(rows, F.broadcast(lookup), on, how, match_nulls)
+    return join_salted(rows, lookup, on, how, match_nulls)
 
 
 def join_salted(

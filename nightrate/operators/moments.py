@@ -115,7 +115,8 @@ def collect_array_moments(
     partials = (
         df.select(group.cast("int").alias("group"), values.alias("values"))
         .mapInArrow(summarize, _PARTIAL_SCHEMA)
-        .repartition(F.pmod(F.xxhash64("numbers"), merge_tasks))
+        .withColumn("merge_task", F.spark_partition_id() % merge_tasks)
+        .repartition("merge_task")
         .mapInArrow(merge, _PARTIAL_SCHEMA)
     )
     found = _merge_by_group(_unpack(partials.toArrow().to_batches(), names))

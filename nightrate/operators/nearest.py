@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from nightrate.functions.geo import arc_length, hilbert_index, is_valid_point, to_cartesian
-from nightrate.operators import execution
+from nightrate.operators.execution import cached, cut_lineage, is_small, row_bytes
 from nightrate.operators.ranking import top_per_group, with_running_total
 
 FAN_OUT = 16
@@ -26,7 +26,7 @@ _CORNERS = tuple(f"{axis}_{end}" for axis in _AXES for end in ("low", "high"))
 _WITNESSES = ("_first_witness", "_last_witness")
 # Distances that round to the same millimeter tie, so pruning must leave that much room.
 _TIE_MARGIN_M = 0.002
-_BOX_BYTES = 240
+_BOX_BYTES = 200
 
 
 def nearest_neighbors(
@@ -92,9 +92,9 @@ def _leaves(candidates: DataFrame, key: str, k: int | None, same: Sequence[str],
         candidates = top_per_group(candidates, spot, [key], k)
 
     on_curve = candidates.withColumn("_curve", hilbert_index(F.col("latitude"), F.col("longitude")))
-    with execution.cached(on_curve):
+    with cached(on_curve):
         numbered = with_running_total(on_curve, F.lit(1), ["_curve", key], same)
-    return execution.cut_lineage(
+    return cut_lineage(
         numbered.select(
             *same,
             *_AXES,
@@ -110,9 +110,8 @@ def _levels(leaves: DataFrame, same: Sequence[str], k: int) -> list[DataFrame]:
 
     A level is marked for broadcast if its number of rows and its widest row prove it small.
     """
-    row_bytes = _BOX_BYTES + 2 * F.octet_length(F.col("neighbor").cast("string"))
     count, groups, last_node, widest = leaves.agg(
-        F.count("*"), F.count_if(F.col("_node") == 0), F.max("_node"), F.max(row_bytes)
+        F.count("*"), F.count_if(F.col("_node") == 0), F.max("_node"), F.max(row_bytes(leaves.columns))
     ).first()
 
     boxes = leaves.withColumns({corner: F.col(corner.rpartition("_")[0]) for corner in _CORNERS}).drop(*_AXES)
@@ -122,8 +121,8 @@ def _levels(leaves: DataFrame, same: Sequence[str], k: int) -> list[DataFrame]:
     levels, leaves_per_box = [], 1
     while True:
         boxes = boxes.withColumn("_parent", F.floor(F.col("_node") / FAN_OUT))
-        most_bytes = (count // leaves_per_box + groups) * (widest or 0)
-        levels.append(F.broadcast(boxes) if most_bytes <= execution.SMALL_TABLE_BYTES else boxes)
+        most_bytes = (count // leaves_per_box + groups) * (_BOX_BYTES + (widest or 0))
+        levels.append(F.broadcast(boxes) if is_small(most_bytes) else boxes)
         leaves_per_box *= FAN_OUT
         if leaves_per_box > (last_node or 0):
             return levels

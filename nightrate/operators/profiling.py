@@ -10,6 +10,7 @@ from nightrate.functions.conditions import is_missing
 from nightrate.functions.numeric import varies
 from nightrate.functions.parsing import as_number
 from nightrate.operators.columns import aggregate_as_rows
+from nightrate.operators.execution import with_few_partials
 
 _QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 
@@ -49,7 +50,7 @@ def summarize(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
             "min_text": F.min(text),
             "max_text": F.max(text),
         }
-    return aggregate_as_rows(df, "column_name", entries).select(
+    return aggregate_as_rows(with_few_partials(df), "column_name", entries).select(
         "column_name", "n", "mean", "stddev", "min_value", *_QUARTILES, "max_value", "min_text", "max_text"
     )
 

@@ -18,6 +18,9 @@ from nightrate.operators.ranking import with_running_total
 
 MEDIAN = Fraction(1, 2)
 
+# Scores and room counts have few distinct values at any scale. So few counts are quicker collected than ranked.
+_MOST_COLLECTED_COUNTS = 10_000
+
 
 def equal_shares(parts: int) -> list[Fraction]:
     """The shares that cut a column into ``parts`` equal parts."""
@@ -61,7 +64,7 @@ def column_quantiles(
         .count()
     )
     with cached(counts):
-        histogram = collect_if_small(counts)
+        histogram = collect_if_small(counts, _MOST_COLLECTED_COUNTS)
         if histogram is not None:
             found = _histogram_quantiles(histogram, shares)
         else:

@@ -15,30 +15,36 @@ def with_running_total(df: DataFrame, weight: Column, order: Ordering, by: Seque
 
     The rows are range-partitioned into slices of even size, so a large group spans many slices.
     Each slice is summed on its own and then shifted by the totals of the slices before it.
-    ``order`` must tell the rows of a group apart.
+    ``order`` must tell the rows of a group apart, and no weight may be negative.
     """
     # Range bounds are sampled anew on every run, so the slices are fixed before they are read twice.
     sliced = cut_lineage(df.repartitionByRange(*by, *order).withColumn("_slice", F.spark_partition_id()))
-    sliced = sliced.withColumn("_group", F.struct(*by) if by else F.lit(0))
+    piece = Window.partitionBy(*by, "_slice")
+    running = F.sum(weight).over(piece.orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    total = F.sum(weight).over(piece)
 
+    if (slices := sliced.rdd.getNumPartitions()) > 1:
+        sliced = sliced.withColumn("_group", F.struct(*by) if by else F.lit(0))
+        shifts = F.broadcast(_shifts_of_cut_groups(sliced, weight))
+        sliced = sliced.repartitionById(slices, "_slice").join(shifts, ["_group", "_slice"], "left")
+        running, total = running + F.coalesce("_before", F.lit(0)), F.coalesce("_all", total)
+    return sliced.select(*df.columns, running.alias("running_total"), total.alias("group_total"))
+
+
+def _shifts_of_cut_groups(sliced: DataFrame, weight: Column) -> DataFrame:
+    """For each piece of a group that spans slices, the weight ``_before`` it and that of ``_all`` pieces.
+
+    Only a slice's first and last group can continue elsewhere, so there are at most two rows per slice.
+    """
     pieces = Window.partitionBy("_group")
     earlier_pieces = pieces.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    # Only a slice's first and last group can continue elsewhere: at most two rows per slice remain.
-    shifts = (
+    return (
         sliced.groupBy("_group", "_slice")
         .agg(F.sum(weight).alias("_piece"))
         .withColumns({"_before": F.sum("_piece").over(earlier_pieces), "_all": F.sum("_piece").over(pieces)})
         .where(F.col("_piece") != F.col("_all"))
     )
 
-    piece = Window.partitionBy("_group", "_slice")
-    so_far = piece.orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return sliced.join(F.broadcast(shifts), ["_group", "_slice"], "left").select(
-        *df.columns,
-        (F.coalesce("_before", F.lit(0)) + F.sum(weight).over(so_far)).alias("running_total"),
-        F.coalesce("_all", F.sum(weight).over(piece)).alias("group_total"),
-    )
-
 
 def with_position(df: DataFrame, order: Ordering, by: Sequence[str] = ()) -> DataFrame:
     """Add ``position``, which counts the rows of each group from 1."""

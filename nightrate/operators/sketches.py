@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nightrate.operators.columns import aggregate_as_rows
+from nightrate.operators.execution import with_few_partials
 
 # 2^14 HyperLogLog registers give a standard error of 0.8%.
 _REGISTER_BITS = 14
@@ -22,7 +23,7 @@ def distinct_estimates(df: DataFrame, columns: Sequence[str]) -> DataFrame:
             "non_null": F.count(name),
             "distinct_estimate": F.least(F.hll_sketch_estimate(sketch), F.count(name)),
         }
-    return aggregate_as_rows(df, "column_name", entries)
+    return aggregate_as_rows(with_few_partials(df), "column_name", entries)
 
 
 def frequent_values(df: DataFrame, columns: Sequence[str], share: float) -> DataFrame:
@@ -41,7 +42,7 @@ def frequent_values(df: DataFrame, columns: Sequence[str], share: float) -> Data
         for name in columns
     }
     return (
-        aggregate_as_rows(df, "column_name", entries)
+        aggregate_as_rows(with_few_partials(df), "column_name", entries)
         .select("column_name", "n", F.inline("top").alias("value_text", "count_estimate"))
         .where(F.col("value_text").isNotNull() & (F.col("count_estimate") >= 0.75 * share * F.col("n")))
         .select("column_name", "value_text", "n", "count_estimate")

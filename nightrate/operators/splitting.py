@@ -16,10 +16,14 @@ TRAIN_PERCENT = 80
 _LOTS = 2**16
 
 
-def split_by_key(df: DataFrame, key: str, train_percent: int = TRAIN_PERCENT, seed: int = SEED) -> DataFrame:
-    """Add the key's ``bucket``, 0 to 99, and ``split``: ``train`` below ``train_percent``, else ``test``."""
+def split_by_key(df: DataFrame, key: str | None, train_percent: int = TRAIN_PERCENT, seed: int = SEED) -> DataFrame:
+    """Add the key's ``bucket``, 0 to 99, and ``split``: ``train`` below ``train_percent``, else ``test``.
+
+    In a table without a key the whole row serves as one, so that copies of a row stay on one side.
+    """
+    bucket = hash_bucket(F.col(key) if key else F.xxhash64("*"), seed, 100)
     side = F.when(F.col("bucket") < train_percent, "train").otherwise("test")
-    return df.withColumn("bucket", hash_bucket(F.col(key), seed, 100)).withColumn("split", side)
+    return df.withColumn("bucket", bucket).withColumn("split", side)
 
 
 def split_by_strata(

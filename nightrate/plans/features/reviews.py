@@ -66,9 +66,10 @@ def split_reviews(reviews: DataFrame) -> DataFrame:
 
 
 def train_sentiment(reviews: DataFrame, folder: Folder) -> PipelineModel:
-    """Learn sentiment from the training reviews' stars, and return the model saved as ``sentiment_model``."""
+    """Learn sentiment from the training reviews' stars, and save the model as ``sentiment_model``."""
     model = fit_sentiment(train_rows(split_reviews(reviews)), "review_text", F.col("stars") >= POSITIVE_STARS)
-    return save_model(model, folder.path_of("sentiment_model"))
+    save_model(model, folder, "sentiment")
+    return model
 
 
 @job
@@ -102,7 +103,7 @@ def listing_review_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
     worded_listings = uses.select("listing_id").distinct().count()
     rarity = uses.groupBy("word").agg(F.log(worded_listings / F.count("*")).alias("rarity"))
     scored = join_lookup(uses, rarity, ["word"], "inner").withColumn("score", F.col("uses") * F.col("rarity"))
-    best = top_per_group(scored, ["listing_id"], [F.round("score", 9).desc(), "word"], KEYWORDS_PER_LISTING)
+    best = top_per_group(scored, ["listing_id"], [F.rint(F.col("score") * 1e9).desc(), "word"], KEYWORDS_PER_LISTING)
     return best.select("listing_id", "position", "word", "uses", "score")
 
 
@@ -134,7 +135,7 @@ def review_topics(spark: SparkSession, data_dir: str, output_dir: str | None = N
     if model is None:
         return local_table(spark, [], "listing_id bigint, topic int, top_words string, reviews bigint, share double")
 
-    model = save_model(model, folder.path_of("topic_model"))
+    save_model(model, folder, "topic")
     labels = [" ".join(topic) for topic in top_words(model)]
     folder.write_json("topics", labels)
     mix = F.col("topic_mix")

@@ -13,7 +13,7 @@ from nightrate.listings import LISTING_SCHEMA
 from nightrate.operators.execution import cached, cut_lineage
 from nightrate.operators.joins import join_lookup
 from nightrate.plans.cleansing.recipe import repair_types, store_cleansed
-from nightrate.sources.csv_files import apply_schema, infer_types, read_records, spans_lines
+from nightrate.sources.csv_files import apply_schema, infer_schema, infer_types, read_csv, read_records, spans_lines
 from nightrate.sources.storage import Folder, output_folder
 from nightrate.sources.tables import read_table
 from nightrate.sources.uploads import land_uploads, upload_id
@@ -44,6 +44,13 @@ def load_listing_csv(spark: SparkSession, data_dir: str, output_dir: str | None
     return load_exports(spark, land_exports(data_dir, output_folder(spark, output_dir)))
 
 
+@job
+def load_listing_csv_inferred(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Load all uploaded exports with the types that their whole records suggest, for a first look at new data."""
+    exports_dir = land_exports(data_dir, output_folder(spark, output_dir))
+    return read_csv(spark, exports_dir, infer_schema(spark, exports_dir, _FIELDS))
+
+
 @job
 def csv_to_cleansed_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Turn the uploaded exports into the table ``cleansed``, and return it as stored."""

@@ -9,7 +9,7 @@ from nightrate.functions.geo import is_valid_point
 from nightrate.functions.numeric import varies
 from nightrate.listings import PEER_COLUMNS
 from nightrate.operators.columns import as_rows
-from nightrate.operators.execution import cut_lineage
+from nightrate.operators.execution import cut_lineage, with_few_partials
 from nightrate.operators.joins import join_lookup
 from nightrate.operators.nearest import nearest_neighbors
 from nightrate.operators.quantiles import MEDIAN, grouped_quantiles
@@ -39,6 +39,7 @@ def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     sketch = F.percentile_approx("price", list(_PRICE_QUANTILES.values()), 2_000)
     return (
         join_lookup(prices, read_table(spark, data_dir, "neighborhoods"), ["neighborhood"])
+        .transform(with_few_partials)
         .select(as_rows("level", areas), "price")
         .groupBy("level", "area")
         .agg(F.count("*").alias("listings"), *[sketch[at].alias(name) for at, name in enumerate(_PRICE_QUANTILES)])

@@ -9,7 +9,7 @@ from nightrate.ml.pipelines import save_model, score_side_by_side
 from nightrate.operators.joins import join_lookup
 from nightrate.operators.splitting import holdout_rows, train_rows
 from nightrate.plans.features.modeling_rows import stored_modeling_rows
-from nightrate.plans.modeling.families import model_path, train_families
+from nightrate.plans.modeling.families import train_families
 from nightrate.sources.storage import output_folder
 from nightrate.sources.tables import local_table
 
@@ -55,7 +55,7 @@ def model_leaderboard(spark: SparkSession, data_dir: str, output_dir: str | None
     scored = score_side_by_side(models, holdout_rows(rows))
     results = compare_predictions(scored, "price", CONTENDERS, ["scored_rows", "rmse", "mae", "r2"]).collect()
     ranked = sorted(results, key=lambda result: (result.rmse or 0.0, result.model))
-    save_model(models[ranked[0].model], model_path(folder, "best"))
+    save_model(models[ranked[0].model], folder, "best")
     return local_table(
         spark,
         [(*result, position) for position, result in enumerate(ranked, start=1)],

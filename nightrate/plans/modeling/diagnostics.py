@@ -9,13 +9,13 @@ from nightrate.listings import CATEGORY_COLUMNS, GAP_FLAGS, MEASURES
 from nightrate.ml.encoding import in_dictionary, learn_dictionary
 from nightrate.ml.least_squares import fit_least_squares, fit_ridge
 from nightrate.ml.linear import effects_over_baseline
-from nightrate.ml.pipelines import save_model, score_batch
+from nightrate.ml.pipelines import load_model, save_model, score_batch
 from nightrate.ml.trees import feature_importance, rmse_by_round
 from nightrate.operators.moments import collect_group_moments, pooled
 from nightrate.operators.ranking import top_per_group
 from nightrate.operators.splitting import TRAIN_PERCENT, holdout_rows, train_rows
 from nightrate.plans.features.modeling_rows import PRICE_FEATURES, linear_terms, stored_modeling_rows
-from nightrate.plans.modeling.families import model_path, train_boosted, train_linear, train_log_linear
+from nightrate.plans.modeling.families import train_boosted, train_linear, train_log_linear
 from nightrate.sources.storage import output_folder
 from nightrate.sources.tables import local_table
 
@@ -39,8 +39,8 @@ BARGAINS_PER_NEIGHBORHOOD = 10
 def linear_model_coefficients(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Read the saved linear model as named effects on the price, against each category's rarest value."""
     folder = output_folder(spark, output_dir)
-    model = train_linear(train_rows(stored_modeling_rows(data_dir, folder)))
-    effects = effects_over_baseline(save_model(model, model_path(folder, "linear")))
+    save_model(train_linear(train_rows(stored_modeling_rows(data_dir, folder))), folder, "linear")
+    effects = effects_over_baseline(load_model(folder, "linear"))
     return local_table(spark, effects.items(), "term string, coefficient double")
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from nightrate.catalog import job
 from nightrate.functions.text import has_letter
 from nightrate.listings import AVAILABILITY_COLUMNS
+from nightrate.ml.encoding import MAX_DICTIONARY_ENTRIES
 from nightrate.ml.sentiment import score_sentiment
 from nightrate.ml.trees import boosted_pipeline, fit_trees
 from nightrate.operators.execution import collect_if_small, cut_lineage
@@ -69,7 +70,7 @@ def enriched_rows(data_dir: str, folder: Folder) -> DataFrame:
 
 def enriched_pipeline(vocabulary: DataFrame) -> Pipeline:
     """The boosted pipeline over all features, with an indicator for every name in the amenity vocabulary."""
-    entries = collect_if_small(vocabulary)
+    entries = collect_if_small(vocabulary, MAX_DICTIONARY_ENTRIES)
     if entries is None:
         raise ValueError("The amenity vocabulary is too large to give each name a feature.")
     numbers, stages = (*PRICE_FEATURES.numbers, *ADDED_NUMBERS), []

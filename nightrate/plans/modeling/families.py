@@ -68,13 +68,9 @@ def train_families(train: DataFrame, names: Sequence[str]) -> dict[str, Pipeline
     return dict(zip(names, map_concurrently(train.sparkSession, lambda name: FAMILIES[name](train), names)))
 
 
-def model_path(folder: Folder, name: str) -> str:
-    return folder.path_of(f"{name}_model")
-
-
 def save_boosted_definition(folder: Folder) -> Pipeline:
     """Save the untrained boosted model as ``boosted_definition``, and return it as loaded."""
-    return save_definition(boosted_pipeline(PRICE_FEATURES, "log_price"), folder.path_of("boosted_definition"))
+    return save_definition(boosted_pipeline(PRICE_FEATURES, "log_price"), folder, "boosted")
 
 
 def publish(name: str, model: PipelineModel, rows: DataFrame, folder: Folder) -> DataFrame:
@@ -82,7 +78,8 @@ def publish(name: str, model: PipelineModel, rows: DataFrame, folder: Folder) ->
 
     Returns the stored ``<name>_predictions``, and reports their errors in price units as ``<name>_metrics``.
     """
-    scored = score_batch(save_model(model, model_path(folder, name)), holdout_rows(rows))
+    save_model(model, folder, name)
+    scored = score_batch(load_model(folder, name), holdout_rows(rows))
     predictions = scored.select("listing_id", "price", *scored.columns[len(rows.columns) :])
     stored = folder.write_table(f"{name}_predictions", predictions)
     folder.write_json(f"{name}_metrics", evaluate(stored, "price"))

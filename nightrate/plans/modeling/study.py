@@ -64,7 +64,7 @@ def _cleansed_table(exports_dir: str, folder: Folder) -> DataFrame:
     files = list_files(folder.spark, exports_dir)
     digest = F.bit_xor(F.xxhash64(*files.columns))
     exports = files.agg(F.count("*").alias("files"), digest.alias("digest")).first().asDict()
-    finished = CLEANSED_TABLE in folder.finished_tables() and folder.exists(f"{_CLEANSED_FROM}.json")
+    finished = CLEANSED_TABLE in folder.finished() and folder.exists(f"{_CLEANSED_FROM}.json")
     if finished and folder.read_json(_CLEANSED_FROM) == exports:
         log.info("Going on from the stored cleansed table")
         return folder.read_table(CLEANSED_TABLE)

@@ -16,7 +16,7 @@ from nightrate.ml.tuning import best_trial, cross_validate, search_until
 from nightrate.operators.moments import collect_group_moments, pooled
 from nightrate.operators.splitting import holdout_rows, train_rows
 from nightrate.plans.features.modeling_rows import linear_terms, stored_modeling_rows
-from nightrate.plans.modeling.families import model_path, train_boosted, train_ridge
+from nightrate.plans.modeling.families import train_boosted, train_ridge
 from nightrate.sources.storage import output_folder
 from nightrate.sources.tables import local_table
 
@@ -50,7 +50,7 @@ def ridge_cross_validation(spark: SparkSession, data_dir: str, output_dir: str |
     means = {penalty: statistics.fmean(found) for penalty, found in known.items() if found}
     chosen = min(means, key=lambda penalty: (means[penalty], -penalty), default=None)
     if chosen is not None:
-        save_model(train_ridge(train, chosen), model_path(folder, "ridge"))
+        save_model(train_ridge(train, chosen), folder, "ridge")
 
     results = [
         (penalty, fold, folds[fold].count, error, means.get(penalty), penalty == chosen)
@@ -73,7 +73,8 @@ def boosted_grid_search(spark: SparkSession, data_dir: str, output_dir: str | No
         return local_table(spark, [], schema)
 
     winner = min(results, key=lambda result: (result.rmse, result.boosting.rounds, result.boosting.max_depth))
-    model = save_model(train_boosted(train, winner.boosting), model_path(folder, "tuned"))
+    model = train_boosted(train, winner.boosting)
+    save_model(model, folder, "tuned")
     test_rmse = evaluate(score_batch(model, holdout_rows(rows)), "log_price", "log_prediction")["rmse"]
     table = [
         (

@@ -27,6 +27,7 @@ from nightrate.sources.tables import local_table
 # Left to detect the line end, Spark would misread files that mix LF and CRLF and would rewrite
 # line breaks inside quotes. So LF ends a record, and the CR before it is removed afterwards.
 _DIALECT = {"header": True, "multiLine": True, "escape": '"', "lineSep": "\n", "encoding": "UTF-8"}
+_MOST_FIELDS = 100_000
 _QUOTED_FIELD = r'(?<![^,])"(?:[^"]++|"")*+"'
 
 # The types that inference tries, narrowest first. Each numeric type contains those before it.
@@ -54,9 +55,9 @@ def read_records(
     ``file_path``, ``field_count``, and ``misfit_text``, its whole text if it has too few or too many fields.
     """
     schema = StructType([StructField(name, StringType()) for name in [*names, "misfit_text"]])
-    reader = (stream or spark.read).schema(schema).options(**_DIALECT)
+    reader = (stream or spark.read).schema(schema).options(**_DIALECT, columnNameOfCorruptRecord="misfit_text")
     with batched_listing(spark):
-        parsed = reader.csv(path, columnNameOfCorruptRecord="misfit_text", recursiveFileLookup=True)
+        parsed = reader.csv(path, maxColumns=_MOST_FIELDS, recursiveFileLookup=True)
 
     misfit = F.col("misfit_text")
     separators = F.regexp_count(F.regexp_replace(misfit, _QUOTED_FIELD, ""), F.lit(","))
@@ -118,19 +119,17 @@ def infer_types(records: DataFrame, names: Sequence[str]) -> DataFrame:
     )
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
-    """A typed table from CSV files.
+def infer_schema(spark: SparkSession, path: str, names: Sequence[str] | None = None) -> StructType:
+    """The types that fit all whole records under ``path``, for the given names or else those in the header."""
+    names = names or header_names(spark, path)
+    types = sorted(infer_types(read_records(spark, path, names), names).collect())
+    return StructType([StructField(row.column_name, INFERRED_TYPES[row.whole_record_type]) for row in types])
 
-    Without a schema, the names come from the header and the types from all whole records, at the cost
-    of one more scan.
-    """
-    if schema is not None:
-        return apply_schema(read_records(spark, path, schema.names), schema).select(*schema.names)
 
-    names = header_names(spark, path)
-    types = infer_types(read_records(spark, path, names), names).orderBy("position").collect()
-    inferred = [StructField(row.column_name, INFERRED_TYPES[row.whole_record_type]) for row in types]
-    return read_csv(spark, path, StructType(inferred))
+def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+    """A typed table from CSV files. Leaving the schema to be inferred costs one more scan."""
+    schema = schema or infer_schema(spark, path)
+    return apply_schema(read_records(spark, path, schema.names), schema).select(*schema.names)
 
 
 def header_names(spark: SparkSession, path: str) -> list[str]:

@@ -4,6 +4,7 @@ import json
 import logging
 import tempfile
 import uuid
+from contextlib import closing
 from dataclasses import dataclass
 from typing import Any
 
@@ -13,6 +14,8 @@ from nightrate.sources.tables import write_table
 
 log = logging.getLogger(__name__)
 
+_FINISHED = "_SUCCESS"
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder that every executor can reach, from ``spark.checkpoint.dir``.
@@ -53,12 +56,16 @@ class Folder:
         file_system.mkdirs(path)
         return self
 
-    def finished_tables(self) -> list[str]:
-        """The sorted names of the subfolders whose write was committed."""
-        file_system, markers = self._locate("*/_SUCCESS")
+    def finished(self) -> list[str]:
+        """The sorted names of the tables and models in the folder that were written to the end."""
+        file_system, markers = self._locate(f"*/{_FINISHED}")
         found = file_system.globStatus(markers) or []
         return sorted(status.getPath().getParent().getName() for status in found)
 
+    def mark_finished(self, name: str) -> None:
+        """Leave the marker that Spark leaves in a table, for an output that takes several writes."""
+        self._write(f"{name}/{_FINISHED}", b"")
+
     def write_table(self, name: str, df: DataFrame) -> DataFrame:
         """Write a Parquet table in place of an earlier one, and return it as stored."""
         return write_table(df, self.path_of(name))
@@ -69,20 +76,18 @@ class Folder:
     def write_json(self, name: str, content: Any) -> None:
         """Log a small report or a set of learned values, and keep it as ``<name>.json``."""
         log.info("%s: %s", name, content)
-        file_system, path = self._locate(f"{name}.json")
-        stream = file_system.create(path, True)
-        try:
-            stream.write(json.dumps(content, indent=2).encode())
-        finally:
-            stream.close()
+        self._write(f"{name}.json", json.dumps(content, indent=2).encode())
 
     def read_json(self, name: str) -> Any:
+        """The content of ``<name>.json``. The file is empty, and this None, if its writer was stopped."""
         file_system, path = self._locate(f"{name}.json")
-        stream = file_system.open(path)
-        try:
-            return json.loads(stream.readAllBytes())
-        finally:
-            stream.close()
+        with closing(file_system.open(path)) as stream:
+            return json.loads(stream.readAllBytes() or "null")
+
+    def _write(self, name: str, content: bytes) -> None:
+        file_system, path = self._locate(name)
+        with closing(file_system.create(path, True)) as stream:
+            stream.write(content)
 
     def _locate(self, name: str):
         path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path_of(name))

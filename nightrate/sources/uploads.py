@@ -5,6 +5,7 @@ import uuid
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from nightrate.operators.execution import spread
 from nightrate.sources.csv_files import list_files
 from nightrate.sources.storage import Folder
 
@@ -27,31 +28,28 @@ def land_uploads(uploads: DataFrame, landing: Folder) -> str:
     The executors write the files. Each call commits a subfolder of its own, so a call that was stopped
     leaves nothing that a later one could publish twice.
     """
-    spark = uploads.sparkSession
+    text = F.col("csv_text")
+    is_large = F.octet_length(text) > LARGE_UPLOAD_BYTES
+    ordinary, large = spread(uploads.where(~is_large), "file_id"), uploads.where(is_large)
     if landing.exists():
-        landed = list_files(spark, landing.path).select(upload_id(F.col("file_path")).alias("file_id"))
-        uploads = uploads.join(landed, "file_id", "left_anti")
-
-    parts = uploads.select("file_id", F.posexplode(_parts(F.col("csv_text"))).alias("part", "text"))
-    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    (
-        parts.repartition(tasks, "file_id", "part")
-        .drop("part")
-        .write.partitionBy("file_id")
-        .option("maxRecordsPerFile", 1)
-        .text(landing.path_of(f"delivery-{uuid.uuid4().hex}"))
-    )
+        landed = list_files(landing.spark, landing.path).select(upload_id(F.col("file_path")).alias("file_id"))
+        ordinary, large = (side.join(landed, "file_id", "left_anti") for side in (ordinary, large))
+
+    # The reader takes the first line for the header, even if it holds nothing but a carriage return.
+    from_header = F.ltrim(text, F.lit("\r\n")).alias("csv_text")
+    files = ordinary.select("file_id", from_header).union(_in_parts(large.select("file_id", from_header)))
+    writer = files.write.partitionBy("file_id").option("maxRecordsPerFile", 1)
+    writer.text(landing.path_of(f"delivery-{uuid.uuid4().hex}"))
     return landing.path
 
 
-def _parts(text: Column) -> Column:
-    """The text as an array of CSV files, cut between records, each of which starts with the header."""
-    text = F.when(F.ascii(text).isin(10, 13), F.regexp_replace(text, r"\A(?:\r?\n)++", "")).otherwise(text)
-    runs = F.regexp_extract_all(text, F.lit(f"(?:{_RECORD}){{1,{RECORDS_PER_PART}}}+"), 0)
-    headers = F.array(F.regexp_extract(text, _RECORD, 0))
-
-    def with_header(header: Column) -> Column:
-        return F.transform(runs, lambda run, index: F.when(index == 0, run).otherwise(F.concat(header, run)))
-
-    is_large = F.octet_length(text) > LARGE_UPLOAD_BYTES
-    return F.when(is_large, F.flatten(F.transform(headers, with_header))).otherwise(F.array(text))
+def _in_parts(uploads: DataFrame) -> DataFrame:
+    """The uploads cut between records into parts that each start with the header, spread over the cluster."""
+    runs = F.regexp_extract_all("csv_text", F.lit(f"(?:{_RECORD}){{1,{RECORDS_PER_PART}}}+"), 0)
+    header = F.when(F.col("part") > 0, F.col("header")).otherwise("")
+    return (
+        uploads.withColumn("header", F.regexp_extract("csv_text", _RECORD, 0))
+        .select("file_id", "header", F.posexplode(runs).alias("part", "run"))
+        .repartition("file_id", "part")
+        .select("file_id", F.concat(header, "run").alias("csv_text"))
+    )

@@ -30,20 +30,23 @@ class UpsertTable:
 
     def applied(self) -> list[str]:
         """The labels of the finished writes, oldest first."""
-        return [name.split("-", 1)[1] for name in self.folder.finished_tables()]
+        return [name.split("-", 1)[1] for name in self.folder.finished()]
 
-    def read(self, keys_of: DataFrame | None = None) -> DataFrame:
-        """The current rows, or only those whose key occurs in ``keys_of``."""
+    def read(self) -> DataFrame:
+        """The current rows. The base, which is the bulk, is only filtered and never ranked."""
         live = self._live_folders()
-        if not live:
-            return local_table(self.folder.spark, [], self.schema)
-        rows = self._scan(live[:1], keys_of)
+        rows = self._scan(live[:1])
         if len(live) > 1:
-            changes = self._scan(live[1:], keys_of)
+            changes = self._scan(live[1:])
             untouched = rows.join(changes, list(self.key), "left_anti")
             rows = untouched.unionByName(latest_per_key(changes, self.key, ["_write_no"]))
         return rows.select(*self.schema.names)
 
+    def read_keys_of(self, rows: DataFrame) -> DataFrame:
+        """The current rows whose key occurs in ``rows``."""
+        wanted = self._scan(self._live_folders()).join(rows.select(*self.key).distinct(), list(self.key), "left_semi")
+        return latest_per_key(wanted, self.key, ["_write_no"]).select(*self.schema.names)
+
     def upsert(self, rows: DataFrame, label: str) -> None:
         """Insert or replace ``rows``, which hold each key at most once."""
         self._write(rows, label)
@@ -60,7 +63,7 @@ class UpsertTable:
         The struct column ``stored`` holds the row it would replace, or null for a new key.
         """
         values = [name for name in self.schema.names if name not in self.key]
-        stored = self.read(keys_of=incoming).select(*self.key, F.struct(*values).alias("stored"))
+        stored = self.read_keys_of(incoming).select(*self.key, F.struct(*values).alias("stored"))
         stored_version = F.struct(*[F.col("stored")[name].alias(name) for name in version])
         return (
             latest_per_key(incoming, self.key, version)
@@ -69,16 +72,17 @@ class UpsertTable:
         )
 
     def _write(self, rows: DataFrame, label: str) -> None:
-        number = len(self.folder.finished_tables())
+        number = len(self.folder.finished())
         numbered = rows.select(*self.schema.names, F.lit(number).alias("_write_no"))
         numbered.write.parquet(self.folder.path_of(f"{number:08d}-{label}"), mode="overwrite")
 
     def _live_folders(self) -> list[str]:
-        names = self.folder.finished_tables()
+        names = self.folder.finished()
         bases = [index for index, name in enumerate(names) if name.endswith(f"-{_SNAPSHOT}")]
         return names[max(bases, default=0) :]
 
-    def _scan(self, names: Sequence[str], keys_of: DataFrame | None) -> DataFrame:
+    def _scan(self, names: Sequence[str]) -> DataFrame:
         schema = StructType([*self.schema.fields, StructField("_write_no", IntegerType())])
-        rows = self.folder.spark.read.schema(schema).parquet(*map(self.folder.path_of, names))
-        return rows if keys_of is None else rows.join(keys_of, list(self.key), "left_semi")
+        if not names:
+            return local_table(self.folder.spark, [], schema)
+        return self.folder.spark.read.schema(schema).parquet(*map(self.folder.path_of, names))

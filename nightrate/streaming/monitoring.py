@@ -9,10 +9,9 @@ from nightrate.functions.conditions import holds
 from nightrate.operators.execution import cached
 from nightrate.operators.ranking import top_per_group
 from nightrate.plans.cleansing.recipe import passes_rules, positive_price, repair_types, stay_within_year, valid_host
-from nightrate.plans.scrapes.deployment import distinct_records
 from nightrate.sources.storage import output_folder
 from nightrate.sources.upsert_table import UpsertTable
-from nightrate.streaming.runner import drain, keep_current, read_feed
+from nightrate.streaming.runner import drain, each_record_once, keep_current, read_feed
 
 LATE_AFTER_HOURS = 24
 
@@ -23,7 +22,9 @@ _HISTORY = f"listing_id bigint, latest {_READING}, previous {_READING}, lowest_p
 @job
 def stream_daily_quality(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep ``daily_quality`` current: per scrape day, the late records and the breaches of each rule."""
-    records = distinct_records(read_feed(spark, data_dir), keep=["scraped_at", "received_at"])
+    delivery = ["record_id", "scraped_at", "received_at"]
+    typed = repair_types(read_feed(spark, data_dir), keep=delivery)
+    records = each_record_once(typed.select(*delivery, "host_is_superhost", "price", "minimum_nights"))
     deadline = F.col("scraped_at") + F.make_dt_interval(hours=F.lit(LATE_AFTER_HOURS))
     counts = records.groupBy(F.col("scraped_at").cast("date").alias("scrape_date")).agg(
         F.count("*").alias("records"),
@@ -50,7 +51,7 @@ def stream_latest_prices(spark: SparkSession, data_dir: str, output_dir: str | N
 
     def apply(batch: DataFrame, number: int) -> None:
         with cached(batch) as new:
-            table.upsert(fold_readings(table.read(keys_of=new), new), f"batch-{number}")
+            table.upsert(fold_readings(table.read_keys_of(new), new), f"batch-{number}")
 
     drain(readings.writeStream.foreachBatch(apply), folder, "price_history")
     return table.read().select(

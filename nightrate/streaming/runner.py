@@ -4,6 +4,10 @@ Every job takes in all that has arrived and then stops. Run again on the same ou
 from its checkpoint, so how often it is run decides how fresh the results are.
 """
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 
@@ -30,6 +34,20 @@ def read_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return file_stream(spark).schema(SCRAPE_SCHEMA).parquet(f"{data_dir}/{{listing_scrapes.parquet}}")
 
 
+def each_record_once(records: DataFrame) -> DataFrame:
+    """Drop every repeat of a ``record_id``, however late it comes.
+
+    On a stream, ``dropDuplicates`` sends all copies of a record to one task. Each reading task therefore
+    thins them out first, so that a flood of copies never reaches the shuffle.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(np.unique(batch["record_id"].to_numpy(), return_index=True)[1])
+
+    return records.mapInArrow(thin_out, records.schema).dropDuplicates(["record_id"])
+
+
 def drain(writer: DataStreamWriter, folder: Folder, name: str) -> None:
     """Run a stream over all input there is, from the checkpoint ``<name>_checkpoint`` on.
 

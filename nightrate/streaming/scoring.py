@@ -4,15 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from nightrate.catalog import job
 from nightrate.ml.evaluation import error_metrics
-from nightrate.plans.cleansing.recipe import positive_price
-from nightrate.plans.scrapes.deployment import deploy, distinct_records
+from nightrate.plans.cleansing.recipe import positive_price, repair_types
+from nightrate.plans.scrapes.deployment import deploy
 from nightrate.sources.storage import Folder, output_folder
-from nightrate.streaming.runner import drain, keep_current, read_feed
+from nightrate.streaming.runner import drain, each_record_once, keep_current, read_feed
 
 
 def _scored_feed(data_dir: str, folder: Folder) -> DataFrame:
     deployment = deploy(data_dir, folder, ["linear"])
-    records = distinct_records(read_feed(folder.spark, data_dir), keep=["scraped_at", "batch_no"])
+    typed = repair_types(read_feed(folder.spark, data_dir), keep=["record_id", "scraped_at", "batch_no"])
+    records = each_record_once(typed)
     return deployment.score(deployment.prepare(records)).withColumnRenamed("linear_prediction", "prediction")
 
 

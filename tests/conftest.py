@@ -8,12 +8,7 @@ from nightrate.operators import execution, joins
 from nightrate.session import build_session
 from tests.awkward import write_awkward_tables
 
-_SETTINGS = {
-    "spark.sql.shuffle.partitions": "8",
-    "spark.driver.memory": "6g",
-    # Thousands of tiny stages run faster without the optimizing compiler.
-    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
-}
+_SETTINGS = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g"}
 
 
 @pytest.fixture(scope="session")

@@ -14,6 +14,7 @@ from nightrate.plans.features.exploration import interaction_screen, label_trans
 from nightrate.plans.modeling import diagnostics, price_models
 from nightrate.plans.modeling.comparison import holdout_metrics
 from nightrate.plans.modeling.tuning import ridge_cross_validation
+from nightrate.sources.storage import Folder
 from tests import brute_force
 from tests.brute_force import FEATURES, design, least_squares, r2, ridge, rmse, split_rows, train_and_scored
 from tests.support import assert_same_rows, read_report, read_rows, sql_result
@@ -119,7 +120,7 @@ def test_ridge_cross_validation_and_its_saved_refit(spark, awkward_dir, tmp_path
     ]
     assert_same_rows(ridge_cross_validation(spark, awkward_dir, str(tmp_path)), expected)
 
-    refit = score_batch(load_model(str(tmp_path / "ridge_model")), spark.createDataFrame(scored))
+    refit = score_batch(load_model(Folder(spark, str(tmp_path)), "ridge"), spark.createDataFrame(scored))
     assert_same_rows(refit.select("listing_id", "prediction"), zip(scored.listing_id, ridge(train, scored, best)), 1e-7)
 
 

@@ -117,8 +117,11 @@ def test_moments_keep_their_precision_far_from_zero(spark):
     assert (total.mean_of("c"), total.varies("c"), total.correlation("a", "c")) == (0.1, False, None)
 
 
-def test_the_key_split_ignores_the_layout(table):
-    assert_same_rows(split_by_key(table.repartition(5), "id"), split_by_key(table, "id").collect())
+@pytest.mark.parametrize("key", ["id", None])
+def test_the_key_split_ignores_the_layout(table, key):
+    rows = split_by_key(table, key).collect()
+    assert sum(row.split == "train" for row in rows) == pytest.approx(0.8 * len(rows), rel=0.05)
+    assert_same_rows(split_by_key(table.repartition(5), key), rows)
 
 
 def test_the_stratified_split_holds_its_share_in_every_stratum(table):

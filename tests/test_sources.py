@@ -46,6 +46,11 @@ def test_broken_quoting_stays_within_its_file(spark, tmp_path):
     assert [row[:3] for row in records if row.file_path.endswith("sound.csv")] == [("7", "8", "9")]
 
 
+def test_a_record_of_very_many_fields_does_not_stop_the_load(spark, tmp_path):
+    (tmp_path / "wide.csv").write_text("a,b,c\n" + "x," * 50_000 + "\n7,8,9\n")
+    assert [row.field_count for row in read_records(spark, str(tmp_path), NAMES).collect()] == [50_001, 3]
+
+
 def test_types_are_inferred_from_whole_records(spark, tmp_path):
     (tmp_path / "empty.csv").write_text("")
     (tmp_path / "one export.csv").write_bytes(

@@ -7,6 +7,7 @@ import pytest
 from nightrate.ml.pipelines import load_model
 from nightrate.ml.sentiment import score_sentiment
 from nightrate.plans.features.reviews import review_sentiment_model, review_topics
+from nightrate.sources.storage import Folder
 from nightrate.sources.tables import local_table
 from tests.support import assert_same_rows, read_rows, review, write_tables
 
@@ -27,7 +28,7 @@ def test_sentiment_separates_held_out_reviews(spark, small_dir, tmp_path):
     assert_same_rows(read_rows(tmp_path / "listing_sentiment"), means.itertuples())
 
     phrases = local_table(spark, [("Worth every coin",), ("WORTH EVERY COIN",), ("Not worth the money",)], "t string")
-    model = load_model(str(tmp_path / "sentiment_model"))
+    model = load_model(Folder(spark, str(tmp_path)), "sentiment")
     plain, shouted, negated = (row.sentiment for row in score_sentiment(model, phrases, "t").collect())
     assert plain == shouted > negated
 
