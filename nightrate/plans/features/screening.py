@@ -28,8 +28,8 @@ _FURTHER_CANDIDATES = ("neighborhood", "batch_no", *AVAILABILITY_COLUMNS)
 CANDIDATES = tuple(name for name in (*TYPED_COLUMNS, *_FURTHER_CANDIDATES) if name != "price")
 
 # Ranking needs no polished model: a few large steps, with bins enough to tell neighborhoods apart.
-_QUICK = Boosting(learning_rate=0.3, bins=256)
-_LADDER = (replace(_QUICK, max_depth=3, rounds=8), replace(_QUICK, max_depth=4, rounds=16))
+_QUICK = Boosting(learning_rate=0.5, bins=256)
+_LADDER = (replace(_QUICK, max_depth=3, rounds=5), replace(_QUICK, max_depth=4, rounds=10))
 
 
 def fill_candidates(raw: DataFrame) -> DataFrame:

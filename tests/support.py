@@ -5,6 +5,7 @@ import io
 import json
 import math
 from collections.abc import Iterable, Mapping, Sequence
+from contextlib import redirect_stdout
 from datetime import datetime
 from pathlib import Path
 
@@ -168,6 +169,12 @@ def _close(got, wanted, tolerance: float) -> bool:
     return got == wanted
 
 
+def plan_of(df: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        df.explain("formatted")
+    return printed.getvalue()
+
+
 def rank_distance(values: Sequence[float], value: float, share: float) -> float:
     """How far the closest sorted rank of ``value``, which must be among the values, lies from ``share * n``."""
     return min(abs(rank - share * len(values)) for rank, other in enumerate(sorted(values), 1) if other == value)

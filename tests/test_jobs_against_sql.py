@@ -1,9 +1,11 @@
 """Every job that SQL can restate returns what DuckDB computes from the same tables."""
 
+import re
+
 import pytest
 
 from nightrate.catalog import all_jobs, sql_files
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, assert_same_rows, plan_of, sql_result
 
 JOBS = all_jobs()
 WITH_SQL = sorted(JOBS.keys() & sql_files().keys())
@@ -23,7 +25,9 @@ WITH_A_PATH_FOR_LARGE_DATA = [
 
 @pytest.mark.parametrize("name", WITH_SQL)
 def test_on_ordinary_tables(spark, small_dir, name):
-    assert_matches_sql(JOBS[name](spark, small_dir), name, small_dir)
+    result = JOBS[name](spark, small_dir)
+    assert_matches_sql(result, name, small_dir)
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(result))
 
 
 @pytest.mark.parametrize("name", WITH_SQL)
@@ -34,3 +38,12 @@ def test_on_awkward_tables(spark, awkward_dir, name):
 @pytest.mark.parametrize("name", WITH_A_PATH_FOR_LARGE_DATA)
 def test_when_nothing_is_small_enough_to_broadcast(spark, awkward_dir, as_if_large, name):
     assert_matches_sql(JOBS[name](spark, awkward_dir), name, awkward_dir)
+
+
+def test_the_inferred_load_takes_the_types_of_whole_records(spark, small_dir):
+    result = JOBS["load_listing_csv_inferred"](spark, small_dir)
+    inferred = sql_result("infer_csv_schema", small_dir).sort_by("position")["whole_record_type"].to_pylist()
+    assert [kind.removesuffix("_ntz") for _, kind in result.dtypes] == inferred
+    same_as_declared = ["listing_id", "scraped_at", "description", "price"]
+    declared = sql_result("load_listing_csv", small_dir).select(same_as_declared)
+    assert_same_rows(result.select(same_as_declared), declared.to_pylist())
