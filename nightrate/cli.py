@@ -26,14 +26,15 @@ def main(argv: Sequence[str] | None = None) -> None:
     if arguments.command == "study":
         result = run_price_study(spark, arguments.exports, arguments.output)
     else:
-        result = _run_job(spark, arguments.job, arguments.data, arguments.output)
+        result = _run_job(spark, arguments.job, arguments.data, arguments.output, arguments.every)
     result.show(truncate=40)
 
 
-def _run_job(spark: SparkSession, name: str, data_dir: str, output_dir: str | None) -> DataFrame:
+def _run_job(spark: SparkSession, name: str, data_dir: str, output_dir: str | None, every: str | None) -> DataFrame:
     function = all_jobs()[name]
-    options = {"output_dir": output_dir} if "output_dir" in inspect.signature(function).parameters else {}
-    result = function(spark, data_dir, **options)
+    options = {"output_dir": output_dir, "every": every}
+    taken = options.keys() & inspect.signature(function).parameters.keys()
+    result = function(spark, data_dir, **{option: options[option] for option in taken})
     return output_folder(spark, output_dir).child("results").write_table(name, result) if output_dir else result
 
 
@@ -46,6 +47,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("job", choices=all_jobs(), metavar="JOB", help="a name from 'nightrate list'")
     run.add_argument("--data", required=True, help="the folder that holds the input tables")
     run.add_argument("--output", help="where to keep tables, models and reports, and the result in results/JOB")
+    run.add_argument("--every", help="keep a job on the scrape feed running at this interval, like '10 seconds'")
 
     study = commands.add_parser("study", help="go from CSV exports to two evaluated price models")
     study.add_argument("--exports", required=True, help="the folder that holds the CSV files")

@@ -69,9 +69,15 @@ def in_dictionary(dictionary: Dictionary) -> Column:
     return all_of(F.col(name).isin(values) for name, values in dictionary.items())
 
 
+def indicator_names(dictionary: Dictionary) -> list[str]:
+    """``<column>=<value>`` for every entry of the dictionary."""
+    return [f"{name}={value}" for name, values in dictionary.items() for value in values]
+
+
 def indicators(dictionary: Dictionary) -> dict[str, Column]:
-    """A condition named ``<column>=<value>`` for every entry of the dictionary."""
-    return {f"{name}={value}": F.col(name) == value for name, values in dictionary.items() for value in values}
+    """A named condition for every entry of the dictionary."""
+    conditions = [F.col(name) == value for name, values in dictionary.items() for value in values]
+    return dict(zip(indicator_names(dictionary), conditions))
 
 
 class _IndexerParams(HasInputCols, HasHandleInvalid, DefaultParamsReadable, DefaultParamsWritable):

@@ -11,7 +11,7 @@ from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nightrate.ml.encoding import CategoryIndexer, Features, indicators, one_hot_stages
+from nightrate.ml.encoding import CategoryIndexer, Features, indicator_names, one_hot_stages
 from nightrate.ml.least_squares import independent_features
 from nightrate.ml.pipelines import dictionary_of, exponentiate, find_stage
 from nightrate.operators import moments
@@ -110,7 +110,7 @@ def named_weights(model: PipelineModel) -> dict[str, float]:
     if regression is None:
         return {}
     dictionary = dictionary_of(model)
-    terms = [*indicators(dictionary), *find_stage(model, VectorAssembler).getInputCols()[len(dictionary) :]]
+    terms = [*indicator_names(dictionary), *find_stage(model, VectorAssembler).getInputCols()[len(dictionary) :]]
     slicer, centering = find_stage(model, VectorSlicer), find_stage(model, StandardScalerModel)
     fitted_terms = [terms[slot] for slot in slicer.getIndices()] if slicer else terms
     shift = float(regression.coefficients.dot(centering.mean)) if centering else 0.0
@@ -125,7 +125,7 @@ def effects_over_baseline(model: PipelineModel) -> dict[str, float]:
     """``named_weights`` with each category's rarest value folded into the intercept as its baseline."""
     weights = named_weights(model)
     for name, values in dictionary_of(model).items():
-        *others, rarest = indicators({name: values})
+        *others, rarest = indicator_names({name: values})
         baseline = weights.pop(rarest)
         weights["intercept"] += baseline
         weights.update({term: weights[term] - baseline for term in others})

@@ -6,7 +6,7 @@ from contextlib import contextmanager
 from typing import TypeVar
 
 import pyarrow as pa
-from pyspark import inheritable_thread_target
+from pyspark import StorageLevel, inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,7 +32,7 @@ def cut_lineage(df: DataFrame) -> DataFrame:
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Cache the rows for the actions inside the block. A cache that the caller set up is left alone."""
-    if df.is_cached:
+    if df.storageLevel != StorageLevel.NONE:
         yield df
         return
     try:

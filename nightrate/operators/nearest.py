@@ -126,7 +126,7 @@ def _levels(leaves: DataFrame, same: Sequence[str], k: int) -> list[DataFrame]:
         leaves_per_box *= FAN_OUT
         if leaves_per_box > (last_node or 0):
             return levels
-        boxes = _enclose(boxes, same, k)
+        boxes = cut_lineage(_enclose(boxes, same, k))
 
 
 def _enclose(boxes: DataFrame, same: Sequence[str], k: int) -> DataFrame:

@@ -7,12 +7,13 @@ from nightrate.catalog import job
 from nightrate.functions.conditions import first_that_holds, holds, is_missing
 from nightrate.listings import TYPED_COLUMNS
 from nightrate.operators.columns import aggregate_as_rows, as_rows
-from nightrate.operators.filters import funnel, in_domain
+from nightrate.operators.filters import in_domain
 from nightrate.operators.imputation import fill_missing
 from nightrate.operators.profiling import describe
 from nightrate.operators.ranking import order_by_frequency
 from nightrate.plans.cleansing.recipe import (
     FLAG_VALUES,
+    count_funnel,
     host_checked,
     learn_gap_medians,
     positive_price,
@@ -28,14 +29,7 @@ _HOST_FLAGS = ("host_is_superhost", "host_identity_verified")
 @job
 def cleansing_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the rows, and the zero prices among them, that each cleansing filter leaves."""
-    steps = {
-        "loaded": F.lit(True),
-        "valid_host": valid_host(),
-        "positive_price": positive_price(),
-        "stay_within_year": stay_within_year(),
-    }
-    typed = repair_types(read_table(spark, data_dir, "listings"))
-    return funnel(typed, steps, watch={"zero_prices": F.col("price") == 0})
+    return count_funnel(repair_types(read_table(spark, data_dir, "listings")))
 
 
 @job

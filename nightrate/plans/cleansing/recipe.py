@@ -6,21 +6,22 @@ keep positive prices and stays of at most a year. The medians are learned before
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nightrate.functions.conditions import first_that_holds
 from nightrate.functions.parsing import leading_number, parse_currency
 from nightrate.listings import IMPUTED_COLUMNS, MEASURES, MODEL_COLUMNS, TYPED_COLUMNS
 from nightrate.operators.columns import cast_numeric
-from nightrate.operators.filters import above, at_most, in_domain
+from nightrate.operators.filters import at_most, funnel, in_domain
 from nightrate.operators.imputation import FillValues, fill_missing, flag_missing, learn_medians
+from nightrate.operators.profiling import missing_counts
 from nightrate.sources.storage import Folder
 
 FLAG_VALUES = ("t", "f")
 LONGEST_STAY = 365
 
-# What ``store_cleansed`` leaves in its folder.
+# What cleansing leaves in its folder.
 CLEANSED_TABLE = "cleansed"
 CLEANSING_REPORT = "cleansing_report"
 MEDIANS = "medians"
@@ -31,7 +32,7 @@ def valid_host() -> Column:
 
 
 def positive_price() -> Column:
-    return above("price", 0)
+    return F.col("price") > 0
 
 
 def stay_within_year() -> Column:
@@ -89,25 +90,30 @@ def cleanse(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
 
 
 def store_cleansed(typed: DataFrame, folder: Folder) -> DataFrame:
-    """Cleanse typed listings into ``folder``, with their medians and a report, and return the stored table.
-
-    The report's counts are taken while the table is written, so they cost no scan of their own.
-    """
+    """Cleanse typed listings into ``folder``, keep their medians beside them, and return the stored table."""
     medians = learn_gap_medians(typed)
-    rows_left, leftovers = Observation(), Observation()
-    counted = typed.observe(
-        rows_left,
-        F.count("*").alias("loaded"),
-        F.count_if(valid_host()).alias("valid_host"),
-        F.count_if(valid_host() & positive_price()).alias("positive_price"),
-        F.count_if(passes_rules()).alias("stay_within_year"),
-    )
-    cleansed = fill_gaps(counted.where(passes_rules()), medians).observe(
-        leftovers,
-        F.count_if(F.col("price") == 0).alias("zero_prices"),
-        *[F.count_if(F.col(name).isNull()).alias(f"{name}_gaps") for name in IMPUTED_COLUMNS],
-    )
-    stored = folder.write_table(CLEANSED_TABLE, cleansed)
     folder.write_json(MEDIANS, medians)
-    folder.write_json(CLEANSING_REPORT, {"rows_left": rows_left.get, "after_cleansing": leftovers.get})
+    return folder.write_table(CLEANSED_TABLE, fill_gaps(typed.where(passes_rules()), medians))
+
+
+def count_funnel(typed: DataFrame) -> DataFrame:
+    """The rows, and the zero prices among them, that each filter leaves."""
+    steps = {
+        "loaded": F.lit(True),
+        "valid_host": valid_host(),
+        "positive_price": positive_price(),
+        "stay_within_year": stay_within_year(),
+    }
+    return funnel(typed, steps, watch={"zero_prices": F.col("price") == 0})
+
+
+def store_cleansed_and_report(typed: DataFrame, folder: Folder) -> DataFrame:
+    """``store_cleansed``, with a report of what each filter left and of any gaps and zero prices in the result."""
+    stored = store_cleansed(typed, folder)
+    report = {
+        "rows_left": {row.step: row.rows_left for row in count_funnel(typed).collect()},
+        "gaps_left": {row.column_name: row.missing for row in missing_counts(stored, IMPUTED_COLUMNS).collect()},
+        "zero_prices_left": stored.where(F.col("price") == 0).count(),
+    }
+    folder.write_json(CLEANSING_REPORT, report)
     return stored

@@ -12,7 +12,7 @@ from nightrate.catalog import job
 from nightrate.listings import LISTING_SCHEMA
 from nightrate.operators.execution import cached, cut_lineage
 from nightrate.operators.joins import join_lookup
-from nightrate.plans.cleansing.recipe import repair_types, store_cleansed
+from nightrate.plans.cleansing.recipe import repair_types, store_cleansed_and_report
 from nightrate.sources.csv_files import apply_schema, infer_schema, infer_types, read_csv, read_records, spans_lines
 from nightrate.sources.storage import Folder, output_folder
 from nightrate.sources.tables import read_table
@@ -35,7 +35,7 @@ def load_exports(spark: SparkSession, exports_dir: str, stream: DataStreamReader
 def cleanse_exports(exports_dir: str, folder: Folder) -> DataFrame:
     """Cleanse a folder of exports into ``folder`` and return the stored table. The files are parsed once."""
     with cached(repair_types(load_exports(folder.spark, exports_dir))) as typed:
-        return store_cleansed(typed, folder)
+        return store_cleansed_and_report(typed, folder)
 
 
 @job

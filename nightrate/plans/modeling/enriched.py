@@ -11,6 +11,7 @@ from nightrate.catalog import job
 from nightrate.functions.text import has_letter
 from nightrate.listings import AVAILABILITY_COLUMNS
 from nightrate.ml.encoding import MAX_DICTIONARY_ENTRIES
+from nightrate.ml.pipelines import load_model
 from nightrate.ml.sentiment import score_sentiment
 from nightrate.ml.trees import boosted_pipeline, fit_trees
 from nightrate.operators.execution import collect_if_small, cut_lineage
@@ -24,6 +25,7 @@ from nightrate.plans.modeling.families import publish
 from nightrate.sources.storage import Folder, output_folder
 from nightrate.sources.tables import read_table
 
+RAW_INPUTS = ("neighborhood", "scraped_at", "amenities", *AVAILABILITY_COLUMNS)
 ADDED_NUMBERS = (
     "encoding",
     "distance_m",
@@ -39,33 +41,31 @@ ADDED_NUMBERS = (
 MISSING = -1.0
 
 
-def enriched_rows(data_dir: str, folder: Folder) -> DataFrame:
-    """Store and return ``enriched_listings``: the split rows with ``ADDED_NUMBERS`` and ``amenity_names``.
+def review_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The distinct reviews with all that the review features need."""
+    return cut_lineage(distinct_reviews(spark, data_dir, *review_facts(), "review_text"))
 
-    The medians, neighborhood prices and sentiment model that the features need are stored beside it.
-    """
-    spark = folder.spark
-    raw_inputs = ["neighborhood", "scraped_at", "amenities", *AVAILABILITY_COLUMNS]
-    rows = stored_modeling_rows(data_dir, folder, keep=raw_inputs)
-    prices = learn_neighborhood_prices(train_rows(rows), folder)
 
-    reviews = cut_lineage(distinct_reviews(spark, data_dir, *review_facts(), "review_text"))
+def add_features(rows: DataFrame, reviews: DataFrame, landmarks: DataFrame, learned: Folder) -> DataFrame:
+    """Add ``ADDED_NUMBERS`` and ``amenity_names`` to split rows that still have their ``RAW_INPUTS``.
+
+    Nothing is learned here: the neighborhood prices and the sentiment model are loaded from ``learned``.
+    New listings get the same features if their ``split`` is anything but ``train``.
+    """
     judged = (
-        score_sentiment(train_sentiment(reviews, folder), reviews.fillna({"review_text": ""}), "review_text")
+        score_sentiment(load_model(learned, "sentiment"), reviews.fillna({"review_text": ""}), "review_text")
         .withColumn("sentiment", F.when(has_letter(F.col("review_text")), F.col("sentiment")))
         .drop("review_text")
     )
-
-    enriched = (
+    return (
         rows.transform(with_amenity_names)
         .transform(with_booked_shares)
-        .transform(with_neighborhood_encoding, prices)
-        .transform(with_landmarks, read_table(spark, data_dir, "landmarks"))
+        .transform(with_neighborhood_encoding, learned.read_table("neighborhood_prices"))
+        .transform(with_landmarks, landmarks)
         .transform(summarize_reviews, judged, {"mean_sentiment": F.avg("sentiment")})
         .select("listing_id", "split", "price", "log_price", *PRICE_FEATURES.columns, *ADDED_NUMBERS, "amenity_names")
         .fillna(MISSING, list(ADDED_NUMBERS))
     )
-    return folder.write_table("enriched_listings", enriched)
 
 
 def enriched_pipeline(vocabulary: DataFrame) -> Pipeline:
@@ -83,9 +83,18 @@ def enriched_pipeline(vocabulary: DataFrame) -> Pipeline:
 
 @job
 def enriched_price_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Train, save and evaluate the boosted model with location, calendar, amenity and review features."""
+    """Train, save and evaluate the boosted model with location, calendar, amenity and review features.
+
+    Everything that the features learn is stored beside the model: the medians, the neighborhood prices,
+    the sentiment model and the amenity vocabulary.
+    """
     folder = output_folder(spark, output_dir)
-    rows = enriched_rows(data_dir, folder)
-    train = train_rows(rows)
+    rows, reviews = stored_modeling_rows(data_dir, folder, keep=RAW_INPUTS), review_inputs(spark, data_dir)
+    learn_neighborhood_prices(train_rows(rows), folder)
+    train_sentiment(reviews, folder)
+
+    landmarks = read_table(spark, data_dir, "landmarks")
+    enriched = folder.write_table("enriched_listings", add_features(rows, reviews, landmarks, folder))
+    train = train_rows(enriched)
     model = fit_trees(enriched_pipeline(learn_amenity_vocabulary(train, folder)), train, "listing_id")
-    return publish("enriched", model, rows, folder)
+    return publish("enriched", model, enriched, folder)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from nightrate.ml.evaluation import evaluate
 from nightrate.ml.linear import gamma_pipeline, least_squares_pipeline, penalized_pipeline
-from nightrate.ml.pipelines import fit_pipeline, save_definition, save_model, score_batch
+from nightrate.ml.pipelines import fit_pipeline, load_model, save_definition, save_model, score_batch
 from nightrate.ml.trees import Boosting, boosted_pipeline, fit_trees, forest_pipeline
 from nightrate.operators.execution import map_concurrently
 from nightrate.operators.splitting import holdout_rows

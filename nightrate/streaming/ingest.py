@@ -10,12 +10,12 @@ from nightrate.plans.cleansing.recipe import rejection_reason, repair_types
 from nightrate.plans.ingest.exports import land_exports, load_exports
 from nightrate.sources.csv_files import batched_listing
 from nightrate.sources.storage import Folder, output_folder
-from nightrate.streaming.runner import drain, file_stream
+from nightrate.streaming.runner import file_stream, run_stream
 
 _ACCEPTED_COLUMNS = ("file_id", "listing_id", *TYPED_COLUMNS)
 
 
-def ingest_exports(exports_dir: str, folder: Folder) -> DataFrame:
+def ingest_exports(exports_dir: str, folder: Folder, every: str | None = None) -> DataFrame:
     """Append the valid records of new files to ``accepted_records``, and return that table.
 
     The others go to ``quarantined_records`` with a reason and their raw values. A micro-batch is parsed
@@ -40,13 +40,16 @@ def ingest_exports(exports_dir: str, folder: Folder) -> DataFrame:
             bad.write.parquet(quarantined.path_of(partition), mode="overwrite")
 
     with batched_listing(spark):
-        drain(judged.writeStream.foreachBatch(route), folder, "ingest")
+        run_stream(judged.writeStream.foreachBatch(route), folder, "ingest", every)
     schema = judged.select(*_ACCEPTED_COLUMNS).schema
     return spark.read.schema(schema).parquet(accepted.path).select(*_ACCEPTED_COLUMNS)
 
 
 @job
 def stream_csv_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Take in each new upload exactly once: its valid records into a typed table, the rest into quarantine."""
+    """Take in each new upload exactly once: its valid records into a typed table, the rest into quarantine.
+
+    To keep watching a folder that others deliver files to, call ``ingest_exports`` with an interval.
+    """
     folder = output_folder(spark, output_dir)
     return ingest_exports(land_exports(data_dir, folder), folder)

@@ -11,7 +11,7 @@ from nightrate.operators.ranking import top_per_group
 from nightrate.plans.cleansing.recipe import passes_rules, positive_price, repair_types, stay_within_year, valid_host
 from nightrate.sources.storage import output_folder
 from nightrate.sources.upsert_table import UpsertTable
-from nightrate.streaming.runner import drain, each_record_once, keep_current, read_feed
+from nightrate.streaming.runner import each_record_once, keep_current, read_feed, run_stream
 
 LATE_AFTER_HOURS = 24
 
@@ -20,7 +20,9 @@ _HISTORY = f"listing_id bigint, latest {_READING}, previous {_READING}, lowest_p
 
 
 @job
-def stream_daily_quality(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_daily_quality(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
+) -> DataFrame:
     """Keep ``daily_quality`` current: per scrape day, the late records and the breaches of each rule."""
     delivery = ["record_id", "scraped_at", "received_at"]
     typed = repair_types(read_feed(spark, data_dir), keep=delivery)
@@ -34,11 +36,13 @@ def stream_daily_quality(spark: SparkSession, data_dir: str, output_dir: str | N
         F.count_if(~holds(stay_within_year())).alias("bad_stay"),
         F.count_if(passes_rules()).alias("accepted"),
     )
-    return keep_current(counts, ["scrape_date"], output_folder(spark, output_dir), "daily_quality")
+    return keep_current(counts, ["scrape_date"], output_folder(spark, output_dir), "daily_quality", every)
 
 
 @job
-def stream_latest_prices(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_latest_prices(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
+) -> DataFrame:
     """Keep ``price_history`` current: each listing's latest, previous, lowest and highest positive price.
 
     Readings are ordered by scrape time, not by arrival. The stored table is the whole state, and folding
@@ -53,7 +57,7 @@ def stream_latest_prices(spark: SparkSession, data_dir: str, output_dir: str | N
         with cached(batch) as new:
             table.upsert(fold_readings(table.read_keys_of(new), new), f"batch-{number}")
 
-    drain(readings.writeStream.foreachBatch(apply), folder, "price_history")
+    run_stream(readings.writeStream.foreachBatch(apply), folder, "price_history", every)
     return table.read().select(
         "listing_id",
         "latest.record_id",

@@ -1,7 +1,8 @@
 """Sources, sinks and the run loop that the streaming jobs share.
 
-Every job takes in all that has arrived and then stops. Run again on the same output folder, it resumes
-from its checkpoint, so how often it is run decides how fresh the results are.
+A job takes in all that has arrived and then returns. Given an interval such as ``every="10 seconds"``, it
+keeps watching for new input until its query is stopped. Run again on the same output folder, it resumes
+from its checkpoint.
 """
 
 from collections.abc import Iterator
@@ -48,27 +49,27 @@ def each_record_once(records: DataFrame) -> DataFrame:
     return records.mapInArrow(thin_out, records.schema).dropDuplicates(["record_id"])
 
 
-def drain(writer: DataStreamWriter, folder: Folder, name: str) -> None:
-    """Run a stream over all input there is, from the checkpoint ``<name>_checkpoint`` on.
+def run_stream(writer: DataStreamWriter, folder: Folder, name: str, every: str | None) -> None:
+    """Run a stream from the checkpoint ``<name>_checkpoint`` on.
 
     A repeat may come any time later, so no watermark can bound the ids that are remembered. Unless the
     session has chosen a state store, this one query keeps its state in RocksDB, off the heap.
     """
-    writer = writer.option("checkpointLocation", folder.path_of(f"{name}_checkpoint")).trigger(availableNow=True)
+    writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     with default_setting(folder.spark, _STATE_STORE, _ROCKSDB):
-        query = writer.start()
+        query = writer.start(checkpointLocation=folder.path_of(f"{name}_checkpoint"))
     try:
         query.awaitTermination()
     finally:
         query.stop()
 
 
-def keep_current(totals: DataFrame, key: list[str], folder: Folder, name: str) -> DataFrame:
-    """Drain a streaming aggregate into the table ``name``, and return that table.
+def keep_current(totals: DataFrame, key: list[str], folder: Folder, name: str, every: str | None) -> DataFrame:
+    """Run a streaming aggregate into the table ``name``, and return that table.
 
     Each micro-batch upserts the new totals of the groups it touched, so replaying one changes nothing.
     """
     table = UpsertTable(folder.child(name), key, totals.schema)
-    writer = totals.writeStream.outputMode("update")
-    drain(writer.foreachBatch(lambda changed, number: table.upsert(changed, f"batch-{number}")), folder, name)
+    writer = totals.writeStream.foreachBatch(lambda changed, number: table.upsert(changed, f"batch-{number}"))
+    run_stream(writer.outputMode("update"), folder, name, every)
     return table.read()

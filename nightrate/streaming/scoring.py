@@ -7,7 +7,7 @@ from nightrate.ml.evaluation import error_metrics
 from nightrate.plans.cleansing.recipe import positive_price, repair_types
 from nightrate.plans.scrapes.deployment import deploy
 from nightrate.sources.storage import Folder, output_folder
-from nightrate.streaming.runner import drain, each_record_once, keep_current, read_feed
+from nightrate.streaming.runner import each_record_once, keep_current, read_feed, run_stream
 
 
 def _scored_feed(data_dir: str, folder: Folder) -> DataFrame:
@@ -18,20 +18,24 @@ def _scored_feed(data_dir: str, folder: Folder) -> DataFrame:
 
 
 @job
-def stream_score_scrapes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_score_scrapes(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
+) -> DataFrame:
     """Price each scraped record once, as it arrives, and append it to ``streamed_predictions``."""
     folder = output_folder(spark, output_dir)
     path = folder.path_of("streamed_predictions")
     predictions = _scored_feed(data_dir, folder).select("record_id", "listing_id", "scraped_at", "prediction")
-    drain(predictions.writeStream.format("parquet").option("path", path), folder, "streamed_predictions")
+    run_stream(predictions.writeStream.format("parquet").option("path", path), folder, "streamed_predictions", every)
     return spark.read.schema(predictions.schema).parquet(path)
 
 
 @job
-def stream_model_error(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_model_error(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
+) -> DataFrame:
     """Keep ``model_error`` current: the linear model against observed prices, per batch and room type."""
     folder = output_folder(spark, output_dir)
     segment = ["batch_no", "room_type"]
     metrics = error_metrics("price", "prediction", ["scored_rows", "bias", "rmse", "r2"])
     errors = _scored_feed(data_dir, folder).where(positive_price()).groupBy(*segment).agg(*metrics.values())
-    return keep_current(errors, segment, folder, "model_error")
+    return keep_current(errors, segment, folder, "model_error", every)

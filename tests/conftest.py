@@ -7,6 +7,7 @@ from pyspark.sql import SparkSession
 from nightrate.operators import execution, joins
 from nightrate.session import build_session
 from tests.awkward import write_awkward_tables
+from tests.runs import run_side_by_side
 
 _SETTINGS = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g"}
 
@@ -34,6 +35,12 @@ def awkward_dir(tiny_dir, tmp_path_factory) -> str:
     return write_awkward_tables(tiny_dir, tmp_path_factory.mktemp("awkward"))
 
 
+@pytest.fixture(scope="session")
+def run_jobs(spark, tmp_path_factory):
+    """Runs the named jobs on one data folder, each with an output folder of its own."""
+    return lambda data_dir, names: run_side_by_side(spark, data_dir, names, tmp_path_factory.mktemp("outputs"))
+
+
 @pytest.fixture
 def as_if_large(spark, monkeypatch):
     """Send small test data down the paths that large data takes: sliced, salted and never broadcast."""

@@ -17,6 +17,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from nightrate.catalog import equivalent_sql
 from nightrate.listings import LISTING_SCHEMA, SCRAPE_SCHEMA
+from tests.runs import Run
 
 FIRST_SCRAPE = datetime(2025, 3, 1, 8, 30)
 
@@ -136,7 +137,7 @@ def sql_result(name: str, data_dir: str) -> pa.Table:
         return database.sql(equivalent_sql(name)).to_arrow_table()
 
 
-def assert_matches_sql(result: DataFrame, name: str, data_dir: str) -> None:
+def assert_matches_sql(result: DataFrame | Run, name: str, data_dir: str) -> None:
     expected = sql_result(name, data_dir)
     assert result.columns == expected.column_names
     assert_same_rows(result, expected.to_pylist())

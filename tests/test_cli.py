@@ -26,7 +26,8 @@ def test_a_run_keeps_its_outputs_and_its_result(spark, tiny_dir, tmp_path):
         main(["run", name, "--data", tiny_dir, "--output", str(tmp_path)])
     funnel = {row["step"]: row["rows_left"] for row in read_rows(tmp_path / "results" / "cleansing_funnel")}
     report = read_report(tmp_path, "cleansing_report")
-    assert report["rows_left"] == funnel and not any(report["after_cleansing"].values())
+    assert report["rows_left"] == funnel
+    assert list(report["gaps_left"].values()) == [0] * 11 and report["zero_prices_left"] == 0
     assert len(read_rows(tmp_path / "cleansed")) == funnel["stay_within_year"]
 
 

@@ -6,7 +6,7 @@ import pytest
 
 from nightrate.catalog import all_jobs
 from nightrate.listings import LISTING_SCHEMA
-from nightrate.operators.execution import map_concurrently
+from tests.runs import Run
 from tests.support import SCHEMAS, as_csv, listing, review, scrape, upload, write_tables
 
 JOBS = all_jobs()
@@ -67,32 +67,18 @@ SENSITIVE_TO_EMPTY_COLUMNS = [
 ]
 
 
-def run_jobs(spark, data_dir: str, names) -> dict:
-    """The rows of each job, or the error it raised."""
-
-    def attempt(name: str):
-        try:
-            return JOBS[name](spark, data_dir).collect()
-        except Exception as error:
-            return error
-
-    return dict(zip(names, map_concurrently(spark, attempt, names)))
-
-
-def finite_rows(outcome) -> list:
-    if isinstance(outcome, Exception):
-        raise outcome
-    assert all(math.isfinite(value) for row in outcome for value in row if isinstance(value, float))
-    return outcome
+def finite_rows(run: Run) -> list:
+    assert all(math.isfinite(value) for row in run.rows for value in row if isinstance(value, float))
+    return run.rows
 
 
 @pytest.fixture(scope="module")
-def on_empty(spark, tmp_path_factory):
-    return run_jobs(spark, write_tables(tmp_path_factory.mktemp("empty"), **dict.fromkeys(SCHEMAS, [])), JOBS)
+def on_empty(run_jobs, tmp_path_factory):
+    return run_jobs(write_tables(tmp_path_factory.mktemp("empty"), **dict.fromkeys(SCHEMAS, [])), JOBS)
 
 
 @pytest.fixture(scope="module")
-def on_constant(spark, tmp_path_factory):
+def on_constant(run_jobs, tmp_path_factory):
     listings = [listing(number, price="$99.90", bedrooms=None if number == 0 else 1) for number in range(40)]
     data_dir = write_tables(
         tmp_path_factory.mktemp("constant"),
@@ -101,11 +87,11 @@ def on_constant(spark, tmp_path_factory):
         reviews=[review(number, 1, "Lovely", stars=5) for number in range(3)],
         landmarks=[{"landmark_id": 1, "landmark_name": "Pier", "latitude": 36.5, "longitude": -41.7}],
     )
-    return run_jobs(spark, data_dir, SENSITIVE_TO_CONSTANTS)
+    return run_jobs(data_dir, SENSITIVE_TO_CONSTANTS)
 
 
 @pytest.fixture(scope="module")
-def on_hollow(spark, tmp_path_factory):
+def on_hollow(run_jobs, tmp_path_factory):
     kept = ("listing_id", "batch_no", "scraped_at", "host_is_superhost", "price", "minimum_nights", "longitude")
     nulls = {name: None for name in LISTING_SCHEMA.names if name not in kept}
     data_dir = write_tables(
@@ -114,7 +100,7 @@ def on_hollow(spark, tmp_path_factory):
         listing_scrapes=[scrape(1, 1, 10)],
         landmarks=[],
     )
-    return run_jobs(spark, data_dir, SENSITIVE_TO_EMPTY_COLUMNS)
+    return run_jobs(data_dir, SENSITIVE_TO_EMPTY_COLUMNS)
 
 
 @pytest.mark.parametrize("name", JOBS)
@@ -129,28 +115,28 @@ def test_constant_tables_give_no_nan(on_constant, name):
 
 @pytest.mark.parametrize("family", ["elastic_net", "forest", "gamma"])
 def test_a_constant_price_is_predicted(on_constant, family):
-    predictions = [row.prediction for row in on_constant[f"{family}_price_model"]]
+    predictions = [row.prediction for row in on_constant[f"{family}_price_model"].rows]
     assert predictions and predictions == pytest.approx([99.9] * len(predictions))
 
 
 def test_what_is_undefined_on_constants_is_null(on_constant):
-    assert {row.r2 for row in on_constant["holdout_metrics"]} == {None}
-    assert {row[2:] for row in on_constant["feature_price_correlation"]} == {(None, None, None)}
-    assert {row[2:] for row in on_constant["interaction_screen"]} == {(None, None, None)}
-    assert {row[1:] for row in on_constant["label_transform_search"]} == {(None, None, False)}
-    assert [row[3:] for row in on_constant["amenity_price_lift"]] == [(None, None)]
+    assert {row.r2 for row in on_constant["holdout_metrics"].rows} == {None}
+    assert {row[2:] for row in on_constant["feature_price_correlation"].rows} == {(None, None, None)}
+    assert {row[2:] for row in on_constant["interaction_screen"].rows} == {(None, None, None)}
+    assert {row[1:] for row in on_constant["label_transform_search"].rows} == {(None, None, False)}
+    assert [row[3:] for row in on_constant["amenity_price_lift"].rows] == [(None, None)]
 
 
 def test_constants_carry_no_weight(on_constant):
-    effects = dict(on_constant["linear_model_coefficients"])
+    effects = dict(on_constant["linear_model_coefficients"].rows)
     assert effects.pop("intercept") == pytest.approx(99.9)
     assert effects.pop("bedrooms_na") == pytest.approx(0, abs=1e-9)
     assert set(effects.values()) == {0.0}
-    assert {len(row.features) for row in on_constant["linear_feature_vectors"]} == {28}
-    assert {value for row in on_constant["scale_features"] for value in row[2:]} == {0.0}
-    assert [row.slope for row in on_constant["neighborhood_premium_net_of_distance"]] == [0.0]
-    assert {row.sentiment for row in on_constant["review_sentiment_model"]} == {1.0}
-    assert on_constant["chained_imputation"] == [(0, "bedrooms", 1.0, 1.0)]
+    assert {len(row.features) for row in on_constant["linear_feature_vectors"].rows} == {28}
+    assert {value for row in on_constant["scale_features"].rows for value in row[2:]} == {0.0}
+    assert [row.slope for row in on_constant["neighborhood_premium_net_of_distance"].rows] == [0.0]
+    assert {row.sentiment for row in on_constant["review_sentiment_model"].rows} == {1.0}
+    assert on_constant["chained_imputation"].rows == [(0, "bedrooms", 1.0, 1.0)]
 
 
 @pytest.mark.parametrize("name", SENSITIVE_TO_EMPTY_COLUMNS)
@@ -159,9 +145,9 @@ def test_columns_without_values_give_no_nan(on_hollow, name):
 
 
 def test_columns_without_values_stay_null(on_hollow):
-    assert {(row.beds, row.beds_na) for row in on_hollow["cleanse_listings"]} == {(None, 1.0)}
-    assert {(row.beds, row.room_type) for row in on_hollow["fill_missing_auto"]} == {(None, None)}
-    assert {row[2:] for row in on_hollow["group_median_imputation"]} == {(None, "overall", 0)}
-    assert {row.tier for row in on_hollow["review_score_tiers"]} == {"unrated"}
-    assert sorted(on_hollow["nearest_landmark"]) == [(1, None, None, None), (2, None, None, 0)]
-    assert on_hollow["chained_imputation"] == []
+    assert {(row.beds, row.beds_na) for row in on_hollow["cleanse_listings"].rows} == {(None, 1.0)}
+    assert {(row.beds, row.room_type) for row in on_hollow["fill_missing_auto"].rows} == {(None, None)}
+    assert {row[2:] for row in on_hollow["group_median_imputation"].rows} == {(None, "overall", 0)}
+    assert {row.tier for row in on_hollow["review_score_tiers"].rows} == {"unrated"}
+    assert sorted(on_hollow["nearest_landmark"].rows) == [(1, None, None, None), (2, None, None, 0)]
+    assert on_hollow["chained_imputation"].rows == []

@@ -23,16 +23,29 @@ WITH_A_PATH_FOR_LARGE_DATA = [
 ]
 
 
+def selected_for(test, request) -> list[str]:
+    return [item.callspec.params["name"] for item in request.session.items if item.function is test]
+
+
+@pytest.fixture(scope="module")
+def on_ordinary(request, run_jobs, small_dir):
+    return run_jobs(small_dir, selected_for(test_on_ordinary_tables, request))
+
+
+@pytest.fixture(scope="module")
+def on_awkward(request, run_jobs, awkward_dir):
+    return run_jobs(awkward_dir, selected_for(test_on_awkward_tables, request))
+
+
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_on_ordinary_tables(spark, small_dir, name):
-    result = JOBS[name](spark, small_dir)
-    assert_matches_sql(result, name, small_dir)
-    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(result))
+def test_on_ordinary_tables(on_ordinary, small_dir, name):
+    assert_matches_sql(on_ordinary[name], name, small_dir)
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(on_ordinary[name].result))
 
 
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_on_awkward_tables(spark, awkward_dir, name):
-    assert_matches_sql(JOBS[name](spark, awkward_dir), name, awkward_dir)
+def test_on_awkward_tables(on_awkward, awkward_dir, name):
+    assert_matches_sql(on_awkward[name], name, awkward_dir)
 
 
 @pytest.mark.parametrize("name", WITH_A_PATH_FOR_LARGE_DATA)

@@ -9,44 +9,60 @@ from pyspark.ml.linalg import Vectors
 from nightrate.listings import MEASURES
 from nightrate.ml.linear import GammaRegression
 from nightrate.ml.pipelines import load_model, score_batch
-from nightrate.plans.cleansing.imputation import ROOM_COUNTS, chained_imputation
-from nightrate.plans.features.exploration import interaction_screen, label_transform_search
-from nightrate.plans.modeling import diagnostics, price_models
-from nightrate.plans.modeling.comparison import holdout_metrics
-from nightrate.plans.modeling.tuning import ridge_cross_validation
-from nightrate.sources.storage import Folder
+from nightrate.plans.cleansing.imputation import ROOM_COUNTS
+from nightrate.plans.modeling import diagnostics
 from tests import brute_force
 from tests.brute_force import FEATURES, design, least_squares, r2, ridge, rmse, split_rows, train_and_scored
 from tests.support import assert_same_rows, read_report, read_rows, sql_result
 
-
-@pytest.fixture(params=["small_dir", "awkward_dir"])
+LINEAR_JOBS = [
+    "gamma_price_model",
+    "elastic_net_price_model",
+    "linear_price_model",
+    "ridge_cross_validation",
+    "holdout_metrics",
+    "linear_model_coefficients",
+    "underpriced_listings",
+    "interaction_screen",
+    "label_transform_search",
+    "learning_curve",
+    "feature_group_ablation",
+    "chained_imputation",
+]
+
+
+@pytest.fixture(scope="module", params=["small_dir", "awkward_dir"])
 def data_dir(request) -> str:
     return request.getfixturevalue(request.param)
 
 
-def test_linear_model_is_least_squares(spark, data_dir, tmp_path):
+@pytest.fixture(scope="module")
+def runs(run_jobs, data_dir):
+    return run_jobs(data_dir, LINEAR_JOBS)
+
+
+def test_linear_model_is_least_squares(runs, data_dir):
     train, scored = train_and_scored(data_dir)
     expected = least_squares(train, train.price, scored)
-    result = price_models.linear_price_model(spark, data_dir, str(tmp_path))
+    result = runs["linear_price_model"]
     assert_same_rows(result, zip(scored.listing_id, scored.price, expected), 1e-7)
     metrics = {"scored_rows": len(scored), "rmse": rmse(expected, scored.price), "r2": r2(expected, scored.price)}
-    assert read_report(tmp_path, "linear_metrics") == pytest.approx(metrics)
+    assert read_report(result.output, "linear_metrics") == pytest.approx(metrics)
 
 
-def test_elastic_net_reaches_its_minimum(spark, data_dir, tmp_path):
+def test_elastic_net_reaches_its_minimum(runs, data_dir):
     train, scored = train_and_scored(data_dir)
     weights = brute_force.elastic_net_weights(train, 0.005, 0.005)
-    result = price_models.elastic_net_price_model(spark, data_dir, str(tmp_path))
+    result = runs["elastic_net_price_model"]
     assert_same_rows(result, zip(scored.listing_id, scored.price, np.exp(design(train, scored) @ weights)), 1e-6)
-    assert len(read_report(tmp_path, "unused_features")) >= np.sum(weights == 0) > 0
+    assert len(read_report(result.output, "unused_features")) >= np.sum(weights == 0) > 0
 
 
-def test_gamma_model_reaches_its_minimum(spark, data_dir):
+def test_gamma_model_reaches_its_minimum(runs, data_dir):
     train, scored = train_and_scored(data_dir)
     weights = brute_force.gamma_weights(design(train, train), train.price.to_numpy())
     expected = zip(scored.listing_id, scored.price, np.exp(design(train, scored) @ weights))
-    assert_same_rows(price_models.gamma_price_model(spark, data_dir), expected, 1e-7)
+    assert_same_rows(runs["gamma_price_model"], expected, 1e-7)
 
 
 def test_gamma_regression_settles_despite_an_extreme_label(spark):
@@ -60,10 +76,10 @@ def test_gamma_regression_settles_despite_an_extreme_label(spark):
     assert [model.intercept, *model.coefficients] == pytest.approx(expected, abs=1e-7)
 
 
-def test_coefficients_reproduce_the_fit_against_the_rarest_values(spark, awkward_dir):
-    train, _ = train_and_scored(awkward_dir)
-    effects = dict(diagnostics.linear_model_coefficients(spark, awkward_dir).collect())
-    dictionary = sql_result("category_dictionary", awkward_dir).to_pandas()
+def test_coefficients_reproduce_the_fit_against_the_rarest_values(runs, data_dir):
+    train, _ = train_and_scored(data_dir)
+    effects = dict(runs["linear_model_coefficients"])
+    dictionary = sql_result("category_dictionary", data_dir).to_pandas()
     shown = dictionary[dictionary.category_index < dictionary.groupby("column_name").category_index.transform("max")]
     terms = {f"{name}={value}": train[name] == value for name, value in zip(shown.column_name, shown.category_value)}
     terms |= {"intercept": 1.0, **{name: train[name] for name in FEATURES[4:]}}
@@ -72,8 +88,8 @@ def test_coefficients_reproduce_the_fit_against_the_rarest_values(spark, awkward
     assert fitted.to_numpy() == pytest.approx(least_squares(train, train.price, train), abs=1e-4)
 
 
-def test_holdout_metrics(spark, small_dir):
-    train, scored = train_and_scored(small_dir)
+def test_holdout_metrics(runs, data_dir):
+    train, scored = train_and_scored(data_dir)
     predictions = {
         "mean": np.full(len(scored), train.price.mean()),
         "room_type_mean": scored.room_type.map(train.groupby("room_type").price.mean()),
@@ -81,10 +97,10 @@ def test_holdout_metrics(spark, small_dir):
         "log_linear": np.exp(least_squares(train, train.log_price, scored)),
     }
     expected = [(name, len(scored), rmse(p, scored.price), r2(p, scored.price)) for name, p in predictions.items()]
-    assert_same_rows(holdout_metrics(spark, small_dir), expected, 1e-7)
+    assert_same_rows(runs["holdout_metrics"], expected, 1e-7)
 
 
-def test_ablation_refits_without_each_group(spark, data_dir):
+def test_ablation_refits_without_each_group(runs, data_dir):
     train, scored = train_and_scored(data_dir)
     assert sorted(itertools.chain(*diagnostics.FEATURE_GROUPS.values())) == sorted(FEATURES)
     expected = []
@@ -92,21 +108,21 @@ def test_ablation_refits_without_each_group(spark, data_dir):
         kept = [name for name in FEATURES if name not in dropped]
         errors = [rmse(least_squares(train, train.price, rows, kept), rows.price) for rows in (train, scored)]
         expected.append((group, *errors))
-    assert_same_rows(diagnostics.feature_group_ablation(spark, data_dir), expected)
+    assert_same_rows(runs["feature_group_ablation"], expected)
 
 
-def test_learning_curve_scores_every_test_row(spark, awkward_dir):
-    rows = split_rows(awkward_dir)
+def test_learning_curve_scores_every_test_row(runs, data_dir):
+    rows = split_rows(data_dir)
     test = rows[rows.split == "test"]
     expected = []
     for limit in (5, 10, 20, 40, 80):
         used = rows[rows.bucket < limit]
         expected.append((limit, len(used), *[rmse(ridge(used, part, 0.01), part.price) for part in (used, test)]))
-    assert_same_rows(diagnostics.learning_curve(spark, awkward_dir), expected)
+    assert_same_rows(runs["learning_curve"], expected)
 
 
-def test_ridge_cross_validation_and_its_saved_refit(spark, awkward_dir, tmp_path):
-    train, scored = train_and_scored(awkward_dir)
+def test_ridge_cross_validation_and_its_saved_refit(spark, runs, data_dir):
+    train, scored = train_and_scored(data_dir)
     folds = [(train[train.bucket % 5 != fold], train[train.bucket % 5 == fold]) for fold in range(5)]
     errors = {
         penalty: [rmse(ridge(rest, own, penalty), own.price) for rest, own in folds]
@@ -118,26 +134,26 @@ def test_ridge_cross_validation_and_its_saved_refit(spark, awkward_dir, tmp_path
         for penalty, found in errors.items()
         for fold in range(5)
     ]
-    assert_same_rows(ridge_cross_validation(spark, awkward_dir, str(tmp_path)), expected)
+    assert_same_rows(runs["ridge_cross_validation"], expected)
 
-    refit = score_batch(load_model(Folder(spark, str(tmp_path)), "ridge"), spark.createDataFrame(scored))
+    refit = score_batch(load_model(runs["ridge_cross_validation"].folder, "ridge"), spark.createDataFrame(scored))
     assert_same_rows(refit.select("listing_id", "prediction"), zip(scored.listing_id, ridge(train, scored, best)), 1e-7)
 
 
-def test_underpriced_listings(spark, awkward_dir):
-    train, _ = train_and_scored(awkward_dir)
-    places = {row["listing_id"]: row["neighborhood"] for row in read_rows(f"{awkward_dir}/listings.parquet")}
-    rows = brute_force.known_to(train, split_rows(awkward_dir))
+def test_underpriced_listings(runs, data_dir):
+    train, _ = train_and_scored(data_dir)
+    places = {row["listing_id"]: row["neighborhood"] for row in read_rows(f"{data_dir}/listings.parquet")}
+    rows = brute_force.known_to(train, split_rows(data_dir))
     rows = rows.assign(expected_price=np.exp(least_squares(train, train.log_price, rows)))
     rows = rows.assign(neighborhood=rows.listing_id.map(places), ratio=(rows.price / rows.expected_price).round(12))
     rows = rows[rows.neighborhood.notna() & (rows.ratio < 0.99)].sort_values(["ratio", "listing_id"])
     rows = rows.assign(position=rows.groupby("neighborhood").cumcount() + 1)
-    result = diagnostics.underpriced_listings(spark, awkward_dir)
+    result = runs["underpriced_listings"]
     assert_same_rows(result, rows[rows.position <= 10][result.columns].itertuples(index=False), 1e-7)
 
 
-def test_label_transform_search(spark, awkward_dir):
-    train, _ = train_and_scored(awkward_dir)
+def test_label_transform_search(runs, data_dir):
+    train, _ = train_and_scored(data_dir)
     found = []
     for exponent in np.arange(-1, 1.25, 0.25):
         label = (train.price**exponent - 1) / exponent if exponent else train.log_price
@@ -146,21 +162,21 @@ def test_label_transform_search(spark, awkward_dir):
         likelihood = -len(train) * np.log(error) + (exponent - 1) * train.log_price.sum()
         found.append((exponent, np.mean(centered**3) / np.mean(centered**2) ** 1.5, likelihood))
     expected = [(*row, bool(row[2] == max(other[2] for other in found))) for row in found]
-    assert_same_rows(label_transform_search(spark, awkward_dir), expected)
+    assert_same_rows(runs["label_transform_search"], expected)
 
 
-def test_interaction_screen(spark, awkward_dir):
-    train, _ = train_and_scored(awkward_dir)
+def test_interaction_screen(runs, data_dir):
+    train, _ = train_and_scored(data_dir)
     residual = train.log_price - least_squares(train, train.log_price, train)
     parts = [train.bucket >= 0, train.bucket < 40, train.bucket >= 40]
     expected = []
     for a, b in itertools.combinations_with_replacement(sorted(MEASURES), 2):
         product = (train[a] - train[a].mean()) * (train[b] - train[b].mean())
         expected.append((a, b, *[product[part].corr(residual[part]) for part in parts]))
-    assert_same_rows(interaction_screen(spark, awkward_dir), expected)
+    assert_same_rows(runs["interaction_screen"], expected)
 
 
-def test_chained_imputation_equals_ten_rounds_over_the_rows(spark, data_dir):
+def test_chained_imputation_equals_ten_rounds_over_the_rows(runs, data_dir):
     rows = sql_result("repair_listing_types", data_dir).to_pandas()
     rows = rows[rows.host_is_superhost.isin(["t", "f"])]
     values = rows[list(ROOM_COUNTS)].to_numpy()
@@ -171,4 +187,4 @@ def test_chained_imputation_equals_ten_rounds_over_the_rows(spark, data_dir):
         x, missing = np.column_stack([np.ones(len(values)), np.delete(values, column, axis=1)]), gaps[:, column]
         values[missing, column] = x[missing] @ np.linalg.lstsq(x[~missing], values[~missing, column])[0]
     expected = [(rows.listing_id.iloc[i], ROOM_COUNTS[j], starts[j], values[i, j]) for i, j in np.argwhere(gaps)]
-    assert_same_rows(chained_imputation(spark, data_dir), expected)
+    assert_same_rows(runs["chained_imputation"], expected)

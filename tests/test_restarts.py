@@ -1,6 +1,8 @@
 """Jobs that keep state give the same result however their input is delivered and wherever they are stopped."""
 
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import numpy as np
@@ -13,6 +15,7 @@ from nightrate.plans.scrapes import deployment
 from nightrate.plans.scrapes.upserts import refresh_cleansed_table
 from nightrate.sources.upsert_table import UpsertTable
 from nightrate.streaming.ingest import stream_csv_ingest
+from nightrate.streaming.monitoring import stream_latest_prices
 from nightrate.streaming.scoring import stream_model_error, stream_score_scrapes
 from tests.brute_force import r2, rmse, scored_records
 from tests.support import (
@@ -94,6 +97,23 @@ def test_a_stream_stopped_between_its_write_and_its_commit(spark, awkward_dir, t
     assert_matches_sql(JOBS[name](spark, data_dir, output), name, data_dir)
 
 
+def test_a_stream_with_an_interval_picks_up_later_deliveries(spark, tmp_path):
+    data_dir = write_tables(tmp_path / "tables", listing_scrapes=[scrape(1, 1, 12, price="$80")])
+    write_tables(tmp_path / "staged", listing_scrapes=[scrape(2, 1, 11, price="$70")])
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(stream_latest_prices, spark, data_dir, str(tmp_path / "out"), every="1 second")
+        while not (spark.streams.active or running.done()):
+            time.sleep(0.1)
+        (query,) = spark.streams.active
+        try:
+            query.processAllAvailable()
+            (tmp_path / "staged/listing_scrapes.parquet/0.parquet").rename(f"{data_dir}/listing_scrapes.parquet/late")
+            query.processAllAvailable()
+        finally:
+            query.stop()
+    assert running.result().select("price", "previous_price").collect() == [(80.0, 70.0)]
+
+
 def test_streamed_scores_and_errors_count_each_record_once(spark, awkward_dir, tmp_path, monkeypatch):
     data_dir, output = with_listings(awkward_dir, tmp_path), str(tmp_path / "out")
     for records in deliveries(awkward_dir):
