@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def bin_index(value: Column, cuts: Iterable[float]) -> Column:
+def bin_index(value: Column, cuts: Iterable[float | Column]) -> Column:
     """How many cut points lie strictly below the value. Null stays null."""
     return F.when(value.isNotNull(), sum(((value > cut).cast("int") for cut in cuts), F.lit(0)))
 

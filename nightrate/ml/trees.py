@@ -69,12 +69,13 @@ def forest_pipeline(features: Features, log_label: str, trees: int = 50, max_dep
     return Pipeline(stages=[*index_stages(features, maxUnordered=_BINS), forest, exponentiate()])
 
 
-def fit_trees(definition: Pipeline, train: DataFrame, key: str) -> PipelineModel:
+def fit_trees(definition: Pipeline, train: DataFrame, key: str | None) -> PipelineModel:
     """Fit a tree pipeline on checkpointed, evenly sized partitions of its feature vectors.
 
     Boosting runs hundreds of short stages. Without the checkpoint, each of their tasks would carry the whole
-    plan behind the vectors, and a lost executor would have to run that plan again. The rows are laid out by
-    key, so that the sample behind the split points does not depend on the input files.
+    plan behind the vectors, and a lost executor would have to run that plan again. Given a unique key, the
+    rows are laid out by it, so that the sample behind the split points does not depend on the input files.
+    Without one they are dealt out in turn.
     """
     rows = train.count()
     if not rows:
@@ -85,7 +86,8 @@ def fit_trees(definition: Pipeline, train: DataFrame, key: str) -> PipelineModel
     stages = definition.getStages()
     at, regressor = next((at, stage) for at, stage in enumerate(stages) if isinstance(stage, Predictor))
     encoding = Pipeline(stages=stages[:at]).fit(train)
-    vectors = encoding.transform(train.repartition(tasks, key).sortWithinPartitions(key))
+    laid_out = train.repartition(tasks, key).sortWithinPartitions(key) if key else train.repartition(tasks)
+    vectors = encoding.transform(laid_out)
     trees = regressor.fit(cut_lineage(vectors.select(regressor.getFeaturesCol(), regressor.getLabelCol())))
     return PipelineModel([*encoding.stages, trees, *stages[at + 1 :]])
 

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,13 +22,9 @@ def population_stability(
     """
     quantiles = column_quantiles(baseline, columns, equal_shares(parts))
     cuts = [sorted(set(quantiles[name])) for name in columns]
-    bins = [F.coalesce(1 + bin_index(F.col(name), at), F.lit(0)) for name, at in zip(columns, cuts)]
-    binned = F.posexplode(F.array(*bins)).alias("slot", "bin")
-
-    found = {(slot, at): n for slot, at, n in baseline.select(binned).groupBy("slot", "bin").count().collect()}
+    found = {(slot, at): count for slot, at, count in _count_bins(baseline, columns, cuts).collect()}
     baseline_counts = [
-        F.lit([found.get((slot, at), 0) for at in range(len(points) + 2)]).cast("array<bigint>")
-        for slot, points in enumerate(cuts)
+        F.lit(np.array([found.get((slot, at), 0) for at in range(len(points) + 2)])) for slot, points in enumerate(cuts)
     ]
     baseline_rows = sum(found.values()) // len(columns)
 
@@ -40,9 +37,7 @@ def population_stability(
         return (now - then) * F.log(now / then)
 
     return (
-        batches.select(batch, binned)
-        .groupBy(batch, "slot", "bin")
-        .count()
+        _count_bins(batches, columns, cuts, by=[batch])
         .groupBy(batch, "slot")
         .agg(
             F.sum("count").alias("records"),
@@ -56,3 +51,15 @@ def population_stability(
             F.aggregate(F.transform("expected", term), F.lit(0.0), lambda total, x: total + x).alias("psi"),
         )
     )
+
+
+def _count_bins(df: DataFrame, columns: Sequence[str], cuts: list[list[float]], by: Sequence[str] = ()) -> DataFrame:
+    """The ``count`` per column ``slot`` and ``bin``. Bin 0 holds the nulls."""
+    width = max(map(len, cuts))
+    padded = F.lit(np.array([points + [np.inf] * (width - len(points)) for points in cuts]).ravel())
+    own_cuts = [padded[F.col("slot") * width + at] for at in range(width)]
+    return (
+        df.select(*by, F.posexplode(F.array(*columns)).alias("slot", "value"))
+        .groupBy(*by, "slot", F.coalesce(1 + bin_index(F.col("value"), own_cuts), F.lit(0)).alias("bin"))
+        .count()
+    )

@@ -63,6 +63,8 @@ def add_features(rows: DataFrame, reviews: DataFrame, landmarks: DataFrame, lear
         .transform(with_neighborhood_encoding, learned.read_table("neighborhood_prices"))
         .transform(with_landmarks, landmarks)
         .transform(summarize_reviews, judged, {"mean_sentiment": F.avg("sentiment")})
+        # Sums differ in their last digits from run to run, and that alone could move a tree's split points.
+        .withColumns({name: F.round(name, 6) for name in ("encoding", "mean_sentiment")})
         .select("listing_id", "split", "price", "log_price", *PRICE_FEATURES.columns, *ADDED_NUMBERS, "amenity_names")
         .fillna(MISSING, list(ADDED_NUMBERS))
     )

@@ -1,18 +1,20 @@
 """The whole study in one run: CSV exports in; a cleansed table, two models and their errors out."""
 
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nightrate.catalog import job
 from nightrate.ml.evaluation import evaluate
+from nightrate.ml.trees import fit_trees
 from nightrate.operators.execution import map_concurrently
 from nightrate.operators.splitting import train_rows
 from nightrate.plans.cleansing.recipe import CLEANSED_TABLE, CLEANSING_REPORT
 from nightrate.plans.features.modeling_rows import split_for_modeling
 from nightrate.plans.ingest.exports import cleanse_exports, land_exports
-from nightrate.plans.modeling.families import FAMILIES, publish, save_boosted_definition
+from nightrate.plans.modeling.families import publish, save_boosted_definition, train_linear
 from nightrate.sources.csv_files import list_files
 from nightrate.sources.storage import Folder, output_folder
 from nightrate.sources.tables import local_table
@@ -36,9 +38,10 @@ def run_price_study(spark: SparkSession, exports_dir: str, output_dir: str) -> D
     rows = split_for_modeling(_cleansed_table(exports_dir, folder))
     train = train_rows(rows)
 
-    save_boosted_definition(folder)
+    # Exports may repeat one listing any number of times, so its id is no key to spread the rows by.
+    trainers = {"linear": train_linear, "boosted": partial(fit_trees, save_boosted_definition(folder), key=None)}
     _, boosted_predictions = map_concurrently(
-        spark, lambda name: publish(name, FAMILIES[name](train), rows, folder), ["linear", "boosted"]
+        spark, lambda name: publish(name, trainers[name](train), rows, folder), trainers
     )
 
     rows_left = folder.read_json(CLEANSING_REPORT)["rows_left"]

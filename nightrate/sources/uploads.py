@@ -13,33 +13,34 @@ from nightrate.sources.storage import Folder
 LARGE_UPLOAD_BYTES = 8 * 2**20
 RECORDS_PER_PART = 10_000
 
+# A landed file lies in a folder named ``upload=<file_id>_<part>``.
+_LANDED_PATH = r"/upload=((-?[0-9]+)_[0-9]+)/[^/]*\z"
 _FIELD = r'(?:"(?:[^"]++|"")*+"?+)?+[^,\n]*+'
 _RECORD = rf"(?!\z){_FIELD}(?:,{_FIELD})*+(?:\n|\z)"
 
 
 def upload_id(file_path: Column) -> Column:
     """The ``file_id`` of the upload that a landed file came from. Null for a file put there otherwise."""
-    return F.regexp_extract(file_path, r"/file_id=(-?[0-9]+)/[^/]*\z", 1).try_cast("bigint")
+    return F.regexp_extract(file_path, _LANDED_PATH, 2).try_cast("bigint")
 
 
 def land_uploads(uploads: DataFrame, landing: Folder) -> str:
     """Write each upload's ``csv_text`` under ``landing``, unless it is there already. Returns the path.
 
-    The executors write the files. Each call commits a subfolder of its own, so a call that was stopped
-    leaves nothing that a later one could publish twice.
+    The executors write the files. Each call commits a subfolder of its own and adds only the parts that
+    are missing, so a call that was stopped halfway loses nothing and repeats nothing.
     """
-    text = F.col("csv_text")
-    is_large = F.octet_length(text) > LARGE_UPLOAD_BYTES
-    ordinary, large = spread(uploads.where(~is_large), "file_id"), uploads.where(is_large)
-    if landing.exists():
-        landed = list_files(landing.spark, landing.path).select(upload_id(F.col("file_path")).alias("file_id"))
-        ordinary, large = (side.join(landed, "file_id", "left_anti") for side in (ordinary, large))
-
     # The reader takes the first line for the header, even if it holds nothing but a carriage return.
-    from_header = F.ltrim(text, F.lit("\r\n")).alias("csv_text")
-    files = ordinary.select("file_id", from_header).union(_in_parts(large.select("file_id", from_header)))
-    writer = files.write.partitionBy("file_id").option("maxRecordsPerFile", 1)
-    writer.text(landing.path_of(f"delivery-{uuid.uuid4().hex}"))
+    from_header = F.ltrim("csv_text", F.lit("\r\n")).alias("csv_text")
+    is_large = F.octet_length("csv_text") > LARGE_UPLOAD_BYTES
+    whole = spread(uploads.where(~is_large), "file_id").select("file_id", F.lit(0).alias("part"), from_header)
+    parts = whole.union(_in_parts(uploads.where(is_large).select("file_id", from_header)))
+
+    files = parts.select(F.concat_ws("_", "file_id", "part").alias("upload"), "csv_text")
+    if landing.exists():
+        landed = list_files(landing.spark, landing.path).select(F.regexp_extract("file_path", _LANDED_PATH, 1))
+        files = files.join(landed.toDF("upload"), "upload", "left_anti")
+    files.write.partitionBy("upload").text(landing.path_of(f"delivery-{uuid.uuid4().hex}"))
     return landing.path
 
 
@@ -51,5 +52,5 @@ def _in_parts(uploads: DataFrame) -> DataFrame:
         uploads.withColumn("header", F.regexp_extract("csv_text", _RECORD, 0))
         .select("file_id", "header", F.posexplode(runs).alias("part", "run"))
         .repartition("file_id", "part")
-        .select("file_id", F.concat(header, "run").alias("csv_text"))
+        .select("file_id", "part", F.concat(header, "run").alias("csv_text"))
     )

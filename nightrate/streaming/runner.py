@@ -25,9 +25,9 @@ _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProv
 
 
 def file_stream(spark: SparkSession) -> DataStreamReader:
-    """A stream reader whose micro-batches are bounded in size."""
+    """A stream reader whose micro-batches are bounded in size, and which skips no file for being old."""
     batch_bytes = BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
-    return spark.readStream.option("maxBytesPerTrigger", batch_bytes)
+    return spark.readStream.options(maxBytesPerTrigger=batch_bytes, maxFileAge="36500d")
 
 
 def read_feed(spark: SparkSession, data_dir: str) -> DataFrame:

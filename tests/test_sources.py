@@ -62,12 +62,15 @@ def test_types_are_inferred_from_whole_records(spark, tmp_path):
     assert_same_rows(table, [first, (2, 5, 4.5, None, "t"), (None,) * 5])
 
 
-def test_a_large_upload_is_landed_in_parts_without_changing_its_records(spark, tmp_path, monkeypatch):
+def test_a_large_upload_is_landed_in_parts_and_completed_after_a_stop(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(uploads, "LARGE_UPLOAD_BYTES", 1_000)
     monkeypatch.setattr(uploads, "RECORDS_PER_PART", 100)
     text, rows = random_csv(1_000, seed=2)
-    path = uploads.land_uploads(local_table(spark, [(5, text)], UPLOADS), Folder(spark, str(tmp_path)))
-    assert list_files(spark, path).count() >= 10
+    table, landing = local_table(spark, [(5, text)], UPLOADS), Folder(spark, str(tmp_path))
+    assert list_files(spark, uploads.land_uploads(table, landing)).count() >= 10
+
+    next(tmp_path.glob("*/upload=5_3/*.txt")).unlink()
+    path = uploads.land_uploads(table, landing)
     records = read_records(spark, path, NAMES).select(uploads.upload_id(F.col("file_path")), *NAMES, "field_count")
     assert_same_rows(records, [(5, *row) for row in rows])
 
