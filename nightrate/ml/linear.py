@@ -49,7 +49,7 @@ class GammaRegression(Estimator, HasLabelCol, HasMaxIter, HasTol, DefaultParamsR
 
     def _fit(self, dataset: DataFrame) -> LinearRegressionModel:
         fitted = F.col("log_prediction")
-        ratio = F.col("label") / F.exp(fitted)
+        ratio = F.col("label") * F.exp(-fitted)
 
         def regress(rows: DataFrame, target: Column, weight: Column) -> LinearRegressionModel:
             working = rows.select("features", target.alias("label"), weight.alias("weight"))

@@ -62,13 +62,13 @@ def with_few_partials(df: DataFrame) -> DataFrame:
     return df.coalesce(_MOST_PARTIALS)
 
 
-def spread(scan: DataFrame, key: str) -> DataFrame:
-    """Give every core a share of a small input, ahead of heavy per-row work.
+def spread(source: DataFrame, key: str) -> DataFrame:
+    """Give every core a share of a small scan or checkpoint, ahead of heavy per-row work.
 
-    A scan that already has more splits than there are cores is left unshuffled.
+    One that already has more partitions than there are cores is left unshuffled.
     """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan if scan.rdd.getNumPartitions() > cores else scan.repartition(cores, key)
+    cores = source.sparkSession.sparkContext.defaultParallelism
+    return source if source.rdd.getNumPartitions() > cores else source.repartition(cores, key)
 
 
 def map_concurrently(

@@ -16,7 +16,7 @@ from nightrate.functions.text import has_letter, words
 from nightrate.ml.pipelines import save_model
 from nightrate.ml.sentiment import fit_sentiment, score_sentiment
 from nightrate.ml.topics import fit_topics, score_topics, top_words
-from nightrate.operators.execution import cut_lineage
+from nightrate.operators.execution import cut_lineage, spread
 from nightrate.operators.joins import join_lookup, join_salted
 from nightrate.operators.quantiles import column_quantiles, equal_shares
 from nightrate.operators.ranking import top_per_group
@@ -37,6 +37,11 @@ def distinct_reviews(spark: SparkSession, data_dir: str, *columns: Column | str)
     return read_table(spark, data_dir, "reviews").select("review_id", "listing_id", *columns).distinct()
 
 
+def review_texts(spark: SparkSession, data_dir: str, *columns: Column | str) -> DataFrame:
+    """The distinct reviews with their text, laid out for the several passes that a text model makes."""
+    return spread(cut_lineage(distinct_reviews(spark, data_dir, *columns, "review_text")), "review_id")
+
+
 def review_facts() -> list[Column | str]:
     """The columns that ``summarize_reviews`` needs of each review."""
     return ["reviewer_id", "posted_at", "stars", F.length("review_text").alias("length")]
@@ -114,7 +119,7 @@ def review_sentiment_model(spark: SparkSession, data_dir: str, output_dir: str |
     Stores the model, the table ``review_sentiment`` and its means per listing, ``listing_sentiment``.
     """
     folder = output_folder(spark, output_dir)
-    reviews = cut_lineage(distinct_reviews(spark, data_dir, "stars", "review_text"))
+    reviews = review_texts(spark, data_dir, "stars")
     scored = score_sentiment(train_sentiment(reviews, folder), split_reviews(reviews), "review_text")
     stored = folder.write_table("review_sentiment", scored.drop("review_text"))
     means = stored.groupBy("listing_id").agg(F.count("*").alias("reviews"), F.avg("sentiment").alias("sentiment"))
@@ -130,7 +135,7 @@ def review_topics(spark: SparkSession, data_dir: str, output_dir: str | None = N
     reviews that have a known word. A listing's shares sum to 1. The model is saved as ``topic_model``.
     """
     folder = output_folder(spark, output_dir)
-    reviews = cut_lineage(distinct_reviews(spark, data_dir, "review_text").where(has_letter(F.col("review_text"))))
+    reviews = review_texts(spark, data_dir).where(has_letter(F.col("review_text")))
     model = fit_topics(reviews, "review_text", TOPICS)
     if model is None:
         return local_table(spark, [], "listing_id bigint, topic int, top_words string, reviews bigint, share double")

@@ -14,13 +14,13 @@ from nightrate.ml.encoding import MAX_DICTIONARY_ENTRIES
 from nightrate.ml.pipelines import load_model
 from nightrate.ml.sentiment import score_sentiment
 from nightrate.ml.trees import boosted_pipeline, fit_trees
-from nightrate.operators.execution import collect_if_small, cut_lineage
+from nightrate.operators.execution import collect_if_small
 from nightrate.operators.splitting import train_rows
 from nightrate.plans.features.amenities import learn_amenity_vocabulary, with_amenity_names
 from nightrate.plans.features.availability import BOOKED_SHARES, with_booked_shares
 from nightrate.plans.features.location import learn_neighborhood_prices, with_landmarks, with_neighborhood_encoding
 from nightrate.plans.features.modeling_rows import PRICE_FEATURES, stored_modeling_rows
-from nightrate.plans.features.reviews import distinct_reviews, review_facts, summarize_reviews, train_sentiment
+from nightrate.plans.features.reviews import review_facts, review_texts, summarize_reviews, train_sentiment
 from nightrate.plans.modeling.families import publish
 from nightrate.sources.storage import Folder, output_folder
 from nightrate.sources.tables import read_table
@@ -41,11 +41,6 @@ ADDED_NUMBERS = (
 MISSING = -1.0
 
 
-def review_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The distinct reviews with all that the review features need."""
-    return cut_lineage(distinct_reviews(spark, data_dir, *review_facts(), "review_text"))
-
-
 def add_features(rows: DataFrame, reviews: DataFrame, landmarks: DataFrame, learned: Folder) -> DataFrame:
     """Add ``ADDED_NUMBERS`` and ``amenity_names`` to split rows that still have their ``RAW_INPUTS``.
 
@@ -91,7 +86,8 @@ def enriched_price_model(spark: SparkSession, data_dir: str, output_dir: str | N
     the sentiment model and the amenity vocabulary.
     """
     folder = output_folder(spark, output_dir)
-    rows, reviews = stored_modeling_rows(data_dir, folder, keep=RAW_INPUTS), review_inputs(spark, data_dir)
+    rows = stored_modeling_rows(data_dir, folder, keep=RAW_INPUTS)
+    reviews = review_texts(spark, data_dir, *review_facts())
     learn_neighborhood_prices(train_rows(rows), folder)
     train_sentiment(reviews, folder)
 

@@ -20,6 +20,7 @@ from pyspark.sql.types import (
     TimestampNTZType,
 )
 
+from nightrate.functions.conditions import holds
 from nightrate.functions.parsing import parse_as
 from nightrate.session import default_setting
 from nightrate.sources.tables import local_table
@@ -61,13 +62,14 @@ def read_records(
 
     misfit = F.col("misfit_text")
     separators = F.regexp_count(F.regexp_replace(misfit, _QUOTED_FIELD, ""), F.lit(","))
-    is_blank_line = F.coalesce(F.length(misfit) == 0, F.lit(False))
-    records = parsed.withColumns(
-        {"file_path": F.col("_metadata.file_path"), "field_count": F.coalesce(separators + 1, F.lit(len(names)))}
-    ).where(~is_blank_line)
+    field_count = F.coalesce(separators + 1, F.lit(len(names)))
+    # The field that a carriage return at the end of the line falls into, unless that field was quoted.
+    bare_end = F.when(~holds(misfit.endswith('\r"')), field_count)
+    is_blank_line = holds((parsed[names[0]] == "\r") & (bare_end == 1))
+    records = parsed.where(~is_blank_line).withColumns(
+        {"file_path": F.col("_metadata.file_path"), "field_count": field_count, "_bare_end": bare_end}
+    )
 
-    ends_in_quotes = F.coalesce(misfit.endswith('\r"'), F.lit(False))
-    records = records.withColumn("_bare_end", F.when(~ends_in_quotes, F.col("field_count")))
     fields = {
         name: F.when(F.col("_bare_end") == position, _without_cr(records[name])).otherwise(records[name])
         for position, name in enumerate(names, start=1)

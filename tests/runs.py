@@ -50,7 +50,9 @@ def run_side_by_side(spark: SparkSession, data_dir: str, names: Iterable[str], o
     def run(name: str) -> tuple[DataFrame, list[Row]]:
         stores = "output_dir" in inspect.signature(jobs[name]).parameters
         result = jobs[name](spark, data_dir, *[str(outputs / name)] * stores)
-        return result, result.collect()
+        rows = result.collect()
+        assert result.count() == len(rows)
+        return result, rows
 
     with ThreadPoolExecutor(7) as pool:
         return {name: Run(pool.submit(run, name), outputs / name) for name in names}

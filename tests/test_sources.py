@@ -39,6 +39,12 @@ def test_records_survive_a_round_trip(spark, tmp_path):
     assert_same_rows(read_records(spark, str(tmp_path), NAMES).select(*NAMES, "field_count"), rows)
 
 
+@pytest.mark.parametrize("names", [NAMES, NAMES[:1]])
+def test_records_can_be_counted_without_their_fields(spark, tmp_path, names):
+    (tmp_path / "export.csv").write_bytes(b'header\r\n1\r\n\r\n\n""\r\n2,3\r\n')
+    assert read_records(spark, str(tmp_path), names).count() == 3
+
+
 def test_broken_quoting_stays_within_its_file(spark, tmp_path):
     (tmp_path / "broken.csv").write_text('a,b,c\n1,"x"y"z,3\n1,"never closed,3\n4,5,6\n')
     (tmp_path / "sound.csv").write_text("a,b,c\n7,8,9")
