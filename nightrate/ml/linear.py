@@ -2,9 +2,11 @@
 
 import math
 
-from pyspark.ml import Estimator, Pipeline, PipelineModel, Transformer
-from pyspark.ml.feature import StandardScaler, StandardScalerModel, VectorAssembler, VectorSlicer
-from pyspark.ml.functions import vector_to_array
+import numpy as np
+from pyspark.ml import Estimator, Model, Pipeline, PipelineModel, Transformer
+from pyspark.ml.feature import VectorAssembler, VectorSlicer
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.param.shared import HasLabelCol, HasMaxIter, HasTol
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
@@ -18,20 +20,55 @@ from nightrate.operators import moments
 from nightrate.operators.execution import cached
 
 
-class IndependentFeatures(Estimator, DefaultParamsReadable, DefaultParamsWritable):
-    """Copies ``encoded`` to ``features`` without the slots that are constant or follow from earlier ones.
+class FeatureConditioner(Estimator, DefaultParamsReadable, DefaultParamsWritable):
+    """Turns ``encoded`` into ``features`` that ``LinearRegression`` can solve for to full precision.
 
-    Given such slots, ``LinearRegression`` gives up its exact solver for an iterative one that stops well
-    short of the minimum. Vectors too wide for an exact solver are passed on whole.
+    A slot that is constant or follows from earlier ones makes Spark give up its exact solver for one that
+    stops short of the minimum, so such slots are dropped. Values far from zero, like coordinates, cost it
+    digits, so the others are centered. Vectors too wide for an exact solver are passed on as they are.
     """
 
-    def _fit(self, dataset: DataFrame) -> VectorSlicer:
+    keepRedundant = Param(
+        Params._dummy(), "keepRedundant", "drop constant slots only, as a penalty allows", TypeConverters.toBoolean
+    )
+
+    def __init__(self, **settings) -> None:
+        super().__init__()
+        self._setDefault(keepRedundant=False)
+        self._set(**settings)
+
+    def _fit(self, dataset: DataFrame) -> "FeatureConditionerModel":
         width = dataset.schema["encoded"].metadata["ml_attr"]["num_attrs"]
-        slots = [str(slot) for slot in range(width)]
-        if width**2 <= moments.MAX_ENTRIES:
-            (found,) = moments.collect_array_moments(dataset, vector_to_array("encoded"), slots, F.lit(0), 1)
-            slots = independent_features(found, slots) or slots[:1]
-        return VectorSlicer(inputCol="encoded", outputCol="features", indices=list(map(int, slots)))
+        if width**2 > moments.MAX_ENTRIES:
+            return FeatureConditionerModel(slots=list(range(width)), means=[0.0] * width)
+
+        names = [str(slot) for slot in range(width)]
+        (found,) = moments.collect_array_moments(dataset, vector_to_array("encoded"), names, F.lit(0), 1)
+        varying = [name for name in names if found.varies(name)]
+        kept = varying if self.getOrDefault(self.keepRedundant) else independent_features(found, varying)
+        slots = found.positions(kept) or [0]
+        return FeatureConditionerModel(slots=slots, means=found.mean[slots].tolist())
+
+
+class FeatureConditionerModel(Model, DefaultParamsReadable, DefaultParamsWritable):
+    """A fitted ``FeatureConditioner``."""
+
+    slots = Param(Params._dummy(), "slots", "the slots to keep", TypeConverters.toListInt)
+    means = Param(Params._dummy(), "means", "what to subtract from each kept slot", TypeConverters.toListFloat)
+
+    def __init__(self, **settings) -> None:
+        super().__init__()
+        self._set(**settings)
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        slots, means = self.getOrDefault(self.slots), self.getOrDefault(self.means)
+        sliced = VectorSlicer(inputCol="encoded", outputCol="features", indices=slots).transform(dataset)
+        if not any(means):
+            return sliced
+        centered = F.zip_with(vector_to_array("features"), F.lit(np.array(means)), lambda value, mean: value - mean)
+        return sliced.withColumn("features", array_to_vector(centered)).withMetadata(
+            "features", sliced.schema["features"].metadata
+        )
 
 
 class GammaRegression(Estimator, HasLabelCol, HasMaxIter, HasTol, DefaultParamsReadable, DefaultParamsWritable):
@@ -69,12 +106,12 @@ class GammaRegression(Estimator, HasLabelCol, HasMaxIter, HasTol, DefaultParamsR
 
 def least_squares_pipeline(features: Features, label: str, log_scale: bool = False) -> Pipeline:
     """Least squares with an intercept. With ``log_scale`` the label is a logarithm, which scoring undoes."""
-    return Pipeline(stages=[*_encoding(features), IndependentFeatures(), *_regression(label, log_scale)])
+    return Pipeline(stages=[*_encoding(features), FeatureConditioner(), *_regression(label, log_scale)])
 
 
 def gamma_pipeline(features: Features, label: str) -> Pipeline:
     """Multiplicative effects on a positive label, without the bias of an exponentiated log fit."""
-    stages = [*_encoding(features), IndependentFeatures(), GammaRegression(labelCol=label), exponentiate()]
+    stages = [*_encoding(features), FeatureConditioner(), GammaRegression(labelCol=label), exponentiate()]
     return Pipeline(stages=stages)
 
 
@@ -87,11 +124,10 @@ def penalized_pipeline(
     """
     label_deviation = train.agg(F.stddev_pop(label)).first()[0] or 1.0
     strength = l1 + l2 * label_deviation
-    centering = StandardScaler(inputCol="encoded", outputCol="features", withMean=True, withStd=False)
     regression = _regression(
         label, log_scale, regParam=strength, elasticNetParam=l1 / strength, maxIter=5_000, tol=1e-15
     )
-    return Pipeline(stages=[*_encoding(features), centering, *regression])
+    return Pipeline(stages=[*_encoding(features), FeatureConditioner(keepRedundant=True), *regression])
 
 
 def _encoding(features: Features) -> list[Estimator | Transformer]:
@@ -111,13 +147,13 @@ def named_weights(model: PipelineModel) -> dict[str, float]:
         return {}
     dictionary = dictionary_of(model)
     terms = [*indicator_names(dictionary), *find_stage(model, VectorAssembler).getInputCols()[len(dictionary) :]]
-    slicer, centering = find_stage(model, VectorSlicer), find_stage(model, StandardScalerModel)
-    fitted_terms = [terms[slot] for slot in slicer.getIndices()] if slicer else terms
-    shift = float(regression.coefficients.dot(centering.mean)) if centering else 0.0
+    conditioner = find_stage(model, FeatureConditionerModel)
+    slots, means = conditioner.getOrDefault(conditioner.slots), conditioner.getOrDefault(conditioner.means)
+    weights = regression.coefficients.toArray()
     return {
-        "intercept": regression.intercept - shift,
+        "intercept": regression.intercept - float(weights @ means),
         **dict.fromkeys(terms, 0.0),
-        **dict(zip(fitted_terms, regression.coefficients.toArray().tolist())),
+        **{terms[slot]: weight for slot, weight in zip(slots, weights.tolist())},
     }
 
 

@@ -45,7 +45,7 @@ def test_linear_model_is_least_squares(runs, data_dir):
     train, scored = train_and_scored(data_dir)
     expected = least_squares(train, train.price, scored)
     result = runs["linear_price_model"]
-    assert_same_rows(result, zip(scored.listing_id, scored.price, expected), 1e-7)
+    assert_same_rows(result, zip(scored.listing_id, scored.price, expected))
     metrics = {"scored_rows": len(scored), "rmse": rmse(expected, scored.price), "r2": r2(expected, scored.price)}
     assert read_report(result.output, "linear_metrics") == pytest.approx(metrics)
 
