@@ -143,12 +143,12 @@ def index_stages(features: Features, **indexer_settings) -> list[Estimator | Tra
     ]
 
 
-def one_hot_stages(features: Features, output: str, drop_last: bool = False) -> list[Estimator | Transformer]:
-    """Stages that follow a ``CategoryIndexer``: a block of indicators per category, then the numbers.
+def one_hot_stages(features: Features, drop_last: bool = False) -> list[Estimator | Transformer]:
+    """Stages that follow a ``CategoryIndexer`` and build ``features``: indicators per category, then the numbers.
 
     With ``drop_last`` the rarest value of a category is all zeros, and each needs two values or more.
     """
     indices = [f"{name}_index" for name in features.categories]
     blocks = [f"{name}_indicators" for name in features.categories]
     encoders = [OneHotEncoder(inputCols=indices, outputCols=blocks, dropLast=drop_last)] if blocks else []
-    return [*encoders, VectorAssembler(inputCols=[*blocks, *features.numbers], outputCol=output)]
+    return [*encoders, VectorAssembler(inputCols=[*blocks, *features.numbers], outputCol="features")]

@@ -2,10 +2,8 @@
 
 import math
 
-import numpy as np
 from pyspark.ml import Estimator, Model, Pipeline, PipelineModel, Transformer
-from pyspark.ml.feature import VectorAssembler, VectorSlicer
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.param.shared import HasLabelCol, HasMaxIter, HasTol
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
@@ -20,14 +18,17 @@ from nightrate.operators import moments
 from nightrate.operators.execution import cached
 
 
-class FeatureConditioner(Estimator, DefaultParamsReadable, DefaultParamsWritable):
-    """Turns ``encoded`` into ``features`` that ``LinearRegression`` can solve for to full precision.
+class LinearEncoder(Estimator, DefaultParamsReadable, DefaultParamsWritable):
+    """Follows a ``CategoryIndexer`` and builds ``features`` that ``LinearRegression`` can solve for precisely.
 
-    A slot that is constant or follows from earlier ones makes Spark give up its exact solver for one that
-    stops short of the minimum, so such slots are dropped. Values far from zero, like coordinates, cost it
-    digits, so the others are centered. Vectors too wide for an exact solver are passed on as they are.
+    The slots are an indicator per category value, then the numbers. A slot that is constant or follows from
+    earlier ones makes Spark give up its exact solver for one that stops short of the minimum, so such slots
+    are dropped. Values far from zero, like coordinates, cost it digits, so the others are centered. With too
+    many slots for that, the result is a plain sparse one-hot encoding.
     """
 
+    categories = Param(Params._dummy(), "categories", "the indexed category columns", TypeConverters.toListString)
+    numbers = Param(Params._dummy(), "numbers", "the numeric columns", TypeConverters.toListString)
     keepRedundant = Param(
         Params._dummy(), "keepRedundant", "drop constant slots only, as a penalty allows", TypeConverters.toBoolean
     )
@@ -37,23 +38,27 @@ class FeatureConditioner(Estimator, DefaultParamsReadable, DefaultParamsWritable
         self._setDefault(keepRedundant=False)
         self._set(**settings)
 
-    def _fit(self, dataset: DataFrame) -> "FeatureConditionerModel":
-        width = dataset.schema["encoded"].metadata["ml_attr"]["num_attrs"]
-        if width**2 > moments.MAX_ENTRIES:
-            return FeatureConditionerModel(slots=list(range(width)), means=[0.0] * width)
+    def _fit(self, dataset: DataFrame) -> Model:
+        features = Features(tuple(self.getOrDefault(self.categories)), tuple(self.getOrDefault(self.numbers)))
+        sizes = {name: dataset.schema[f"{name}_index"].metadata["ml_attr"]["num_vals"] for name in features.categories}
+        terms = [f"double(`{name}_index` = {index})" for name, size in sizes.items() for index in range(size)]
+        terms += [f"double(`{name}`)" for name in features.numbers]
+        if len(terms) ** 2 > moments.MAX_ENTRIES:
+            return Pipeline(stages=one_hot_stages(features)).fit(dataset)
 
-        names = [str(slot) for slot in range(width)]
-        (found,) = moments.collect_array_moments(dataset, vector_to_array("encoded"), names, F.lit(0), 1)
-        varying = [name for name in names if found.varies(name)]
-        kept = varying if self.getOrDefault(self.keepRedundant) else independent_features(found, varying)
-        slots = found.positions(kept) or [0]
-        return FeatureConditionerModel(slots=slots, means=found.mean[slots].tolist())
+        (found,) = moments.collect_array_moments(dataset, _array_of(terms), terms, F.lit(0), 1)
+        if gappy := [term for term in terms if math.isnan(found.mean_of(term))]:
+            raise ValueError(f"These features hold null or NaN and must be filled first: {gappy}")
+        varying = [term for term in terms if found.varies(term)]
+        kept = (varying if self.getOrDefault(self.keepRedundant) else independent_features(found, varying)) or terms[:1]
+        return LinearEncoderModel(slots=found.positions(kept), terms=kept, means=list(map(found.mean_of, kept)))
 
 
-class FeatureConditionerModel(Model, DefaultParamsReadable, DefaultParamsWritable):
-    """A fitted ``FeatureConditioner``."""
+class LinearEncoderModel(Model, DefaultParamsReadable, DefaultParamsWritable):
+    """A fitted ``LinearEncoder``. It builds the vector in one expression, not through a chain of vector stages."""
 
-    slots = Param(Params._dummy(), "slots", "the slots to keep", TypeConverters.toListInt)
+    slots = Param(Params._dummy(), "slots", "the places of the kept slots among all", TypeConverters.toListInt)
+    terms = Param(Params._dummy(), "terms", "the SQL expression of each kept slot", TypeConverters.toListString)
     means = Param(Params._dummy(), "means", "what to subtract from each kept slot", TypeConverters.toListFloat)
 
     def __init__(self, **settings) -> None:
@@ -61,14 +66,15 @@ class FeatureConditionerModel(Model, DefaultParamsReadable, DefaultParamsWritabl
         self._set(**settings)
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        slots, means = self.getOrDefault(self.slots), self.getOrDefault(self.means)
-        sliced = VectorSlicer(inputCol="encoded", outputCol="features", indices=slots).transform(dataset)
-        if not any(means):
-            return sliced
-        centered = F.zip_with(vector_to_array("features"), F.lit(np.array(means)), lambda value, mean: value - mean)
-        return sliced.withColumn("features", array_to_vector(centered)).withMetadata(
-            "features", sliced.schema["features"].metadata
-        )
+        terms, means = self.getOrDefault(self.terms), self.getOrDefault(self.means)
+        centered = [f"{term} - double('{mean!r}')" for term, mean in zip(terms, means)]
+        return dataset.withColumn("features", array_to_vector(_array_of(centered)))
+
+
+def _array_of(terms: list[str]) -> Column:
+    """The terms as an array. A vector would read null as 0, so null becomes NaN, which shows in every result."""
+    entries = ", ".join(f"coalesce({term}, double('NaN'))" for term in terms)
+    return F.expr(f"array({entries})")
 
 
 class GammaRegression(Estimator, HasLabelCol, HasMaxIter, HasTol, DefaultParamsReadable, DefaultParamsWritable):
@@ -106,13 +112,12 @@ class GammaRegression(Estimator, HasLabelCol, HasMaxIter, HasTol, DefaultParamsR
 
 def least_squares_pipeline(features: Features, label: str, log_scale: bool = False) -> Pipeline:
     """Least squares with an intercept. With ``log_scale`` the label is a logarithm, which scoring undoes."""
-    return Pipeline(stages=[*_encoding(features), FeatureConditioner(), *_regression(label, log_scale)])
+    return Pipeline(stages=[*_encoding(features), *_regression(label, log_scale)])
 
 
 def gamma_pipeline(features: Features, label: str) -> Pipeline:
     """Multiplicative effects on a positive label, without the bias of an exponentiated log fit."""
-    stages = [*_encoding(features), FeatureConditioner(), GammaRegression(labelCol=label), exponentiate()]
-    return Pipeline(stages=stages)
+    return Pipeline(stages=[*_encoding(features), GammaRegression(labelCol=label), exponentiate()])
 
 
 def penalized_pipeline(
@@ -127,11 +132,12 @@ def penalized_pipeline(
     regression = _regression(
         label, log_scale, regParam=strength, elasticNetParam=l1 / strength, maxIter=5_000, tol=1e-15
     )
-    return Pipeline(stages=[*_encoding(features), FeatureConditioner(keepRedundant=True), *regression])
+    return Pipeline(stages=[*_encoding(features, keepRedundant=True), *regression])
 
 
-def _encoding(features: Features) -> list[Estimator | Transformer]:
-    return [CategoryIndexer(inputCols=list(features.categories)), *one_hot_stages(features, "encoded")]
+def _encoding(features: Features, **settings) -> list[Estimator | Transformer]:
+    categories, numbers = list(features.categories), list(features.numbers)
+    return [CategoryIndexer(inputCols=categories), LinearEncoder(categories=categories, numbers=numbers, **settings)]
 
 
 def _regression(label: str, log_scale: bool, **settings) -> list[Estimator | Transformer]:
@@ -140,15 +146,15 @@ def _regression(label: str, log_scale: bool, **settings) -> list[Estimator | Tra
     return [LinearRegression(labelCol=label, **settings)]
 
 
-def named_weights(model: PipelineModel) -> dict[str, float]:
+def named_weights(model: PipelineModel, features: Features) -> dict[str, float]:
     """The ``intercept``, the weight of every ``<column>=<value>`` and that of every number, all unscaled."""
     regression = find_stage(model, LinearRegressionModel)
     if regression is None:
         return {}
-    dictionary = dictionary_of(model)
-    terms = [*indicator_names(dictionary), *find_stage(model, VectorAssembler).getInputCols()[len(dictionary) :]]
-    conditioner = find_stage(model, FeatureConditionerModel)
-    slots, means = conditioner.getOrDefault(conditioner.slots), conditioner.getOrDefault(conditioner.means)
+    terms = [*indicator_names(dictionary_of(model)), *features.numbers]
+    slots, means = range(len(terms)), [0.0] * len(terms)
+    if encoder := find_stage(model, LinearEncoderModel):
+        slots, means = encoder.getOrDefault(encoder.slots), encoder.getOrDefault(encoder.means)
     weights = regression.coefficients.toArray()
     return {
         "intercept": regression.intercept - float(weights @ means),
@@ -157,9 +163,9 @@ def named_weights(model: PipelineModel) -> dict[str, float]:
     }
 
 
-def effects_over_baseline(model: PipelineModel) -> dict[str, float]:
+def effects_over_baseline(model: PipelineModel, features: Features) -> dict[str, float]:
     """``named_weights`` with each category's rarest value folded into the intercept as its baseline."""
-    weights = named_weights(model)
+    weights = named_weights(model, features)
     for name, values in dictionary_of(model).items():
         *others, rarest = indicator_names({name: values})
         baseline = weights.pop(rarest)

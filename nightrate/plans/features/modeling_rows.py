@@ -80,7 +80,7 @@ def linear_feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     indexer = CategoryIndexer(inputCols=list(CATEGORY_COLUMNS)).fit(train_rows(rows))
     indexed = indexer.transform(rows)
     varied = tuple(name for name, values in indexer.dictionary.items() if len(values) > 1)
-    stages = one_hot_stages(replace(PRICE_FEATURES, categories=varied), "features", drop_last=True)
+    stages = one_hot_stages(replace(PRICE_FEATURES, categories=varied), drop_last=True)
     encoded = Pipeline(stages=stages).fit(indexed).transform(indexed)
     return encoded.select("listing_id", "split", "price", vector_to_array("features").alias("features"))
 

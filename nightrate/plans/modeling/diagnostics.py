@@ -40,7 +40,7 @@ def linear_model_coefficients(spark: SparkSession, data_dir: str, output_dir: st
     """Read the saved linear model as named effects on the price, against each category's rarest value."""
     folder = output_folder(spark, output_dir)
     save_model(train_linear(train_rows(stored_modeling_rows(data_dir, folder))), folder, "linear")
-    effects = effects_over_baseline(load_model(folder, "linear"))
+    effects = effects_over_baseline(load_model(folder, "linear"), PRICE_FEATURES)
     return local_table(spark, effects.items(), "term string, coefficient double")
 
 

@@ -9,7 +9,7 @@ from nightrate.catalog import job
 from nightrate.ml.linear import named_weights
 from nightrate.ml.trees import fit_trees
 from nightrate.operators.splitting import train_rows
-from nightrate.plans.features.modeling_rows import stored_modeling_rows
+from nightrate.plans.features.modeling_rows import PRICE_FEATURES, stored_modeling_rows
 from nightrate.plans.modeling.families import FAMILIES, publish, save_boosted_definition, train_elastic_net
 from nightrate.sources.storage import Folder, output_folder
 
@@ -52,6 +52,6 @@ def elastic_net_price_model(spark: SparkSession, data_dir: str, output_dir: str
     folder = output_folder(spark, output_dir)
     rows = stored_modeling_rows(data_dir, folder)
     model = train_elastic_net(train_rows(rows))
-    weights = named_weights(model)
+    weights = named_weights(model, PRICE_FEATURES)
     folder.write_json("unused_features", [term for term in weights if term != "intercept" and not weights[term]])
     return publish("elastic_net", model, rows, folder).drop("log_prediction")
