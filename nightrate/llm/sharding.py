@@ -5,17 +5,20 @@ weight, and the smallest draw wins (Weil et al., 2006). A draw does not depend o
 moves documents only into or out of the subtrees whose weights changed.
 """
 
+from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from nightrate.llm.rows import unused_name
+from nightrate.llm.rows import constant_array, unused_name
 
 # A shard is numbered in this many runs, each of which any task can take.
 _RUNS_PER_SHARD = 1024
 _DRAW_BITS = 52
+_LEVELS = 3
 
 
 @dataclass(frozen=True)
@@ -46,7 +49,28 @@ def shard_of(key: Column, tree: Sequence[Shard]) -> Column:
     """The number of the shard that the key's draws lead to. Each shard gets keys in proportion to its weight."""
     if not tree or min(shard.weight for shard in tree) <= 0 or len({shard.number for shard in tree}) < len(tree):
         raise ValueError("The tree needs shards with distinct numbers and positive weights.")
-    return _descend(key, tree, 1)
+    weights: Counter[tuple[int, ...]] = Counter()
+    for shard in tree:
+        weights.update({shard.path[:depth]: shard.weight for depth in range(_LEVELS + 1)})
+
+    # Listed level by level, the children of each node lie side by side. The plan's shape is the same for any tree.
+    nodes = sorted(weights, key=lambda path: (len(path), path))
+    children = Counter(path[:-1] for path in nodes[1:])
+    first_child = constant_array(accumulate((children[path] for path in nodes), initial=1), "int")
+    name = constant_array((path[-1] if path else 0 for path in nodes), "int")
+    weight = constant_array((weights[path] for path in nodes), "double")
+
+    def winning_child(parent: Column, _: Column) -> Column:
+        def entry(child: Column) -> Column:
+            seed = F.xxhash64(parent["seed"], name[child])
+            uniform = (F.shiftrightunsigned(seed, 64 - _DRAW_BITS) + 0.5) / 2**_DRAW_BITS
+            return F.struct((-F.ln(uniform) / weight[child]).alias("draw"), child.alias("node"), seed.alias("seed"))
+
+        node = parent["node"]
+        return F.array_min(F.transform(F.sequence(first_child[node], first_child[node + 1] - 1), entry))
+
+    root = F.struct(F.lit(0.0).alias("draw"), F.lit(0).alias("node"), F.xxhash64(key).alias("seed"))
+    return name[F.aggregate(F.array_repeat(F.lit(0), _LEVELS), root, winning_child)["node"]]
 
 
 def assign_shards(docs: DataFrame, tree: Sequence[Shard]) -> DataFrame:
@@ -71,21 +95,3 @@ def write_shards(assigned: DataFrame, path: str) -> None:
     """Write the result of ``assign_shards`` as a new Parquet folder per shard, whose files hold runs of slots."""
     ordered = assigned.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
     ordered.write.parquet(path, partitionBy="shard")
-
-
-def _descend(key: Column, shards: Sequence[Shard], depth: int) -> Column:
-    """Draw among the children at this depth. Only the winner's subtree is evaluated."""
-    if len(shards) == 1:
-        return F.lit(shards[0].number)
-    children: dict[tuple[int, ...], list[Shard]] = {}
-    for shard in shards:
-        children.setdefault(shard.path[:depth], []).append(shard)
-
-    draws = F.array([_draw(key, path, sum(shard.weight for shard in below)) for path, below in children.items()])
-    winner = F.array_position(draws, F.array_min(draws)).cast("int")
-    return F.elt(winner, *[_descend(key, below, depth + 1).cast("string") for below in children.values()]).cast("int")
-
-
-def _draw(key: Column, path: tuple[int, ...], weight: float) -> Column:
-    uniform = (F.shiftrightunsigned(F.xxhash64(key, F.lit(str(path))), 64 - _DRAW_BITS) + 0.5) / 2**_DRAW_BITS
-    return -F.ln(uniform) / weight

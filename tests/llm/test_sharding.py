@@ -47,6 +47,11 @@ def test_shares_follow_the_weights_and_moves_stay_in_the_changed_subtree(spark):
         assert tree[new].path[:parted_at] == tree[9].path[:parted_at]
 
 
+def test_a_tree_of_thousands_of_shards_uses_them_all(spark):
+    placed = spark.range(KEYS).select(shard_of(F.col("id"), even_tree(4_096, 16, 16)))
+    assert {shard for (shard,) in placed.distinct().collect()} == set(range(4_096))
+
+
 def test_the_job_measures_and_numbers_every_document_without_python(spark, small_dir):
     result = shard_placement(spark, small_dir)
     rows, texts = result.collect(), {row["doc_id"]: row["text"].encode() for row in stored_rows(small_dir)}
