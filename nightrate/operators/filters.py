@@ -5,18 +5,13 @@ from collections.abc import Collection, Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nightrate.functions.conditions import holds
+from nightrate.functions.conditions import first_that_holds, holds
 from nightrate.operators.columns import aggregate_as_rows
 
 
-def null_rows(df: DataFrame, column: str) -> DataFrame:
-    """The rows without a value in the column."""
-    return df.where(F.col(column).isNull())
-
-
-def out_of_domain_rows(df: DataFrame, column: str, allowed: Collection) -> DataFrame:
-    """The rows with a value that is not allowed. Null is no value, so those rows are not returned."""
-    return df.where(~in_domain(column, allowed))
+def domain_problem(column: str, allowed: Collection) -> Column:
+    """``null`` where the column has no value, ``invalid`` where its value is not allowed, and else null."""
+    return first_that_holds({"null": F.isnull(column), "invalid": ~in_domain(column, allowed)})
 
 
 def in_domain(column: str, allowed: Collection) -> Column:

@@ -6,12 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nightrate.operators.execution import cut_lineage, is_small, row_bytes
-from nightrate.sources.tables import local_table
 
 # A key with more rows than this is spread over several tasks.
 HOT_KEY_ROWS = 50_000
-# The largest keys are salted. Any other key holds under a thousandth of the rows and joins as it is.
-_SALTED_KEYS = 1_000
+# The hashes of the largest keys are broadcast. Any other key holds too small a share of the rows to need a salt.
+_SALTED_KEYS = 500_000
 
 
 def join_lookup(
@@ -32,22 +31,23 @@ def join_salted(
 ) -> DataFrame:
     """A shuffle join that splits each hot key into shards and repeats its lookup row once per shard.
 
-    Adaptive execution alone is not enough, since it leaves a skewed join as it is when an aggregation
-    on the same key follows. The salt is a hash of the row, so a retried task repeats its choice.
+    Adaptive execution alone is not enough, since it leaves a skewed join as it is when an aggregation on the same key
+    follows. The salt is a hash of the row and of its task, so identical rows are spread too and a retried task repeats
+    its choice.
     """
-    shards = rows.groupBy(*on).agg(F.ceil(F.count("*") / HOT_KEY_ROWS).alias("_shards"))
-    hottest = shards.where(F.col("_shards") > 1).orderBy(F.desc("_shards")).take(_SALTED_KEYS)
-    if not hottest:
+    key_hash = F.xxhash64(*on).alias("_key_hash")
+    shards = rows.groupBy(key_hash).agg(F.ceil(F.count("*") / HOT_KEY_ROWS).alias("_shards"))
+    hot_keys = cut_lineage(shards.where(F.col("_shards") > 1).orderBy(F.desc("_shards")).limit(_SALTED_KEYS))
+    if hot_keys.isEmpty():
         return _join(rows, lookup, on, how, match_nulls)
 
-    hot_keys = F.broadcast(local_table(rows.sparkSession, hottest, shards.schema))
-    shard_count = F.coalesce("_shards", F.lit(1))
-    salted = _join(rows, hot_keys, on, "left", True).select(
-        *rows.columns, F.pmod(F.xxhash64(*rows.columns), shard_count).alias("_salt")
-    )
-    repeated = _join(lookup, hot_keys, on, "left", True).select(
-        *lookup.columns, F.explode(F.sequence(F.lit(0), shard_count - 1)).alias("_salt")
-    )
+    def with_shards(df: DataFrame) -> DataFrame:
+        return df.select("*", key_hash).join(F.broadcast(hot_keys), "_key_hash", "left").fillna({"_shards": 1})
+
+    salt = F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), "_shards")
+    every_salt = F.explode(F.sequence(F.lit(0), F.col("_shards") - 1))
+    salted = with_shards(rows).select(*rows.columns, salt.alias("_salt"))
+    repeated = with_shards(lookup).select(*lookup.columns, every_salt.alias("_salt"))
     return _join(salted, repeated, [*on, "_salt"], how, match_nulls).drop("_salt")
 
 

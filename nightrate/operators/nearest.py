@@ -7,7 +7,7 @@ descends through the boxes, with one equi-join per level, and keeps only those w
 
 The reach shrinks on the way down. Each box names two witnesses: small boxes inside it that are sure to
 hold ``k`` candidates. No nearest neighbor can lie beyond a witness, so a point opens only a few boxes per
-level, however dense or lopsided the data is.
+level, however dense or lopsided the data is. Points that share a spot, a group and a label search only once.
 """
 
 from collections.abc import Sequence
@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from nightrate.functions.geo import arc_length, hilbert_index, is_valid_point, to_cartesian
 from nightrate.operators.execution import cached, cut_lineage, is_small, row_bytes
+from nightrate.operators.joins import join_salted
 from nightrate.operators.ranking import top_per_group, with_running_total
 
 FAN_OUT = 16
@@ -32,7 +33,6 @@ _BOX_BYTES = 200
 def nearest_neighbors(
     points: DataFrame,
     candidates: DataFrame,
-    key: str,
     candidate_key: str,
     *,
     k: int | None = 1,
@@ -42,8 +42,8 @@ def nearest_neighbors(
 ) -> DataFrame:
     """Pair each point with its ``k`` nearest candidates, or with all within reach if ``k`` is None.
 
-    Both tables need ``latitude``, ``longitude`` and a unique key; rows without a valid point are left out.
-    A candidate must equal the point in the ``same`` columns and differ from it in the ``different`` column,
+    Both tables need ``latitude`` and ``longitude``, and the candidates a unique key; rows without a valid point are
+    left out. A candidate must equal the point in the ``same`` columns and differ from it in the ``different`` column,
     none of which may be null. Distances are compared to the millimeter, and ties go to the smaller key.
 
     Returns the point's columns, the candidate's row as the struct ``neighbor``, ``distance_m`` and, given
@@ -59,21 +59,23 @@ def nearest_neighbors(
 
     reach = F.lit(float("inf") if within_m is None else within_m + _TIE_MARGIN_M)
     tasks = int(points.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    search = _located(points).repartition(tasks, key).withColumns({"_parent": F.lit(0), "_reach": reach})
+    spot = ["latitude", "longitude", *same, *([different] if different else [])]
+    spots = points.select(*spot).distinct()
+    search = _located(spots).repartition(tasks, *spot).withColumns({"_parent": F.lit(0), "_reach": reach})
     for boxes in reversed(levels):
         opened = _open(search, boxes, same, label)
-        carried = [*points.columns, *_AXES, F.col("_node").alias("_parent"), "_near"]
-        search = opened.select(*carried, (_shrunk_reach(key, label) if k else reach).alias("_reach"))
+        carried = [*spot, *_AXES, F.col("_node").alias("_parent"), "_near"]
+        search = opened.select(*carried, (_shrunk_reach(spot, label) if k else reach).alias("_reach"))
         search = search.where(F.col("_near") <= F.col("_reach"))
 
     distance = arc_length(F.col("_near")).alias("distance_m")
-    pairs = _open(search, leaves, same, label).select(*points.columns, "neighbor", distance)
+    pairs = _open(search, leaves, same, label).select(*spot, "neighbor", distance)
     if within_m is not None:
         pairs = pairs.where(F.col("distance_m") <= within_m)
-    if k is None:
-        return pairs
-    millimeters = F.floor(F.col("distance_m") * 1000 + 0.5)
-    return top_per_group(pairs, [key], [millimeters, F.col("neighbor")[candidate_key]], k)
+    if k is not None:
+        millimeters = F.floor(F.col("distance_m") * 1000 + 0.5)
+        pairs = top_per_group(pairs, spot, [millimeters, F.col("neighbor")[candidate_key]], k)
+    return join_salted(points, pairs, spot, "inner")
 
 
 def _located(df: DataFrame) -> DataFrame:
@@ -153,13 +155,13 @@ def _open(search: DataFrame, boxes: DataFrame, same: Sequence[str], label: Colum
     return opened.where(F.col("_near") <= F.col("_reach"))
 
 
-def _shrunk_reach(key: str, label: Column | None) -> Column:
+def _shrunk_reach(spot: Sequence[str], label: Column | None) -> Column:
     """The reach that just covers the closest usable witness of all the point's opened boxes."""
     spans = [
         _distance_across(witness) if label is None else F.when(witness["_label"] != label, _distance_across(witness))
         for witness in map(F.col, _WITNESSES)
     ]
-    return F.least("_reach", F.min(F.least(*spans)).over(Window.partitionBy(key)) + _TIE_MARGIN_M)
+    return F.least("_reach", F.min(F.least(*spans)).over(Window.partitionBy(*spot)) + _TIE_MARGIN_M)
 
 
 def _distance_to_box() -> Column:

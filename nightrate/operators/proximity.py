@@ -49,8 +49,8 @@ def with_proximity(rows: DataFrame, places: DataFrame, key: str, place_key: str,
 
 def _measure_by_join(rows: DataFrame, places: DataFrame, key: str, place_key: str, radius_m: float) -> DataFrame:
     points = rows.select(key, "latitude", "longitude")
-    nearest = nearest_neighbors(points, places, key, place_key)
-    nearby = nearest_neighbors(points, places, key, place_key, k=None, within_m=radius_m).groupBy(key).count()
+    nearest = nearest_neighbors(points, places, place_key)
+    nearby = nearest_neighbors(points, places, place_key, k=None, within_m=radius_m).groupBy(key).count()
     found = F.struct(F.col("neighbor")[place_key], "distance_m", "count").cast(_RESULT)
     return nearest.join(nearby, key, "left").select(key, found.alias("_found"))
 

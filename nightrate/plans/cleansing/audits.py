@@ -4,10 +4,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nightrate.catalog import job
-from nightrate.functions.conditions import first_that_holds, holds, is_missing
+from nightrate.functions.conditions import holds, is_missing
 from nightrate.listings import TYPED_COLUMNS
 from nightrate.operators.columns import aggregate_as_rows, as_rows
-from nightrate.operators.filters import in_domain
+from nightrate.operators.filters import domain_problem
 from nightrate.operators.imputation import fill_missing
 from nightrate.operators.profiling import describe
 from nightrate.operators.ranking import order_by_frequency
@@ -59,7 +59,7 @@ def missing_counts_by_stage(spark: SparkSession, data_dir: str) -> DataFrame:
 def invalid_host_flag_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the host flags that are null or neither t nor f, and whether the host check lets them through."""
     flags = as_rows("column_name", {name: {"raw_value": F.col(name)} for name in _HOST_FLAGS})
-    problem = first_that_holds({"null": F.isnull("raw_value"), "invalid": ~in_domain("raw_value", FLAG_VALUES)})
+    problem = domain_problem("raw_value", FLAG_VALUES)
     return (
         read_table(spark, data_dir, "listings")
         .select("listing_id", flags, holds(valid_host()).alias("survives_host_check"))

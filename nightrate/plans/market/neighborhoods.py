@@ -119,13 +119,7 @@ def cross_border_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
         .select("listing_id", "room_type", "neighborhood", "latitude", "longitude", "price")
     )
     pairs = nearest_neighbors(
-        places,
-        places,
-        "listing_id",
-        "listing_id",
-        within_m=ACROSS_THE_BORDER_M,
-        same=["room_type"],
-        different="neighborhood",
+        places, places, "listing_id", within_m=ACROSS_THE_BORDER_M, same=["room_type"], different="neighborhood"
     )
     return pairs.select(
         "listing_id",

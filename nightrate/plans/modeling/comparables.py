@@ -23,7 +23,7 @@ def comparable_listing_price(spark: SparkSession, data_dir: str) -> DataFrame:
         .select("listing_id", *PEER_COLUMNS, "latitude", "longitude", "price", "split")
     )
     held_out, known = holdout_rows(located).drop("split"), train_rows(located).drop("split")
-    pairs = nearest_neighbors(held_out, known, "listing_id", "listing_id", k=COMPARABLES, same=PEER_COLUMNS)
+    pairs = nearest_neighbors(held_out, known, "listing_id", k=COMPARABLES, same=PEER_COLUMNS)
     prices = F.sort_array(F.collect_list("neighbor.price"))
     priced = pairs.groupBy("listing_id").agg(
         F.size(prices).alias("comparables"),

@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 from nightrate.functions.geo import EARTH_RADIUS_M
+from nightrate.operators import nearest
 from nightrate.operators.nearest import nearest_neighbors
 from nightrate.operators.proximity import with_proximity
 from nightrate.sources.tables import local_table
@@ -53,14 +54,30 @@ def test_nearest_neighbors(spark, places, k, within_m, different):
 
     nowhere = [(-1, "flat", "east", None, 0.0), (-2, "flat", "east", 0.0, 181.0), (-3, "flat", "east", np.nan, 0.0)]
     left, right = local_table(spark, points + nowhere, SCHEMA), local_table(spark, places + nowhere, SCHEMA)
-    pairs = nearest_neighbors(left, right, "id", "id", k=k, within_m=within_m, same=["kind"], different=different)
+    pairs = nearest_neighbors(left, right, "id", k=k, within_m=within_m, same=["kind"], different=different)
+    assert_same_rows(pairs.select("id", "neighbor.id", "distance_m"), expected)
+
+
+def test_a_crowded_spot_is_searched_once_per_group_and_label(spark, places, as_if_large, monkeypatch):
+    searches, open_boxes = [], nearest._open
+    monkeypatch.setattr(nearest, "_open", lambda search, *rest: searches.append(search) or open_boxes(search, *rest))
+    table = local_table(spark, places, SCHEMA)
+    pairs = nearest_neighbors(table, table, "id", same=["kind"], different="area")
+
+    crowd = [place for place in places if place[3:] == (36.4, -41.7)]
+    assert len(crowd) >= len(places) / 3
+    assert searches[0].where("latitude = 36.4 AND longitude = -41.7").count() == len({place[1:] for place in crowd})
+    expected = []
+    for point in places:
+        eligible = [other for other in places if other[1] == point[1] and other[2] != point[2]]
+        expected += [(point[0], *pair) for pair in by_distance(point, eligible)[:1]]
     assert_same_rows(pairs.select("id", "neighbor.id", "distance_m"), expected)
 
 
 def test_an_unbounded_search_is_refused(spark, places):
     table = local_table(spark, places, SCHEMA)
     with pytest.raises(ValueError, match="k or within_m"):
-        nearest_neighbors(table, table, "id", "id", k=None)
+        nearest_neighbors(table, table, "id", k=None)
 
 
 def test_proximity_to_a_few_places(spark, places):

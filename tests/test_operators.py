@@ -107,6 +107,13 @@ def test_salting_spreads_the_hot_key(spark, table, as_if_large):
     assert max(per_task.values()) < per_task.total() / 3
 
 
+def test_salting_spreads_identical_rows(spark, as_if_large):
+    copies = spark.range(0, 2_000, 1, 20).select((F.col("id") % 1).alias("key"))
+    joined = join_salted(copies, local_table(spark, [(0, 1)], "key long, n int"), ["key"], "inner")
+    per_task = Counter(row[0] for row in joined.select(F.spark_partition_id()).collect())
+    assert per_task.total() == 2_000 and max(per_task.values()) < 1_000
+
+
 def test_moments_keep_their_precision_far_from_zero(spark):
     data = np.random.default_rng(3).normal(size=(500, 3)) * [1e-3, 5, 0] + [1e6, -2, 0.1]
     rows = local_table(spark, data.tolist(), "a double, b double, c double")
@@ -152,8 +159,9 @@ def test_type_repair_leaves_keys_and_longs_alone(spark):
 
 def test_null_invalid_and_valid_rows_partition_the_table(table, skewed):
     allowed = ["hot", "k1"]
-    parts = [filters.null_rows(table, "key"), filters.out_of_domain_rows(table, "key", allowed)]
-    assert_same_rows(parts[0].union(parts[1]).union(table.where(filters.in_domain("key", allowed))), skewed)
+    expected = [(*row, None if row[1] in allowed else "invalid" if row[1] else "null") for row in skewed]
+    assert_same_rows(table.withColumn("problem", filters.domain_problem("key", allowed)), expected)
+    assert_same_rows(table.where(filters.in_domain("key", allowed)), [row[:-1] for row in expected if not row[-1]])
 
 
 def test_nan_and_null_fail_both_bounds(spark):
