@@ -1,46 +1,136 @@
-"""Topics of short texts, by online latent Dirichlet allocation (Hoffman, Blei and Bach, 2010)."""
+"""Topics of short texts, by latent Dirichlet allocation in batch variational form (Blei, Ng and Jordan, 2003).
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizerModel, StopWordsRemover
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+Every pass reads every text, where Spark's online optimizer draws a sample even at a rate of 1. Words are hashed into a
+fixed number of slots, so none is left out and the model's size has a bound.
+"""
+
+import sys
+from collections.abc import Iterator
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.ml.feature import StopWordsRemover
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nightrate.functions.text import words
 from nightrate.operators.execution import cached
 from nightrate.operators.splitting import SEED
 
+# The tasks get this module's code with them, so the executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 _STOP_LANGUAGES = ("english", "french", "german", "italian", "spanish")
-_VOCABULARY_SIZE = 10_000
-# Every step reads a share of the texts, and all steps together read each text twice on average.
-_STEPS = 20
-_SHARE_PER_STEP = 0.1
+_SLOTS = 2**19
+_PASSES = 15
+_STEPS_PER_TEXT = 10
 
 
-def fit_topics(texts: DataFrame, text: str, topics: int) -> PipelineModel | None:
-    """A topic model over the most widespread words that are not stop words. None if there is no such word."""
-    stop_words = sorted({w for name in _STOP_LANGUAGES for w in StopWordsRemover.loadDefaultStopWords(name)})
-    remover = StopWordsRemover(inputCol="_words", outputCol="_content", stopWords=stop_words, caseSensitive=True)
-    with cached(texts.select(words(F.col(text)).alias("_words"))) as tokenized:
-        spread = remover.transform(tokenized).select(F.explode(F.array_distinct("_content")).alias("word"))
-        common = spread.groupBy("word").count().orderBy(F.desc("count"), "word").take(_VOCABULARY_SIZE)
-        if not common:
-            return None
-        counter = CountVectorizerModel.from_vocabulary([row.word for row in common], "_words", "features")
-        lda = LDA(k=topics, maxIter=_STEPS, subsamplingRate=_SHARE_PER_STEP, learningOffset=1.0, seed=SEED)
-        return PipelineModel([counter, lda.fit(counter.transform(tokenized))])
+@dataclass(frozen=True)
+class TopicModel:
+    """For each hash slot that occurs, ascending: its commonest word and its expected ``uses`` in every topic."""
+
+    slots: np.ndarray
+    words: list[str]
+    uses: np.ndarray
 
+    def top_words(self, count: int = 8) -> list[list[str]]:
+        """The most likely words of each topic, in topic order."""
+        return [[self.words[at] for at in np.argsort(-topic, kind="stable")[:count]] for topic in self.uses.T]
 
-def top_words(model: PipelineModel, count: int = 8) -> list[list[str]]:
-    """The most likely words of each topic, in topic order."""
-    counter, lda = model.stages
-    vocabulary = counter.vocabulary
-    described = sorted(lda.describeTopics(count).collect())
-    return [[vocabulary[index] for index in topic.termIndices] for topic in described]
+    def as_table(self) -> pa.Table:
+        return pa.table({"slot": self.slots, "word": self.words, "uses": list(self.uses)})
 
+    @classmethod
+    def from_table(cls, table: pa.Table) -> "TopicModel":
+        ordered = table.sort_by("slot")
+        return cls(ordered["slot"].to_numpy(), ordered["word"].to_pylist(), np.vstack(ordered["uses"].to_numpy()))
 
-def score_topics(model: PipelineModel, rows: DataFrame, text: str) -> DataFrame:
+
+def fit_topics(texts: DataFrame, text: str, topics: int) -> TopicModel | None:
+    """A topic model of all words that are not stop words. None if there is no such word."""
+    with cached(_with_content(texts, text).select("_content")) as content:
+        counts = content.select(F.explode("_content").alias("word")).groupBy("word").count()
+        commonest = F.min_by("word", F.struct(-F.col("count"), "word")).alias("word")
+        known = counts.groupBy(_slot(F.col("word")).alias("slot")).agg(commonest).toArrow().sort_by("slot")
+        if not len(known):
+            return None
+
+        slots, hashed = known["slot"].to_numpy(), content.select(F.transform("_content", _slot))
+        uses = np.random.default_rng(SEED).gamma(100, 0.01, (len(slots), topics))
+        for _ in range(_PASSES):
+            uses = _expected_uses(hashed, slots, uses)
+    return TopicModel(slots, known["word"].to_pylist(), uses)
+
+
+def score_topics(model: TopicModel, rows: DataFrame, text: str) -> DataFrame:
     """Add ``topic_mix``, shares that sum to 1, or all zeros if the non-null text has no known word."""
-    mixed = model.transform(rows.withColumn("_words", words(F.col(text))))
-    return mixed.select(*rows.columns, vector_to_array("topicDistribution").alias("topic_mix"))
+    shared = rows.sparkSession.sparkContext.broadcast((model.slots, _affinities(model.uses)))
+
+    @F.arrow_udf("array<double>")
+    def mix(texts: pa.Array) -> pa.Array:
+        return pa.array(list(_infer(texts, *shared.value)[0]), pa.list_(pa.float64()))
+
+    return _with_content(rows, text).select(*rows.columns, mix(F.transform("_content", _slot)).alias("topic_mix"))
+
+
+def _with_content(rows: DataFrame, text: str) -> DataFrame:
+    stop_words = sorted({word for name in _STOP_LANGUAGES for word in StopWordsRemover.loadDefaultStopWords(name)})
+    remover = StopWordsRemover(inputCol="_words", outputCol="_content", stopWords=stop_words, caseSensitive=True)
+    return remover.transform(rows.withColumn("_words", words(F.col(text))))
+
+
+def _slot(word: Column) -> Column:
+    return F.pmod(F.hash(word), F.lit(_SLOTS))
+
+
+def _expected_uses(hashed: DataFrame, slots: np.ndarray, uses: np.ndarray) -> np.ndarray:
+    """One pass: share every word of every text among the topics, and sum the shares per slot."""
+    shared = hashed.sparkSession.sparkContext.broadcast((slots, _affinities(uses)))
+    names = [f"topic_{at}" for at in range(uses.shape[1])]
+
+    def sum_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = np.zeros(shared.value[1].shape[::-1])
+        for batch in batches:
+            _, places, shares = _infer(batch[0], *shared.value)
+            totals += [np.bincount(places, topic, totals.shape[1]) for topic in shares.T]
+        seen = np.flatnonzero(totals.any(axis=0))
+        yield pa.record_batch([seen, *totals[:, seen]], ["place", *names])
+
+    schema = ", ".join(["place long", *[f"{name} double" for name in names]])
+    totals = hashed.mapInArrow(sum_in_task, schema).groupBy("place").sum(*names).toArrow().sort_by("place")
+    shared.unpersist()
+    return np.column_stack(totals.columns[1:])
+
+
+def _infer(texts: pa.ListArray, slots: np.ndarray, affinities: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each text's mix, and for each of its known words the place of its slot and its shares of the topics."""
+    hashed = texts.flatten().to_numpy()
+    places = np.searchsorted(slots, hashed).clip(max=len(slots) - 1)
+    known = slots[places] == hashed
+    owners = np.repeat(np.arange(len(texts)), texts.value_lengths().to_numpy())[known]
+    worded, starts, lengths = np.unique(owners, return_index=True, return_counts=True)
+
+    fits, prior = affinities[places[known]], 1 / affinities.shape[1]
+    held = np.ones((len(worded), affinities.shape[1]))
+    for _ in range(_STEPS_PER_TEXT):
+        shares = fits * np.repeat(_exp_digamma(held), lengths, axis=0)
+        shares /= shares.sum(axis=1, keepdims=True)
+        held = prior + np.add.reduceat(shares, starts)
+
+    mixes = np.zeros((len(texts), affinities.shape[1]))
+    mixes[worded] = held / held.sum(axis=1, keepdims=True)
+    return mixes, places[known], shares
+
+
+def _affinities(uses: np.ndarray) -> np.ndarray:
+    """The geometric mean of each word's probability in each topic."""
+    smoothed = uses + 1 / uses.shape[1]
+    return _exp_digamma(smoothed) / _exp_digamma(smoothed.sum(axis=0))
+
+
+def _exp_digamma(x: np.ndarray) -> np.ndarray:
+    """To about four digits: two steps of the recurrence, then the start of the asymptotic series."""
+    return (x + 1.5 + 1 / (24 * (x + 1.5) + 3.7 / (x + 1.5))) * np.exp(-1 / x - 1 / (x + 1))

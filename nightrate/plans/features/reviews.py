@@ -15,7 +15,7 @@ from nightrate.functions.numeric import bin_index
 from nightrate.functions.text import has_letter, words
 from nightrate.ml.pipelines import save_model
 from nightrate.ml.sentiment import fit_sentiment, score_sentiment
-from nightrate.ml.topics import fit_topics, score_topics, top_words
+from nightrate.ml.topics import fit_topics, score_topics
 from nightrate.operators.execution import cut_lineage, spread
 from nightrate.operators.joins import join_lookup, join_salted
 from nightrate.operators.quantiles import column_quantiles, equal_shares
@@ -132,7 +132,7 @@ def review_topics(spark: SparkSession, data_dir: str, output_dir: str | None = N
     """Discover what guests write about, and give each listing its mix of topics.
 
     One row per listing and topic, with the topic's most likely words and its mean share over the listing's
-    reviews that have a known word. A listing's shares sum to 1. The model is saved as ``topic_model``.
+    reviews that have more than stop words. A listing's shares sum to 1. The model is stored as ``topic_model``.
     """
     folder = output_folder(spark, output_dir)
     reviews = review_texts(spark, data_dir).where(has_letter(F.col("review_text")))
@@ -140,8 +140,8 @@ def review_topics(spark: SparkSession, data_dir: str, output_dir: str | None = N
     if model is None:
         return local_table(spark, [], "listing_id bigint, topic int, top_words string, reviews bigint, share double")
 
-    save_model(model, folder, "topic")
-    labels = [" ".join(topic) for topic in top_words(model)]
+    folder.write_table("topic_model", spark.createDataFrame(model.as_table()))
+    labels = [" ".join(topic) for topic in model.top_words()]
     folder.write_json("topics", labels)
     mix = F.col("topic_mix")
     return (

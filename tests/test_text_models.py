@@ -1,11 +1,14 @@
 """Sentiment and topics. The reviews written out here are made up for the tests."""
 
+import itertools
 import random
 
+import pyarrow.parquet as pq
 import pytest
 
 from nightrate.ml.pipelines import load_model
 from nightrate.ml.sentiment import score_sentiment
+from nightrate.ml.topics import TopicModel
 from nightrate.plans.features.reviews import review_sentiment_model, review_topics
 from nightrate.sources.storage import Folder
 from nightrate.sources.tables import local_table
@@ -44,3 +47,22 @@ def test_topics_recover_planted_themes(spark, tmp_path):
     assert mixes.groupby("listing_id").share.sum().tolist() == pytest.approx([1.0] * 30)
     on_theme = [row.top_words.split()[0] in themes[row.listing_id % 3] for row in mixes.itertuples()]
     assert mixes.share.where(on_theme, 0).groupby(mixes.listing_id).sum().min() > 0.8
+
+
+def test_topics_use_every_word_of_every_review(spark, tmp_path):
+    invented = ["".join(letters) for letters in itertools.product("bcdfghjklpq", repeat=4)]
+    reviews = [review(n, n, " ".join(invented[n::500])) for n in range(500)]
+    mixes = review_topics(spark, write_tables(tmp_path, reviews=reviews), str(tmp_path / "out")).toPandas()
+    assert len(invented) > 14_000 and set(mixes.listing_id) == set(range(500))
+    model = TopicModel.from_table(pq.read_table(tmp_path / "out" / "topic_model"))
+    assert model.uses.sum() == pytest.approx(len(invented))
+
+
+def test_held_out_stars_change_no_sentiment(spark, tiny_dir, tmp_path):
+    scored = review_sentiment_model(spark, tiny_dir)
+    held_out = {row.review_id for row in scored.where("split = 'test'").collect()}
+    reviews = read_rows(f"{tiny_dir}/reviews.parquet")
+    inverted = [{**row, "stars": 6 - row["stars"]} if row["review_id"] in held_out else row for row in reviews]
+    rescored = review_sentiment_model(spark, write_tables(tmp_path, reviews=inverted))
+    assert held_out
+    assert_same_rows(rescored.select("review_id", "sentiment"), scored.select("review_id", "sentiment").collect(), 1e-6)
