@@ -56,6 +56,16 @@ class Folder:
         file_system.mkdirs(path)
         return self
 
+    def names(self) -> list[str]:
+        """The sorted names of everything in the folder."""
+        file_system, path = self._locate("")
+        return sorted(status.getPath().getName() for status in file_system.listStatus(path))
+
+    def remove(self, name: str) -> None:
+        """Remove a subfolder. Callers use this only on what they wrote themselves in the same run."""
+        file_system, path = self._locate(name)
+        file_system.delete(path, True)
+
     def finished(self) -> list[str]:
         """The sorted names of the tables and models in the folder that were written to the end."""
         file_system, markers = self._locate(f"*/{_FINISHED}")

@@ -1,9 +1,9 @@
 """Upserts on plain Parquet."""
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Iterable, Sequence
+from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
@@ -12,50 +12,80 @@ from nightrate.sources.storage import Folder
 from nightrate.sources.tables import local_table
 
 MAX_CHANGE_SETS = 32
+_REMEMBERED_LABELS = 10_000
 _SNAPSHOT = "snapshot"
 
 
+@dataclass(frozen=True)
+class _State:
+    """The newest snapshot's manifest, which names the ``homes`` of all partitions, and the ``changes`` after it."""
+
+    homes: list[str | None]
+    labels: list[str]
+    changes: list[str]
+    superseded: list[str]
+    next_number: int
+
+
 @dataclass(frozen=True)
 class UpsertTable:
-    """A keyed table kept as a base and the change sets after it, each a numbered Parquet folder.
+    """A keyed table kept as a base, partitioned by a hash of the key, and the change sets after it.
 
-    An upsert writes only the rows that changed, and counts only once Spark has committed the write,
-    so a stop at any point leaves the table as it was. Reading takes each key's row from the last folder
-    that has one. No folder is removed, and there must be one writer at a time.
+    An upsert writes only the rows that changed, into a numbered folder that counts only once it is finished, so a stop
+    at any point leaves the table as it was. Every so often the partitions that changed are rewritten as a snapshot.
+    The number of partitions is that of the session's shuffles at the first write. There must be one writer at a time.
+
+    A writer removes the superseded folders that it made itself, one compaction later so that readers can finish. Those
+    of earlier runs are listed by ``superseded``, and may be deleted at any time.
     """
 
     folder: Folder
     key: Sequence[str]
     schema: StructType
+    _written: set[str] = field(default_factory=set, init=False, compare=False)
 
     def applied(self) -> list[str]:
-        """The labels of the finished writes, oldest first."""
-        return [name.split("-", 1)[1] for name in self.folder.finished()]
+        """The labels of the finished upserts, oldest first. The last 10,000 at least are remembered."""
+        return self._state().labels
+
+    def superseded(self) -> list[str]:
+        """The folders that no read needs any more."""
+        return self._state().superseded
 
     def read(self) -> DataFrame:
         """The current rows. The base, which is the bulk, is only filtered and never ranked."""
-        live = self._live_folders()
-        rows = self._scan(live[:1])
-        if len(live) > 1:
-            changes = self._scan(live[1:])
-            untouched = rows.join(changes, list(self.key), "left_anti")
-            rows = untouched.unionByName(latest_per_key(changes, self.key, ["_write_no"]))
-        return rows.select(*self.schema.names)
+        state = self._state()
+        return self._current(state, range(len(state.homes)))
 
     def read_keys_of(self, rows: DataFrame) -> DataFrame:
-        """The current rows whose key occurs in ``rows``."""
-        wanted = self._scan(self._live_folders()).join(rows.select(*self.key).distinct(), list(self.key), "left_semi")
+        """The current rows whose key occurs in ``rows``. Only the partitions of those keys are opened."""
+        state, keys = self._state(), rows.select(*self.key).distinct()
+        stored = self._scan([*self._base_paths(state, self._touched(state, keys)), *state.changes])
+        wanted = stored.join(keys, list(self.key), "left_semi")
         return latest_per_key(wanted, self.key, ["_write_no"]).select(*self.schema.names)
 
     def upsert(self, rows: DataFrame, label: str) -> None:
         """Insert or replace ``rows``, which hold each key at most once."""
-        self._write(rows, label)
-        if len(self._live_folders()) > MAX_CHANGE_SETS:
+        state = self._state()
+        if not state.homes:
+            partitions = int(self.folder.spark.conf.get("spark.sql.shuffle.partitions"))
+            self._write_snapshot(rows, state.next_number, [None] * partitions, [label])
+            return
+        name = self._claim(state.next_number, label)
+        numbered = rows.select(*self.schema.names, F.lit(state.next_number).alias("_write_no"))
+        numbered.write.parquet(self.folder.path_of(name), mode="overwrite")
+        if len(state.changes) + 1 >= MAX_CHANGE_SETS:
             self.compact()
 
     def compact(self) -> None:
-        """Write the current rows as a new base, after which reads ignore all earlier folders."""
-        self._write(self.read(), _SNAPSHOT)
+        """Fold the change sets into the partitions that they touch."""
+        state = self._state()
+        if state.changes:
+            current = self._current(state, self._touched(state, self._scan(state.changes)))
+            self._write_snapshot(current, state.next_number, state.homes, state.labels[-_REMEMBERED_LABELS:])
+        for name in self._written.intersection(state.superseded):
+            self.folder.remove(name)
+            self._written.remove(name)
 
     def newer_versions(self, incoming: DataFrame, version: Sequence[str]) -> DataFrame:
         """Each key's newest incoming row, unless the stored row is as new. Null is the oldest version.
@@ -71,17 +101,52 @@ class UpsertTable:
             .where(F.struct(*version) > stored_version)
         )
 
-    def _write(self, rows: DataFrame, label: str) -> None:
-        number = len(self.folder.finished())
-        numbered = rows.select(*self.schema.names, F.lit(number).alias("_write_no"))
-        numbered.write.parquet(self.folder.path_of(f"{number:08d}-{label}"), mode="overwrite")
-
-    def _live_folders(self) -> list[str]:
+    def _state(self) -> _State:
         names = self.folder.finished()
-        bases = [index for index, name in enumerate(names) if name.endswith(f"-{_SNAPSHOT}")]
-        return names[max(bases, default=0) :]
+        newest = max((at for at, name in enumerate(names) if name.partition("-")[2] == _SNAPSHOT), default=None)
+        if newest is None:
+            return _State([], [], [], [], 0)
+        manifest, changes = self.folder.child(names[newest]).read_json("manifest"), names[newest + 1 :]
+        labels = manifest["labels"] + [name.partition("-")[2] for name in changes]
+        superseded = sorted(set(names[:newest]) - set(manifest["homes"]))
+        return _State(manifest["homes"], labels, changes, superseded, int(names[-1].partition("-")[0]) + 1)
+
+    def _claim(self, number: int, label: str) -> str:
+        self._written.add(name := f"{number:08d}-{label}")
+        return name
+
+    def _write_snapshot(self, rows: DataFrame, number: int, homes: list[str | None], labels: list[str]) -> None:
+        """Write whole partitions. Those without rows here stay at their earlier homes."""
+        name = self._claim(number, _SNAPSHOT)
+        snapshot = self.folder.child(name)
+        dealt = rows.select(*self.schema.names, self._partition(len(homes))).repartitionById(len(homes), "partition")
+        dealt.write.parquet(snapshot.path_of("rows"), mode="overwrite", partitionBy="partition")
+        written = set(snapshot.child("rows").names())
+        homes = [name if f"partition={at}" in written else home for at, home in enumerate(homes)]
+        snapshot.write_json("manifest", {"homes": homes, "labels": labels})
+        self.folder.mark_finished(name)
+
+    def _partition(self, partitions: int) -> Column:
+        typed_key = [F.col(name).cast(self.schema[name].dataType) for name in self.key]
+        return F.pmod(F.xxhash64(*typed_key), F.lit(partitions)).cast("int").alias("partition")
+
+    def _touched(self, state: _State, rows: DataFrame) -> list[int]:
+        found = rows.select(self._partition(len(state.homes))).distinct().collect() if state.homes else []
+        return [row.partition for row in found]
+
+    def _base_paths(self, state: _State, partitions: Iterable[int]) -> list[str]:
+        return [f"{state.homes[at]}/rows/partition={at}" for at in partitions if state.homes[at]]
+
+    def _current(self, state: _State, partitions: Iterable[int]) -> DataFrame:
+        rows = self._scan(self._base_paths(state, partitions))
+        if state.changes:
+            changes = self._scan(state.changes)
+            untouched = rows.join(changes, list(self.key), "left_anti")
+            rows = untouched.unionByName(latest_per_key(changes, self.key, ["_write_no"]))
+        return rows.select(*self.schema.names)
 
     def _scan(self, names: Sequence[str]) -> DataFrame:
+        """The rows under these paths. Those of the base have no ``_write_no``, which makes them the oldest."""
         schema = StructType([*self.schema.fields, StructField("_write_no", IntegerType())])
         if not names:
             return local_table(self.folder.spark, [], schema)
