@@ -7,9 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nightrate.ml.least_squares import fit_least_squares
-from nightrate.operators.moments import Moments, collect_group_moments, pooled
-
-MAX_COLUMNS = 8
+from nightrate.operators.moments import Moments, collect_occurring_moments, pooled
 
 
 def fill_by_regression(df: DataFrame, start_values: Mapping[str, float], rounds: int) -> DataFrame:
@@ -22,14 +20,12 @@ def fill_by_regression(df: DataFrame, start_values: Mapping[str, float], rounds:
     with. All rounds can therefore be played on the moments of each pattern, and the table is read only twice.
     """
     names = list(start_values)
-    if len(names) > MAX_COLUMNS:
-        raise ValueError(f"At most {MAX_COLUMNS} columns can be chained: each one doubles the patterns.")
     if not names:
         return df
 
     started = {name: F.coalesce(name, F.lit(value)) for name, value in start_values.items()}
-    pattern = sum(F.col(name).isNull().cast("int") * 2**bit for bit, name in enumerate(names))
-    functions = _play_rounds(collect_group_moments(df, started, pattern, 2 ** len(names)), rounds)
+    pattern = sum(F.col(name).isNull().cast("long") * 2**bit for bit, name in enumerate(names))
+    functions = _play_rounds(collect_occurring_moments(df, started, pattern, 2 ** len(names)), names, rounds)
 
     inputs = [*started.values(), F.lit(1.0)]
     filled = {}
@@ -43,11 +39,10 @@ def fill_by_regression(df: DataFrame, start_values: Mapping[str, float], rounds:
     return df.withColumns(filled)
 
 
-def _play_rounds(patterns: list[Moments], rounds: int) -> dict[int, np.ndarray]:
+def _play_rounds(patterns: Mapping[int, Moments], names: list[str], rounds: int) -> dict[int, np.ndarray]:
     """Per pattern that occurs, the matrix that takes a started row, with a 1 appended, to its final values."""
-    names = patterns[0].names
     size = len(names)
-    functions = {nulls: np.eye(size, size + 1) for nulls, moments in enumerate(patterns) if moments.count}
+    functions = {nulls: np.eye(size, size + 1) for nulls in sorted(patterns)}
     for _ in range(rounds):
         for bit, name in enumerate(names):
             donors = [

@@ -3,24 +3,18 @@
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
-from pyspark.ml import Estimator, Model, Transformer
-from pyspark.ml.feature import OneHotEncoder, VectorAssembler
-from pyspark.ml.param import Param, Params, TypeConverters
-from pyspark.ml.param.shared import HasHandleInvalid, HasInputCols
-from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
+from pyspark.ml import Estimator, Transformer
+from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexer, VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType
 
 from nightrate.functions.conditions import all_of
 from nightrate.operators.columns import columns_of_type
-from nightrate.operators.execution import collect_if_small
-from nightrate.operators.ranking import top_per_group
+from nightrate.operators.moments import Category
 
 Dictionary = dict[str, list[str]]
 
-MAX_DICTIONARY_ENTRIES = 100_000
-
 
 @dataclass(frozen=True)
 class Features:
@@ -40,6 +34,11 @@ class Features:
     def columns(self) -> tuple[str, ...]:
         return (*self.categories, *self.numbers)
 
+    @property
+    def indices(self) -> tuple[str, ...]:
+        """The columns that a ``category_indexer`` writes for the categories."""
+        return tuple(f"{name}_index" for name in self.categories)
+
 
 def category_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The ``count`` of every non-null ``category_value`` of every ``column_name``, from one scan."""
@@ -47,17 +46,11 @@ def category_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return values.where("category_value IS NOT NULL").groupBy("column_name", "category_value").count()
 
 
-def learn_dictionary(df: DataFrame, columns: Sequence[str], max_values: int | None = None) -> Dictionary:
-    """The values of each column, or its ``max_values`` first, by frequency and then in code point order."""
+def learn_dictionary(df: DataFrame, columns: Sequence[str]) -> Dictionary:
+    """All values of each column, by frequency and then in code point order."""
     if not columns:
         return {}
-    counts = category_counts(df, columns)
-    if max_values:
-        counts = top_per_group(counts, ["column_name"], [F.desc("count"), "category_value"], max_values)
-    found = collect_if_small(counts, MAX_DICTIONARY_ENTRIES)
-    if found is None:
-        raise ValueError(f"The columns {list(columns)} hold too many different values to be categories.")
-
+    found = category_counts(df, columns).toArrow()
     dictionary: Dictionary = {name: [] for name in columns}
     for entry in found.sort_by([("count", "descending"), ("category_value", "ascending")]).to_pylist():
         dictionary[entry["column_name"]].append(entry["category_value"])
@@ -74,81 +67,37 @@ def indicator_names(dictionary: Dictionary) -> list[str]:
     return [f"{name}={value}" for name, values in dictionary.items() for value in values]
 
 
-def indicators(dictionary: Dictionary) -> dict[str, Column]:
-    """A named condition for every entry of the dictionary."""
-    conditions = [F.col(name) == value for name, values in dictionary.items() for value in values]
-    return dict(zip(indicator_names(dictionary), conditions))
-
-
-class _IndexerParams(HasInputCols, HasHandleInvalid, DefaultParamsReadable, DefaultParamsWritable):
-    maxValues = Param(
-        Params._dummy(), "maxValues", "how many values to learn per column; 0 is all", TypeConverters.toInt
-    )
-    maxUnordered = Param(
-        Params._dummy(),
-        "maxUnordered",
-        "an index with more values than this is declared a plain number, not a category",
-        TypeConverters.toInt,
-    )
-
-    def __init__(self, **settings) -> None:
-        super().__init__()
-        self._setDefault(handleInvalid="skip", maxValues=0, maxUnordered=2**31 - 1)
-        self._set(**settings)
-
+def category_indexer(names: Sequence[str], unseen: str = "skip") -> Estimator | Transformer:
+    """The stage that numbers all values of text columns as ``learn_dictionary`` orders them, into ``<column>_index``.
 
-class CategoryIndexer(_IndexerParams, Estimator):
-    """Numbers the values of text columns by frequency, from 0, into ``<column>_index``.
-
-    With ``handleInvalid="skip"`` a row with a null or unseen value is dropped, and with ``"keep"`` such
-    values share one extra index. Unlike ``StringIndexer`` this checks the size of what it collects, and
-    its output can be one-hot encoded when the empty string is among the values.
+    A row with a null or unseen value is dropped, or with ``unseen="keep"`` gets one extra index.
     """
-
-    def _fit(self, dataset: DataFrame) -> "CategoryIndexerModel":
-        if self.getHandleInvalid() not in ("skip", "keep"):
-            raise ValueError(f"handleInvalid must be 'skip' or 'keep', not {self.getHandleInvalid()!r}.")
-        dictionary = learn_dictionary(dataset, self.getInputCols(), self.getOrDefault(self.maxValues))
-        return self._copyValues(CategoryIndexerModel(labels=list(dictionary.values())))
+    if not names:
+        return SQLTransformer(statement="SELECT * FROM __THIS__")
+    return StringIndexer(inputCols=list(names), outputCols=[f"{name}_index" for name in names], handleInvalid=unseen)
 
 
-class CategoryIndexerModel(_IndexerParams, Model):
-    """A fitted ``CategoryIndexer``."""
+def indexed_categories(indexed: DataFrame, names: Sequence[str]) -> dict[str, Category]:
+    """The index column of each category that a ``category_indexer`` has numbered, with its number of values."""
+    sizes = {name: len(indexed.schema[f"{name}_index"].metadata["ml_attr"]["vals"]) for name in names}
+    return {name: Category(F.col(f"{name}_index"), size) for name, size in sizes.items()}
 
-    labels = Param(Params._dummy(), "labels", "the values of each input column in index order")
 
-    @property
-    def dictionary(self) -> Dictionary:
-        return dict(zip(self.getInputCols(), self.getOrDefault(self.labels)))
-
-    def _transform(self, dataset: DataFrame) -> DataFrame:
-        keep = self.getHandleInvalid() == "keep"
-        indices = []
-        for name, values in self.dictionary.items():
-            place = F.array_position(F.lit(values).cast("array<string>"), F.col(name))
-            index = F.when(place > 0, place - 1).otherwise(len(values)).cast("double")
-            size = len(values) + keep
-            unordered = size <= self.getOrDefault(self.maxUnordered)
-            attribute = {"type": "nominal", "num_vals": size} if unordered else {"type": "numeric"}
-            indices.append(index.alias(f"{name}_index", metadata={"ml_attr": attribute}))
-        return (dataset if keep else dataset.where(in_dictionary(self.dictionary))).select("*", *indices)
-
-
-def index_stages(features: Features, **indexer_settings) -> list[Estimator | Transformer]:
+def index_stages(features: Features) -> list[Estimator | Transformer]:
     """Stages that build ``features`` from the index of each category, followed by the numbers."""
-    indices = [f"{name}_index" for name in features.categories]
-    return [
-        CategoryIndexer(inputCols=list(features.categories), **indexer_settings),
-        VectorAssembler(inputCols=[*indices, *features.numbers], outputCol="features"),
-    ]
-
-
-def one_hot_stages(features: Features, drop_last: bool = False) -> list[Estimator | Transformer]:
-    """Stages that follow a ``CategoryIndexer`` and build ``features``: indicators per category, then the numbers.
-
-    With ``drop_last`` the rarest value of a category is all zeros, and each needs two values or more.
-    """
-    indices = [f"{name}_index" for name in features.categories]
-    blocks = [f"{name}_indicators" for name in features.categories]
-    encoders = [OneHotEncoder(inputCols=indices, outputCols=blocks, dropLast=drop_last)] if blocks else []
-    return [*encoders, VectorAssembler(inputCols=[*blocks, *features.numbers], outputCol="features")]
+    assembler = VectorAssembler(inputCols=[*features.indices, *features.numbers], outputCol="features")
+    return [category_indexer(features.categories), assembler]
+
+
+def with_one_hot_vectors(indexed: DataFrame, features: Features) -> DataFrame:
+    """Add ``features`` to indexed rows: an indicator for all but each category's rarest value, then the numbers."""
+    sizes = {name: category.size for name, category in indexed_categories(indexed, features.categories).items()}
+    varied = [name for name, size in sizes.items() if size > 1]
+    blocks = [f"{name}_indicators" for name in varied]
+    # The encoder would name each slot by its value, and it refuses the empty string as a name.
+    for name in varied:
+        indexed = indexed.withMetadata(f"{name}_index", {"ml_attr": {"type": "nominal", "num_vals": sizes[name]}})
+    if varied:
+        encoder = OneHotEncoder(inputCols=[f"{name}_index" for name in varied], outputCols=blocks)
+        indexed = encoder.fit(indexed).transform(indexed)
+    return VectorAssembler(inputCols=[*blocks, *features.numbers], outputCol="features").transform(indexed)

@@ -1,12 +1,14 @@
-"""Linear fits and their errors, worked out from ``Moments`` without another look at the rows."""
+"""Linear fits and their errors, worked out from ``Moments`` without another look at the rows.
+
+A feature is one of the moments' numbers or one of their categories. The square matrix of a category's indicators is
+never formed: the solvers only multiply by it, so their cost follows the values and the pairs of them that occur.
+"""
 
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import Column
-from pyspark.sql import functions as F
 
 from nightrate.operators.moments import Moments
 
@@ -14,63 +16,146 @@ from nightrate.operators.moments import Moments
 _REDUNDANT_SHARE = 1e-9
 # A squared error below this share of the label's own is rounding noise.
 _NOISE_SHARE = 1e-12
+# The iterative solvers stop at this error, relative to the spread of what they fit.
+_PRECISION = 1e-13
+_MOST_STEPS = 1_000_000
 
 
 @dataclass(frozen=True)
 class LinearFit:
-    """An intercept and named weights that predict a label."""
+    """An intercept, a weight per number and an effect per category value that together predict a label."""
 
     label: str
     intercept: float
     weights: Mapping[str, float]
-
-    def predict(self, columns: Mapping[str, Column]) -> Column:
-        terms = (weight * columns[name].cast("double") for name, weight in self.weights.items())
-        return sum(terms, F.lit(self.intercept))
+    effects: np.ndarray
 
     def squared_error(self, moments: Moments) -> float:
         """The sum of squared errors over the rows behind ``moments``, which need not be those fitted."""
         at = moments.positions([*self.weights, self.label])
         contrast = np.array([*self.weights.values(), -1.0])
-        bias = self.intercept + contrast @ moments.mean[at]
-        total = float(contrast @ moments.scatter[np.ix_(at, at)] @ contrast + moments.count * bias**2)
+        mean_effect = self.effects @ moments.value_counts / (moments.count or 1)
+        bias = self.intercept + mean_effect + contrast @ moments.mean[at]
+        by_values = moments.indicator_scatter(self.effects[:, None])[:, 0] + 2 * moments.value_sums[:, at] @ contrast
+        by_numbers = moments.scatter[np.ix_(at, at)] @ contrast
+        total = float(contrast @ by_numbers + self.effects @ by_values + moments.count * bias**2)
         return total if total > _NOISE_SHARE * moments.squares_of(self.label) else 0.0
 
     def rmse(self, moments: Moments) -> float | None:
         return math.sqrt(self.squared_error(moments) / moments.count) if moments.count else None
 
 
-def independent_features(moments: Moments, features: Sequence[str]) -> list[str]:
-    """The features, in order, that are neither constant nor a linear function of those before them."""
-    varying = [name for name in features if moments.varies(name)]
-    unexplained, _ = _correlations(moments, varying)
-    kept = []
-    for at, name in enumerate(varying):
+def fit_least_squares(moments: Moments, features: Sequence[str], label: str) -> LinearFit:
+    """Least squares with an intercept. Constant features and redundant numbers get no weight."""
+    return fit_ridge(moments, features, label, 0.0)
+
+
+def fit_ridge(moments: Moments, features: Sequence[str], label: str, penalty: float) -> LinearFit:
+    """Minimize the mean squared error plus ``penalty`` times the squared weights of standardized features.
+
+    The numbers and the label are first regressed on the indicators. What that leaves of them is a small dense
+    problem with the same weights for the numbers (Frisch and Waugh, 1933).
+    """
+    numbers, value_squares = _varying(moments, features)
+    at = moments.positions([*numbers, label])
+    scatter, sums = moments.scatter[np.ix_(at, at)], _balanced_sums(moments)[:, at]
+    explained = _regress_on_indicators(moments, value_squares, penalty, sums, scatter.diagonal())
+    left = scatter - sums.T @ explained
+
+    spread = np.sqrt(scatter.diagonal()[:-1])
+    system = left[:-1, :-1] / np.outer(spread, spread) + penalty * np.eye(len(numbers))
+    kept, weights = _independent(system), np.zeros(len(numbers))
+    weights[kept] = np.linalg.solve(system[np.ix_(kept, kept)], left[kept, -1] / spread[kept]) / spread[kept]
+    return _with_intercept(moments, label, numbers, weights, explained[:, -1] - explained[:, :-1] @ weights)
+
+
+def fit_elastic_net(moments: Moments, features: Sequence[str], label: str, l1: float, l2: float) -> LinearFit:
+    """Minimize ``MSE / 2 + l1 * sum(|w|) + l2 / 2 * sum(w^2)`` over the weights of standardized features.
+
+    This takes accelerated proximal steps, and drops the momentum whenever it points uphill (O'Donoghue and Candes,
+    2015).
+    """
+    numbers, value_squares = _varying(moments, features)
+    at, count = moments.positions([*numbers, label]), moments.count or 1
+    scatter, sums = moments.scatter[np.ix_(at, at)], moments.value_sums[:, at]
+    scale = _reciprocal(np.sqrt(np.append(value_squares, scatter.diagonal()[:-1]) / count))
+    # No eigenvalue of the correlations exceeds 2 per category plus 1 per number.
+    rate = 1 / (2 * len(moments.blocks) + len(numbers) + l2 + 1)
+
+    def step_from(point: np.ndarray) -> np.ndarray:
+        effects, contrast = np.split(np.append(point * scale, -1.0), [len(sums)])
+        by_values = moments.indicator_scatter(effects[:, None])[:, 0] + sums @ contrast
+        gradient = np.append(by_values, (effects @ sums + scatter @ contrast)[:-1]) * scale / count + l2 * point
+        moved = point - rate * gradient
+        return moved - moved.clip(-rate * l1, rate * l1)
+
+    current = ahead = np.zeros(len(scale))
+    streak = 0
+    for _ in range(_MOST_STEPS):
+        reached = step_from(ahead)
+        if np.abs(reached - ahead).max(initial=0) <= _PRECISION * math.sqrt(scatter[-1, -1] / count):
+            effects, weights = np.split(reached * scale, [len(sums)])
+            return _with_intercept(moments, label, numbers, weights, effects)
+        streak = 0 if (ahead - reached) @ (reached - current) > 0 else streak + 1
+        current, ahead = reached, reached + streak / (streak + 3) * (reached - current)
+    raise ArithmeticError("The elastic net did not converge.")
+
+
+def _varying(moments: Moments, features: Sequence[str]) -> tuple[list[str], np.ndarray]:
+    """The numbers among the features that vary, and each indicator's sum of squares, or 0 if it takes no part."""
+    squares = np.zeros(len(moments.value_counts))
+    for name, block in moments.blocks.items():
+        counts = moments.value_counts[block]
+        if name in features and np.count_nonzero(counts) > 1:
+            squares[block] = counts * (1 - counts / counts.sum())
+    return [name for name in features if name not in moments.blocks and moments.varies(name)], squares
+
+
+def _balanced_sums(moments: Moments) -> np.ndarray:
+    """The sums per value without the rounding of the means, so that those of a category cancel as they should."""
+    sums = moments.value_sums.copy()
+    for block in moments.blocks.values():
+        sums[block] -= np.outer(moments.value_counts[block], sums[block].sum(axis=0)) / (moments.count or 1)
+    return sums
+
+
+def _regress_on_indicators(
+    moments: Moments, squares: np.ndarray, penalty: float, sums: np.ndarray, column_squares: np.ndarray
+) -> np.ndarray:
+    """The effects of all values on each column, by conjugate gradients. Collinear indicators share their effect."""
+    inverse, ridge = _reciprocal(squares)[:, None], penalty * squares[:, None]
+    solution, residual, direction = np.zeros_like(sums), sums.copy(), sums * inverse
+    unexplained = (residual * direction).sum(axis=0)
+    for _ in range(_MOST_STEPS):
+        unsettled = unexplained > _PRECISION**2 * column_squares
+        if not unsettled.any():
+            return solution
+        pushed = moments.indicator_scatter(direction) + ridge * direction
+        length = unsettled * unexplained * _reciprocal((direction * pushed).sum(axis=0))
+        solution += length * direction
+        residual -= length * pushed
+        before, unexplained = unexplained, (residual**2 * inverse).sum(axis=0)
+        direction = residual * inverse + unsettled * unexplained * _reciprocal(before) * direction
+    raise ArithmeticError("The effects of the categories did not converge.")
+
+
+def _independent(correlations: np.ndarray) -> np.ndarray:
+    """The places, in order, of the columns that are no linear function of those before them."""
+    unexplained, kept = correlations.copy(), []
+    for at in range(len(unexplained)):
         if unexplained[at, at] > _REDUNDANT_SHARE:
-            kept.append(name)
+            kept.append(at)
             shared = unexplained[at, at:]
             unexplained[at:, at:] -= np.outer(shared, shared / shared[0])
-    return kept
+    return np.array(kept, int)
 
 
-def fit_least_squares(moments: Moments, features: Sequence[str], label: str) -> LinearFit:
-    """Least squares with an intercept. Constant and redundant features get no weight."""
-    return fit_ridge(moments, independent_features(moments, features), label, 0.0)
+def _with_intercept(
+    moments: Moments, label: str, numbers: Sequence[str], weights: np.ndarray, effects: np.ndarray
+) -> LinearFit:
+    fitted = weights @ moments.mean[moments.positions(numbers)] + effects @ moments.value_counts / (moments.count or 1)
+    return LinearFit(label, moments.mean_of(label) - float(fitted), dict(zip(numbers, weights.tolist())), effects)
 
 
-def fit_ridge(moments: Moments, features: Sequence[str], label: str, penalty: float) -> LinearFit:
-    """Minimize the mean squared error plus ``penalty`` times the squared weights of standardized features."""
-    varying = [name for name in features if moments.varies(name)]
-    correlations, spread = _correlations(moments, varying)
-    at = moments.positions(varying)
-    toward_label = moments.scatter[at, moments.names.index(label)] / spread
-    weights = np.linalg.solve(correlations + penalty * np.eye(len(at)), toward_label) / spread
-    intercept = moments.mean_of(label) - float(weights @ moments.mean[at])
-    return LinearFit(label, intercept, dict(zip(varying, weights.tolist())))
-
-
-def _correlations(moments: Moments, names: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
-    at = np.array(moments.positions(names), dtype=int)
-    scatter = moments.scatter[np.ix_(at, at)]
-    spread = np.sqrt(scatter.diagonal())
-    return scatter / np.outer(spread, spread), spread
+def _reciprocal(values: np.ndarray) -> np.ndarray:
+    return np.divide(1, values, out=np.zeros_like(values), where=values > 0)

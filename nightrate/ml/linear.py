@@ -1,83 +1,67 @@
-"""Pipelines for the linear family: least squares, penalized least squares and gamma regression."""
+"""Pipelines for the linear family: least squares, penalized least squares and gamma regression.
+
+All are solved exactly from the moments of the rows, whatever the number of category values. A fitted model is an
+indexer and one SQL formula, so it scores without building a vector and loads in any Spark session.
+"""
 
 import math
 
-from pyspark.ml import Estimator, Model, Pipeline, PipelineModel, Transformer
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml import Estimator, Pipeline, PipelineModel
+from pyspark.ml.feature import SQLTransformer
 from pyspark.ml.param import Param, Params, TypeConverters
-from pyspark.ml.param.shared import HasLabelCol, HasMaxIter, HasTol
-from pyspark.ml.regression import LinearRegression, LinearRegressionModel
+from pyspark.ml.param.shared import HasLabelCol, HasMaxIter, HasPredictionCol, HasTol
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nightrate.ml.encoding import CategoryIndexer, Features, indicator_names, one_hot_stages
-from nightrate.ml.least_squares import independent_features
-from nightrate.ml.pipelines import dictionary_of, exponentiate, find_stage
-from nightrate.operators import moments
+from nightrate.ml.encoding import Features, category_indexer, indexed_categories, indicator_names
+from nightrate.ml.formulas import formula_stage
+from nightrate.ml.least_squares import LinearFit, fit_elastic_net, fit_least_squares, fit_ridge
+from nightrate.ml.pipelines import dictionary_of, exponentiate, learned_constants
 from nightrate.operators.execution import cached
+from nightrate.operators.moments import Moments, collect_moments
 
 
-class LinearEncoder(Estimator, DefaultParamsReadable, DefaultParamsWritable):
-    """Follows a ``CategoryIndexer`` and builds ``features`` that ``LinearRegression`` can solve for precisely.
-
-    The slots are an indicator per category value, then the numbers. A slot that is constant or follows from
-    earlier ones makes Spark give up its exact solver for one that stops short of the minimum, so such slots
-    are dropped. Values far from zero, like coordinates, cost it digits, so the others are centered. With too
-    many slots for that, the result is a plain sparse one-hot encoding.
-    """
+class _LinearEstimator(Estimator, HasLabelCol, HasPredictionCol, DefaultParamsReadable, DefaultParamsWritable):
+    """Follows a ``category_indexer``. The features are an indicator per category value, and the numbers."""
 
     categories = Param(Params._dummy(), "categories", "the indexed category columns", TypeConverters.toListString)
     numbers = Param(Params._dummy(), "numbers", "the numeric columns", TypeConverters.toListString)
-    keepRedundant = Param(
-        Params._dummy(), "keepRedundant", "drop constant slots only, as a penalty allows", TypeConverters.toBoolean
-    )
 
-    def __init__(self, **settings) -> None:
-        super().__init__()
-        self._setDefault(keepRedundant=False)
-        self._set(**settings)
+    def _features(self) -> Features:
+        return Features(tuple(self.getOrDefault(self.categories)), tuple(self.getOrDefault(self.numbers)))
 
-    def _fit(self, dataset: DataFrame) -> Model:
-        features = Features(tuple(self.getOrDefault(self.categories)), tuple(self.getOrDefault(self.numbers)))
-        sizes = {name: dataset.schema[f"{name}_index"].metadata["ml_attr"]["num_vals"] for name in features.categories}
-        terms = [f"double(`{name}_index` = {index})" for name, size in sizes.items() for index in range(size)]
-        terms += [f"double(`{name}`)" for name in features.numbers]
-        if len(terms) ** 2 > moments.MAX_ENTRIES:
-            return Pipeline(stages=one_hot_stages(features)).fit(dataset)
+    def _moments(self, rows: DataFrame, target: Column, weight: Column | None = None) -> Moments:
+        features = self._features()
+        columns = {**{name: F.col(name) for name in features.numbers}, self.getLabelCol(): target}
+        moments = collect_moments(rows, columns, indexed_categories(rows, features.categories), weight)
+        if gappy := [name for name in columns if math.isnan(moments.mean_of(name))]:
+            raise ValueError(f"These columns hold null or NaN and must be filled first: {gappy}")
+        return moments
 
-        (found,) = moments.collect_array_moments(dataset, _array_of(terms), terms, F.lit(0), 1)
-        if gappy := [term for term in terms if math.isnan(found.mean_of(term))]:
-            raise ValueError(f"These features hold null or NaN and must be filled first: {gappy}")
-        varying = [term for term in terms if found.varies(term)]
-        kept = (varying if self.getOrDefault(self.keepRedundant) else independent_features(found, varying)) or terms[:1]
-        return LinearEncoderModel(slots=found.positions(kept), terms=kept, means=list(map(found.mean_of, kept)))
+    def _formula(self, fit: LinearFit, moments: Moments) -> SQLTransformer:
+        return linear_formula(fit, moments, self._features(), self.getPredictionCol())
 
 
-class LinearEncoderModel(Model, DefaultParamsReadable, DefaultParamsWritable):
-    """A fitted ``LinearEncoder``. It builds the vector in one expression, not through a chain of vector stages."""
+class LeastSquares(_LinearEstimator):
+    """Minimizes ``MSE / 2 + l1 * sum(|w|) + l2 / 2 * sum(w^2)`` over the weights of standardized features."""
 
-    slots = Param(Params._dummy(), "slots", "the places of the kept slots among all", TypeConverters.toListInt)
-    terms = Param(Params._dummy(), "terms", "the SQL expression of each kept slot", TypeConverters.toListString)
-    means = Param(Params._dummy(), "means", "what to subtract from each kept slot", TypeConverters.toListFloat)
+    l1 = Param(Params._dummy(), "l1", "the penalty on absolute weights", TypeConverters.toFloat)
+    l2 = Param(Params._dummy(), "l2", "the penalty on squared weights", TypeConverters.toFloat)
 
     def __init__(self, **settings) -> None:
         super().__init__()
+        self._setDefault(categories=[], l1=0.0, l2=0.0)
         self._set(**settings)
 
-    def _transform(self, dataset: DataFrame) -> DataFrame:
-        terms, means = self.getOrDefault(self.terms), self.getOrDefault(self.means)
-        centered = [f"{term} - double('{mean!r}')" for term, mean in zip(terms, means)]
-        return dataset.withColumn("features", array_to_vector(_array_of(centered)))
-
+    def _fit(self, dataset: DataFrame) -> SQLTransformer:
+        moments = self._moments(dataset, F.col(self.getLabelCol()))
+        problem = moments, self._features().columns, self.getLabelCol()
+        l1, l2 = self.getOrDefault(self.l1), self.getOrDefault(self.l2)
+        return self._formula(fit_elastic_net(*problem, l1, l2) if l1 else fit_ridge(*problem, l2), moments)
 
-def _array_of(terms: list[str]) -> Column:
-    """The terms as an array. A vector would read null as 0, so null becomes NaN, which shows in every result."""
-    entries = ", ".join(f"coalesce({term}, double('NaN'))" for term in terms)
-    return F.expr(f"array({entries})")
 
-
-class GammaRegression(Estimator, HasLabelCol, HasMaxIter, HasTol, DefaultParamsReadable, DefaultParamsWritable):
+class GammaRegression(_LinearEstimator, HasMaxIter, HasTol):
     """Gamma regression with a log link. The fitted model writes ``log_prediction``.
 
     ``GeneralizedLinearRegression`` takes undamped steps, and diverges when a few labels are extreme.
@@ -87,20 +71,20 @@ class GammaRegression(Estimator, HasLabelCol, HasMaxIter, HasTol, DefaultParamsR
 
     def __init__(self, **settings) -> None:
         super().__init__()
-        self._setDefault(maxIter=100, tol=1e-10)
+        self._setDefault(categories=[], predictionCol="log_prediction", maxIter=100, tol=1e-10)
         self._set(**settings)
 
-    def _fit(self, dataset: DataFrame) -> LinearRegressionModel:
-        fitted = F.col("log_prediction")
-        ratio = F.col("label") * F.exp(-fitted)
+    def _fit(self, dataset: DataFrame) -> SQLTransformer:
+        features, label, fitted = self._features(), self.getLabelCol(), F.col(self.getPredictionCol())
+        ratio = F.col(label) * F.exp(-fitted)
 
-        def regress(rows: DataFrame, target: Column, weight: Column) -> LinearRegressionModel:
-            working = rows.select("features", target.alias("label"), weight.alias("weight"))
-            return LinearRegression(weightCol="weight", predictionCol="log_prediction").fit(working)
+        def regress(rows: DataFrame, target: Column, weight: Column | None) -> SQLTransformer:
+            moments = self._moments(rows, target, weight)
+            return self._formula(fit_least_squares(moments, features.columns, label), moments)
 
-        with cached(dataset.select("features", F.col(self.getLabelCol()).alias("label"))) as rows:
+        with cached(dataset.select(*features.indices, *features.numbers, label)) as rows:
             best, lowest, step = None, math.inf, 1.0
-            trial = regress(rows, F.log("label"), F.lit(1.0))
+            trial = regress(rows, F.log(label), None)
             for _ in range(self.getMaxIter()):
                 loss = trial.transform(rows).agg(F.avg(ratio + fitted)).first()[0]
                 if abs(loss - lowest) < self.getTol():
@@ -110,57 +94,39 @@ class GammaRegression(Estimator, HasLabelCol, HasMaxIter, HasTol, DefaultParamsR
         raise ArithmeticError(f"Gamma regression did not converge in {self.getMaxIter()} steps.")
 
 
-def least_squares_pipeline(features: Features, label: str, log_scale: bool = False) -> Pipeline:
-    """Least squares with an intercept. With ``log_scale`` the label is a logarithm, which scoring undoes."""
-    return Pipeline(stages=[*_encoding(features), *_regression(label, log_scale)])
-
-
-def gamma_pipeline(features: Features, label: str) -> Pipeline:
-    """Multiplicative effects on a positive label, without the bias of an exponentiated log fit."""
-    return Pipeline(stages=[*_encoding(features), GammaRegression(labelCol=label), exponentiate()])
+def linear_formula(fit: LinearFit, moments: Moments, features: Features, output: str) -> SQLTransformer:
+    """The stage that writes a fit's prediction for indexed rows. A null number makes it NaN, which no sum hides."""
+    weights = [fit.weights.get(name, 0.0) for name in features.numbers]
+    starts = [1 + moments.blocks[name].start for name in features.categories]
+    effects = [f"constants[{start} + int(`{index}`)]" for start, index in zip(starts, features.indices)]
+    products = [f"constants[{at}] * `{name}`" for at, name in enumerate(features.numbers, 1 + len(fit.effects))]
+    total = " + ".join(["constants[0]", *effects, *products])
+    return formula_stage([fit.intercept, *fit.effects, *weights], {output: f"coalesce({total}, double('NaN'))"})
 
 
-def penalized_pipeline(
-    train: DataFrame, features: Features, label: str, l1: float, l2: float, log_scale: bool = False
+def least_squares_pipeline(
+    features: Features, label: str, log_scale: bool = False, l1: float = 0.0, l2: float = 0.0
 ) -> Pipeline:
-    """Minimize ``MSE / 2 + l1 * sum(|w|) + l2 / 2 * sum(w^2)`` over the weights of standardized features.
-
-    Spark divides its squared penalty by the label's deviation, so the pipeline is only good for ``train``.
-    """
-    label_deviation = train.agg(F.stddev_pop(label)).first()[0] or 1.0
-    strength = l1 + l2 * label_deviation
-    regression = _regression(
-        label, log_scale, regParam=strength, elasticNetParam=l1 / strength, maxIter=5_000, tol=1e-15
-    )
-    return Pipeline(stages=[*_encoding(features, keepRedundant=True), *regression])
+    """``LeastSquares`` with an intercept. With ``log_scale`` the label is a logarithm, which scoring undoes."""
+    return _pipeline(LeastSquares, features, label, log_scale, l1=l1, l2=l2)
 
 
-def _encoding(features: Features, **settings) -> list[Estimator | Transformer]:
-    categories, numbers = list(features.categories), list(features.numbers)
-    return [CategoryIndexer(inputCols=categories), LinearEncoder(categories=categories, numbers=numbers, **settings)]
+def gamma_pipeline(features: Features, label: str) -> Pipeline:
+    """Multiplicative effects on a positive label, without the bias of an exponentiated log fit."""
+    return _pipeline(GammaRegression, features, label, log_scale=True)
 
 
-def _regression(label: str, log_scale: bool, **settings) -> list[Estimator | Transformer]:
-    if log_scale:
-        return [LinearRegression(labelCol=label, predictionCol="log_prediction", **settings), exponentiate()]
-    return [LinearRegression(labelCol=label, **settings)]
+def _pipeline(kind: type[_LinearEstimator], features: Features, label: str, log_scale: bool, **settings) -> Pipeline:
+    categories, numbers = list(features.categories), list(features.numbers)
+    output = "log_prediction" if log_scale else "prediction"
+    regression = kind(categories=categories, numbers=numbers, labelCol=label, predictionCol=output, **settings)
+    return Pipeline(stages=[category_indexer(categories), regression, *[exponentiate()] * log_scale])
 
 
 def named_weights(model: PipelineModel, features: Features) -> dict[str, float]:
     """The ``intercept``, the weight of every ``<column>=<value>`` and that of every number, all unscaled."""
-    regression = find_stage(model, LinearRegressionModel)
-    if regression is None:
-        return {}
-    terms = [*indicator_names(dictionary_of(model)), *features.numbers]
-    slots, means = range(len(terms)), [0.0] * len(terms)
-    if encoder := find_stage(model, LinearEncoderModel):
-        slots, means = encoder.getOrDefault(encoder.slots), encoder.getOrDefault(encoder.means)
-    weights = regression.coefficients.toArray()
-    return {
-        "intercept": regression.intercept - float(weights @ means),
-        **dict.fromkeys(terms, 0.0),
-        **{terms[slot]: weight for slot, weight in zip(slots, weights.tolist())},
-    }
+    terms = ["intercept", *indicator_names(dictionary_of(model)), *features.numbers]
+    return dict(zip(terms, learned_constants(model)))
 
 
 def effects_over_baseline(model: PipelineModel, features: Features) -> dict[str, float]:

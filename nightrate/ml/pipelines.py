@@ -1,13 +1,14 @@
 """Fitting, saving, loading and applying regression pipelines."""
 
-from typing import TypeVar
+from typing import Any, TypeVar
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel, Transformer
-from pyspark.ml.feature import SQLTransformer
+from pyspark.ml.feature import SQLTransformer, StringIndexerModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nightrate.ml.encoding import CategoryIndexerModel, Dictionary, in_dictionary
+from nightrate.ml.encoding import Dictionary, in_dictionary
+from nightrate.ml.formulas import constants_of
 from nightrate.sources.storage import Folder
 
 Stage = TypeVar("Stage")
@@ -49,22 +50,34 @@ def find_stage(model: PipelineModel, kind: type[Stage]) -> Stage | None:
 
 def dictionary_of(model: PipelineModel) -> Dictionary:
     """The category values that the model was trained on."""
-    indexer = find_stage(model, CategoryIndexerModel)
-    return indexer.dictionary if indexer else {}
+    indexer = find_stage(model, StringIndexerModel)
+    return dict(zip(indexer.getInputCols(), map(list, indexer.labelsArray))) if indexer else {}
+
+
+def learned_constants(model: PipelineModel) -> list[float]:
+    """The numbers in the model's formula stage: a linear model's weights, or a tree model's category means."""
+    formulas = (constants_of(stage) for stage in model.stages if isinstance(stage, SQLTransformer))
+    return next(filter(None, formulas), [])
 
 
 def can_score(model: PipelineModel) -> Column:
-    """Condition: the model was trained, and has seen each of the row's category values."""
-    indexer = find_stage(model, CategoryIndexerModel)
-    return in_dictionary(indexer.dictionary) if indexer else F.lit(False)
+    """Condition: the model was trained on categories, and has seen each of the row's values."""
+    return in_dictionary(dictionary) if (dictionary := dictionary_of(model)) else F.lit(False)
 
 
-def save_model(model: PipelineModel, folder: Folder, name: str) -> None:
-    """Save a fitted model as ``<name>_model``, in place of an earlier one."""
+def save_model(model: PipelineModel, folder: Folder, name: str, origin: dict[str, Any] | None = None) -> None:
+    """Save a fitted model as ``<name>_model``, in place of an earlier one, with a record of what it learned from."""
     model.write().overwrite().save(folder.path_of(f"{name}_model"))
+    folder.child(f"{name}_model").write_json("origin", origin or {})
     folder.mark_finished(f"{name}_model")
 
 
+def model_origin(folder: Folder, name: str) -> dict[str, Any]:
+    """The record that ``<name>_model`` was saved with. Empty if there is none, or no such model."""
+    home = folder.child(f"{name}_model")
+    return home.read_json("origin") if has_model(folder, name) and home.exists("origin.json") else {}
+
+
 def has_model(folder: Folder, name: str) -> bool:
     return f"{name}_model" in folder.finished()
 
@@ -91,8 +104,10 @@ def load_definition(folder: Folder, name: str) -> Pipeline:
 
 
 def settings_of(definition: Pipeline) -> list[tuple[str, dict[str, object]]]:
-    """Each stage's kind and the values of all its parameters."""
-    return [
-        (type(stage).__name__, {param.name: value for param, value in stage.extractParamMap().items()})
-        for stage in definition.getStages()
-    ]
+    """Each stage's kind and the values of its parameters, but for an unused output name, which Spark draws anew."""
+
+    def values_of(stage: Estimator | Transformer) -> dict[str, object]:
+        values = stage.extractParamMap().items()
+        return {param.name: value for param, value in values if param.name != "outputCol" or stage.isSet(param)}
+
+    return [(type(stage).__name__, values_of(stage)) for stage in definition.getStages()]

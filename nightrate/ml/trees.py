@@ -4,12 +4,14 @@ import math
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.ml import Pipeline, PipelineModel, Predictor
+from pyspark.ml import Estimator, Pipeline, PipelineModel, Predictor, Transformer
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor, RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nightrate.ml.encoding import Features, index_stages
+from nightrate.ml.category_means import CategoryMeans
+from nightrate.ml.encoding import Features, category_indexer
 from nightrate.ml.pipelines import exponentiate, find_stage, untrained_model
 from nightrate.operators.execution import cut_lineage
 from nightrate.operators.splitting import SEED
@@ -49,9 +51,19 @@ class Boosting:
         )
 
 
+def tree_encoding(features: Features, label: str, unseen: str = "skip") -> list[Estimator | Transformer]:
+    """Stages that build ``features`` from the mean label of each category's value, followed by the numbers."""
+    categories = list(features.categories)
+    return [
+        category_indexer(categories, unseen),
+        CategoryMeans(inputCols=categories, labelCol=label),
+        VectorAssembler(inputCols=[*(f"{name}_mean" for name in categories), *features.numbers], outputCol="features"),
+    ]
+
+
 def boosted_pipeline(features: Features, log_label: str, boosting: Boosting = Boosting()) -> Pipeline:
     """Boosted trees on a logarithm, which scoring undoes."""
-    encoding = index_stages(features, maxUnordered=boosting.bins)
+    encoding = tree_encoding(features, log_label)
     return Pipeline(stages=[*encoding, boosting.regressor(log_label, "log_prediction"), exponentiate()])
 
 
@@ -66,7 +78,7 @@ def forest_pipeline(features: Features, log_label: str, trees: int = 50, max_dep
         minInstancesPerNode=5,
         seed=SEED,
     )
-    return Pipeline(stages=[*index_stages(features, maxUnordered=_BINS), forest, exponentiate()])
+    return Pipeline(stages=[*tree_encoding(features, log_label), forest, exponentiate()])
 
 
 def fit_trees(definition: Pipeline, train: DataFrame, key: str | None) -> PipelineModel:
@@ -85,11 +97,34 @@ def fit_trees(definition: Pipeline, train: DataFrame, key: str | None) -> Pipeli
 
     stages = definition.getStages()
     at, regressor = next((at, stage) for at, stage in enumerate(stages) if isinstance(stage, Predictor))
-    encoding = Pipeline(stages=stages[:at]).fit(train)
+    for_scoring, for_training = _fit_encoding(stages[:at], train, [key] if key else train.columns)
     laid_out = train.repartition(tasks, key).sortWithinPartitions(key) if key else train.repartition(tasks)
-    vectors = encoding.transform(laid_out)
+    vectors = PipelineModel(for_training).transform(laid_out)
     trees = regressor.fit(cut_lineage(vectors.select(regressor.getFeaturesCol(), regressor.getLabelCol())))
-    return PipelineModel([*encoding.stages, trees, *stages[at + 1 :]])
+    return PipelineModel([*for_scoring, trees, *stages[at + 1 :]])
+
+
+def _fit_encoding(
+    stages: list[Estimator | Transformer], train: DataFrame, identifying: list[str]
+) -> tuple[list[Transformer], list[Transformer]]:
+    """The fitted stages for scoring, and those that keep a training row's own label out of its features."""
+    row_hash = f"xxhash64({', '.join(f'`{name}`' for name in identifying)})"
+    for_scoring, for_training = [], []
+    for stage in stages:
+        if isinstance(stage, CategoryMeans):
+            scoring, training = stage.fit_with_folds(PipelineModel(for_training).transform(train), row_hash)
+        elif isinstance(stage, Estimator):
+            scoring = training = stage.fit(PipelineModel(for_training).transform(train))
+        else:
+            scoring = training = stage
+        for_scoring.append(scoring)
+        for_training.append(training)
+    return for_scoring, for_training
+
+
+def encoded_for(trees: Transformer, model: PipelineModel, rows: DataFrame) -> DataFrame:
+    """The rows as they reach the stage ``trees`` of the model."""
+    return PipelineModel(model.stages[: model.stages.index(trees)]).transform(rows)
 
 
 def rmse_by_round(model: PipelineModel, rows: DataFrame) -> tuple[int, list[float]]:
@@ -97,7 +132,7 @@ def rmse_by_round(model: PipelineModel, rows: DataFrame) -> tuple[int, list[floa
     boosted = find_stage(model, GBTRegressionModel)
     if boosted is None:
         return 0, []
-    encoded = PipelineModel(model.stages[: model.stages.index(boosted)]).transform(rows)
+    encoded = encoded_for(boosted, model, rows)
     count = encoded.count()
     return count, [math.sqrt(loss) for loss in boosted.evaluateEachIteration(encoded, "squared")] if count else []
 

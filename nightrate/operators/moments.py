@@ -2,11 +2,16 @@
 
 These few numbers determine every correlation and every least-squares fit among the columns, and those
 of disjoint groups of rows add up. Jobs that compare dozens of linear fits therefore read the data once.
+
+A category takes part as one indicator per value, but no indicator is ever built. Their cross-products are the
+sums per value and the counts of values that occur together, so a row costs the same however many values there are.
 """
 
+import pickle
 import sys
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from functools import reduce
+from itertools import accumulate
 from typing import NamedTuple
 
 import numpy as np
@@ -18,40 +23,80 @@ from pyspark.sql import functions as F
 # The tasks get this module's code with them, so the executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# The most matrix entries, over all groups, that one task may hold and send.
-MAX_ENTRIES = 2**23
 _COLLECTED_ENTRIES = 2**25
 _MAX_MERGE_TASKS = 256
-_PARTIAL_SCHEMA = "group int, count bigint, numbers binary"
+
+
+class Category(NamedTuple):
+    """A column whose values are numbered from 0 to ``size - 1``."""
+
+    index: Column
+    size: int
 
 
 class Moments(NamedTuple):
-    """The row count, the mean of each column, and the sums of products of deviations from the means."""
+    """The row count, the mean of each column, and the sums of products of deviations from the means.
+
+    The values of all categories are numbered in one run, of which each category has its range in ``blocks``.
+    ``value_sums`` holds the columns' deviations summed per value. ``pairs`` lists, ascending, the cells of the
+    square of all values in which some row lies. With weights, every count is a sum of weights.
+    """
 
     names: tuple[str, ...]
-    count: int
+    count: float
     mean: np.ndarray
     scatter: np.ndarray
+    blocks: Mapping[str, range]
+    value_counts: np.ndarray
+    value_sums: np.ndarray
+    pairs: np.ndarray
+    pair_counts: np.ndarray
 
     @classmethod
-    def of(cls, names: Sequence[str], rows: np.ndarray) -> "Moments":
-        """The moments of a matrix that has one column per name, and possibly no rows."""
+    def of(
+        cls, names: Sequence[str], blocks: Mapping[str, range], rows: np.ndarray, weights: np.ndarray
+    ) -> "Moments":
+        """The moments of a matrix that has a column per name and then an index per category, and possibly no rows."""
+        numbers, indices = np.hsplit(rows, [len(names)])
+        count = float(weights.sum())
         # Averaging around the first row gives a constant column its exact mean, and so exactly no scatter.
-        mean = rows[0] + (rows - rows[0]).mean(axis=0) if len(rows) else np.zeros(len(names))
-        centered = rows - mean
-        return cls(tuple(names), len(rows), mean, centered.T @ centered)
+        mean = numbers[0] + weights @ (numbers - numbers[0]) / count if count else np.zeros(len(names))
+        centered = numbers - mean
+        weighted = centered * weights[:, None]
+
+        size = sum(map(len, blocks.values()))
+        values = indices.astype(np.int64) + np.array([block.start for block in blocks.values()], np.int64)
+        value_counts, value_sums = np.zeros(size), np.zeros((size, len(names)))
+        for column in values.T:
+            value_counts += np.bincount(column, weights, size)
+            value_sums += np.column_stack([np.bincount(column, deviations, size) for deviations in weighted.T])
+        cells = values[:, :, None] * size + values[:, None, :]
+        together = _summed_by_key(cells.ravel(), np.repeat(weights, len(blocks) ** 2))
+        return cls(tuple(names), count, mean, centered.T @ weighted, blocks, value_counts, value_sums, *together)
 
     def merge(self, other: "Moments") -> "Moments":
         """The moments of both sets of rows together (Chan, Golub and LeVeque, 1979)."""
         count = self.count + other.count
-        share = other.count / max(count, 1)
+        share = other.count / (count or 1)
         gap = other.mean - self.mean
         scatter = self.scatter + other.scatter + self.count * share * np.outer(gap, gap)
-        return Moments(self.names, count, self.mean + share * gap, scatter)
+        recentered = np.outer((1 - share) * other.value_counts - share * self.value_counts, gap)
+        per_value = self.value_counts + other.value_counts, self.value_sums + other.value_sums + recentered
+        together = _summed_by_key(np.append(self.pairs, other.pairs), np.append(self.pair_counts, other.pair_counts))
+        return Moments(self.names, count, self.mean + share * gap, scatter, self.blocks, *per_value, *together)
 
     def mapped(self, matrix: np.ndarray, offset: np.ndarray) -> "Moments":
-        """The moments that the rows would have if each row ``x`` became ``matrix @ x + offset``."""
-        return Moments(self.names, self.count, matrix @ self.mean + offset, matrix @ self.scatter @ matrix.T)
+        """The moments that the rows would have if their numbers ``x`` became ``matrix @ x + offset``."""
+        mean, scatter = matrix @ self.mean + offset, matrix @ self.scatter @ matrix.T
+        return self._replace(mean=mean, scatter=scatter, value_sums=self.value_sums @ matrix.T)
+
+    def indicator_scatter(self, vectors: np.ndarray) -> np.ndarray:
+        """The scatter matrix of all indicators times a matrix that has a row per value."""
+        rows, columns = np.divmod(self.pairs, max(len(vectors), 1))
+        starts = np.flatnonzero(np.diff(rows, prepend=-1))
+        product = -np.outer(self.value_counts, self.value_counts @ vectors) / (self.count or 1)
+        product[rows[starts]] += np.add.reduceat(self.pair_counts[:, None] * vectors[columns], starts)
+        return product
 
     def positions(self, names: Iterable[str]) -> list[int]:
         return [self.names.index(name) for name in names]
@@ -80,58 +125,85 @@ def pooled(parts: Iterable[Moments]) -> Moments:
     return reduce(Moments.merge, parts)
 
 
-def collect_moments(df: DataFrame, columns: Mapping[str, Column]) -> Moments:
-    """The moments of named, non-null numeric expressions over all rows."""
-    return collect_group_moments(df, columns, F.lit(0), 1)[0]
+def collect_moments(
+    df: DataFrame,
+    columns: Mapping[str, Column],
+    categories: Mapping[str, Category] | None = None,
+    weight: Column | None = None,
+) -> Moments:
+    """The moments of named numeric expressions, and of any categories, over all rows. Null counts as NaN."""
+    return collect_group_moments(df, columns, F.lit(0), 1, categories, weight)[0]
 
 
 def collect_group_moments(
-    df: DataFrame, columns: Mapping[str, Column], group: Column, groups: int
+    df: DataFrame,
+    columns: Mapping[str, Column],
+    group: Column,
+    groups: int,
+    categories: Mapping[str, Category] | None = None,
+    weight: Column | None = None,
 ) -> list[Moments]:
     """The moments of each group, where ``group`` numbers the rows' groups from 0 to ``groups - 1``."""
-    values = F.array(*[column.cast("double") for column in columns.values()])
-    return collect_array_moments(df, values, list(columns), group, groups)
+    found, blocks = collect_occurring_moments(df, columns, group, groups, categories, weight), _blocks(categories or {})
+    empty = Moments.of(list(columns), blocks, np.empty((0, len(columns) + len(blocks))), np.empty(0))
+    return [found.get(number, empty) for number in range(groups)]
 
 
-def collect_array_moments(
-    df: DataFrame, values: Column, names: Sequence[str], group: Column, groups: int
-) -> list[Moments]:
-    """Like ``collect_group_moments``, for an array column with one entry per name.
+def collect_occurring_moments(
+    df: DataFrame,
+    columns: Mapping[str, Column],
+    group: Column,
+    groups: int,
+    categories: Mapping[str, Category] | None = None,
+    weight: Column | None = None,
+) -> dict[int, Moments]:
+    """Like ``collect_group_moments``, for only the groups that have rows.
 
-    Each task reduces its rows to one matrix per group, so the size of a group is of no concern.
-    A second stage merges the tasks' matrices, and only a bounded number of them is collected.
+    Each task reduces its rows to one summary per group, so the size of a group is of no concern. A second stage
+    merges the tasks' summaries into the fewer the larger they are, and only those are collected.
     """
-    entries = groups * len(names) ** 2
-    if entries > MAX_ENTRIES:
-        raise ValueError(f"{len(names)} columns in {groups} groups are too many for dense cross-products.")
+    categories = categories or {}
+    names, blocks = list(columns), _blocks(categories)
 
     def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _pack(_merge_by_group(_summarize_batches(batches, names)))
+        return _pack(_merge_by_group(_summarize_batches(batches, names, blocks)))
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _pack(_merge_by_group(_unpack(batches, names)))
+        return _pack(_merge_by_group(_unpack(batches)))
 
-    merge_tasks = min(_MAX_MERGE_TASKS, _COLLECTED_ENTRIES // entries)
+    entries = groups * len(names) * (len(names) + sum(category.size for category in categories.values()))
+    merge_tasks = max(1, min(_MAX_MERGE_TASKS, _COLLECTED_ENTRIES // entries))
+    indices = [category.index for category in categories.values()]
+    values = [*columns.values(), *indices, F.lit(1) if weight is None else weight]
     partials = (
-        df.select(group.cast("int").alias("group"), values.alias("values"))
-        .mapInArrow(summarize, _PARTIAL_SCHEMA)
+        df.select(group.cast("long").alias("group"), F.array([value.cast("double") for value in values]).alias("row"))
+        .mapInArrow(summarize, "group long, moments binary")
         .withColumn("merge_task", F.spark_partition_id() % merge_tasks)
-        .repartition("merge_task")
-        .mapInArrow(merge, _PARTIAL_SCHEMA)
+        .repartition("group", "merge_task")
+        .mapInArrow(merge, "group long, moments binary")
     )
-    found = _merge_by_group(_unpack(partials.toArrow().to_batches(), names))
-    empty = Moments.of(names, np.empty((0, len(names))))
-    return [found.get(number, empty) for number in range(groups)]
+    return _merge_by_group(_unpack(partials.toArrow().to_batches()))
+
+
+def _blocks(categories: Mapping[str, Category]) -> dict[str, range]:
+    ends = accumulate(category.size for category in categories.values())
+    return {name: range(end - category.size, end) for (name, category), end in zip(categories.items(), ends)}
+
+
+def _summed_by_key(keys: np.ndarray, amounts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    distinct, places = np.unique(keys, return_inverse=True)
+    return distinct, np.bincount(places, amounts, len(distinct))
 
 
 def _summarize_batches(
-    batches: Iterable[pa.RecordBatch], names: Sequence[str]
+    batches: Iterable[pa.RecordBatch], names: Sequence[str], blocks: Mapping[str, range]
 ) -> Iterator[tuple[int, Moments]]:
     for batch in batches:
         groups = batch["group"].to_numpy()
-        rows = batch["values"].flatten().to_numpy().reshape(-1, len(names))
+        rows = batch["row"].flatten().to_numpy(zero_copy_only=False).reshape(-1, len(names) + len(blocks) + 1)
         for group in np.unique(groups):
-            yield int(group), Moments.of(names, rows[groups == group])
+            own = rows[groups == group]
+            yield int(group), Moments.of(names, blocks, own[:, :-1], own[:, -1])
 
 
 def _merge_by_group(parts: Iterable[tuple[int, Moments]]) -> dict[int, Moments]:
@@ -143,14 +215,10 @@ def _merge_by_group(parts: Iterable[tuple[int, Moments]]) -> dict[int, Moments]:
 
 def _pack(totals: Mapping[int, Moments]) -> Iterator[pa.RecordBatch]:
     for group, total in totals.items():
-        numbers = np.vstack([total.mean, total.scatter]).tobytes()
-        yield pa.record_batch(
-            {"group": pa.array([group], pa.int32()), "count": [total.count], "numbers": [numbers]}
-        )
+        yield pa.record_batch({"group": [group], "moments": [pickle.dumps(tuple(total))]})
 
 
-def _unpack(batches: Iterable[pa.RecordBatch], names: Sequence[str]) -> Iterator[tuple[int, Moments]]:
+def _unpack(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, Moments]]:
     for batch in batches:
         for row in batch.to_pylist():
-            numbers = np.frombuffer(row["numbers"]).reshape(-1, len(names))
-            yield row["group"], Moments(tuple(names), row["count"], numbers[0], numbers[1:])
+            yield row["group"], Moments(*pickle.loads(row["moments"]))

@@ -5,6 +5,7 @@ keep positive prices and stays of at most a year. The medians are learned before
 """
 
 from collections.abc import Sequence
+from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from nightrate.functions.conditions import first_that_holds
 from nightrate.functions.parsing import leading_number, parse_currency
 from nightrate.listings import IMPUTED_COLUMNS, MEASURES, MODEL_COLUMNS, TYPED_COLUMNS
 from nightrate.operators.columns import cast_numeric
-from nightrate.operators.filters import at_most, funnel, in_domain
+from nightrate.operators.filters import above, at_most, funnel, in_domain
 from nightrate.operators.imputation import FillValues, fill_missing, flag_missing, learn_medians
 from nightrate.operators.profiling import missing_counts
 from nightrate.sources.storage import Folder
@@ -25,6 +26,10 @@ LONGEST_STAY = 365
 CLEANSED_TABLE = "cleansed"
 CLEANSING_REPORT = "cleansing_report"
 MEDIANS = "medians"
+_SOURCE = "cleansed_from"
+
+# The table of the first scrape, and the source of whatever is learned from it alone.
+LISTINGS = "listings"
 
 
 def valid_host() -> Column:
@@ -32,7 +37,7 @@ def valid_host() -> Column:
 
 
 def positive_price() -> Column:
-    return F.col("price") > 0
+    return above("price", 0)
 
 
 def stay_within_year() -> Column:
@@ -59,9 +64,16 @@ def rejection_reason() -> Column:
 
 
 def repair_types(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """The key and the model columns with every number as a double, followed by ``keep`` unchanged."""
+    """The key and the model columns with every number as a double, followed by ``keep`` unchanged.
+
+    Older exports give ``bathrooms`` as a number. If there is such a column, it serves where the text is null.
+    """
     numbers = cast_numeric(raw, [name for name in MEASURES if name in MODEL_COLUMNS])
-    parsed = {"price": parse_currency(F.col("price")), "bathrooms": leading_number(F.col("bathrooms_text"))}
+    bathrooms = leading_number(F.col("bathrooms_text"))
+    if "bathrooms" in raw.columns:
+        numbers = cast_numeric(numbers, ["bathrooms"])
+        bathrooms = F.when(F.isnull("bathrooms_text"), F.col("bathrooms")).otherwise(bathrooms)
+    parsed = {"price": parse_currency(F.col("price")), "bathrooms": bathrooms}
     return numbers.withColumns(parsed).select("listing_id", *TYPED_COLUMNS, *keep)
 
 
@@ -89,11 +101,20 @@ def cleanse(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     return fill_gaps(typed.where(passes_rules()), learn_gap_medians(typed))
 
 
-def store_cleansed(typed: DataFrame, folder: Folder) -> DataFrame:
-    """Cleanse typed listings into ``folder``, keep their medians beside them, and return the stored table."""
+def store_cleansed(typed: DataFrame, folder: Folder, source: Any) -> DataFrame:
+    """Cleanse typed listings into ``folder``, with their medians and a note of their source, and return the table."""
     medians = learn_gap_medians(typed)
+    folder.write_json(_SOURCE, None)
     folder.write_json(MEDIANS, medians)
-    return folder.write_table(CLEANSED_TABLE, fill_gaps(typed.where(passes_rules()), medians))
+    stored = folder.write_table(CLEANSED_TABLE, fill_gaps(typed.where(passes_rules()), medians))
+    folder.write_json(_SOURCE, source)
+    return stored
+
+
+def cleansed_origin(folder: Folder) -> dict[str, Any]:
+    """The ``source`` and the ``medians`` of the folder's cleansed table. Empty unless cleansing finished there."""
+    source = folder.read_json(_SOURCE) if folder.exists(f"{_SOURCE}.json") else None
+    return {} if source is None else {"source": source, "medians": folder.read_json(MEDIANS)}
 
 
 def count_funnel(typed: DataFrame) -> DataFrame:
@@ -107,13 +128,14 @@ def count_funnel(typed: DataFrame) -> DataFrame:
     return funnel(typed, steps, watch={"zero_prices": F.col("price") == 0})
 
 
-def store_cleansed_and_report(typed: DataFrame, folder: Folder) -> DataFrame:
+def store_cleansed_and_report(typed: DataFrame, folder: Folder, source: Any) -> DataFrame:
     """``store_cleansed``, with a report of what each filter left and of any gaps and zero prices in the result."""
-    stored = store_cleansed(typed, folder)
+    stored = store_cleansed(typed, folder, source=None)
     report = {
         "rows_left": {row.step: row.rows_left for row in count_funnel(typed).collect()},
         "gaps_left": {row.column_name: row.missing for row in missing_counts(stored, IMPUTED_COLUMNS).collect()},
         "zero_prices_left": stored.where(F.col("price") == 0).count(),
     }
     folder.write_json(CLEANSING_REPORT, report)
+    folder.write_json(_SOURCE, source)
     return stored

@@ -7,7 +7,7 @@ from pyspark.sql.types import IntegerType
 from nightrate.catalog import job
 from nightrate.listings import MODEL_COLUMNS
 from nightrate.operators.columns import columns_of_type
-from nightrate.plans.cleansing.recipe import rejection_reason, repair_types, store_cleansed_and_report
+from nightrate.plans.cleansing.recipe import LISTINGS, rejection_reason, repair_types, store_cleansed_and_report
 from nightrate.sources.storage import output_folder
 from nightrate.sources.tables import read_table
 
@@ -28,7 +28,7 @@ def repair_listing_types(spark: SparkSession, data_dir: str, output_dir: str | N
 def cleanse_listings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Cleanse the listings for modeling, and return the table ``cleansed`` as stored."""
     typed = repair_types(read_table(spark, data_dir, "listings"))
-    return store_cleansed_and_report(typed, output_folder(spark, output_dir))
+    return store_cleansed_and_report(typed, output_folder(spark, output_dir), LISTINGS)
 
 
 @job

@@ -8,14 +8,20 @@ from pyspark.sql import functions as F
 
 from nightrate.catalog import job
 from nightrate.functions.numeric import box_cox, skewness
-from nightrate.listings import CATEGORY_COLUMNS, MEASURES, NUMERIC_FEATURES
-from nightrate.ml.encoding import learn_dictionary
+from nightrate.listings import MEASURES, NUMERIC_FEATURES
 from nightrate.ml.least_squares import fit_least_squares
+from nightrate.ml.linear import linear_formula
 from nightrate.operators.correlation import pearson_with, spearman_with
 from nightrate.operators.moments import collect_group_moments, collect_moments, pooled
 from nightrate.operators.splitting import TRAIN_PERCENT, train_rows
 from nightrate.plans.cleansing.recipe import cleanse
-from nightrate.plans.features.modeling_rows import linear_terms, modeling_rows, stored_modeling_rows
+from nightrate.plans.features.modeling_rows import (
+    PRICE_FEATURES,
+    linear_moments,
+    modeling_rows,
+    stored_modeling_rows,
+    with_category_indices,
+)
 from nightrate.sources.storage import output_folder
 from nightrate.sources.tables import local_table, read_table
 
@@ -52,14 +58,13 @@ def feature_correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 def label_transform_search(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Compare Box-Cox transforms of the price by the likelihood of the linear fit on each."""
     train = train_rows(stored_modeling_rows(data_dir, output_folder(spark, output_dir)))
-    terms = linear_terms(learn_dictionary(train, CATEGORY_COLUMNS))
     labels = {f"label {exponent}": box_cox(F.col("price"), exponent) for exponent in LABEL_EXPONENTS}
-    moments = collect_moments(train, {**terms, **labels})
+    (moments,) = linear_moments(with_category_indices(train), labels)
     n, log_price_sum, *skews = train.agg(F.count("*"), F.sum("log_price"), *map(skewness, labels.values())).first()
 
     likelihoods = {}
     for exponent, label in zip(LABEL_EXPONENTS, labels):
-        if error := fit_least_squares(moments, list(terms), label).squared_error(moments):
+        if error := fit_least_squares(moments, PRICE_FEATURES.columns, label).squared_error(moments):
             likelihoods[exponent] = -n / 2 * math.log(error / n) + (exponent - 1) * log_price_sum
     best = max(likelihoods, key=likelihoods.get, default=None)
     rows = [(power, skew, likelihoods.get(power), power == best) for power, skew in zip(LABEL_EXPONENTS, skews)]
@@ -72,16 +77,16 @@ def interaction_screen(spark: SparkSession, data_dir: str, output_dir: str | Non
 
     Real signal shows in both halves of the training rows; noise does not.
     """
-    train = train_rows(stored_modeling_rows(data_dir, output_folder(spark, output_dir)))
-    terms = linear_terms(learn_dictionary(train, CATEGORY_COLUMNS))
-    moments = collect_moments(train, {**terms, "log_price": F.col("log_price")})
-    fit = fit_least_squares(moments, list(terms), "log_price")
-    residual = F.col("log_price") - fit.predict(terms) if fit.squared_error(moments) else F.lit(0.0)
+    train = with_category_indices(train_rows(stored_modeling_rows(data_dir, output_folder(spark, output_dir))))
+    (moments,) = linear_moments(train, {"log_price": F.col("log_price")})
+    fit = fit_least_squares(moments, PRICE_FEATURES.columns, "log_price")
+    fitted = linear_formula(fit, moments, PRICE_FEATURES, "fitted").transform(train)
+    residual = F.col("log_price") - F.col("fitted") if fit.squared_error(moments) else F.lit(0.0)
 
     centered = {name: F.col(name) - moments.mean_of(name) for name in MEASURES}
     pairs = {f"{a} * {b}": (a, b) for a, b in itertools.combinations_with_replacement(sorted(MEASURES), 2)}
     columns = {"residual": residual, **{name: centered[a] * centered[b] for name, (a, b) in pairs.items()}}
-    halves = collect_group_moments(train, columns, F.col("bucket") >= TRAIN_PERCENT / 2, 2)
+    halves = collect_group_moments(fitted, columns, F.col("bucket") >= TRAIN_PERCENT / 2, 2)
     parts = [pooled(halves), *halves]
     rows = [(*pair, *[part.correlation(name, "residual") for part in parts]) for name, pair in pairs.items()]
     schema = "feature_a string, feature_b string, correlation double, first_half double, second_half double"

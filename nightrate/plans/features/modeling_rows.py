@@ -1,7 +1,6 @@
 """The one split that all price models share, and the feature vectors built on it."""
 
-from collections.abc import Sequence
-from dataclasses import replace
+from collections.abc import Mapping, Sequence
 
 from pyspark.ml import Pipeline
 from pyspark.ml.functions import vector_to_array
@@ -12,21 +11,21 @@ from nightrate.catalog import job
 from nightrate.functions.conditions import all_present, holds
 from nightrate.listings import CATEGORY_COLUMNS, CLEANSED_COLUMNS, MEASURES, NUMERIC_FEATURES
 from nightrate.ml.encoding import (
-    CategoryIndexer,
-    Dictionary,
     Features,
     category_counts,
+    category_indexer,
     in_dictionary,
     index_stages,
-    indicators,
+    indexed_categories,
     learn_dictionary,
-    one_hot_stages,
+    with_one_hot_vectors,
 )
 from nightrate.operators.columns import as_rows
+from nightrate.operators.moments import Moments, collect_group_moments
 from nightrate.operators.ranking import order_by_frequency
 from nightrate.operators.scaling import learn_scales, standardize
 from nightrate.operators.splitting import split_by_key, train_rows
-from nightrate.plans.cleansing.recipe import cleanse, repair_types, store_cleansed
+from nightrate.plans.cleansing.recipe import CLEANSED_TABLE, LISTINGS, cleanse, repair_types, store_cleansed
 from nightrate.sources.storage import Folder, output_folder
 from nightrate.sources.tables import read_table
 
@@ -44,15 +43,43 @@ def modeling_rows(spark: SparkSession, data_dir: str, keep: Sequence[str] = ())
     return split_for_modeling(cleanse(read_table(spark, data_dir, "listings"), keep))
 
 
+def cleansed_home(data_dir: str, folder: Folder, keep: Sequence[str] = ()) -> Folder:
+    """The folder that holds the cleansed table to train from, and its medians.
+
+    A data folder that has a cleansed table in place of raw listings, like the output of ``cleanse_listings``, is that
+    folder, and stays unchanged. Otherwise the listings are cleansed into ``folder``, or into a subfolder of it if
+    further columns are kept.
+    """
+    given = Folder(folder.spark, data_dir)
+    if not keep and not given.exists(f"{LISTINGS}.parquet") and given.exists(CLEANSED_TABLE):
+        return given
+    home = folder.child(f"with_{'_'.join(keep)}") if keep else folder
+    store_cleansed(repair_types(read_table(folder.spark, data_dir, LISTINGS), keep), home, LISTINGS)
+    return home
+
+
+def rows_stored_in(home: Folder) -> DataFrame:
+    """The split rows of the folder's cleansed table."""
+    return split_for_modeling(home.read_table(CLEANSED_TABLE))
+
+
 def stored_modeling_rows(data_dir: str, folder: Folder, keep: Sequence[str] = ()) -> DataFrame:
-    """The split rows, read from a cleansed table that is first stored in ``folder``."""
-    typed = repair_types(read_table(folder.spark, data_dir, "listings"), keep)
-    return split_for_modeling(store_cleansed(typed, folder))
+    """The split rows of the table that ``cleansed_home`` finds or makes."""
+    return rows_stored_in(cleansed_home(data_dir, folder, keep))
+
 
+def with_category_indices(rows: DataFrame, unseen: str = "skip") -> DataFrame:
+    """The split rows with their categories numbered as in the training rows."""
+    return category_indexer(CATEGORY_COLUMNS, unseen).fit(train_rows(rows)).transform(rows)
 
-def linear_terms(dictionary: Dictionary) -> dict[str, Column]:
-    """The inputs of a linear price model by name: an indicator per category value, then the numbers."""
-    return {**indicators(dictionary), **{name: F.col(name) for name in NUMERIC_FEATURES}}
+
+def linear_moments(
+    indexed: DataFrame, labels: Mapping[str, Column], group: Column | None = None, groups: int = 1
+) -> list[Moments]:
+    """Per group of rows, the moments that determine every linear fit of the labels on ``PRICE_FEATURES``."""
+    columns = {**{name: F.col(name) for name in NUMERIC_FEATURES}, **labels}
+    categories = indexed_categories(indexed, CATEGORY_COLUMNS)
+    return collect_group_moments(indexed, columns, F.lit(0) if group is None else group, groups, categories)
 
 
 @job
@@ -76,12 +103,7 @@ def category_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def linear_feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build vectors for linear models: one-hot blocks without each rarest value, then the numbers."""
-    rows = modeling_rows(spark, data_dir)
-    indexer = CategoryIndexer(inputCols=list(CATEGORY_COLUMNS)).fit(train_rows(rows))
-    indexed = indexer.transform(rows)
-    varied = tuple(name for name, values in indexer.dictionary.items() if len(values) > 1)
-    stages = one_hot_stages(replace(PRICE_FEATURES, categories=varied), drop_last=True)
-    encoded = Pipeline(stages=stages).fit(indexed).transform(indexed)
+    encoded = with_one_hot_vectors(with_category_indices(modeling_rows(spark, data_dir)), PRICE_FEATURES)
     return encoded.select("listing_id", "split", "price", vector_to_array("features").alias("features"))
 
 

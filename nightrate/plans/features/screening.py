@@ -9,10 +9,10 @@ from pyspark.sql.types import StringType
 
 from nightrate.catalog import job
 from nightrate.listings import AVAILABILITY_COLUMNS, TYPED_COLUMNS
-from nightrate.ml.encoding import Features, index_stages
+from nightrate.ml.encoding import Features
 from nightrate.ml.evaluation import evaluate
 from nightrate.ml.pipelines import score_batch
-from nightrate.ml.trees import Boosting, feature_importance, fit_trees
+from nightrate.ml.trees import Boosting, feature_importance, fit_trees, tree_encoding
 from nightrate.ml.tuning import best_trial, search_until
 from nightrate.operators.columns import as_rows, widen_integers
 from nightrate.operators.imputation import fill_missing, learn_fill_values
@@ -27,7 +27,7 @@ FEATURES_TO_SELECT = 1
 _FURTHER_CANDIDATES = ("neighborhood", "batch_no", *AVAILABILITY_COLUMNS)
 CANDIDATES = tuple(name for name in (*TYPED_COLUMNS, *_FURTHER_CANDIDATES) if name != "price")
 
-# Ranking needs no polished model: a few large steps, with bins enough to tell neighborhoods apart.
+# Ranking needs no polished model: a few large steps, with bins fine enough for a small group of listings.
 _QUICK = Boosting(learning_rate=0.5, bins=256)
 _LADDER = (replace(_QUICK, max_depth=3, rounds=5), replace(_QUICK, max_depth=4, rounds=10))
 
@@ -55,8 +55,7 @@ def rank_candidates(table: DataFrame) -> dict[str, float]:
     train, validation = train_rows(split), holdout_rows(split)
 
     def fit(boosting: Boosting) -> PipelineModel:
-        # Values too rare for a bin of their own share the last one, so that no row is skipped.
-        encoding = index_stages(features, handleInvalid="keep", maxValues=boosting.bins - 1)
+        encoding = tree_encoding(features, "price", unseen="keep")
         return fit_trees(Pipeline(stages=[*encoding, boosting.regressor("price")]), train, "listing_id")
 
     trials = search_until(_LADDER, fit, lambda model: evaluate(score_batch(model, validation), "price"))

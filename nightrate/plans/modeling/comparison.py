@@ -1,4 +1,4 @@
-"""The models side by side on one hold-out set."""
+"""The models side by side on one hold-out set. Those saved in a given ``models_dir`` are not trained again."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,10 +32,12 @@ def holdout_metrics(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 @job
-def error_by_segment(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def error_by_segment(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, models_dir: str | None = None
+) -> DataFrame:
     """Show where the linear and the boosted model err, by room type and price band."""
     rows = stored_modeling_rows(data_dir, output_folder(spark, output_dir))
-    models = train_families(train_rows(rows), ["linear", "boosted"])
+    models = train_families(train_rows(rows), ["linear", "boosted"], models_dir)
     band = F.greatest(*[F.when(F.col("price") >= floor, floor) for floor in PRICE_BANDS])
     errors = [
         aggregate.alias(f"{name}_{metric}")
@@ -47,11 +49,13 @@ def error_by_segment(spark: SparkSession, data_dir: str, output_dir: str | None
 
 
 @job
-def model_leaderboard(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def model_leaderboard(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, models_dir: str | None = None
+) -> DataFrame:
     """Rank all model families by their hold-out error, and save the winner as ``best_model``."""
     folder = output_folder(spark, output_dir)
     rows = stored_modeling_rows(data_dir, folder)
-    models = train_families(train_rows(rows), CONTENDERS)
+    models = train_families(train_rows(rows), CONTENDERS, models_dir)
     scored = score_side_by_side(models, holdout_rows(rows))
     results = compare_predictions(scored, "price", CONTENDERS, ["scored_rows", "rmse", "mae", "r2"]).collect()
     ranked = sorted(results, key=lambda result: (result.rmse or 0.0, result.model))

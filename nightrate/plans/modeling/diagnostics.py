@@ -1,21 +1,31 @@
-"""What the models have learned, and what more features, rows or boosting rounds would be worth."""
+"""What the models have learned, and what more features, rows or boosting rounds would be worth.
+
+A boosted model that is saved in a given ``models_dir`` is not trained again.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nightrate.catalog import job
 from nightrate.functions.numeric import bin_index
-from nightrate.listings import CATEGORY_COLUMNS, GAP_FLAGS, MEASURES
-from nightrate.ml.encoding import in_dictionary, learn_dictionary
+from nightrate.listings import GAP_FLAGS, MEASURES
 from nightrate.ml.least_squares import fit_least_squares, fit_ridge
 from nightrate.ml.linear import effects_over_baseline
 from nightrate.ml.pipelines import load_model, save_model, score_batch
 from nightrate.ml.trees import feature_importance, rmse_by_round
-from nightrate.operators.moments import collect_group_moments, pooled
+from nightrate.operators.moments import pooled
 from nightrate.operators.ranking import top_per_group
 from nightrate.operators.splitting import TRAIN_PERCENT, holdout_rows, train_rows
-from nightrate.plans.features.modeling_rows import PRICE_FEATURES, linear_terms, stored_modeling_rows
-from nightrate.plans.modeling.families import train_boosted, train_linear, train_log_linear
+from nightrate.plans.cleansing.recipe import cleansed_origin
+from nightrate.plans.features.modeling_rows import (
+    PRICE_FEATURES,
+    cleansed_home,
+    linear_moments,
+    rows_stored_in,
+    stored_modeling_rows,
+    with_category_indices,
+)
+from nightrate.plans.modeling.families import train_families, train_linear, train_log_linear
 from nightrate.sources.storage import output_folder
 from nightrate.sources.tables import local_table
 
@@ -39,16 +49,19 @@ BARGAINS_PER_NEIGHBORHOOD = 10
 def linear_model_coefficients(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Read the saved linear model as named effects on the price, against each category's rarest value."""
     folder = output_folder(spark, output_dir)
-    save_model(train_linear(train_rows(stored_modeling_rows(data_dir, folder))), folder, "linear")
+    home = cleansed_home(data_dir, folder)
+    save_model(train_linear(train_rows(rows_stored_in(home))), folder, "linear", cleansed_origin(home))
     effects = effects_over_baseline(load_model(folder, "linear"), PRICE_FEATURES)
     return local_table(spark, effects.items(), "term string, coefficient double")
 
 
 @job
-def boosted_feature_importance(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def boosted_feature_importance(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, models_dir: str | None = None
+) -> DataFrame:
     """Rank the features of the boosted price model by their share of the log-price error that it removes."""
     train = train_rows(stored_modeling_rows(data_dir, output_folder(spark, output_dir)))
-    ranking = feature_importance(train_boosted(train), PRICE_FEATURES, train)
+    ranking = feature_importance(train_families(train, ["boosted"], models_dir)["boosted"], PRICE_FEATURES, train)
     rows = [(*entry, position) for position, entry in enumerate(ranking.items(), start=1)]
     return local_table(spark, rows, "feature string, importance double, position int")
 
@@ -57,14 +70,11 @@ def boosted_feature_importance(spark: SparkSession, data_dir: str, output_dir: s
 def feature_group_ablation(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Measure what each group of features is worth by refitting the linear model without it."""
     rows = stored_modeling_rows(data_dir, output_folder(spark, output_dir))
-    dictionary = learn_dictionary(train_rows(rows), CATEGORY_COLUMNS)
-    terms = linear_terms(dictionary)
-    train, test = collect_group_moments(
-        rows.where(in_dictionary(dictionary)), {**terms, "price": F.col("price")}, F.col("split") == "test", 2
-    )
+    held_out = F.col("split") == "test"
+    train, test = linear_moments(with_category_indices(rows), {"price": F.col("price")}, held_out, 2)
     results = []
     for group, dropped in FEATURE_GROUPS.items():
-        fit = fit_least_squares(train, [term for term in terms if term.partition("=")[0] not in dropped], "price")
+        fit = fit_least_squares(train, [name for name in PRICE_FEATURES.columns if name not in dropped], "price")
         results.append((group, fit.rmse(train), fit.rmse(test)))
     return local_table(spark, results, "dropped string, train_rmse double, test_rmse double")
 
@@ -73,23 +83,24 @@ def feature_group_ablation(spark: SparkSession, data_dir: str, output_dir: str |
 def learning_curve(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Tell whether more listings would help, by fitting a ridge model on growing shares of the data."""
     rows = stored_modeling_rows(data_dir, output_folder(spark, output_dir))
-    terms = linear_terms(learn_dictionary(train_rows(rows), CATEGORY_COLUMNS))
+    indexed = with_category_indices(rows, unseen="keep")
     band = bin_index(F.col("bucket") + 1, LEARNING_CURVE_BUCKETS)
-    columns = {**terms, "price": F.col("price")}
-    *bands, test = collect_group_moments(rows, columns, band, len(LEARNING_CURVE_BUCKETS) + 1)
+    *bands, test = linear_moments(indexed, {"price": F.col("price")}, band, len(LEARNING_CURVE_BUCKETS) + 1)
     results = []
     for used, limit in enumerate(LEARNING_CURVE_BUCKETS, start=1):
         train = pooled(bands[:used])
-        fit = fit_ridge(train, list(terms), "price", LEARNING_CURVE_PENALTY)
-        results.append((limit, train.count, fit.rmse(train), fit.rmse(test) if train.count else None))
+        fit = fit_ridge(train, PRICE_FEATURES.columns, "price", LEARNING_CURVE_PENALTY)
+        results.append((limit, int(train.count), fit.rmse(train), fit.rmse(test) if train.count else None))
     return local_table(spark, results, "bucket_limit int, train_rows bigint, train_rmse double, test_rmse double")
 
 
 @job
-def boosting_round_curve(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def boosting_round_curve(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, models_dir: str | None = None
+) -> DataFrame:
     """Track the training and hold-out error on log price after every boosting round."""
     rows = stored_modeling_rows(data_dir, output_folder(spark, output_dir))
-    model = train_boosted(train_rows(rows))
+    model = train_families(train_rows(rows), ["boosted"], models_dir)["boosted"]
     trained, train_errors = rmse_by_round(model, train_rows(rows))
     scored, test_errors = rmse_by_round(model, holdout_rows(rows))
     best = min(range(len(test_errors)), key=test_errors.__getitem__, default=None)

@@ -10,16 +10,15 @@ from pyspark.sql import functions as F
 from nightrate.catalog import job
 from nightrate.functions.text import has_letter
 from nightrate.listings import AVAILABILITY_COLUMNS
-from nightrate.ml.encoding import MAX_DICTIONARY_ENTRIES
 from nightrate.ml.pipelines import load_model
 from nightrate.ml.sentiment import score_sentiment
 from nightrate.ml.trees import boosted_pipeline, fit_trees
-from nightrate.operators.execution import collect_if_small
 from nightrate.operators.splitting import train_rows
+from nightrate.plans.cleansing.recipe import cleansed_origin
 from nightrate.plans.features.amenities import learn_amenity_vocabulary, with_amenity_names
 from nightrate.plans.features.availability import BOOKED_SHARES, with_booked_shares
 from nightrate.plans.features.location import learn_neighborhood_prices, with_landmarks, with_neighborhood_encoding
-from nightrate.plans.features.modeling_rows import PRICE_FEATURES, stored_modeling_rows
+from nightrate.plans.features.modeling_rows import PRICE_FEATURES, cleansed_home, rows_stored_in
 from nightrate.plans.features.reviews import review_facts, review_texts, summarize_reviews, train_sentiment
 from nightrate.plans.modeling.families import publish
 from nightrate.sources.storage import Folder, output_folder
@@ -66,12 +65,12 @@ def add_features(rows: DataFrame, reviews: DataFrame, landmarks: DataFrame, lear
 
 
 def enriched_pipeline(vocabulary: DataFrame) -> Pipeline:
-    """The boosted pipeline over all features, with an indicator for every name in the amenity vocabulary."""
-    entries = collect_if_small(vocabulary, MAX_DICTIONARY_ENTRIES)
-    if entries is None:
-        raise ValueError("The amenity vocabulary is too large to give each name a feature.")
+    """The boosted pipeline over all features, with an indicator for every name in the amenity vocabulary.
+
+    A name is there only if 1% of the listings have it, so there are at most 100 for each name of an average listing.
+    """
     numbers, stages = (*PRICE_FEATURES.numbers, *ADDED_NUMBERS), []
-    if names := entries.sort_by("amenity_index")["amenity"].to_pylist():
+    if names := vocabulary.toArrow().sort_by("amenity_index")["amenity"].to_pylist():
         stages.append(CountVectorizerModel.from_vocabulary(names, "amenity_names", "amenity_flags", binary=True))
         numbers += ("amenity_flags",)
     boosted = boosted_pipeline(replace(PRICE_FEATURES, numbers=numbers), "log_price")
@@ -86,7 +85,8 @@ def enriched_price_model(spark: SparkSession, data_dir: str, output_dir: str | N
     the sentiment model and the amenity vocabulary.
     """
     folder = output_folder(spark, output_dir)
-    rows = stored_modeling_rows(data_dir, folder, keep=RAW_INPUTS)
+    home = cleansed_home(data_dir, folder, keep=RAW_INPUTS)
+    rows = rows_stored_in(home)
     reviews = review_texts(spark, data_dir, *review_facts())
     learn_neighborhood_prices(train_rows(rows), folder)
     train_sentiment(reviews, folder)
@@ -95,4 +95,4 @@ def enriched_price_model(spark: SparkSession, data_dir: str, output_dir: str | N
     enriched = folder.write_table("enriched_listings", add_features(rows, reviews, landmarks, folder))
     train = train_rows(enriched)
     model = fit_trees(enriched_pipeline(learn_amenity_vocabulary(train, folder)), train, "listing_id")
-    return publish("enriched", model, enriched, folder)
+    return publish("enriched", model, enriched, folder, cleansed_origin(home))

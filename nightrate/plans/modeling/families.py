@@ -1,13 +1,14 @@
 """The price model families, and the steps that every modeling job shares."""
 
 from collections.abc import Callable, Sequence
+from typing import Any
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import DataFrame
 
 from nightrate.ml.evaluation import evaluate
-from nightrate.ml.linear import gamma_pipeline, least_squares_pipeline, penalized_pipeline
-from nightrate.ml.pipelines import fit_pipeline, load_model, save_definition, save_model, score_batch
+from nightrate.ml.linear import gamma_pipeline, least_squares_pipeline
+from nightrate.ml.pipelines import fit_pipeline, has_model, load_model, save_definition, save_model, score_batch
 from nightrate.ml.trees import Boosting, boosted_pipeline, fit_trees, forest_pipeline
 from nightrate.operators.execution import map_concurrently
 from nightrate.operators.splitting import holdout_rows
@@ -29,12 +30,12 @@ def train_log_linear(train: DataFrame) -> PipelineModel:
 
 def train_ridge(train: DataFrame, penalty: float) -> PipelineModel:
     """Least squares on the price, with ``penalty`` times the squared weights added to the mean error."""
-    return fit_pipeline(penalized_pipeline(train, PRICE_FEATURES, "price", l1=0.0, l2=penalty), train)
+    return fit_pipeline(least_squares_pipeline(PRICE_FEATURES, "price", l2=penalty), train)
 
 
 def train_elastic_net(train: DataFrame, penalty: float = ELASTIC_NET_PENALTY) -> PipelineModel:
     """Least squares on the log price, with equal absolute and squared penalties."""
-    definition = penalized_pipeline(train, PRICE_FEATURES, "log_price", l1=penalty, l2=penalty, log_scale=True)
+    definition = least_squares_pipeline(PRICE_FEATURES, "log_price", log_scale=True, l1=penalty, l2=penalty)
     return fit_pipeline(definition, train)
 
 
@@ -63,22 +64,27 @@ FAMILIES: dict[str, Callable[[DataFrame], PipelineModel]] = {
 }
 
 
-def train_families(train: DataFrame, names: Sequence[str]) -> dict[str, PipelineModel]:
-    """Train the named families side by side."""
-    return dict(zip(names, map_concurrently(train.sparkSession, lambda name: FAMILIES[name](train), names)))
+def train_families(train: DataFrame, names: Sequence[str], models_dir: str | None = None) -> dict[str, PipelineModel]:
+    """Train the named families side by side, except for those that are saved in ``models_dir``."""
+    saved = models_dir and Folder(train.sparkSession, models_dir)
 
+    def obtain(name: str) -> PipelineModel:
+        return load_model(saved, name) if saved and has_model(saved, name) else FAMILIES[name](train)
 
-def save_boosted_definition(folder: Folder) -> Pipeline:
-    """Save the untrained boosted model as ``boosted_definition``, and return it as loaded."""
-    return save_definition(boosted_pipeline(PRICE_FEATURES, "log_price"), folder, "boosted")
+    return dict(zip(names, map_concurrently(train.sparkSession, obtain, names)))
 
 
-def publish(name: str, model: PipelineModel, rows: DataFrame, folder: Folder) -> DataFrame:
-    """Save ``<name>_model`` and score the held-out rows with it as loaded from there.
+def save_boosted_definition(folder: Folder, boosting: Boosting = Boosting(), name: str = "boosted") -> Pipeline:
+    """Save the untrained boosted model as ``<name>_definition``, and return it as loaded."""
+    return save_definition(boosted_pipeline(PRICE_FEATURES, "log_price", boosting), folder, name)
+
+
+def publish(name: str, model: PipelineModel, rows: DataFrame, folder: Folder, origin: dict[str, Any]) -> DataFrame:
+    """Save ``<name>_model`` with its origin, and score the held-out rows with it as loaded from there.
 
     Returns the stored ``<name>_predictions``, and reports their errors in price units as ``<name>_metrics``.
     """
-    save_model(model, folder, name)
+    save_model(model, folder, name, origin)
     scored = score_batch(load_model(folder, name), holdout_rows(rows))
     predictions = scored.select("listing_id", "price", *scored.columns[len(rows.columns) :])
     stored = folder.write_table(f"{name}_predictions", predictions)

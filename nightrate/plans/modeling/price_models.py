@@ -3,20 +3,29 @@
 Held-out listings with a category value that training never saw are skipped.
 """
 
+from collections.abc import Callable
+from functools import partial
+
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
 from nightrate.catalog import job
 from nightrate.ml.linear import named_weights
-from nightrate.ml.trees import fit_trees
+from nightrate.ml.pipelines import load_model
+from nightrate.ml.trees import Boosting, fit_trees
 from nightrate.operators.splitting import train_rows
-from nightrate.plans.features.modeling_rows import PRICE_FEATURES, stored_modeling_rows
-from nightrate.plans.modeling.families import FAMILIES, publish, save_boosted_definition, train_elastic_net
+from nightrate.plans.cleansing.recipe import cleansed_origin
+from nightrate.plans.features.modeling_rows import PRICE_FEATURES, cleansed_home, rows_stored_in
+from nightrate.plans.modeling.families import FAMILIES, publish, save_boosted_definition
 from nightrate.sources.storage import Folder, output_folder
 
 
-def _train_and_publish(name: str, data_dir: str, folder: Folder) -> DataFrame:
-    rows = stored_modeling_rows(data_dir, folder)
-    return publish(name, FAMILIES[name](train_rows(rows)), rows, folder)
+def _train_and_publish(
+    name: str, data_dir: str, folder: Folder, train: Callable[[DataFrame], PipelineModel] | None = None
+) -> DataFrame:
+    home = cleansed_home(data_dir, folder)
+    rows = rows_stored_in(home)
+    return publish(name, (train or FAMILIES[name])(train_rows(rows)), rows, folder, cleansed_origin(home))
 
 
 @job
@@ -26,12 +35,13 @@ def linear_price_model(spark: SparkSession, data_dir: str, output_dir: str | Non
 
 
 @job
-def boosted_price_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def boosted_price_model(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, boosting: Boosting = Boosting()
+) -> DataFrame:
     """Train, save and evaluate boosted trees on the log price. The untrained definition is saved too."""
     folder = output_folder(spark, output_dir)
-    rows = stored_modeling_rows(data_dir, folder)
-    model = fit_trees(save_boosted_definition(folder), train_rows(rows), "listing_id")
-    return publish("boosted", model, rows, folder)
+    train = partial(fit_trees, save_boosted_definition(folder, boosting), key="listing_id")
+    return _train_and_publish("boosted", data_dir, folder, train)
 
 
 @job
@@ -50,8 +60,7 @@ def gamma_price_model(spark: SparkSession, data_dir: str, output_dir: str | None
 def elastic_net_price_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Train, save and evaluate a sparse linear model of the log price, and report its ``unused_features``."""
     folder = output_folder(spark, output_dir)
-    rows = stored_modeling_rows(data_dir, folder)
-    model = train_elastic_net(train_rows(rows))
-    weights = named_weights(model, PRICE_FEATURES)
+    predictions = _train_and_publish("elastic_net", data_dir, folder)
+    weights = named_weights(load_model(folder, "elastic_net"), PRICE_FEATURES)
     folder.write_json("unused_features", [term for term in weights if term != "intercept" and not weights[term]])
-    return publish("elastic_net", model, rows, folder).drop("log_prediction")
+    return predictions.drop("log_prediction")

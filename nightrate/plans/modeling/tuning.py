@@ -6,16 +6,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nightrate.catalog import job
-from nightrate.listings import CATEGORY_COLUMNS
-from nightrate.ml.encoding import learn_dictionary
 from nightrate.ml.evaluation import evaluate
 from nightrate.ml.least_squares import fit_ridge
 from nightrate.ml.pipelines import save_model, score_batch
 from nightrate.ml.trees import Boosting
 from nightrate.ml.tuning import best_trial, cross_validate, search_until
-from nightrate.operators.moments import collect_group_moments, pooled
+from nightrate.operators.moments import pooled
 from nightrate.operators.splitting import holdout_rows, train_rows
-from nightrate.plans.features.modeling_rows import linear_terms, stored_modeling_rows
+from nightrate.plans.features.modeling_rows import (
+    PRICE_FEATURES,
+    linear_moments,
+    stored_modeling_rows,
+    with_category_indices,
+)
 from nightrate.plans.modeling.families import train_boosted, train_ridge
 from nightrate.sources.storage import output_folder
 from nightrate.sources.tables import local_table
@@ -37,13 +40,12 @@ def ridge_cross_validation(spark: SparkSession, data_dir: str, output_dir: str |
     """
     folder = output_folder(spark, output_dir)
     train = train_rows(stored_modeling_rows(data_dir, folder))
-    terms = linear_terms(learn_dictionary(train, CATEGORY_COLUMNS))
-    columns = {**terms, "price": F.col("price")}
-    folds = collect_group_moments(train, columns, F.col("bucket") % RIDGE_FOLDS, RIDGE_FOLDS)
+    fold_of_row = F.col("bucket") % RIDGE_FOLDS
+    folds = linear_moments(with_category_indices(train), {"price": F.col("price")}, fold_of_row, RIDGE_FOLDS)
 
     def fold_error(penalty: float, fold: int) -> float | None:
         others = pooled(folds[:fold] + folds[fold + 1 :])
-        return fit_ridge(others, list(terms), "price", penalty).rmse(folds[fold]) if others.count else None
+        return fit_ridge(others, PRICE_FEATURES.columns, "price", penalty).rmse(folds[fold]) if others.count else None
 
     errors = {penalty: [fold_error(penalty, fold) for fold in range(RIDGE_FOLDS)] for penalty in RIDGE_PENALTIES}
     known = {penalty: [error for error in errors[penalty] if error is not None] for penalty in errors}
