@@ -1,9 +1,11 @@
 """CSV exports of listings: loading, type inference, validation and cleansing.
 
-The jobs start from the table ``listing_files`` and land its uploads as files first. For exports that
-already lie in a folder, call ``load_exports`` or ``cleanse_exports``.
+The jobs start from the table ``listing_files`` and land its uploads as files first. For exports that already lie in
+a folder, call ``load_exports``, or ``load_exports_by_header`` and ``cleanse_by_header`` if their layouts differ.
 """
 
+from typing import Any
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
@@ -13,56 +15,92 @@ from nightrate.listings import LISTING_SCHEMA
 from nightrate.operators.execution import cached, cut_lineage
 from nightrate.operators.joins import join_lookup
 from nightrate.plans.cleansing.recipe import repair_types, store_cleansed_and_report
-from nightrate.sources.csv_files import apply_schema, infer_schema, infer_types, read_csv, read_records, spans_lines
+from nightrate.sources.csv_files import (
+    apply_schema,
+    infer_schema,
+    infer_types,
+    read_by_header,
+    read_headers,
+    read_records,
+)
 from nightrate.sources.storage import Folder, output_folder
 from nightrate.sources.tables import read_table
-from nightrate.sources.uploads import land_uploads, upload_id
+from nightrate.sources.uploads import land_uploads, read_landed
 
 _FIELDS = LISTING_SCHEMA.names
+# Older exports have a number in place of the bathroom text.
+_KNOWN_NAMES = [*_FIELDS, "bathrooms"]
 
 
 def land_exports(data_dir: str, folder: Folder) -> str:
-    """Land the new uploads of ``listing_files`` in the folder's ``exports``, and return that path."""
-    return land_uploads(read_table(folder.spark, data_dir, "listing_files"), folder.child("exports"))
+    """Land the new uploads of ``listing_files`` in the folder's ``exports``, and return the path of the files."""
+    return land_uploads(read_table(folder.spark, data_dir, "listing_files"), _FIELDS, folder.child("exports"))
+
+
+def load_landed(spark: SparkSession, exports_dir: str, stream: DataStreamReader | None = None) -> DataFrame:
+    """``file_id`` and the raw listing columns of every landed record, in one batch or through a ``stream`` reader."""
+    return apply_schema(read_landed(spark, exports_dir, _FIELDS, stream), LISTING_SCHEMA).select("file_id", *_FIELDS)
 
 
 def load_exports(spark: SparkSession, exports_dir: str, stream: DataStreamReader | None = None) -> DataFrame:
-    """``file_id`` and the raw listing columns of every record, in one batch or through a ``stream`` reader."""
+    """Like ``load_landed`` for files that others delivered, which are read by position and have no ``file_id``."""
     records = apply_schema(read_records(spark, exports_dir, _FIELDS, stream), LISTING_SCHEMA)
-    return records.select(upload_id(F.col("file_path")).alias("file_id"), *_FIELDS)
+    return records.select(F.lit(None).cast("bigint").alias("file_id"), *_FIELDS)
+
+
+def load_exports_by_header(spark: SparkSession, exports_dir: str, headers: DataFrame | None = None) -> DataFrame:
+    """The raw listing columns, and the ``bathrooms`` of older exports, by the exact names in each file's header."""
+    headers = read_headers(spark, exports_dir) if headers is None else headers
+    return apply_schema(read_by_header(exports_dir, headers, _KNOWN_NAMES), LISTING_SCHEMA)
+
+
+def cleanse_exports(raw: DataFrame, folder: Folder, source: Any = "exports") -> DataFrame:
+    """Cleanse loaded exports into ``folder`` and return the stored table. The files are parsed once."""
+    with cached(repair_types(raw)) as typed:
+        return store_cleansed_and_report(typed, folder, source)
+
+
+def cleanse_by_header(exports_dir: str, folder: Folder) -> DataFrame:
+    """Cleanse exports whose layouts differ into ``folder``, and return the stored table.
+
+    The table ``export_layouts`` reports each ``header``, its number of ``files`` and its ``absent`` and ``unknown``
+    names.
+    """
+    headers = read_headers(folder.spark, exports_dir)
+    absent, unknown = F.array_except(F.lit(_FIELDS), "header"), F.array_except("header", F.lit(_KNOWN_NAMES))
+    layouts = headers.groupBy("header").agg(F.count("*").alias("files"))
+    folder.write_table("export_layouts", layouts.withColumns({"absent": absent, "unknown": unknown}))
+    return cleanse_exports(load_exports_by_header(folder.spark, exports_dir, headers), folder)
 
 
-def cleanse_exports(exports_dir: str, folder: Folder) -> DataFrame:
-    """Cleanse a folder of exports into ``folder`` and return the stored table. The files are parsed once."""
-    with cached(repair_types(load_exports(folder.spark, exports_dir))) as typed:
-        return store_cleansed_and_report(typed, folder)
+def _landed_records(data_dir: str, folder: Folder) -> DataFrame:
+    return read_landed(folder.spark, land_exports(data_dir, folder), _FIELDS)
 
 
 @job
 def load_listing_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load all uploaded exports into one raw table. A bad field or record never stops the load."""
-    return load_exports(spark, land_exports(data_dir, output_folder(spark, output_dir)))
+    return load_landed(spark, land_exports(data_dir, output_folder(spark, output_dir)))
 
 
 @job
 def load_listing_csv_inferred(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load all uploaded exports with the types that their whole records suggest, for a first look at new data."""
-    exports_dir = land_exports(data_dir, output_folder(spark, output_dir))
-    return read_csv(spark, exports_dir, infer_schema(spark, exports_dir, _FIELDS))
+    records = _landed_records(data_dir, output_folder(spark, output_dir))
+    return apply_schema(records, infer_schema(records, _FIELDS)).select(*_FIELDS)
 
 
 @job
 def csv_to_cleansed_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Turn the uploaded exports into the table ``cleansed``, and return it as stored."""
     folder = output_folder(spark, output_dir)
-    return cleanse_exports(land_exports(data_dir, folder), folder)
+    return cleanse_exports(load_landed(spark, land_exports(data_dir, folder)), folder)
 
 
 @job
 def infer_csv_schema(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Infer each column's type from all records and from whole ones only, to show what torn records spoil."""
-    exports_dir = land_exports(data_dir, output_folder(spark, output_dir))
-    return infer_types(read_records(spark, exports_dir, _FIELDS), _FIELDS)
+    return infer_types(_landed_records(data_dir, output_folder(spark, output_dir)), _FIELDS)
 
 
 @job
@@ -72,9 +110,8 @@ def csv_file_audit(spark: SparkSession, data_dir: str, output_dir: str | None =
     Records with too few or too many fields are set aside, with their whole text, in ``misfit_records``.
     """
     folder = output_folder(spark, output_dir)
-    records = read_records(spark, land_exports(data_dir, folder), _FIELDS)
-    file_id, multiline = upload_id(F.col("file_path")).alias("file_id"), spans_lines(_FIELDS).alias("multiline")
-    shapes = cut_lineage(records.select(file_id, "field_count", "misfit_text", multiline))
+    multiline = F.coalesce("misfit_text", F.concat_ws(",", *_FIELDS)).contains("\n").alias("multiline")
+    shapes = cut_lineage(_landed_records(data_dir, folder).select("file_id", "field_count", "misfit_text", multiline))
     folder.write_table("misfit_records", shapes.where("misfit_text IS NOT NULL").drop("multiline"))
 
     counts = {

@@ -1,6 +1,7 @@
 """The whole study in one run: CSV exports in; a cleansed table, two models and their errors out."""
 
 import logging
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,12 +9,12 @@ from pyspark.sql import functions as F
 
 from nightrate.catalog import job
 from nightrate.ml.evaluation import evaluate
-from nightrate.ml.trees import fit_trees
+from nightrate.ml.trees import Boosting, fit_trees
 from nightrate.operators.execution import map_concurrently
 from nightrate.operators.splitting import train_rows
-from nightrate.plans.cleansing.recipe import CLEANSED_TABLE, CLEANSING_REPORT
+from nightrate.plans.cleansing.recipe import CLEANSED_TABLE, CLEANSING_REPORT, cleansed_origin
 from nightrate.plans.features.modeling_rows import split_for_modeling
-from nightrate.plans.ingest.exports import cleanse_exports, land_exports
+from nightrate.plans.ingest.exports import cleanse_exports, land_exports, load_exports, load_landed
 from nightrate.plans.modeling.families import publish, save_boosted_definition, train_linear
 from nightrate.sources.csv_files import list_files
 from nightrate.sources.storage import Folder, output_folder
@@ -21,27 +22,32 @@ from nightrate.sources.tables import local_table
 
 log = logging.getLogger(__name__)
 
-_CLEANSED_FROM = "cleansed_from"
+Loader = Callable[[SparkSession, str], DataFrame]
+
 _SUMMARY_SCHEMA = (
     "records_read bigint, cleansed_rows bigint, train_rows bigint, scored_rows bigint, linear_rmse double, "
     "linear_r2 double, boosted_rmse double, boosted_r2 double, boosted_log_rmse double"
 )
 
 
-def run_price_study(spark: SparkSession, exports_dir: str, output_dir: str) -> DataFrame:
+def run_price_study(
+    spark: SparkSession, exports_dir: str, output_dir: str, load: Loader = load_exports, boosting: Boosting = Boosting()
+) -> DataFrame:
     """Cleanse a folder of exports, train and save the linear and the boosted model, and sum up in one row.
 
-    Every output is read back before it is used. Run again after a stop, the study goes on from the stored
-    cleansed table, unless the exports have changed since.
+    The columns are taken by position, or by name if ``load`` is ``load_exports_by_header``. Every output is read back
+    before it is used. Run again after a stop, the study goes on from the stored cleansed table, unless the exports have
+    changed since.
     """
     folder = output_folder(spark, output_dir)
-    rows = split_for_modeling(_cleansed_table(exports_dir, folder))
-    train = train_rows(rows)
+    rows = split_for_modeling(_cleansed_table(exports_dir, load, folder))
+    train, origin = train_rows(rows), cleansed_origin(folder)
 
     # Exports may repeat one listing any number of times, so its id is no key to spread the rows by.
-    trainers = {"linear": train_linear, "boosted": partial(fit_trees, save_boosted_definition(folder), key=None)}
+    train_boosted = partial(fit_trees, save_boosted_definition(folder, boosting), key=None)
+    trainers = {"linear": train_linear, "boosted": train_boosted}
     _, boosted_predictions = map_concurrently(
-        spark, lambda name: publish(name, trainers[name](train), rows, folder), trainers
+        spark, lambda name: publish(name, trainers[name](train), rows, folder, origin), trainers
     )
 
     rows_left = folder.read_json(CLEANSING_REPORT)["rows_left"]
@@ -62,24 +68,20 @@ def run_price_study(spark: SparkSession, exports_dir: str, output_dir: str) -> D
     return local_table(spark, [list(summary.values())], _SUMMARY_SCHEMA)
 
 
-def _cleansed_table(exports_dir: str, folder: Folder) -> DataFrame:
-    """The stored table if it was finished from exactly these files, and else a new one."""
+def _cleansed_table(exports_dir: str, load: Loader, folder: Folder) -> DataFrame:
+    """The stored table if it was finished from exactly these files, read in the same way, and else a new one."""
     files = list_files(folder.spark, exports_dir)
     digest = F.bit_xor(F.xxhash64(*files.columns))
     exports = files.agg(F.count("*").alias("files"), digest.alias("digest")).first().asDict()
-    finished = CLEANSED_TABLE in folder.finished() and folder.exists(f"{_CLEANSED_FROM}.json")
-    if finished and folder.read_json(_CLEANSED_FROM) == exports:
+    source = {**exports, "read_by": load.__name__}
+    if CLEANSED_TABLE in folder.finished() and cleansed_origin(folder).get("source") == source:
         log.info("Going on from the stored cleansed table")
         return folder.read_table(CLEANSED_TABLE)
-
-    folder.write_json(_CLEANSED_FROM, None)
-    cleansed = cleanse_exports(exports_dir, folder)
-    folder.write_json(_CLEANSED_FROM, exports)
-    return cleansed
+    return cleanse_exports(load(folder.spark, exports_dir), folder, source)
 
 
 @job
 def price_study_end_to_end(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Go from the uploaded exports to a cleansed table, two saved price models and their hold-out errors."""
     folder = output_folder(spark, output_dir)
-    return run_price_study(spark, land_exports(data_dir, folder), folder.path)
+    return run_price_study(spark, land_exports(data_dir, folder), folder.path, load_landed)

@@ -4,9 +4,11 @@ Spark's reader splits the records, and every field is first kept as text. Types
 by the strict readers, so a bad field becomes null and never costs the rest of its record.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from contextlib import AbstractContextManager
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
@@ -21,14 +23,16 @@ from pyspark.sql.types import (
 )
 
 from nightrate.functions.conditions import holds
+from nightrate.functions.csv_text import split_fields
 from nightrate.functions.parsing import parse_as
+from nightrate.operators.execution import cut_lineage
+from nightrate.operators.joins import join_lookup
 from nightrate.session import default_setting
 from nightrate.sources.tables import local_table
 
 # Left to detect the line end, Spark would misread files that mix LF and CRLF and would rewrite
 # line breaks inside quotes. So LF ends a record, and the CR before it is removed afterwards.
-_DIALECT = {"header": True, "multiLine": True, "escape": '"', "lineSep": "\n", "encoding": "UTF-8"}
-_MOST_FIELDS = 100_000
+DIALECT = {"header": True, "multiLine": True, "escape": '"', "lineSep": "\n", "encoding": "UTF-8"}
 _QUOTED_FIELD = r'(?<![^,])"(?:[^"]++|"")*+"'
 
 # The types that inference tries, narrowest first. Each numeric type contains those before it.
@@ -47,24 +51,36 @@ def batched_listing(spark: SparkSession) -> AbstractContextManager[None]:
     return default_setting(spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", tasks)
 
 
+def write_csv(df: DataFrame, path: str, records_per_file: int) -> None:
+    """Write a new folder of files in this dialect. All text is kept exactly, but null and empty read back alike."""
+    exact = {"quoteAll": True, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+    df.write.options(**DIALECT, **exact, maxRecordsPerFile=records_per_file).csv(path)
+
+
 def read_records(
-    spark: SparkSession, path: str, names: Sequence[str], stream: DataStreamReader | None = None
+    spark: SparkSession,
+    path: str,
+    names: Sequence[str],
+    stream: DataStreamReader | None = None,
+    max_fields: int = 2**20,
 ) -> DataFrame:
     """Every record under ``path`` as text fields by position, in one batch or through a ``stream`` reader.
 
-    Empty and absent fields are null, and surplus fields are dropped. Three columns describe the record:
-    ``file_path``, ``field_count``, and ``misfit_text``, its whole text if it has too few or too many fields.
+    Empty and absent fields are null, and surplus fields are dropped. The record's ``file_path`` and ``field_count``
+    follow. Spark's reader sets room aside for ``max_fields`` fields and stops at a record with more. Landed uploads
+    have no such limit.
     """
-    schema = StructType([StructField(name, StringType()) for name in [*names, "misfit_text"]])
-    reader = (stream or spark.read).schema(schema).options(**_DIALECT, columnNameOfCorruptRecord="misfit_text")
+    # Spark gives the raw text only of a record that misfits the schema, so the schema has one field too many.
+    schema = StructType([StructField(name, StringType()) for name in [*names, "_surplus", "_raw"]])
+    reader = (stream or spark.read).schema(schema).options(**DIALECT, columnNameOfCorruptRecord="_raw")
     with batched_listing(spark):
-        parsed = reader.csv(path, maxColumns=_MOST_FIELDS, recursiveFileLookup=True)
+        parsed = reader.csv(path, maxColumns=max_fields, recursiveFileLookup=True)
 
-    misfit = F.col("misfit_text")
-    separators = F.regexp_count(F.regexp_replace(misfit, _QUOTED_FIELD, ""), F.lit(","))
-    field_count = F.coalesce(separators + 1, F.lit(len(names)))
+    raw = F.col("_raw")
+    separators = F.regexp_count(F.regexp_replace(raw, _QUOTED_FIELD, ""), F.lit(","))
+    field_count = F.coalesce(separators, F.lit(len(names))) + 1
     # The field that a carriage return at the end of the line falls into, unless that field was quoted.
-    bare_end = F.when(~holds(misfit.endswith('\r"')), field_count)
+    bare_end = F.when(~holds(raw.endswith('\r"')), field_count)
     is_blank_line = holds((parsed[names[0]] == "\r") & (bare_end == 1))
     records = parsed.where(~is_blank_line).withColumns(
         {"file_path": F.col("_metadata.file_path"), "field_count": field_count, "_bare_end": bare_end}
@@ -74,11 +90,38 @@ def read_records(
         name: F.when(F.col("_bare_end") == position, _without_cr(records[name])).otherwise(records[name])
         for position, name in enumerate(names, start=1)
     }
-    return records.withColumns(fields).drop("_bare_end")
+    return records.withColumns(fields).drop("_bare_end", "_surplus", "_raw")
 
 
 def _without_cr(field: Column) -> Column:
-    return F.when(field != "\r", F.rtrim(field, F.lit("\r")))
+    return F.when(field != "\r", F.regexp_replace(field, r"\r\z", ""))
+
+
+def read_headers(spark: SparkSession, path: str) -> DataFrame:
+    """The ``file_path`` and the ``header`` names of every file under ``path`` that has a line."""
+
+    def first_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        previous = pa.array([""])
+        for batch in filter(len, batches):
+            paths = batch["file_path"]
+            yield batch.filter(pc.not_equal(paths, pa.concat_arrays([previous.cast(paths.type), paths[:-1]])))
+            previous = paths[-1:]
+
+    with batched_listing(spark):
+        first_blocks = spark.read.text(path, recursiveFileLookup=True).where("_metadata.file_block_start = 0")
+    lines = first_blocks.select("_metadata.file_path", "value").where("value != ''")
+    header = split_fields(F.col("value")).alias("header")
+    return cut_lineage(lines.mapInArrow(first_lines, lines.schema).select("file_path", header))
+
+
+def read_by_header(path: str, headers: DataFrame, names: Sequence[str]) -> DataFrame:
+    """The named text fields of every record, wherever its own file's header has them, and else null."""
+    width = headers.agg(F.max(F.size("header"))).first()[0] or 1
+    positional = [f"field_{at}" for at in range(width)]
+    places = F.array([F.array_position("header", name).cast("int") - 1 for name in names]).alias("places")
+    records = read_records(headers.sparkSession, path, positional).select("file_path", F.array(positional).alias("all"))
+    placed = join_lookup(records, headers.select("file_path", places), ["file_path"])
+    return placed.select([F.get("all", F.col("places")[at]).alias(name) for at, name in enumerate(names)])
 
 
 def apply_schema(records: DataFrame, schema: StructType) -> DataFrame:
@@ -86,11 +129,6 @@ def apply_schema(records: DataFrame, schema: StructType) -> DataFrame:
     return records.withColumns({f.name: parse_as(F.col(f.name), f.dataType) for f in schema})
 
 
-def spans_lines(names: Sequence[str]) -> Column:
-    """Whether a record from ``read_records`` has a line feed inside a field, surplus fields included."""
-    return F.coalesce("misfit_text", F.concat_ws(",", *names)).contains("\n")
-
-
 def infer_types(records: DataFrame, names: Sequence[str]) -> DataFrame:
     """Per column, the narrowest type that fits all its fields, and the same over whole records only."""
     type_names = list(INFERRED_TYPES)
@@ -121,17 +159,17 @@ def infer_types(records: DataFrame, names: Sequence[str]) -> DataFrame:
     )
 
 
-def infer_schema(spark: SparkSession, path: str, names: Sequence[str] | None = None) -> StructType:
-    """The types that fit all whole records under ``path``, for the given names or else those in the header."""
-    names = names or header_names(spark, path)
-    types = sorted(infer_types(read_records(spark, path, names), names).collect())
+def infer_schema(records: DataFrame, names: Sequence[str]) -> StructType:
+    """The types that fit the named fields of all whole records."""
+    types = sorted(infer_types(records, names).collect())
     return StructType([StructField(row.column_name, INFERRED_TYPES[row.whole_record_type]) for row in types])
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
     """A typed table from CSV files. Leaving the schema to be inferred costs one more scan."""
-    schema = schema or infer_schema(spark, path)
-    return apply_schema(read_records(spark, path, schema.names), schema).select(*schema.names)
+    names = schema.names if schema else header_names(spark, path)
+    records = read_records(spark, path, names)
+    return apply_schema(records, schema or infer_schema(records, names)).select(*names)
 
 
 def header_names(spark: SparkSession, path: str) -> list[str]:

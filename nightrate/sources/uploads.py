@@ -1,56 +1,68 @@
-"""The landing folder, where uploads kept as table rows become CSV files for the readers."""
+"""The landing folder, where uploads kept as table rows become a few large, well-formed CSV files.
+
+Each landed record names its upload and has exactly the expected fields, so neither broken quoting nor a flood of
+fields can reach another upload's records. The number of files follows the bytes, not the number of uploads.
+"""
 
 import uuid
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
+from nightrate.functions.csv_text import split_fields, split_records
 from nightrate.operators.execution import spread
-from nightrate.sources.csv_files import list_files
+from nightrate.sources.csv_files import DIALECT, write_csv
 from nightrate.sources.storage import Folder
 
-# Spark reads a multi-line CSV file in one task. An upload above this size is therefore landed in parts.
-LARGE_UPLOAD_BYTES = 8 * 2**20
-RECORDS_PER_PART = 10_000
+# Spark reads a multi-line CSV file in one task, so no landed file holds more records than this.
+RECORDS_PER_FILE = 100_000
+
+_ABOUT_RECORD = "file_id bigint, record_no int, field_count int, misfit_text string"
 
-# A landed file lies in a folder named ``upload=<file_id>_<part>``.
-_LANDED_PATH = r"/upload=((-?[0-9]+)_[0-9]+)/[^/]*\z"
-_FIELD = r'(?:"(?:[^"]++|"")*+"?+)?+[^,\n]*+'
-_RECORD = rf"(?!\z){_FIELD}(?:,{_FIELD})*+(?:\n|\z)"
 
+def land_uploads(uploads: DataFrame, names: Sequence[str], landing: Folder) -> str:
+    """Write the records of each upload's ``csv_text`` under ``landing``, unless they are there. Returns their path.
+
+    Each call adds a delivery of files and then a receipt that lists its uploads. The records of a delivery without a
+    receipt are not landed again, so a call that was stopped halfway loses nothing and repeats nothing.
+    """
+    spark, files, receipts = landing.spark, landing.child("files").create(), landing.child("receipts")
+    received, pending = receipts.finished(), spread(uploads.select("file_id", "csv_text"), "file_id")
+    if received:
+        pending = pending.join(spark.read.parquet(*map(receipts.path_of, received)), "file_id", "left_anti")
 
-def upload_id(file_path: Column) -> Column:
-    """The ``file_id`` of the upload that a landed file came from. Null for a file put there otherwise."""
-    return F.regexp_extract(file_path, _LANDED_PATH, 2).try_cast("bigint")
+    records = _records_of(pending, names)
+    if stopped := sorted(set(files.names()) - set(received)):
+        landed = read_landed(spark, list(map(files.path_of, stopped)), names)
+        records = records.join(landed, ["file_id", "record_no"], "left_anti")
 
+    delivery = f"delivery-{uuid.uuid4().hex}"
+    write_csv(records, files.path_of(delivery), RECORDS_PER_FILE)
+    pending.select("file_id").write.parquet(receipts.path_of(delivery))
+    return files.path
 
-def land_uploads(uploads: DataFrame, landing: Folder) -> str:
-    """Write each upload's ``csv_text`` under ``landing``, unless it is there already. Returns the path.
 
-    The executors write the files. Each call commits a subfolder of its own and adds only the parts that
-    are missing, so a call that was stopped halfway loses nothing and repeats nothing.
+def read_landed(
+    spark: SparkSession, path: str | list[str], names: Sequence[str], stream: DataStreamReader | None = None
+) -> DataFrame:
+    """The landed records as text fields, in one batch or through a ``stream`` reader. Empty and absent fields are null.
+
+    Before them come the ``file_id``, the ``record_no`` within that upload, the ``field_count`` that the record had, and
+    ``misfit_text``, its whole text if those fields were too few or too many.
     """
-    # The reader takes the first line for the header, even if it holds nothing but a carriage return.
-    from_header = F.ltrim("csv_text", F.lit("\r\n")).alias("csv_text")
-    is_large = F.octet_length("csv_text") > LARGE_UPLOAD_BYTES
-    whole = spread(uploads.where(~is_large), "file_id").select("file_id", F.lit(0).alias("part"), from_header)
-    parts = whole.union(_in_parts(uploads.where(is_large).select("file_id", from_header)))
-
-    files = parts.select(F.concat_ws("_", "file_id", "part").alias("upload"), "csv_text")
-    if landing.exists():
-        landed = list_files(landing.spark, landing.path).select(F.regexp_extract("file_path", _LANDED_PATH, 1))
-        files = files.join(landed.toDF("upload"), "upload", "left_anti")
-    files.write.partitionBy("upload").text(landing.path_of(f"delivery-{uuid.uuid4().hex}"))
-    return landing.path
-
-
-def _in_parts(uploads: DataFrame) -> DataFrame:
-    """The uploads cut between records into parts that each start with the header, spread over the cluster."""
-    runs = F.regexp_extract_all("csv_text", F.lit(f"(?:{_RECORD}){{1,{RECORDS_PER_PART}}}+"), 0)
-    header = F.when(F.col("part") > 0, F.col("header")).otherwise("")
-    return (
-        uploads.withColumn("header", F.regexp_extract("csv_text", _RECORD, 0))
-        .select("file_id", "header", F.posexplode(runs).alias("part", "run"))
-        .repartition("file_id", "part")
-        .select("file_id", "part", F.concat(header, "run").alias("csv_text"))
+    schema = ", ".join([_ABOUT_RECORD, *[f"`{name}` string" for name in names]])
+    return (stream or spark.read).schema(schema).options(**DIALECT).csv(path, recursiveFileLookup=True)
+
+
+def _records_of(uploads: DataFrame, names: Sequence[str]) -> DataFrame:
+    records = uploads.select("file_id", F.posexplode(split_records(F.col("csv_text"))).alias("record_no", "record"))
+    split = records.where("record_no > 0").withColumn("fields", split_fields(F.col("record")))
+    return split.selectExpr(
+        "file_id",
+        "record_no",
+        "size(fields) AS field_count",
+        f"if(size(fields) = {len(names)}, NULL, record) AS misfit_text",
+        *[f"get(fields, {at}) AS `{name}`" for at, name in enumerate(names)],
     )

@@ -1,5 +1,7 @@
 """Taking in CSV exports as they arrive."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,7 +9,7 @@ from nightrate.catalog import job
 from nightrate.listings import LISTING_SCHEMA, TYPED_COLUMNS
 from nightrate.operators.execution import cached
 from nightrate.plans.cleansing.recipe import rejection_reason, repair_types
-from nightrate.plans.ingest.exports import land_exports, load_exports
+from nightrate.plans.ingest.exports import land_exports, load_exports, load_landed
 from nightrate.sources.csv_files import batched_listing
 from nightrate.sources.storage import Folder, output_folder
 from nightrate.streaming.runner import file_stream, run_stream
@@ -15,7 +17,9 @@ from nightrate.streaming.runner import file_stream, run_stream
 _ACCEPTED_COLUMNS = ("file_id", "listing_id", *TYPED_COLUMNS)
 
 
-def ingest_exports(exports_dir: str, folder: Folder, every: str | None = None) -> DataFrame:
+def ingest_exports(
+    exports_dir: str, folder: Folder, every: str | None = None, load: Callable[..., DataFrame] = load_exports
+) -> DataFrame:
     """Append the valid records of new files to ``accepted_records``, and return that table.
 
     The others go to ``quarantined_records`` with a reason and their raw values. A micro-batch is parsed
@@ -23,7 +27,7 @@ def ingest_exports(exports_dir: str, folder: Folder, every: str | None = None) -
     """
     spark = folder.spark
     accepted, quarantined = folder.child("accepted_records").create(), folder.child("quarantined_records")
-    raw = load_exports(spark, exports_dir, file_stream(spark)).withColumn("raw", F.struct(*LISTING_SCHEMA.names))
+    raw = load(spark, exports_dir, file_stream(spark)).withColumn("raw", F.struct(*LISTING_SCHEMA.names))
     rejected = F.col("reason").isNotNull()
     judged = (
         repair_types(raw, keep=["file_id", "raw"])
@@ -52,4 +56,4 @@ def stream_csv_ingest(spark: SparkSession, data_dir: str, output_dir: str | None
     To keep watching a folder that others deliver files to, call ``ingest_exports`` with an interval.
     """
     folder = output_folder(spark, output_dir)
-    return ingest_exports(land_exports(data_dir, folder), folder)
+    return ingest_exports(land_exports(data_dir, folder), folder, load=load_landed)

@@ -148,7 +148,7 @@ def test_every_upload_is_accepted_or_quarantined_once(spark, awkward_dir, tmp_pa
 
 
 def test_the_study_cleanses_again_only_when_the_exports_change(spark, tmp_path, monkeypatch):
-    def stop(folder):
+    def stop(folder, boosting):
         raise Stop
 
     def cleansed_files() -> set[str]:

@@ -1,6 +1,7 @@
 """CSV reading, landing, Parquet round trips and upserts. The broken CSV text is made up for the tests."""
 
 import random
+import shutil
 from datetime import datetime
 from types import SimpleNamespace
 
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from nightrate.sources import uploads, upsert_table
-from nightrate.sources.csv_files import list_files, read_csv, read_records
+from nightrate.sources.csv_files import list_files, read_by_header, read_csv, read_headers, read_records
 from nightrate.sources.storage import Folder, output_folder, shared_root
 from nightrate.sources.tables import local_table, write_table
 from nightrate.sources.upsert_table import UpsertTable
@@ -22,11 +23,11 @@ UPLOADS = "file_id bigint, csv_text string"
 def random_csv(records: int, seed: int) -> tuple[str, list[tuple]]:
     """CSV text with mixed line ends, blank lines and misfit records, and the rows it should give."""
     draw = random.Random(seed)
-    pieces = [",", '"', "\n", "\r\n", "\\", " ", "#", "é", "😊", "word", "long " * 20]
+    pieces = [",", '"', "\n", "\r\n", "\r", "\\", " ", "#", "é", "😊", "word", "long " * 20]
     text, rows = ["a,b,c\r\n"], []
     for _ in range(records):
         fields = ["".join(draw.choices(pieces, k=draw.randint(0, 4))) for _ in range(draw.choice([1, 2, 3, 3, 4, 5]))]
-        quoted = [any(mark in field for mark in ',"\n') or fields == [""] or draw.random() < 0.2 for field in fields]
+        quoted = [any(mark in field for mark in ',"\n\r') or fields == [""] or draw.random() < 0.2 for field in fields]
         written = ['"' + field.replace('"', '""') + '"' if quote else field for field, quote in zip(fields, quoted)]
         text.append(",".join(written) + draw.choice(["\n", "\r\n", "\n\n", "\r\n\r\n"]))
         rows.append((*[field or None for field in [*fields, "", ""][:3]], len(fields)))
@@ -53,8 +54,8 @@ def test_broken_quoting_stays_within_its_file(spark, tmp_path):
 
 
 def test_a_record_of_very_many_fields_does_not_stop_the_load(spark, tmp_path):
-    (tmp_path / "wide.csv").write_text("a,b,c\n" + "x," * 50_000 + "\n7,8,9\n")
-    assert [row.field_count for row in read_records(spark, str(tmp_path), NAMES).collect()] == [50_001, 3]
+    (tmp_path / "wide.csv").write_text("a,b,c\n" + "x," * 200_000 + "\n7,8,9\n")
+    assert [row.field_count for row in read_records(spark, str(tmp_path), NAMES).collect()] == [200_001, 3]
 
 
 def test_types_are_inferred_from_whole_records(spark, tmp_path):
@@ -68,24 +69,43 @@ def test_types_are_inferred_from_whole_records(spark, tmp_path):
     assert_same_rows(table, [first, (2, 5, 4.5, None, "t"), (None,) * 5])
 
 
+def landed(spark, folder, texts: dict[int, str]):
+    path = uploads.land_uploads(local_table(spark, texts.items(), UPLOADS), NAMES, Folder(spark, str(folder)))
+    return uploads.read_landed(spark, path, NAMES).select("file_id", *NAMES, "field_count")
+
+
 def test_a_large_upload_is_landed_in_parts_and_completed_after_a_stop(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(uploads, "LARGE_UPLOAD_BYTES", 1_000)
-    monkeypatch.setattr(uploads, "RECORDS_PER_PART", 100)
-    text, rows = random_csv(1_000, seed=2)
-    table, landing = local_table(spark, [(5, text)], UPLOADS), Folder(spark, str(tmp_path))
-    assert list_files(spark, uploads.land_uploads(table, landing)).count() >= 10
+    monkeypatch.setattr(uploads, "RECORDS_PER_FILE", 1_000)
+    text, rows = random_csv(10_000, seed=2)
+    landed(spark, tmp_path, {5: text})
+    assert list_files(spark, str(tmp_path / "files")).count() >= 10
 
-    next(tmp_path.glob("*/upload=5_3/*.txt")).unlink()
-    path = uploads.land_uploads(table, landing)
-    records = read_records(spark, path, NAMES).select(uploads.upload_id(F.col("file_path")), *NAMES, "field_count")
-    assert_same_rows(records, [(5, *row) for row in rows])
+    next(tmp_path.glob("files/*/*c003.csv")).unlink()
+    next(tmp_path.glob("receipts/*/_SUCCESS")).unlink()
+    assert_same_rows(landed(spark, tmp_path, {5: text}), [(5, *row) for row in rows])
 
 
 def test_an_upload_is_landed_once(spark, tmp_path):
-    landing = Folder(spark, str(tmp_path / "landing"))
     for known in (1, 2, 2):
-        uploads.land_uploads(local_table(spark, [(n, f"a,b,c\n{n},x,y") for n in range(known)], UPLOADS), landing)
-    assert sorted(row.a for row in read_records(spark, landing.path, NAMES).collect()) == ["0", "1"]
+        records = landed(spark, tmp_path, {n: f"a,b,c\n{n},x,y" for n in range(known)})
+    assert sorted(row.a for row in records.collect()) == ["0", "1"]
+
+
+def test_many_uploads_land_in_few_files_and_no_record_harms_another_upload(spark, tmp_path):
+    texts = {n: f'a,b,c\r\n{n},x,"y\r"\r\n' for n in range(20_000)}
+    odd = {-1: "a,b,c\n" + "x," * 2_000_000 + "\n7,8,9", -2: 'a,b,c\n1,"x"y"z,3\n1,"never closed,3\n4,5,6\n', -3: ""}
+    records = landed(spark, tmp_path, texts | odd).where("file_id != -2")
+    expected = [(-1, "x", "x", "x", 2_000_001), (-1, "7", "8", "9", 3), *[(n, str(n), "x", "y\r", 3) for n in texts]]
+    assert_same_rows(records, expected)
+    assert len(list(tmp_path.glob("files/*/*.csv"))) <= spark.sparkContext.defaultParallelism
+
+
+def test_fields_are_chosen_by_each_files_own_header(spark, tmp_path):
+    (tmp_path / "reversed one.csv").write_bytes(b'\xef\xbb\xbfc,"b",a\r\n3,"2\r\n",1\r\n')
+    (tmp_path / "wider.csv").write_text('\n"x,y",A,c,a\nno,no,6,4\ntorn\n')
+    (tmp_path / "empty.csv").write_text("")
+    records = read_by_header(str(tmp_path), read_headers(spark, str(tmp_path)), NAMES)
+    assert_same_rows(records, [("1", "2\r\n", "3"), ("4", None, "6"), (None, None, None)])
 
 
 def test_a_second_write_replaces_the_first(spark, tmp_path):
@@ -115,10 +135,37 @@ def test_upserts_replace_rows_across_compactions(spark, keyed, monkeypatch):
     assert keyed.read().collect() == []
     for version, ids in enumerate([(1, 2, 3), (2,), (), (2, 4), (1,)]):
         keyed.upsert(local_table(spark, [(key, version) for key in ids], keyed.schema), f"step-{version}")
-    assert "snapshot" in keyed.applied()
+    assert keyed.applied() == [f"step-{version}" for version in range(5)] and keyed.superseded()
     assert_same_rows(keyed.read(), [(1, 4), (2, 3), (3, 0), (4, 3)])
 
 
+def test_a_long_run_of_upserts_leaves_few_folders_and_goes_on_after_a_cleanup(spark, keyed, tmp_path, monkeypatch):
+    monkeypatch.setattr(upsert_table, "MAX_CHANGE_SETS", 10)
+    for version in range(100):
+        keyed.upsert(local_table(spark, [(version % 3, version)], keyed.schema), f"step-{version}")
+    assert len(list(tmp_path.iterdir())) <= 22
+
+    restarted = UpsertTable(keyed.folder, keyed.key, keyed.schema)
+    inherited = set(keyed.folder.finished())
+    restarted.compact()
+    assert inherited < set(keyed.folder.finished())
+    for name in restarted.superseded():
+        shutil.rmtree(tmp_path / name)
+    restarted.upsert(local_table(spark, [(0, -1)], keyed.schema), "after")
+    assert_same_rows(restarted.read(), [(0, -1), (1, 97), (2, 98)])
+    assert len(restarted.applied()) == 101
+
+
+def test_a_small_batch_reads_and_rewrites_only_its_partitions(spark, keyed, tmp_path):
+    keyed.upsert(local_table(spark, [(key, 0) for key in range(500)], keyed.schema), "base")
+    batch = local_table(spark, [(7, 1)], keyed.schema)
+    assert len(keyed.read().inputFiles()) == 8 and len(keyed.read_keys_of(batch).inputFiles()) == 1
+    keyed.upsert(batch, "one")
+    keyed.compact()
+    assert len(list(tmp_path.glob("00000002-snapshot/rows/partition=*"))) == 1
+    assert_same_rows(keyed.read(), [(key, int(key == 7)) for key in range(500)])
+
+
 def test_an_unfinished_upsert_is_invisible(spark, keyed, tmp_path):
     keyed.upsert(local_table(spark, [(1, 0)], keyed.schema), "base")
     keyed.upsert(local_table(spark, [(1, 1)], keyed.schema), "stopped")
