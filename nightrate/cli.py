@@ -1,17 +1,23 @@
-"""The command line: list the jobs, run one by name, or run the whole study on a folder of exports."""
+"""The command line: list the jobs, run one by name, train from a cleansed table, or run the whole study."""
 
 import argparse
 import inspect
 import logging
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
 from nightrate.catalog import all_jobs
+from nightrate.ml.trees import Boosting
+from nightrate.plans.ingest.exports import load_exports, load_exports_by_header
+from nightrate.plans.modeling.stored_table import train_price_models
 from nightrate.plans.modeling.study import run_price_study
 from nightrate.session import build_session
 from nightrate.sources.storage import output_folder
 
+_BOOSTING_OPTIONS = {"rounds": int, "learning_rate": float, "max_depth": int}
+
 
 def main(argv: Sequence[str] | None = None) -> None:
     arguments = _parser().parse_args(argv)
@@ -24,20 +30,31 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("nightrate").setLevel(logging.INFO)
     spark = build_session(arguments.master)
     if arguments.command == "study":
-        result = run_price_study(spark, arguments.exports, arguments.output)
+        load = load_exports_by_header if arguments.by_header else load_exports
+        result = run_price_study(spark, arguments.exports, arguments.output, load, _boosting(arguments))
+    elif arguments.command == "train":
+        result = train_price_models(spark, arguments.table, arguments.output, {"boosted": _boosting(arguments)})
     else:
-        result = _run_job(spark, arguments.job, arguments.data, arguments.output, arguments.every)
+        result = _run_job(spark, arguments)
     result.show(truncate=40)
 
 
-def _run_job(spark: SparkSession, name: str, data_dir: str, output_dir: str | None, every: str | None) -> DataFrame:
+def _run_job(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
+    name, output_dir = arguments.job, arguments.output
     function = all_jobs()[name]
-    options = {"output_dir": output_dir, "every": every}
-    taken = options.keys() & inspect.signature(function).parameters.keys()
-    result = function(spark, data_dir, **{option: options[option] for option in taken})
+    parameters = inspect.signature(function).parameters
+    options = {"output_dir": output_dir, "every": arguments.every, "models_dir": arguments.models}
+    if "boosting" in parameters:
+        options["boosting"] = _boosting(arguments, parameters["boosting"].default)
+    result = function(spark, arguments.data, **{option: options[option] for option in options.keys() & parameters})
     return output_folder(spark, output_dir).child("results").write_table(name, result) if output_dir else result
 
 
+def _boosting(arguments: argparse.Namespace, defaults: Boosting = Boosting()) -> Boosting:
+    given = {name: getattr(arguments, name) for name in _BOOSTING_OPTIONS}
+    return replace(defaults, **{name: value for name, value in given.items() if value is not None})
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="nightrate", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
@@ -48,11 +65,19 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--data", required=True, help="the folder that holds the input tables")
     run.add_argument("--output", help="where to keep tables, models and reports, and the result in results/JOB")
     run.add_argument("--every", help="keep a job on the scrape feed running at this interval, like '10 seconds'")
+    run.add_argument("--models", help="a folder of saved models for a report to use instead of training its own")
 
     study = commands.add_parser("study", help="go from CSV exports to two evaluated price models")
     study.add_argument("--exports", required=True, help="the folder that holds the CSV files")
     study.add_argument("--output", required=True, help="where to keep the cleansed table, models and reports")
+    study.add_argument("--by-header", action="store_true", help="choose columns by name instead of by position")
+
+    train = commands.add_parser("train", help="train and evaluate both price models from a cleansed table")
+    train.add_argument("--table", required=True, help="the location of the cleansed table")
+    train.add_argument("--output", required=True, help="where to keep the models, predictions and reports")
 
-    for command in (run, study):
+    for command in (run, study, train):
         command.add_argument("--master", help="the Spark master, if spark-submit does not set it")
+        for name, kind in _BOOSTING_OPTIONS.items():
+            command.add_argument(f"--{name.replace('_', '-')}", type=kind, help="a setting of the boosted model")
     return parser

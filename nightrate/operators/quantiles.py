@@ -40,9 +40,11 @@ def grouped_quantiles(
         .agg((F.sum(weight) if weight else F.count("*")).alias("_count"))
     )
     ranked = with_running_total(counts, F.col("_count"), [column], by)
-    rank, size = F.col("running_total"), F.col("group_total")
+    size = F.col("group_total")
+    # A share may be one exact rank among billions, so the products can exceed 64 bits.
+    rank, exact_size = F.col("running_total").cast("decimal(19, 0)"), size.cast("decimal(19, 0)")
     quantiles = [
-        F.min(F.when(rank * share.denominator >= size * share.numerator, F.col(column))).alias(name)
+        F.min(F.when(rank * share.denominator >= exact_size * share.numerator, F.col(column))).alias(name)
         for name, share in shares.items()
     ]
     mean = F.sum(F.col(column) * F.col("_count")) / F.max(size)

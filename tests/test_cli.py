@@ -1,12 +1,15 @@
 """The command line."""
 
+import csv
 from pathlib import Path
 
 import pytest
 
 from nightrate.catalog import all_jobs
 from nightrate.cli import main
-from tests.support import read_report, read_rows
+from nightrate.ml.pipelines import load_definition
+from nightrate.sources.storage import Folder
+from tests.support import assert_same_rows, read_report, read_rows, sql_result
 
 
 def test_every_job_is_listed_with_its_purpose(capsys):
@@ -31,6 +34,40 @@ def test_a_run_keeps_its_outputs_and_its_result(spark, tiny_dir, tmp_path):
     assert len(read_rows(tmp_path / "cleansed")) == funnel["stay_within_year"]
 
 
+def boosting_in(spark, folder: Path) -> tuple:
+    regressor = load_definition(Folder(spark, str(folder)), "boosted").getStages()[-2]
+    return regressor.getMaxIter(), 2 * regressor.getStepSize(), regressor.getMaxDepth()
+
+
+def test_models_train_from_a_cleansed_table_with_the_given_settings(spark, tiny_dir, tmp_path):
+    cleansed, first, second = (tmp_path / name for name in ("cleansing", "first", "second"))
+    main(["run", "cleanse_listings", "--data", tiny_dir, "--output", str(cleansed)])
+    files = sorted(cleansed.rglob("*"))
+    main(["run", "linear_price_model", "--data", str(cleansed), "--output", str(first)])
+    main(["run", "boosted_price_model", "--data", str(cleansed), "--output", str(first), "--rounds", "2"])
+    settings = ["--rounds", "3", "--learning-rate", "0.5", "--max-depth", "2"]
+    main(["train", "--table", str(cleansed / "cleansed"), "--output", str(second), *settings])
+
+    assert sorted(cleansed.rglob("*")) == files and not (first / "cleansed").exists()
+    assert (boosting_in(spark, first), boosting_in(spark, second)) == ((2, 0.1, 5), (3, 0.5, 2))
+    assert read_report(first, "linear_metrics") == pytest.approx(read_report(second, "linear_metrics"))
+
+
+def test_the_study_reads_reordered_and_extra_columns_by_name(spark, tiny_dir, tmp_path):
+    listings, exports, output = read_rows(f"{tiny_dir}/listings.parquet"), tmp_path / "exports", tmp_path / "study"
+    exports.mkdir()
+    with (exports / "reordered.csv").open("w", encoding="utf-8", newline="") as file:
+        writer = csv.DictWriter(file, ["extra", *sorted(listings[0])], restval="$1")
+        writer.writeheader()
+        writer.writerows(listings)
+    main(["study", "--exports", str(exports), "--output", str(output), "--by-header", "--rounds", "2"])
+
+    columns = ["listing_id", "price", "bathrooms", "latitude"]
+    expected = sql_result("cleanse_listings", tiny_dir).select(columns).to_pylist()
+    assert_same_rows(spark.read.parquet(str(output / "cleansed")).select(columns), expected)
+    assert boosting_in(spark, output) == (2, 0.1, 5)
+
+
 def test_an_unknown_job_is_refused():
     with pytest.raises(SystemExit):
         main(["run", "no_such_job", "--data", "anywhere"])

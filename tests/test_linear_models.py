@@ -4,13 +4,14 @@ import itertools
 
 import numpy as np
 import pytest
-from pyspark.ml.linalg import Vectors
 
 from nightrate.listings import MEASURES
-from nightrate.ml.linear import GammaRegression
+from nightrate.ml.encoding import Features
+from nightrate.ml.linear import gamma_pipeline, named_weights
 from nightrate.ml.pipelines import load_model, score_batch
 from nightrate.plans.cleansing.imputation import ROOM_COUNTS
 from nightrate.plans.modeling import diagnostics
+from nightrate.sources.tables import local_table
 from tests import brute_force
 from tests.brute_force import FEATURES, design, least_squares, r2, ridge, rmse, split_rows, train_and_scored
 from tests.support import assert_same_rows, read_report, read_rows, sql_result
@@ -28,6 +29,7 @@ LINEAR_JOBS = [
     "learning_curve",
     "feature_group_ablation",
     "chained_imputation",
+    "price_prediction_intervals",
 ]
 
 
@@ -65,15 +67,39 @@ def test_gamma_model_reaches_its_minimum(runs, data_dir):
     assert_same_rows(runs["gamma_price_model"], expected, 1e-7)
 
 
+@pytest.mark.parametrize("family", ["elastic_net", "gamma"])
+def test_errors_are_reported_in_price_units(runs, family):
+    found = runs[f"{family}_price_model"].frame
+    errors = {"rmse": rmse(found.prediction, found.price), "r2": r2(found.prediction, found.price)}
+    reported = read_report(runs[f"{family}_price_model"].output, f"{family}_metrics")
+    assert reported == pytest.approx({"scored_rows": len(found), **errors})
+
+
+def test_intervals_take_their_margin_from_the_calibration_rows(runs, data_dir):
+    rows = split_rows(data_dir)
+    fitted = rows[rows.bucket < 64]
+    known = brute_force.known_to(fitted, rows)
+    known = known.assign(fit=least_squares(fitted, fitted.log_price, known))
+    errors = sorted((known.fit - known.log_price).abs()[known.bucket.between(64, 79)])
+    margin, test = errors[-(-9 * (len(errors) + 1) // 10) - 1], known[known.split == "test"]
+    covered = ((test.fit - test.log_price).abs() <= margin).tolist()
+    ranges = [np.exp(test.fit + shift) for shift in (0, -margin, margin)]
+    result = runs["price_prediction_intervals"]
+    assert_same_rows(result, zip(test.listing_id, test.price, *ranges, covered), 1e-7)
+    expected = {"margin": margin, "covered_share": np.mean(covered)}
+    assert read_report(result.output, "interval_coverage") == pytest.approx(expected)
+
+
 def test_gamma_regression_settles_despite_an_extreme_label(spark):
     random = np.random.default_rng(1)
     x = random.normal(size=(200, 3))
     y = np.exp(4 + x @ [0.5, -0.2, 0.0] + random.normal(scale=0.2, size=200))
     y[np.argmax(x[:, 0])] *= 2_000
-    rows = spark.createDataFrame([(Vectors.dense(row), float(label)) for row, label in zip(x, y)], ["features", "y"])
-    model = GammaRegression(labelCol="y").fit(rows)
+    rows = local_table(spark, np.column_stack([x, y]).tolist(), "a double, b double, c double, y double")
+    features = Features.by_type(rows, exclude=["y"])
+    weights = named_weights(gamma_pipeline(features, "y").fit(rows), features)
     expected = brute_force.gamma_weights(np.column_stack([np.ones(200), x]), y)
-    assert [model.intercept, *model.coefficients] == pytest.approx(expected, abs=1e-7)
+    assert list(weights.values()) == pytest.approx(expected, abs=1e-7)
 
 
 def test_coefficients_reproduce_the_fit_against_the_rarest_values(runs, data_dir):
