@@ -28,19 +28,21 @@ _INTERCEPT_RATE = 0.3
 class Ftrl:
     """Settings of the training.
 
-    At most ``max_examples`` labelled documents are used, chosen by a hash of their ids. They are dealt into groups
-    of about ``group_bytes`` of text that train side by side, and the groups' weights are averaged. ``alpha`` and
-    ``beta`` set the rate of each coordinate. A feature's L1 threshold is ``l1`` times the root of how often it has
-    been seen, which is how its summed gradients grow by chance alone.
+    At most ``max_examples`` labelled documents are used, chosen by a hash of their ids. They are dealt into groups of
+    about ``group_bytes`` of text that train side by side, and the groups' weights are averaged. ``alpha`` and ``beta``
+    set the rate of each coordinate. A feature's L1 threshold is ``l1`` times the root of how often it has been seen,
+    which is how its summed gradients grow by chance alone. Toxic examples are the rare ones, so each counts
+    ``toxic_weight`` times.
     """
 
     max_examples: int = 30_000
     group_bytes: int = 16 * 2**20
     epochs: int = 8
-    alpha: float = 8.0
+    alpha: float = 4.0
     beta: float = 1.0
-    l1: float = 0.5
+    l1: float = 0.7
     l2: float = 0.0
+    toxic_weight: float = 3.0
 
 
 @dataclass(frozen=True)
@@ -118,7 +120,8 @@ def fit_ftrl(examples: Sequence[np.ndarray], labels: Sequence[int], settings: Ft
             at = places[example]
             roots = np.sqrt(squares[at])
             weights = proximal(pulls[at], roots, thresholds[at])
-            gradient = _sigmoid(intercept + weights.sum()) - labels[example]
+            probability = _sigmoid(intercept + weights.sum())
+            gradient = settings.toxic_weight * (probability - 1) if labels[example] else probability
             squares[at] += gradient**2
             pulls[at] += gradient - (np.sqrt(squares[at]) - roots) / settings.alpha * weights
             intercept_squares += gradient**2
