@@ -11,6 +11,7 @@ level, however dense or lopsided the data is. Points that share a spot, a group
 """
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -78,6 +79,23 @@ def nearest_neighbors(
     return join_salted(points, pairs, spot, "inner")
 
 
+def count_within(spots: DataFrame, candidates: DataFrame, candidate_key: str, within_m: float) -> DataFrame:
+    """The ``count`` of candidates within reach of each distinct ``latitude`` and ``longitude`` that has any.
+
+    A box that lies wholly within reach counts by its size and stays shut, so only the rim of the circle is opened.
+    """
+    levels = _levels(_leaves(_located(candidates), candidate_key, None, (), None), (), 1)
+    reach = F.lit(within_m + _TIE_MARGIN_M)
+    search, covered = _located(spots).withColumns({"_parent": F.lit(0), "_reach": reach}), []
+    inside = arc_length(_distance_across(F.struct(*_CORNERS))) <= within_m
+    for boxes in reversed(levels):
+        opened = _open(search, boxes, (), None).withColumns({"_parent": F.col("_node"), "_inside": inside})
+        opened = cut_lineage(opened.select(*search.columns, "_size", "_inside"))
+        covered.append(opened.where("_inside"))
+        search = opened.where("NOT _inside").drop("_size", "_inside")
+    return reduce(DataFrame.union, covered).groupBy("latitude", "longitude").agg(F.sum("_size").alias("count"))
+
+
 def _located(df: DataFrame) -> DataFrame:
     point = F.col("latitude"), F.col("longitude")
     return df.where(is_valid_point(*point)).withColumns(dict(zip(_AXES, to_cartesian(*point))))

@@ -10,16 +10,18 @@ from pyspark.sql import functions as F
 
 from nightrate.functions.geo import EARTH_RADIUS_M, is_valid_point, to_cartesian
 from nightrate.operators.execution import collect_if_small
-from nightrate.operators.nearest import nearest_neighbors
+from nightrate.operators.joins import join_salted
+from nightrate.operators.nearest import count_within, nearest_neighbors
 
 # Up to this many places, comparing a row with all of them inside its task is cheaper than a shuffle.
 MAX_SHIPPED_PLACES = 5_000
 
 _RESULT = "struct<place: bigint, distance_m: double, nearby: bigint>"
+_SPOT = ["latitude", "longitude"]
 _CELLS_PER_STEP = 2**20
 
 
-def with_proximity(rows: DataFrame, places: DataFrame, key: str, place_key: str, radius_m: float) -> DataFrame:
+def with_proximity(rows: DataFrame, places: DataFrame, place_key: str, radius_m: float) -> DataFrame:
     """Add the nearest place's ``place_key``, its ``distance_m``, and the count ``nearby`` within the radius.
 
     Both tables need ``latitude`` and ``longitude``. Distances are compared to the millimeter, and ties go
@@ -31,7 +33,7 @@ def with_proximity(rows: DataFrame, places: DataFrame, key: str, place_key: str,
 
     shipped = collect_if_small(places.select(place_key, *to_cartesian(*point)), MAX_SHIPPED_PLACES)
     if shipped is None:
-        measured = rows.join(_measure_by_join(rows, places, key, place_key, radius_m), key, "left")
+        measured = join_salted(rows, _measure_by_join(rows, places, place_key, radius_m), _SPOT)
     elif shipped.num_rows == 0:
         measured = rows.withColumn("_found", F.lit(None).cast(_RESULT))
     else:
@@ -47,12 +49,11 @@ def with_proximity(rows: DataFrame, places: DataFrame, key: str, place_key: str,
     )
 
 
-def _measure_by_join(rows: DataFrame, places: DataFrame, key: str, place_key: str, radius_m: float) -> DataFrame:
-    points = rows.select(key, "latitude", "longitude")
-    nearest = nearest_neighbors(points, places, place_key)
-    nearby = nearest_neighbors(points, places, place_key, k=None, within_m=radius_m).groupBy(key).count()
+def _measure_by_join(rows: DataFrame, places: DataFrame, place_key: str, radius_m: float) -> DataFrame:
+    spots = rows.select(_SPOT).distinct()
+    nearest, nearby = nearest_neighbors(spots, places, place_key), count_within(spots, places, place_key, radius_m)
     found = F.struct(F.col("neighbor")[place_key], "distance_m", "count").cast(_RESULT)
-    return nearest.join(nearby, key, "left").select(key, found.alias("_found"))
+    return nearest.join(nearby, _SPOT, "left").select(*_SPOT, found.alias("_found"))
 
 
 def _measure_in_task(places: pa.Table, radius_m: float) -> Callable[..., Column]:

@@ -20,7 +20,7 @@ PRIOR_LISTINGS = 20
 
 def with_landmarks(typed: DataFrame, landmarks: DataFrame) -> DataFrame:
     """Add the nearest ``landmark_id``, its ``distance_m`` and the count of ``landmarks_within_1km``."""
-    measured = with_proximity(typed, landmarks, "listing_id", "landmark_id", WALKING_RANGE_M)
+    measured = with_proximity(typed, landmarks, "landmark_id", WALKING_RANGE_M)
     return measured.withColumnRenamed("nearby", "landmarks_within_1km")
 
 

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from nightrate.functions.geo import EARTH_RADIUS_M
-from nightrate.operators import nearest
+from nightrate.operators import nearest, proximity
 from nightrate.operators.nearest import nearest_neighbors
 from nightrate.operators.proximity import with_proximity
 from nightrate.sources.tables import local_table
@@ -80,12 +80,14 @@ def test_an_unbounded_search_is_refused(spark, places):
         nearest_neighbors(table, table, "id", k=None)
 
 
-def test_proximity_to_a_few_places(spark, places):
-    sights = places[::9]
+@pytest.mark.parametrize("step", [9, 1])
+def test_proximity_to_few_and_to_many_places(spark, places, monkeypatch, step):
+    monkeypatch.setattr(proximity, "MAX_SHIPPED_PLACES", 500)
+    sights = places[::step]
     expected = []
     for point in places:
         ranked = by_distance(point, sights)
         expected.append((point[0], *ranked[0], sum(meters <= 500 for _, meters in ranked)))
     sight_table = local_table(spark, sights, SCHEMA).withColumnRenamed("id", "sight")
-    measured = with_proximity(local_table(spark, places, SCHEMA), sight_table, "id", "sight", 500)
+    measured = with_proximity(local_table(spark, places, SCHEMA), sight_table, "sight", 500)
     assert_same_rows(measured.select("id", "sight", "distance_m", "nearby"), expected)
