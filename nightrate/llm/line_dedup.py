@@ -30,8 +30,9 @@ def remove_repeated_lines(docs: DataFrame, window_lines: int = 3) -> DataFrame:
     removed = F.aggregate(spans, F.lit(0), lambda total, span: total + span["last"] - span["first"] + 1)
     return (
         attach(docs, _merged_spans(later))
-        .withColumns({"removed_spans": F.coalesce(spans, F.array().cast(_SPANS)), lines: F.split("text", "\n")})
-        .withColumns({"text": _without(F.col(lines), spans), "removed_lines": removed})
+        .withColumn(lines, F.when(spans.isNotNull(), F.split("text", "\n")))
+        .withColumn("removed_spans", F.coalesce(spans, F.array().cast(_SPANS)))
+        .withColumns({"text": F.coalesce(_without(F.col(lines), spans), "text"), "removed_lines": removed})
         .drop(lines)
     )
 
