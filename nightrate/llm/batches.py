@@ -26,17 +26,22 @@ def utf8(text: Column | str = "text") -> Column:
     return whole_text(text).cast("binary")
 
 
-def over_texts(kernel: Callable[[list[bytes]], pa.Array], result_type: str, text: Column | str = "text") -> Column:
-    """A column of what ``kernel`` returns for each text. It is given the UTF-8 of about a megabyte of whole texts."""
+def over_texts(
+    kernel: Callable[[list[bytes]], pa.Array],
+    result_type: str,
+    text: Column | str = "text",
+    piece_bytes: int = _PIECE_BYTES,
+) -> Column:
+    """A column of what ``kernel`` returns for each text. It is given whole texts as UTF-8, a piece at a time."""
 
     @F.arrow_udf(result_type)
     def apply(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([kernel(piece) for piece in pieces(texts.to_pylist())] or [kernel([])])
+        return pa.concat_arrays([kernel(piece) for piece in pieces(texts.to_pylist(), piece_bytes)] or [kernel([])])
 
     return apply(utf8(text))
 
 
-def pieces(texts: Iterable[bytes], size: int = _PIECE_BYTES) -> Iterator[list[bytes]]:
+def pieces(texts: Iterable[bytes], size: int) -> Iterator[list[bytes]]:
     """The texts in order, in lists that end as soon as they hold ``size`` bytes."""
     piece, held = [], 0
     for text in texts:

@@ -1,8 +1,5 @@
 """Each operator applied to the whole ``documents`` table of a data folder, with one compact row per document."""
 
-import hashlib
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,10 +8,10 @@ from nightrate.llm.exact_dedup import find_exact_duplicates, normalized_text
 from nightrate.llm.language_model import count_vocabulary, score_baseline, score_language, train_language_model
 from nightrate.llm.line_dedup import remove_repeated_lines
 from nightrate.llm.mixing import plan_mix
-from nightrate.llm.piece_model import PieceModel, load_piece_model
+from nightrate.llm.piece_model import load_piece_model
 from nightrate.llm.sharding import assign_shards, even_tree, shard_of
 from nightrate.llm.simhash import find_near_duplicates
-from nightrate.llm.tokenization import decode_ids, encode_texts
+from nightrate.llm.tokenization import round_trip_texts
 from nightrate.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity_model
 from nightrate.operators.ranking import with_position
 from nightrate.sources.tables import read_table
@@ -82,7 +79,7 @@ def language_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode and decode every document, and return the number of its ids and digests of both results."""
     model = load_piece_model(PIECE_MODEL, tokenizer_dir)
-    return encode_texts(read_documents(spark, data_dir), model).select("doc_id", *token_digests(model))
+    return round_trip_texts(read_documents(spark, data_dir), model).select("doc_id", *token_digests())
 
 
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,15 +117,10 @@ def rotating_weights(docs: DataFrame) -> DataFrame:
     return ranked.select("source", ((F.col("position") - 1) % 3 + 1).alias("weight"))
 
 
-def token_digests(model: PieceModel) -> list[Column]:
-    """From ``token_ids``: their number, their SHA-256 as little-endian 32-bit integers, and that of their text."""
-
-    @F.arrow_udf("string")
-    def ids_sha256(ids: pa.Array) -> pa.Array:
-        return pa.array([hashlib.sha256(row.values.to_numpy().astype("<u4")).hexdigest() for row in ids], pa.string())
-
+def token_digests() -> list[Column]:
+    """From the result of ``round_trip_texts``: the number of ids, their SHA-256, and that of their text."""
     return [
         F.size("token_ids").cast("long").alias("n_tokens"),
-        ids_sha256("token_ids").alias("ids_sha256"),
-        F.sha2(decode_ids("token_ids", model), 256).alias("decoded_sha256"),
+        F.sha2("packed_ids", 256).alias("ids_sha256"),
+        F.sha2("decoded_text", 256).alias("decoded_sha256"),
     ]

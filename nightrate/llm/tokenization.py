@@ -4,11 +4,13 @@ A sequence of pieces is what merging would give exactly if every two neighbors,
 as themselves. So instead of running the merges over a text, the encoder takes the longest piece that matches, checks
 it against the piece before it, and falls back to shorter ones. A position from which nothing works is marked in a
 bitfield and never tried again, which keeps the work linear in the length of the text.
+
+Texts are cut into words wherever two characters are neighbors in no piece, since no merge can cross there. The distinct
+words of a batch then backtrack side by side, so that each step is a few array operations.
 """
 
 import re
-from array import array
-from collections.abc import Callable
+from itertools import chain, pairwise
 from math import inf
 
 import ahocorasick
@@ -18,11 +20,14 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nightrate.llm.batches import list_array, over_texts
+from nightrate.llm.batches import over_texts
 from nightrate.llm.piece_model import SPACE, Kind, PieceModel
 
-_REMEMBERED_ENTRIES = 400_000
-_LONGEST_REMEMBERED_KEY = 64
+_TEXT_BYTES_AT_ONCE = 2_500_000
+_REMEMBERED_PAIRS = 1_000_000
+_NO_PIECE = -1
+# A longer word backtracks alone, or it would keep the array operations turning for its sake only.
+_LONG_WORD = 48
 # No UTF-8 holds this byte. It stands for a control id, which ends a run of byte pieces without adding text.
 _CONTROL_MARK = b"\xff"
 
@@ -34,11 +39,7 @@ def encode_texts(docs: DataFrame, model: PieceModel, with_ends: bool = True) ->
     rows.
     """
     encoder = Encoder(model, with_ends)
-
-    def encode(texts: list[bytes]) -> pa.Array:
-        return list_array([encoder.encode(_valid_text(text)) for text in texts], np.int32)
-
-    return docs.withColumn("token_ids", over_texts(encode, "array<int>"))
+    return docs.withColumn("token_ids", over_texts(encoder.encode, "array<int>", piece_bytes=_TEXT_BYTES_AT_ONCE))
 
 
 def decode_ids(token_ids: Column | str, model: PieceModel) -> Column:
@@ -52,68 +53,164 @@ def decode_ids(token_ids: Column | str, model: PieceModel) -> Column:
     return decode(token_ids)
 
 
+def round_trip_texts(docs: DataFrame, model: PieceModel) -> DataFrame:
+    """``encode_texts`` that also adds ``packed_ids``, as little-endian 32-bit integers, and their ``decoded_text``.
+
+    Keeping the ids beside a separate ``decode_ids`` of them would have Spark encode every text twice.
+    """
+    encoder, decoder = Encoder(model), Decoder(model)
+    types = {"token_ids": "array<int>", "packed_ids": "binary", "decoded_text": "string"}
+
+    def there_and_back(texts: list[bytes]) -> pa.Array:
+        ids = encoder.encode(texts)
+        packed = pa.array([row.values.to_numpy().astype("<u4").tobytes() for row in ids], pa.binary())
+        return pa.StructArray.from_arrays([ids, packed, decoder.decode(ids)], list(types))
+
+    result_type = f"struct<{', '.join(map(' '.join, types.items()))}>"
+    result = over_texts(there_and_back, result_type, piece_bytes=_TEXT_BYTES_AT_ONCE)
+    return docs.withColumns({name: result[name] for name in types})
+
+
 class Encoder:
-    """Encodes texts a word at a time, and remembers recent words and pairs of pieces."""
+    """Encodes batches of texts, and remembers which pairs of pieces are compatible."""
 
     def __init__(self, model: PieceModel, with_ends: bool = True) -> None:
         normal = {piece.text: number for number, piece in enumerate(model.pieces) if piece.kind == Kind.NORMAL}
-        if not normal.keys() >= set("".join(normal)):
+        alphabet = {letter: code for code, letter in enumerate(sorted(set("".join(normal))), start=1)}
+        if not normal.keys() >= alphabet.keys():
             raise ValueError("Every character of a piece must be a piece itself.")
+        self._texts = [piece.text for piece in model.pieces]
         self._scores = {text: model.pieces[number].score for text, number in normal.items()}
-        self._ids = {text: number for text, number in normal.items() if self._merged(text) == [text]}
-        self._byte_ids = {piece.byte: number for number, piece in enumerate(model.pieces) if piece.kind == Kind.BYTE}
-        self._shorter = {text: self._longest_prefix(text) for text in self._ids}
-        self._automaton = ahocorasick.Automaton(ahocorasick.STORE_LENGTH)
-        for text in self._ids:
-            self._automaton.add_word(text)
+        reachable = {text: number for text, number in normal.items() if self._merged(text) == [text]}
+
+        self._lengths = np.array([len(text) for text in self._texts])
+        self._shorter = np.array([_longest_prefix(text, reachable) for text in self._texts])
+        self._automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
+        for text in filter(lambda text: len(text) > 1, reachable):
+            self._automaton.add_word(text, reachable[text])
         self._automaton.make_automaton()
 
-        spans_words = any(SPACE in text.lstrip(SPACE) for text in normal)
-        self._words = re.compile(".+" if spans_words else f"{SPACE}*[^{SPACE}]+|{SPACE}+", re.DOTALL)
-        self._prefix = SPACE if model.dummy_prefix else ""
-        self._begin, self._end = (array("i", [end] * with_ends).tobytes() for end in (model.begin_id, model.end_id))
-        self._word_ids, self._compatible = _Memo(self._encode_word), _Memo(self._survives_merging)
-
-    def encode(self, text: str) -> np.ndarray:
-        words = self._words.findall(self._prefix + text.replace(" ", SPACE)) if text else []
-        return np.frombuffer(self._begin + b"".join(map(self._word_ids.__getitem__, words)) + self._end, np.intc)
-
-    def _encode_word(self, word: str) -> bytes:
-        """A character that starts no piece merges with nothing. It goes as bytes, and splits the word."""
-        longest = [0] * len(word)
-        for last, length in self._automaton.iter(word):
-            longest[last - length + 1] = length
-
-        ids, start = array("i"), 0
-        for _ in range(longest.count(0)):
-            stop = longest.index(0, start)
-            ids.extend(self._backtrack(word[start:stop], longest[start:stop]))
-            ids.extend(self._byte_ids[byte] for byte in word[stop].encode())
-            start = stop + 1
-        ids.extend(self._backtrack(word[start:], longest[start:]))
-        return ids.tobytes()
-
-    def _backtrack(self, text: str, longest: list[int]) -> list[int]:
-        """The ids of the one sequence of compatible pieces, given the length of the longest match at each position."""
-        failed = bytearray(len(text) // 8 + 1)
-        chosen: list[str] = []
-        at, piece = 0, None
-        while at < len(text):
-            piece = text[at : at + longest[at]] if piece is None else piece
-            end = at + len(piece)
-            if not piece:
+        # Characters go by their code in the alphabet. All others have the code 0, and are encoded as bytes.
+        self._codes = np.zeros(max(map(ord, alphabet)) + 2, np.int32)
+        self._codes[list(map(ord, alphabet))] = list(alphabet.values())
+        self._letter_ids = np.array([_NO_PIECE, *map(normal.get, alphabet)])
+        neighbors = {(alphabet[left], alphabet[right]) for text in normal for left, right in pairwise(text)}
+        self._neighbors = np.array([left * len(self._letter_ids) + right for left, right in neighbors], np.int32)
+
+        self._byte_ids = {piece.byte: number for number, piece in enumerate(model.pieces) if piece.kind == Kind.BYTE}
+        self._prefix = " " if model.dummy_prefix else ""
+        self._ends = [model.begin_id, model.end_id] if with_ends else []
+        self._verdicts: dict[int, bool] = {}
+
+    def encode(self, texts: list[bytes]) -> pa.ListArray:
+        marked = [self._prefix + _valid_text(text) if text else "" for text in texts]
+        points = np.frombuffer("".join(marked).replace(" ", SPACE).encode("utf-32-le"), np.uint32)
+        text_starts = np.cumsum([0, *map(len, marked)])
+        word_starts = self._word_starts(points, text_starts)
+
+        buffers = [None, pa.py_buffer(word_starts * points.itemsize), pa.py_buffer(points)]
+        words = pa.Array.from_buffers(pa.large_binary(), len(word_starts) - 1, buffers).dictionary_encode()
+        encoded = self._encode_words(words.dictionary).take(words.indices)
+        ids, offsets = encoded.values.to_numpy(), encoded.offsets.to_numpy()[np.searchsorted(word_starts, text_starts)]
+        if self._ends:
+            ids = np.insert(ids, offsets.repeat(2)[1:-1], self._ends * len(texts))
+            offsets = offsets + 2 * np.arange(len(offsets), dtype=np.int32)
+        return pa.ListArray.from_arrays(offsets, ids)
+
+    def _word_starts(self, points: np.ndarray, text_starts: np.ndarray) -> np.ndarray:
+        """The positions that no piece can span, the very end included."""
+        codes, spanned = self._codes.take(points, mode="clip"), np.zeros(len(points) + 1, bool)
+        neighbors = np.zeros(len(self._letter_ids) ** 2, bool)
+        neighbors[self._neighbors] = True
+        spanned[1:-1] = neighbors.take(codes[:-1] * len(self._letter_ids) + codes[1:])
+        spanned[text_starts] = False
+        return np.flatnonzero(~spanned)
+
+    def _encode_words(self, words: pa.LargeBinaryArray) -> pa.ListArray:
+        """The ids of each word, which is given as UTF-32."""
+        joined = b"".join(words.to_numpy(zero_copy_only=False))
+        text, points = joined.decode("utf-32-le"), np.frombuffer(joined, np.uint32)
+        bounds = np.append(0, np.cumsum(pc.binary_length(words).to_numpy() // points.itemsize))
+        longest = self._longest_matches(text, points, bounds)
+        starts, stops = bounds[:-1], bounds[1:]
+        known, long = longest[starts] != _NO_PIECE, stops - starts > _LONG_WORD
+        chosen = self._backtrack_together(longest, starts[known & ~long], stops[known & ~long])
+        for start, stop in zip(starts[long], stops[long]):
+            chosen[start:stop] = self._backtrack(longest[start:stop].tolist())
+
+        as_bytes = [(at, self._byte_ids[byte]) for at in starts[~known].tolist() for byte in text[at].encode()]
+        byte_places, byte_ids = np.array(as_bytes, int).reshape(-1, 2).T
+        places = np.flatnonzero(chosen != _NO_PIECE)
+        ids = np.insert(chosen[places], np.searchsorted(places, byte_places), byte_ids)
+        offsets = np.searchsorted(places, bounds) + np.searchsorted(byte_places, bounds)
+        return pa.ListArray.from_arrays(offsets.astype(np.int32), ids.astype(np.int32))
+
+    def _longest_matches(self, text: str, points: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """For each position, the longest piece that starts there and ends within its word."""
+        longest = self._letter_ids[self._codes.take(points, mode="clip")]
+        last, piece = np.fromiter(chain.from_iterable(self._automaton.iter(text)), np.int32).reshape(-1, 2).T
+        start = last + 1 - self._lengths[piece]
+        inside = last < bounds[1:].repeat(np.diff(bounds))[start]
+        np.maximum.at(longest, start[inside], (self._lengths[piece] * len(self._texts) + piece)[inside])
+        return np.fmod(longest, len(self._texts))
+
+    def _backtrack(self, longest: list[int]) -> list[int]:
+        """For each position of a word, the piece that starts there in its one sequence of compatible pieces, if any.
+
+        Every step either advances past the piece being tried, or tries a shorter one, or has run out of pieces and
+        goes back to shorten the piece before.
+        """
+        chosen, failed, path = [_NO_PIECE] * len(longest), bytearray(len(longest) // 8 + 1), []
+        at, piece = 0, longest[0]
+        while True:
+            chosen[at], end = piece, at + len(self._texts[piece])
+            if piece == _NO_PIECE:
                 failed[at >> 3] |= 1 << (at & 7)
-                at -= len(chosen[-1])
-                piece = self._shorter[chosen.pop()]
-            elif failed[end >> 3] >> (end & 7) & 1 or (chosen and not self._compatible[chosen[-1], piece]):
-                piece = self._shorter[piece]
+                at = path.pop()
+                piece = int(self._shorter[chosen[at]])
+            elif failed[end >> 3] >> (end & 7) & 1 or (path and not self._compatible(chosen[path[-1]], piece)):
+                piece = int(self._shorter[piece])
+            elif end < len(longest):
+                path.append(at)
+                at, piece = end, longest[end]
             else:
-                chosen.append(piece)
-                at, piece = end, None
-        return [self._ids[piece] for piece in chosen]
-
-    def _survives_merging(self, pair: tuple[str, str]) -> bool:
-        return tuple(self._merged("".join(pair))) == pair
+                return chosen
+
+    def _backtrack_together(self, longest: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+        """``_backtrack`` for many words, each of which takes one step per turn of the loop."""
+        trying, previous, reached = longest.copy(), np.zeros(len(longest) + 1, int), np.zeros(len(longest), bool)
+        failed, at = np.zeros(len(longest) // 8 + 1, np.uint8), starts
+        while len(at):
+            reached[at] = True
+            piece = trying[at]
+            stuck = piece == _NO_PIECE
+            np.bitwise_or.at(failed, at[stuck] >> 3, (1 << (at[stuck] & 7)).astype(np.uint8))
+            end = np.where(stuck, at, at + self._lengths[piece])
+            fits = failed[end >> 3] >> (end & 7) & 1 == 0
+            follows = np.flatnonzero(fits & (at > starts))
+            fits[follows] = self._all_compatible(trying[previous[at[follows]]], piece[follows])
+
+            previous[end[fits]] = at[fits]
+            at = np.where(fits, end, np.where(stuck, previous[at], at))
+            trying[at[~fits]] = self._shorter[trying[at[~fits]]]
+            unfinished = at < stops
+            at, starts, stops = at[unfinished], starts[unfinished], stops[unfinished]
+        return np.where(reached, trying, _NO_PIECE)
+
+    def _all_compatible(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        distinct, places = np.unique(left * len(self._texts) + right, return_inverse=True)
+        lefts, rights = np.divmod(distinct, len(self._texts))
+        return np.fromiter(map(self._compatible, lefts.tolist(), rights.tolist()), bool)[places]
+
+    def _compatible(self, left: int, right: int) -> bool:
+        """Whether two pieces come out as themselves when their text is merged anew."""
+        verdict = self._verdicts.get(key := left * len(self._texts) + right)
+        if verdict is None:
+            if len(self._verdicts) >= _REMEMBERED_PAIRS:
+                self._verdicts.clear()
+            pair = [self._texts[left], self._texts[right]]
+            verdict = self._verdicts[key] = self._merged("".join(pair)) == pair
+        return verdict
 
     def _merged(self, text: str) -> list[str]:
         """Merge the characters of a short text: always the best-scoring neighbors, and of equals the leftmost."""
@@ -129,9 +226,6 @@ class Encoder:
                 scores[at] = score_of(parts[at] + parts[at + 1], -inf)
         return parts
 
-    def _longest_prefix(self, text: str) -> str:
-        return next((text[:length] for length in range(len(text) - 1, 0, -1) if text[:length] in self._ids), "")
-
 
 class Decoder:
     """Joins the surfaces of ids, and drops the space that encoding put before the first word."""
@@ -159,20 +253,8 @@ class Decoder:
         return "".join(map(_valid_text, raw.split(_CONTROL_MARK)))[prefix:]
 
 
-class _Memo(dict):
-    """The results of a function for short keys. It starts afresh when full, which costs a hit nothing."""
-
-    def __init__(self, function: Callable) -> None:
-        super().__init__()
-        self._function = function
-
-    def __missing__(self, key):
-        result = self._function(key)
-        if len(key) <= _LONGEST_REMEMBERED_KEY:
-            if len(self) >= _REMEMBERED_ENTRIES:
-                self.clear()
-            self[key] = result
-        return result
+def _longest_prefix(text: str, ids: dict[str, int]) -> int:
+    return next((ids[text[:length]] for length in range(len(text) - 1, 0, -1) if text[:length] in ids), _NO_PIECE)
 
 
 def _valid_text(raw: bytes) -> str:

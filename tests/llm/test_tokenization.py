@@ -14,6 +14,7 @@ from nightrate.llm.jobs import PIECE_MODEL, token_round_trip
 from nightrate.llm.piece_model import load_piece_model
 from nightrate.llm.tokenization import Decoder, Encoder, decode_ids, encode_texts
 from tests.llm.corpus import ODD_ROWS, assert_clashing_columns_survive, documents, stored_rows, with_clashing_columns
+from tests.support import plan_of
 
 MODEL_FILE = Path(os.environ["TOKENIZER_DIR"], PIECE_MODEL)
 LIBRARY = SentencePieceProcessor(model_file=str(MODEL_FILE), add_bos=True, add_eos=True)
@@ -23,14 +24,14 @@ ENCODER, DECODER = Encoder(MODEL), Decoder(MODEL)
 FRAGMENTS = st.one_of(
     st.sampled_from([piece.text for piece in MODEL.pieces]),
     st.text(max_size=3),
-    st.builds(str.__mul__, st.sampled_from(" -=.a▁\n"), st.integers(1, 40)),
+    st.builds(str.__mul__, st.sampled_from(" -=.a▁\n"), st.integers(1, 90)),
 )
 
 
 @settings(max_examples=1_500, deadline=None, database=None)
-@given(st.lists(FRAGMENTS, max_size=12).map("".join))
-def test_any_text_is_encoded_like_the_library(text):
-    assert ENCODER.encode(text).tolist() == LIBRARY.encode(text)
+@given(st.lists(st.lists(FRAGMENTS, max_size=12).map("".join), max_size=3))
+def test_any_texts_are_encoded_like_the_library(texts):
+    assert ENCODER.encode([text.encode() for text in texts]).to_pylist() == list(map(LIBRARY.encode, texts))
 
 
 @settings(max_examples=1_500, deadline=None, database=None)
@@ -62,8 +63,9 @@ def test_the_job_digests_what_the_library_gives(spark, tiny_dir):
         digests = [struct.pack(f"<{len(ids)}I", *ids), LIBRARY.decode(ids).encode()]
         return doc_id, len(ids), *[hashlib.sha256(content).hexdigest() for content in digests]
 
-    found = sorted(map(tuple, token_round_trip(spark, tiny_dir).collect()))
-    assert found == sorted(expected(**row) for row in stored_rows(tiny_dir))
+    result = token_round_trip(spark, tiny_dir)
+    assert plan_of(result).count("apply(") == 1
+    assert sorted(map(tuple, result.collect())) == sorted(expected(**row) for row in stored_rows(tiny_dir))
 
 
 def test_an_empty_table_gives_no_rows(spark):
