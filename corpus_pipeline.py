@@ -16,7 +16,7 @@ from nightrate.llm.line_dedup import remove_repeated_lines
 from nightrate.llm.mixing import apply_mix, plan_mix
 from nightrate.llm.piece_model import load_piece_model
 from nightrate.llm.simhash import find_near_duplicates
-from nightrate.llm.tokenization import encode_texts
+from nightrate.llm.tokenization import round_trip_texts
 from nightrate.llm.toxicity import score_toxicity
 from nightrate.sources.storage import output_folder
 
@@ -54,7 +54,7 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Return ``doc_id``, ``source`` and ``token_ids`` for every row, with digests of the ids and their text."""
     prefer_small_batches(spark)
     model = load_piece_model(PIECE_MODEL)
-    return encode_texts(docs, model).select("doc_id", "source", "token_ids", *token_digests(model))
+    return round_trip_texts(docs, model).select("doc_id", "source", "token_ids", *token_digests())
 
 
 STAGES = [
