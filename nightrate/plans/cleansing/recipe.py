@@ -16,7 +16,6 @@ from nightrate.listings import IMPUTED_COLUMNS, MEASURES, MODEL_COLUMNS, TYPED_C
 from nightrate.operators.columns import cast_numeric
 from nightrate.operators.filters import above, at_most, funnel, in_domain
 from nightrate.operators.imputation import FillValues, fill_missing, flag_missing, learn_medians
-from nightrate.operators.profiling import missing_counts
 from nightrate.sources.storage import Folder
 
 FLAG_VALUES = ("t", "f")
@@ -131,10 +130,12 @@ def count_funnel(typed: DataFrame) -> DataFrame:
 def store_cleansed_and_report(typed: DataFrame, folder: Folder, source: Any) -> DataFrame:
     """``store_cleansed``, with a report of what each filter left and of any gaps and zero prices in the result."""
     stored = store_cleansed(typed, folder, source=None)
+    gaps = [F.count_if(F.isnull(name) | F.isnan(name)) for name in IMPUTED_COLUMNS]
+    zero_prices, *gap_counts = stored.agg(F.count_if(F.col("price") == 0), *gaps).first()
     report = {
         "rows_left": {row.step: row.rows_left for row in count_funnel(typed).collect()},
-        "gaps_left": {row.column_name: row.missing for row in missing_counts(stored, IMPUTED_COLUMNS).collect()},
-        "zero_prices_left": stored.where(F.col("price") == 0).count(),
+        "gaps_left": dict(zip(IMPUTED_COLUMNS, gap_counts)),
+        "zero_prices_left": zero_prices,
     }
     folder.write_json(CLEANSING_REPORT, report)
     folder.write_json(_SOURCE, source)
