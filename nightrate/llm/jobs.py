@@ -13,6 +13,7 @@ from nightrate.llm.sharding import assign_shards, even_tree, shard_of
 from nightrate.llm.simhash import find_near_duplicates
 from nightrate.llm.tokenization import round_trip_texts
 from nightrate.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity_model
+from nightrate.operators.execution import spread
 from nightrate.operators.ranking import with_position
 from nightrate.sources.tables import read_table
 
@@ -26,9 +27,9 @@ _RECORD_OVERHEAD_BYTES = 8
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ``documents`` table, in a session that hands texts to Python in small batches."""
+    """The ``documents`` table with a share for every core, in a session that hands texts to Python in small batches."""
     prefer_small_batches(spark)
-    return read_table(spark, data_dir, "documents")
+    return spread(read_table(spark, data_dir, "documents"), "doc_id")
 
 
 def exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
