@@ -112,8 +112,9 @@ def count_ngrams(docs: DataFrame, order: int, store: Store) -> NgramCounts:
         shard, cells = parts["shard"][:1], store.pack(keys, counts).tobytes()
         return pa.table({"shard": shard, "cells": [cells], "distinct": [len(keys)], "total": [counts.sum()]})
 
-    parts = texts.mapInArrow(count_in_task, "shard long, keys binary, counts binary").groupBy("shard")
-    table = cut_lineage(parts.applyInArrow(merge_shard, "shard long, cells binary, distinct long, total long"))
+    parts = texts.mapInArrow(count_in_task, "shard int, keys binary, counts binary")
+    by_shard = parts.repartitionById(shards, "shard").groupBy("shard")
+    table = cut_lineage(by_shard.applyInArrow(merge_shard, "shard int, cells binary, distinct long, total long"))
     total, distinct, size = table.agg(F.sum("total"), F.sum("distinct"), F.sum(F.length("cells"))).first()
     return NgramCounts(table, store, order, shards, text_count, (total or 0) // order, distinct or 0, size or 0)
 
@@ -163,19 +164,19 @@ def _score_at_the_shards(docs: DataFrame, counts: NgramCounts, scorer: Scorer, r
         found = store.read(cells, np.zeros_like(keys), np.full_like(keys, len(cells)), keys)
         ends = np.cumsum([len(packed) // 8 for packed in asked["keys"].to_pylist()], dtype=np.int64)
         answers = pa.array([part.tobytes() for part in np.split(found, ends)[:-1]], pa.binary())
-        return asked.select(["bundle", "keys"]).append_column("counts", answers)
+        return asked.select(["bundle", "shard"]).append_column("counts", answers)
 
     def score(bundle: pa.Table, answers: pa.Table) -> pa.Table:
         one_per_key = {tuple(row.values()): at for at, row in enumerate(bundle["row"].to_pylist())}
         bundle = bundle.take(list(one_per_key.values()))
-        keys, grams = _unpacked(answers["keys"], np.uint64), Grams.of(bundle["text"].to_pylist(), order)
-        ascending = np.argsort(keys)
-        found = _unpacked(answers["counts"], np.float64)[ascending][np.searchsorted(keys[ascending], grams.keys)]
+        grams = Grams.of(bundle["text"].to_pylist(), order)
+        _, places = np.unique(grams.keys, return_inverse=True)
+        found = _unpacked(answers.sort_by("shard")["counts"], np.float64)[places].reshape(order, -1)
         return pa.table({"row": bundle["row"], "score": scorer(grams, found)})
 
-    asked = bundled.groupBy("bundle").applyInArrow(ask, "shard long, keys binary, bundle long")
+    asked = bundled.groupBy("bundle").applyInArrow(ask, "shard int, keys binary, bundle long")
     at_shards = asked.groupBy("shard").cogroup(counts.table.groupBy("shard"))
-    answers = at_shards.applyInArrow(answer, "bundle long, keys binary, counts binary")
+    answers = at_shards.applyInArrow(answer, "bundle long, shard int, counts binary")
     with_answers = bundled.groupBy("bundle").cogroup(answers.groupBy("bundle"))
     return with_answers.applyInArrow(score, texts.select("row", F.lit(None).cast(result_type).alias("score")).schema)
 
@@ -186,7 +187,7 @@ def _rows_and_shards(texts: DataFrame) -> tuple[int, int]:
 
 
 def _shard_of(keys: np.ndarray, shards: int) -> np.ndarray:
-    return ((keys >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)).astype(np.int64)
+    return ((keys >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)).astype(np.int32)
 
 
 def _by_shard(shards: int, keys: np.ndarray, counts: np.ndarray | None) -> pa.RecordBatch:
