@@ -62,23 +62,24 @@ def train_url_classifier(labelled: DataFrame, slots: int = 2**16, steps: int = 2
     are collected. Rows without a label are ignored, and repeated rows count each time. Without labelled rows every
     probability is one half.
     """
-    features = _slots(host_of("url"), path_of("url"), slots).alias("slots")
-    examples = cut_lineage(
-        labelled.where("blocked IS NOT NULL").select(features, F.col("blocked").cast("double").alias("label"))
-    )
-    weights, velocity = [0.0] * slots, [0.0] * slots
+    hashed = cut_lineage(
+        labelled.where("blocked IS NOT NULL").select(_slots(host_of("url"), path_of("url"), slots), "blocked")
+    ).toDF("slots", "blocked")
+    # Every step puts the weights into its plan, so the steps work on only the slots that occur, numbered anew.
+    used = sorted(slot for (slot,) in hashed.select(F.explode("slots")).distinct().collect())
+    place_of = {slot: place for place, slot in enumerate(used)}
+    places = constant_array((place_of.get(slot, 0) for slot in range(slots)), "int")
+    examples = cut_lineage(hashed.withColumn("slots", F.transform("slots", lambda slot: places[slot])))
+
+    weights, velocity = [0.0] * len(used), [0.0] * len(used)
     for _ in range(steps):
-        sums = (
-            examples.withColumn("p", _probability(F.col("slots"), weights))
-            .selectExpr("slots", "p - label AS gradient", "abs(p - label) * size(slots) AS bound")
-            .select(F.explode("slots").alias("slot"), "gradient", "bound")
-            .groupBy("slot")
-            .sum("gradient", "bound")
-        )
-        for slot, gradient, bound in sums.collect():
-            velocity[slot] = _MOMENTUM * velocity[slot] - (gradient + l2 * weights[slot]) / (bound + l2)
-            weights[slot] = round(weights[slot] + velocity[slot], 6)
-    return UrlClassifier(tuple(weights))
+        error = _probability(F.col("slots"), weights) - F.col("blocked").cast("double")
+        judged = examples.withColumn("gradient", error).withColumn("bound", F.abs("gradient") * F.size("slots"))
+        sums = judged.withColumn("slot", F.explode("slots")).groupBy("slot").sum("gradient", "bound")
+        for place, gradient, bound in sums.collect():
+            velocity[place] = _MOMENTUM * velocity[place] - (gradient + l2 * weights[place]) / (bound + l2)
+            weights[place] = round(weights[place] + velocity[place], 6)
+    return UrlClassifier(tuple(weights[place_of[slot]] if slot in place_of else 0.0 for slot in range(slots)))
 
 
 def judge_urls(
