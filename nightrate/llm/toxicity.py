@@ -1,7 +1,7 @@
 """Toxicity scores from a logistic regression that is trained by FTRL-proximal (McMahan et al., 2013).
 
-A text is the set of its hashed words, bigrams and skip-grams. Presence counts, not share, so an insult is not
-diluted by a long text around it. The L1 penalty leaves few weights, which are broadcast for scoring.
+A text is the set of its hashed words, whole and stemmed, bigrams and skip-grams. Presence counts, not share, so an
+insult is not diluted by a long text around it. The L1 penalty leaves few weights, which are broadcast for scoring.
 """
 
 import math
@@ -13,13 +13,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nightrate.llm.batches import hash_pairs, hash_words, over_texts, utf8
+from nightrate.llm.batches import hash_pairs, hash_words, over_texts, scramble, utf8
 from nightrate.operators.execution import cut_lineage
 
 # Lower-cases A-Z and turns all other ASCII but digits into spaces.
 _WORD_BYTES = bytes(byte if byte > 127 or chr(byte).isalnum() else 32 for byte in range(256)).lower()
 # Two words this far apart are a feature: 1 is a bigram, the others are skip-grams.
 _PAIR_DISTANCES = (1, 2, 3)
+# A word also counts cut to so many bytes, so that its rare inflections share what is learned from the others.
+_STEM_BYTES = (4, 5, 6)
 _INTERCEPT_SLOT = -1
 _INTERCEPT_RATE = 0.3
 
@@ -94,10 +96,12 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 
 def features_of(text: bytes) -> np.ndarray:
-    """The distinct 32-bit slots of a text's words, bigrams and skip-grams, ascending."""
-    words = hash_words(text.translate(_WORD_BYTES).split())
+    """The distinct 32-bit slots of a text's words, stems, bigrams and skip-grams, ascending."""
+    spelled = text.translate(_WORD_BYTES).split()
+    words, first_bytes = hash_words(spelled), np.array(spelled, "S8").view("<u8")
+    stems = [scramble(first_bytes[first_bytes >= 256 ** (size - 1)] & np.uint64(256**size - 1)) for size in _STEM_BYTES]
     pairs = [hash_pairs(words[:-distance], words[distance:], distance) for distance in _PAIR_DISTANCES]
-    slots = np.sort(np.concatenate([words, *pairs]).astype(np.uint32))
+    slots = np.sort(np.concatenate([words, *stems, *pairs]).astype(np.uint32))
     return np.append(slots[:1], slots[1:][slots[1:] != slots[:-1]])
 
 

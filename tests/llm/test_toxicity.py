@@ -36,6 +36,15 @@ def test_a_skip_gram_is_learned_by_groups_into_few_weights(spark):
     assert all((row.toxicity >= 0.5) == row.doc_id % 2 for row in score_toxicity(unseen, model).collect())
 
 
+def test_an_unseen_inflection_is_caught_by_its_stem(spark):
+    # Odd seeds hold a made-up insult, with an ending that no other text has.
+    rows = [(seed, f"{prose(seed, 20)} {'grumbl' if seed % 2 else 'garden'}x{seed}") for seed in range(400)]
+    labels = documents(spark, [(seed, seed % 2) for seed in range(300)], LABELS)
+    model = train_toxicity_model(documents(spark, rows), labels)
+    scored = score_toxicity(documents(spark, rows[300:]), model).collect()
+    assert all((row.toxicity >= 0.5) == row.doc_id % 2 for row in scored)
+
+
 def test_the_job_ranks_held_out_documents_without_seeing_their_labels(spark, small_dir, tmp_path):
     rows = toxicity_scores(spark, small_dir).collect()
     assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 5 == 0) for row in rows)
