@@ -18,11 +18,19 @@ class LogFrequencyBloom:
     each level up to that. Reading probes one level after another until the first miss, so it never finds too low a
     level. All bits of an entry lie in one cell, which makes a probe a single memory access. With 12 bits of
     ``room_per_entry``, about one probe in a hundred is a false hit.
+
+    Only the low 32 bits of a key are read. Among the million keys of a shard, that confuses one in four thousand.
     """
 
     base: float = 2.0
     room_per_entry: int = 12
 
+    key_type = np.uint32
+
+    @property
+    def code_type(self) -> np.dtype:
+        return np.min_scalar_type(len(self._lowest_counts()))
+
     def pack(self, keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
         levels = np.searchsorted(self._lowest_counts(), counts, side="right")
         cells = np.zeros(1 + levels.sum() * self.room_per_entry // 64, np.uint64)
@@ -31,17 +39,21 @@ class LogFrequencyBloom:
             np.bitwise_or.at(cells, *_cell_and_bits(keys, level, np.uint64(len(cells))))
         return cells
 
-    def read(self, cells: np.ndarray, starts: np.ndarray, sizes: np.ndarray, keys: np.ndarray) -> np.ndarray:
-        """The middle of the counts that each key's level stands for."""
-        lowest = self._lowest_counts()
-        counts, alive = np.zeros(len(keys)), np.flatnonzero(sizes)
-        for level in range(1, len(lowest)):
+    def probe(self, cells: np.ndarray, starts: np.ndarray, sizes: np.ndarray, keys: np.ndarray) -> np.ndarray:
+        """The level of each key, 0 if it is absent."""
+        levels, alive = np.zeros(len(keys), self.code_type), np.flatnonzero(sizes)
+        for level in range(1, len(self._lowest_counts())):
             cell, bits = _cell_and_bits(keys[alive], level, sizes[alive])
             alive = alive[cells[starts[alive] + cell] & bits == bits]
             if not len(alive):
                 break
-            counts[alive] = (lowest[level - 1] + lowest[level] - 1) / 2
-        return counts
+            levels[alive] = level
+        return levels
+
+    def counts_of(self, codes: np.ndarray) -> np.ndarray:
+        """The middle of the counts that each level stands for."""
+        lowest = self._lowest_counts()
+        return np.append(0, (lowest[:-1] + lowest[1:] - 1) / 2)[codes]
 
     def _lowest_counts(self) -> np.ndarray:
         """The smallest count of each level."""
@@ -51,21 +63,26 @@ class LogFrequencyBloom:
 class ExactCounts:
     """Each key beside its count, in the order of the keys."""
 
+    key_type = code_type = np.uint64
+
     def pack(self, keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
         return np.column_stack([keys, counts.astype(np.uint64)]).ravel()
 
-    def read(self, cells: np.ndarray, starts: np.ndarray, sizes: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    def probe(self, cells: np.ndarray, starts: np.ndarray, sizes: np.ndarray, keys: np.ndarray) -> np.ndarray:
         """Shards are ascending ranges of keys, so one search covers them all."""
         known, counts = cells[::2], cells[1::2]
         if not len(known):
-            return np.zeros(len(keys))
+            return np.zeros(len(keys), self.code_type)
         places = np.searchsorted(known, keys).clip(max=len(known) - 1)
-        return np.where(known[places] == keys, counts[places], 0.0)
+        return counts[places] * (known[places] == keys)
+
+    def counts_of(self, codes: np.ndarray) -> np.ndarray:
+        return codes.astype(np.float64)
 
 
 def _cell_and_bits(keys: np.ndarray, level: int, sizes: np.ndarray | np.uint64) -> tuple[np.ndarray, np.ndarray]:
     """The high half of an entry's hash picks its cell, and the low half its bits."""
-    hashes = scramble(keys + np.uint64(level * _LEVEL_STRIDE % 2**64))
+    hashes = scramble(keys.astype(np.uint32).astype(np.uint64) + np.uint64(level * _LEVEL_STRIDE % 2**64))
     bits = np.zeros_like(hashes)
     for shift in range(0, 6 * _BITS_PER_ENTRY, 6):
         bits |= np.uint64(1) << (hashes >> np.uint64(shift) & np.uint64(63))

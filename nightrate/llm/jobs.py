@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from nightrate.llm.batches import prefer_small_batches, utf8
 from nightrate.llm.exact_dedup import find_exact_duplicates, normalized_text
-from nightrate.llm.language_model import count_vocabulary, score_baseline, score_language, train_language_model
+from nightrate.llm.language_model import count_vocabulary, score_against_baseline, train_language_model
 from nightrate.llm.line_dedup import remove_repeated_lines
 from nightrate.llm.mixing import plan_mix
 from nightrate.llm.piece_model import load_piece_model
@@ -65,7 +65,7 @@ def language_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_documents(spark, data_dir).withColumn("held_out", is_held_out(_LANGUAGE_FOLDS))
     training = docs.where("NOT held_out")
     vocabulary = count_vocabulary(training)
-    scored = score_language(score_baseline(docs, vocabulary), train_language_model(training), vocabulary.distinct)
+    scored = score_against_baseline(docs, train_language_model(training), vocabulary)
     return scored.select(
         "doc_id",
         "held_out",

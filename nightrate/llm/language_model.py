@@ -9,10 +9,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from nightrate.llm.count_stores import ExactCounts, LogFrequencyBloom
-from nightrate.llm.ngram_counts import Grams, NgramCounts, count_ngrams, with_score
+from nightrate.llm.ngram_counts import Grams, NgramCounts, Score, count_ngrams, with_scores
 
 # Added to the count of every token, and of one more that stands for all unknown ones.
 _PSEUDO_COUNT = 0.1
+_NOVELTY = 30.0
 _BASELINE_TYPE = "struct<tokens: long, known: long, log10_probability: double>"
 
 
@@ -28,8 +29,29 @@ def count_vocabulary(docs: DataFrame) -> NgramCounts:
     return count_ngrams(docs, 1, ExactCounts())
 
 
-def score_language(docs: DataFrame, model: NgramCounts, vocabulary_size: int, novelty: float = 30.0) -> DataFrame:
-    """Add ``log10_probability`` of each ``text``, in place of a column so named. An empty table gives no rows.
+def score_language(docs: DataFrame, model: NgramCounts, vocabulary_size: int, novelty: float = _NOVELTY) -> DataFrame:
+    """Add ``log10_probability`` of each ``text``, in place of a column so named. An empty table gives no rows."""
+    return with_scores(docs, log10_probability=_interpolated(model, vocabulary_size, novelty))
+
+
+def score_baseline(docs: DataFrame, vocabulary: NgramCounts) -> DataFrame:
+    """Add the ``baseline`` that a model should beat, in place of a column so named.
+
+    It holds the number of ``tokens``, of those ``known``, and their ``log10_probability`` as add-0.1 unigrams.
+    """
+    return with_scores(docs, baseline=_baseline(vocabulary))
+
+
+def score_against_baseline(
+    docs: DataFrame, model: NgramCounts, vocabulary: NgramCounts, novelty: float = _NOVELTY
+) -> DataFrame:
+    """Add the columns of both ``score_baseline`` and ``score_language`` in one pass over the texts."""
+    interpolated = _interpolated(model, vocabulary.distinct, novelty)
+    return with_scores(docs, baseline=_baseline(vocabulary), log10_probability=interpolated)
+
+
+def _interpolated(model: NgramCounts, vocabulary_size: int, novelty: float) -> Score:
+    """The log10 probability of a text under the model.
 
     Each order is interpolated with the one below it as Witten and Bell do, down to add-0.1 unigrams. The weight of the
     lower order is ``novelty`` times the root of the context's count, which is how the number of different words
@@ -48,14 +70,10 @@ def score_language(docs: DataFrame, model: NgramCounts, vocabulary_size: int, no
             probability = (shorter + backoff * probability) / (context + backoff)
         return pa.array(grams.sum_per_text(np.log10(np.minimum(probability, 1))))
 
-    return with_score(docs, model, "log10_probability", score, "double")
-
+    return Score(model, score, "double")
 
-def score_baseline(docs: DataFrame, vocabulary: NgramCounts) -> DataFrame:
-    """Add the ``baseline`` that a model should beat, in place of a column so named.
 
-    It holds the number of ``tokens``, of those ``known``, and their ``log10_probability`` as add-0.1 unigrams.
-    """
+def _baseline(vocabulary: NgramCounts) -> Score:
     tokens, size = vocabulary.tokens, vocabulary.distinct
 
     def score(grams: Grams, counts: np.ndarray) -> pa.Array:
@@ -63,7 +81,7 @@ def score_baseline(docs: DataFrame, vocabulary: NgramCounts) -> DataFrame:
         logarithm = grams.sum_per_text(np.log10(_unigram_probability(counts[0], tokens, size)))
         return pa.StructArray.from_arrays([grams.lengths, known, logarithm], ["tokens", "known", "log10_probability"])
 
-    return with_score(docs, vocabulary, "baseline", score, _BASELINE_TYPE)
+    return Score(vocabulary, score, _BASELINE_TYPE)
 
 
 def _unigram_probability(counts: np.ndarray, tokens: int, vocabulary_size: int) -> np.ndarray:

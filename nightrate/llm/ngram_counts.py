@@ -7,16 +7,19 @@ a frequent n-gram no heavier than the number of tasks.
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import reduce
 from itertools import chain
 from typing import Protocol
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from numpy.typing import DTypeLike
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nightrate.llm.batches import hash_pairs, hash_words, over_texts, pieces, utf8, values_of
-from nightrate.llm.rows import attach, row_key
+from nightrate.llm.rows import attach, row_key, unused_name
 from nightrate.operators.execution import cut_lineage
 
 # Counts up to this size are broadcast. Larger ones stay in their shards, and the lookups travel to them.
@@ -29,13 +32,22 @@ _END = b"\n"
 
 
 class Store(Protocol):
-    """A way to keep the counts of one shard in an array of 64-bit cells."""
+    """A way to keep the counts of one shard in an array of 64-bit cells.
+
+    Keys travel to a shard cut down to ``key_type``, and counts come back as codes of ``code_type``.
+    """
+
+    key_type: DTypeLike
+    code_type: DTypeLike
 
     def pack(self, keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
         """The cells for these ascending keys."""
 
-    def read(self, cells: np.ndarray, starts: np.ndarray, sizes: np.ndarray, keys: np.ndarray) -> np.ndarray:
-        """The count of each key, whose shard lies at its start and size in the cells of several shards."""
+    def probe(self, cells: np.ndarray, starts: np.ndarray, sizes: np.ndarray, keys: np.ndarray) -> np.ndarray:
+        """The code of each key, whose shard lies at its start and size in the cells of several shards."""
+
+    def counts_of(self, codes: np.ndarray) -> np.ndarray:
+        """The count that each code stands for."""
 
 
 @dataclass(frozen=True)
@@ -74,9 +86,6 @@ class Grams:
         return np.add.reduceat(values, self.starts)
 
 
-Scorer = Callable[[Grams, np.ndarray], pa.Array]
-
-
 @dataclass(frozen=True)
 class NgramCounts:
     """The counts of all n-grams up to ``order``: per ``shard``, its ``cells`` as the ``store`` packed them."""
@@ -91,6 +100,15 @@ class NgramCounts:
     size_in_bytes: int
 
 
+@dataclass(frozen=True)
+class Score:
+    """A value of ``result_type`` per text, which ``compute`` makes of its n-grams and their ``counts``."""
+
+    counts: NgramCounts
+    compute: Callable[[Grams, np.ndarray], pa.Array]
+    result_type: str
+
+
 def count_ngrams(docs: DataFrame, order: int, store: Store) -> NgramCounts:
     """Count every n-gram up to ``order`` in every whole ``text``. Nothing is sampled or pruned."""
     texts = docs.select(utf8().alias("text"))
@@ -101,14 +119,14 @@ def count_ngrams(docs: DataFrame, order: int, store: Store) -> NgramCounts:
         for piece in pieces(values_of(batches, "text"), piece_bytes):
             keys, counts = np.unique(Grams.of(piece, order).keys, return_counts=True)
             # Most n-grams occur once, and go without a count.
-            yield _by_shard(shards, keys[counts == 1], None)
-            yield _by_shard(shards, keys[counts > 1], counts[counts > 1])
+            yield _by_shard(store, shards, keys[counts == 1], None)
+            yield _by_shard(store, shards, keys[counts > 1], counts[counts > 1])
 
     def merge_shard(parts: pa.Table) -> pa.Table:
-        keys, counts = np.unique(_unpacked(parts["keys"], np.uint64), return_counts=True)
+        keys, counts = np.unique(_unpacked(parts["keys"], store.key_type), return_counts=True)
         repeated = parts.drop_null()
-        places = np.searchsorted(keys, _unpacked(repeated["keys"], np.uint64))
-        np.add.at(counts, places, _unpacked(repeated["counts"], np.int64) - 1)
+        places = np.searchsorted(keys, _unpacked(repeated["keys"], store.key_type))
+        np.add.at(counts, places, _unpacked(repeated["counts"], np.uint32).astype(np.int64) - 1)
         shard, cells = parts["shard"][:1], store.pack(keys, counts).tobytes()
         return pa.table({"shard": shard, "cells": [cells], "distinct": [len(keys)], "total": [counts.sum()]})
 
@@ -119,22 +137,48 @@ def count_ngrams(docs: DataFrame, order: int, store: Store) -> NgramCounts:
     return NgramCounts(table, store, order, shards, text_count, (total or 0) // order, distinct or 0, size or 0)
 
 
-def with_score(docs: DataFrame, counts: NgramCounts, name: str, scorer: Scorer, result_type: str) -> DataFrame:
-    """Add the column ``name``: what ``scorer`` makes of the n-grams of some texts and the count of each."""
-    if counts.size_in_bytes > MAX_BROADCAST_BYTES:
-        return attach(docs, _score_at_the_shards(docs, counts, scorer, result_type).toDF("row", name))
+def with_scores(docs: DataFrame, **scores: Score) -> DataFrame:
+    """Add a column per score, in place of one so named. The texts are read once for all of them.
 
-    store, order, shards = counts.store, counts.order, counts.shards
-    shared = docs.sparkSession.sparkContext.broadcast(_all_cells(counts))
-
-    def score(texts: list[bytes]) -> pa.Array:
+    Counts of a measured, small size are broadcast. If some are larger, the texts are dealt into bundles, and each
+    bundle sends its distinct keys to the shards of those counts and is scored from the answers. Both ways agree.
+    """
+    large = {name: score.counts for name, score in scores.items() if score.counts.size_in_bytes > MAX_BROADCAST_BYTES}
+    probes = {name: _broadcast_probe(score.counts) for name, score in scores.items() if name not in large}
+    methods = {name: (score.compute, score.counts.store, score.counts.order) for name, score in scores.items()}
+    longest = max(score.counts.order for score in scores.values())
+    fields = ", ".join(f"{name} {score.result_type}" for name, score in scores.items())
+
+    def score_texts(texts: list[bytes], answers: pa.Table | None = None) -> pa.Array:
+        grams, results = Grams.of(texts, longest), []
+        for name, (compute, store, order) in methods.items():
+            keys, places = np.unique(grams.keys[:order], return_inverse=True)
+            if name in probes:
+                codes = probes[name](keys)
+            else:
+                codes = _unpacked(answers.filter(pc.field("name") == name).sort_by("shard")["codes"], store.code_type)
+            results.append(compute(grams, store.counts_of(codes)[places].reshape(order, -1)))
+        return pa.StructArray.from_arrays(results, list(methods))
+
+    column = unused_name(docs, "scores")
+    if large:
+        scored = attach(docs, _score_in_bundles(docs, large, score_texts, f"struct<{fields}>").toDF("row", column))
+    else:
+        scored = docs.withColumn(column, over_texts(score_texts, f"struct<{fields}>"))
+    return scored.withColumns({name: F.col(column)[name] for name in scores}).drop(column)
+
+
+def _broadcast_probe(counts: NgramCounts) -> Callable[[np.ndarray], np.ndarray]:
+    """A function for the tasks, which finds the codes of keys in a broadcast of all shards."""
+    store, shards = counts.store, counts.shards
+    shared = counts.table.sparkSession.sparkContext.broadcast(_all_cells(counts))
+
+    def probe(keys: np.ndarray) -> np.ndarray:
         cells, starts, sizes = shared.value
-        grams = Grams.of(texts, order)
-        keys, places = np.unique(grams.keys, return_inverse=True)
         shard = _shard_of(keys, shards)
-        return scorer(grams, store.read(cells, starts[shard], sizes[shard], keys)[places].reshape(order, -1))
+        return store.probe(cells, starts[shard], sizes[shard], keys)
 
-    return docs.withColumn(name, over_texts(score, result_type))
+    return probe
 
 
 def _all_cells(counts: NgramCounts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -148,37 +192,45 @@ def _all_cells(counts: NgramCounts) -> tuple[np.ndarray, np.ndarray, np.ndarray]
     return cells, starts, sizes
 
 
-def _score_at_the_shards(docs: DataFrame, counts: NgramCounts, scorer: Scorer, result_type: str) -> DataFrame:
-    """Deal the texts into bundles, send each bundle's distinct keys to their shards, and score it from the answers."""
-    store, order, shards = counts.store, counts.order, counts.shards
+def _score_in_bundles(
+    docs: DataFrame,
+    large: dict[str, NgramCounts],
+    score_texts: Callable[[list[bytes], pa.Table], pa.Array],
+    result_type: str,
+) -> DataFrame:
+    """The ``score`` of every ``row`` key, from the texts of its bundle and the answers to the bundle's lookups."""
     texts = docs.select(row_key(), utf8().alias("text"))
     bundled = texts.withColumn("bundle", F.pmod(F.xxhash64("row"), F.lit(_rows_and_shards(texts)[1])))
 
+    def score(bundle: pa.Table, answers: pa.Table) -> pa.Table:
+        one_per_key = {tuple(row.values()): at for at, row in enumerate(bundle["row"].to_pylist())}
+        bundle = bundle.take(list(one_per_key.values()))
+        return pa.table({"row": bundle["row"], "score": score_texts(bundle["text"].to_pylist(), answers)})
+
+    answers = [_look_up(bundled, counts).withColumn("name", F.lit(name)) for name, counts in large.items()]
+    with_answers = bundled.groupBy("bundle").cogroup(reduce(DataFrame.union, answers).groupBy("bundle"))
+    return with_answers.applyInArrow(score, texts.select("row", F.lit(None).cast(result_type).alias("score")).schema)
+
+
+def _look_up(bundled: DataFrame, counts: NgramCounts) -> DataFrame:
+    """Per ``bundle`` and ``shard``, the ``codes`` of the bundle's distinct keys in that shard, by ascending key."""
+    store, order, shards = counts.store, counts.order, counts.shards
+
     def ask(bundle: pa.Table) -> pa.Table:
         keys, _ = np.unique(Grams.of(bundle["text"].to_pylist(), order).keys, return_counts=True)
-        asked = pa.table(_by_shard(shards, keys, None)).drop_columns("counts")
+        asked = pa.table(_by_shard(store, shards, keys, None)).drop_columns("counts")
         return asked.append_column("bundle", pa.repeat(bundle["bundle"][0], len(asked)))
 
     def answer(asked: pa.Table, shard: pa.Table) -> pa.Table:
-        cells, keys = _unpacked(shard["cells"], np.uint64), _unpacked(asked["keys"], np.uint64)
-        found = store.read(cells, np.zeros_like(keys), np.full_like(keys, len(cells)), keys)
-        ends = np.cumsum([len(packed) // 8 for packed in asked["keys"].to_pylist()], dtype=np.int64)
-        answers = pa.array([part.tobytes() for part in np.split(found, ends)[:-1]], pa.binary())
-        return asked.select(["bundle", "shard"]).append_column("counts", answers)
-
-    def score(bundle: pa.Table, answers: pa.Table) -> pa.Table:
-        one_per_key = {tuple(row.values()): at for at, row in enumerate(bundle["row"].to_pylist())}
-        bundle = bundle.take(list(one_per_key.values()))
-        grams = Grams.of(bundle["text"].to_pylist(), order)
-        _, places = np.unique(grams.keys, return_inverse=True)
-        found = _unpacked(answers.sort_by("shard")["counts"], np.float64)[places].reshape(order, -1)
-        return pa.table({"row": bundle["row"], "score": scorer(grams, found)})
+        cells, keys = _unpacked(shard["cells"], np.uint64), _unpacked(asked["keys"], store.key_type)
+        codes = store.probe(cells, np.zeros(len(keys), np.uint64), np.full(len(keys), len(cells), np.uint64), keys)
+        ends = np.cumsum(pc.binary_length(asked["keys"]).to_numpy(), dtype=np.int64) // keys.itemsize
+        answers = pa.array([part.tobytes() for part in np.split(codes, ends)[:-1]], pa.binary())
+        return asked.select(["bundle", "shard"]).append_column("codes", answers)
 
     asked = bundled.groupBy("bundle").applyInArrow(ask, "shard int, keys binary, bundle long")
     at_shards = asked.groupBy("shard").cogroup(counts.table.groupBy("shard"))
-    answers = at_shards.applyInArrow(answer, "bundle long, shard int, counts binary")
-    with_answers = bundled.groupBy("bundle").cogroup(answers.groupBy("bundle"))
-    return with_answers.applyInArrow(score, texts.select("row", F.lit(None).cast(result_type).alias("score")).schema)
+    return at_shards.applyInArrow(answer, "bundle long, shard int, codes binary")
 
 
 def _rows_and_shards(texts: DataFrame) -> tuple[int, int]:
@@ -190,16 +242,16 @@ def _shard_of(keys: np.ndarray, shards: int) -> np.ndarray:
     return ((keys >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)).astype(np.int32)
 
 
-def _by_shard(shards: int, keys: np.ndarray, counts: np.ndarray | None) -> pa.RecordBatch:
+def _by_shard(store: Store, shards: int, keys: np.ndarray, counts: np.ndarray | None) -> pa.RecordBatch:
     """One row for each shard that some of the ascending keys belong to."""
     shard, starts = np.unique(_shard_of(keys, shards), return_index=True)
 
-    def packed(values: np.ndarray) -> pa.Array:
-        return pa.array([part.tobytes() for part in np.split(values, starts)[1:]], pa.binary())
+    def packed(values: np.ndarray, dtype: DTypeLike) -> pa.Array:
+        return pa.array([part.tobytes() for part in np.split(values.astype(dtype), starts)[1:]], pa.binary())
 
-    counted = pa.nulls(len(shard), pa.binary()) if counts is None else packed(counts)
-    return pa.record_batch({"shard": shard, "keys": packed(keys), "counts": counted})
+    counted = pa.nulls(len(shard), pa.binary()) if counts is None else packed(counts, np.uint32)
+    return pa.record_batch({"shard": shard, "keys": packed(keys, store.key_type), "counts": counted})
 
 
-def _unpacked(column: pa.ChunkedArray, dtype: type) -> np.ndarray:
+def _unpacked(column: pa.ChunkedArray, dtype: DTypeLike) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), dtype)

@@ -11,7 +11,13 @@ from nightrate.llm import ngram_counts
 from nightrate.llm.count_stores import ExactCounts, LogFrequencyBloom
 from nightrate.llm.jobs import language_scores
 from nightrate.llm.jobs_sql import UNIGRAM_BASELINE
-from nightrate.llm.language_model import count_vocabulary, score_baseline, score_language, train_language_model
+from nightrate.llm.language_model import (
+    count_vocabulary,
+    score_against_baseline,
+    score_baseline,
+    score_language,
+    train_language_model,
+)
 from tests.llm.corpus import (
     ODD_ROWS,
     assert_clashing_columns_survive,
@@ -47,7 +53,7 @@ def test_the_filter_never_reads_too_low_a_level_and_rarely_too_high():
     keys = generator.integers(0, 2**64, 100_000, np.uint64)
     counts = np.append(generator.zipf(2.0, 50_000), np.zeros(50_000, int))
     cells = bloom.pack(keys[:50_000], counts[:50_000])
-    found = bloom.read(cells, np.zeros_like(keys), np.full_like(keys, len(cells)), keys)
+    found = bloom.counts_of(bloom.probe(cells, np.zeros_like(keys), np.full_like(keys, len(cells)), keys))
     quantised = np.array([1.5 * 2 ** (count.bit_length() - 1) - 0.5 if count else 0 for count in counts.tolist()])
     assert (found >= quantised).all() and (found > quantised).mean() < 0.02
     assert cells.nbytes < 3 * 50_000
@@ -91,6 +97,17 @@ def test_odd_rows_score_alike_by_broadcast_and_at_the_shards(spark, monkeypatch)
     assert_clashing_columns_survive(broadcast)
 
 
+def test_one_pass_scores_like_two_whichever_counts_are_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(ngram_counts, "TEXT_BYTES_PER_SHARD", 50_000)
+    docs = with_clashing_columns(documents(spark, ODD_ROWS), "scores", "name")
+    vocabulary, model = count_vocabulary(docs.where("doc_id < 5")), train_language_model(docs)
+    assert vocabulary.size_in_bytes < model.size_in_bytes
+    expected = sorted(score_language(score_baseline(docs, vocabulary), model, vocabulary.distinct).collect(), key=repr)
+    for limit in (model.size_in_bytes, vocabulary.size_in_bytes, 0):
+        monkeypatch.setattr(ngram_counts, "MAX_BROADCAST_BYTES", limit)
+        assert sorted(score_against_baseline(docs, model, vocabulary).collect(), key=repr) == expected
+
+
 def test_empty_tables_train_and_score(spark):
     model = train_language_model(documents(spark, []))
     assert {row.log10_probability for row in score_language(documents(spark, ODD_ROWS), model, 0).collect()} == {0.0}
