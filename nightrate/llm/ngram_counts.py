@@ -8,7 +8,6 @@ a frequent n-gram no heavier than the number of tasks.
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import reduce
-from itertools import chain
 from typing import Protocol
 
 import numpy as np
@@ -18,7 +17,7 @@ from numpy.typing import DTypeLike
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nightrate.llm.batches import hash_pairs, hash_words, over_texts, pieces, utf8, values_of
+from nightrate.llm.batches import hash_pairs, hash_words, over_texts, pieces, scramble, utf8, values_of
 from nightrate.llm.rows import attach, row_key, unused_name
 from nightrate.operators.execution import cut_lineage
 
@@ -29,6 +28,9 @@ TEXT_BYTES_PER_SHARD = 8 * 2**20
 
 # No word holds white space, so this token can only be a text's end.
 _END = b"\n"
+# Words up to this long are hashed side by side as two 64-bit numbers, and longer ones one at a time.
+_SHORT_WORD_BYTES = 16
+_LOW_BYTES = np.array([256**count - 1 for count in range(9)], np.uint64)
 
 
 class Store(Protocol):
@@ -62,11 +64,11 @@ class Grams:
 
     @classmethod
     def of(cls, texts: list[bytes], order: int) -> "Grams":
-        tokens = [hash_words(chain(text.lower().split(), [_END])) for text in texts]
-        lengths = np.array([len(text) for text in tokens], np.int64)
-        grams = cls(np.empty((order, lengths.sum()), np.uint64), lengths)
-        grams.keys[0] = np.concatenate(tokens) if tokens else 0
+        words, offsets = _hashed_words(b" ".join(texts).lower())
+        words_so_far = np.searchsorted(offsets, np.cumsum([len(text) + 1 for text in texts], dtype=np.int64))
+        grams = cls(np.empty((order, len(words) + len(texts)), np.uint64), np.diff(words_so_far, prepend=0) + 1)
         end = only_ends = hash_words([_END])
+        grams.keys[0] = np.insert(words, words_so_far, end)
         for n in range(1, order):
             grams.keys[n] = hash_pairs(grams.previous(grams.keys[n - 1], only_ends), grams.keys[0])
             only_ends = hash_pairs(only_ends, end)
@@ -233,6 +235,21 @@ def _look_up(bundled: DataFrame, counts: NgramCounts) -> DataFrame:
     return at_shards.applyInArrow(answer, "bundle long, shard int, codes binary")
 
 
+def _hashed_words(text: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """A 64-bit hash of every whole run of anything but ASCII white space, and the offset where it starts."""
+    padded = np.frombuffer(text + b" " * _SHORT_WORD_BYTES, np.uint8)
+    blank = (padded == ord(" ")) | ((padded >= ord("\t")) & (padded <= ord("\r")))
+    starts, stops = np.flatnonzero(np.diff(blank, prepend=True)).reshape(-1, 2).T
+    sizes = stops - starts
+
+    eight_bytes_from = np.ndarray(len(padded) - 7, "<u8", padded, strides=1)
+    head, tail = (eight_bytes_from[starts + skip] & _LOW_BYTES[(sizes - skip).clip(0, 8)] for skip in (0, 8))
+    hashes = scramble(scramble(scramble(head) + tail) + sizes.astype(np.uint64))
+    long = sizes > _SHORT_WORD_BYTES
+    hashes[long] = hash_words(text[start:stop] for start, stop in zip(starts[long].tolist(), stops[long].tolist()))
+    return hashes, starts
+
+
 def _rows_and_shards(texts: DataFrame) -> tuple[int, int]:
     rows, size = texts.agg(F.count("*"), F.sum(F.length("text") + 1)).first()
     return rows, 1 + (size or 0) // TEXT_BYTES_PER_SHARD

@@ -6,6 +6,8 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from nightrate.llm import ngram_counts
 from nightrate.llm.count_stores import ExactCounts, LogFrequencyBloom
@@ -48,6 +50,19 @@ def brute_force_trigram_scores(training, texts):
     return len(unigrams), [sum(math.log10(probability(window)) for window in windows(text)) for text in texts]
 
 
+WORD_PARTS = st.sampled_from([*"aA\x00\x08\x0e\x1fé \t\n\x0b\x0c\r", "seven77", "eight888"])
+
+
+@settings(deadline=None, database=None, max_examples=300)
+@given(st.lists(st.lists(WORD_PARTS).map("".join)))
+def test_tokens_share_a_key_exactly_if_they_are_equal(texts):
+    texts = [*texts, *("x" * size + last for size in range(20) for last in ("", "y", "\x00"))]
+    grams = ngram_counts.Grams.of([text.encode() for text in texts], 2)
+    tokens, keys = [token for text in texts for token in [*words_of(text), "\n"]], grams.keys[0].tolist()
+    assert grams.lengths.tolist() == [len(words_of(text)) + 1 for text in texts]
+    assert len(set(zip(tokens, keys, strict=True))) == len(set(tokens)) == len(set(keys))
+
+
 def test_the_filter_never_reads_too_low_a_level_and_rarely_too_high():
     generator, bloom = np.random.default_rng(4), LogFrequencyBloom()
     keys = generator.integers(0, 2**64, 100_000, np.uint64)
