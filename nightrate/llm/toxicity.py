@@ -59,16 +59,18 @@ class ToxicityModel:
 def train_toxicity_model(docs: DataFrame, labels: DataFrame, settings: Ftrl = Ftrl()) -> ToxicityModel:
     """Fit a model to the documents that ``labels`` marks as ``toxic`` (1) or not (0).
 
-    Null ids and labels are ignored, and a document with both labels is toxic. Repeated rows count once.
-    Without examples, every score is one half.
+    Null ids and labels are ignored, and a document with both labels is toxic. An id gives one example however many
+    rows it has, that of its last text in byte order, so the sample stays within its bound. Without examples, every
+    score is one half.
     """
     known = labels.dropna(subset=["doc_id", "toxic"]).groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
     sample = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(settings.max_examples)
-    examples = cut_lineage(docs.select("doc_id", utf8().alias("text")).join(F.broadcast(sample), "doc_id").distinct())
+    labelled = docs.select("doc_id", utf8().alias("text")).join(F.broadcast(sample), "doc_id")
+    examples = cut_lineage(labelled.groupBy("doc_id", "toxic").agg(F.max("text").alias("text")))
     groups = 1 + (examples.agg(F.sum(F.length("text"))).first()[0] or 0) // settings.group_bytes
 
     def train_group(group: pa.Table) -> pa.Table:
-        group = group.sort_by([("doc_id", "ascending"), ("text", "ascending")])
+        group = group.sort_by("doc_id")
         model = fit_ftrl(list(map(features_of, group["text"].to_pylist())), group["toxic"].to_pylist(), settings)
         return pa.table({"slot": [_INTERCEPT_SLOT, *model.slots.tolist()], "weight": [model.intercept, *model.weights]})
 

@@ -71,6 +71,14 @@ def test_odd_rows_train_and_are_scored(spark):
     assert_clashing_columns_survive(rows)
 
 
+def test_an_id_with_many_texts_gives_one_example(spark):
+    rows = [(seed, made_up_text(seed)) for seed in range(40)]
+    labels = documents(spark, [(seed, seed % 2) for seed in range(40)], LABELS)
+    crowd = [(0, f"another text {at}") for at in range(500)]
+    plain, crowded = (train_toxicity_model(documents(spark, given), labels) for given in (rows, rows + crowd))
+    assert (plain.intercept, plain.weights.tolist()) == (crowded.intercept, crowded.weights.tolist())
+
+
 def test_without_examples_every_score_is_one_half(spark):
     model = train_toxicity_model(documents(spark, []), documents(spark, [], LABELS))
     assert {row.toxicity for row in score_toxicity(documents(spark, ODD_ROWS), model).collect()} == {0.5}
