@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from nightrate.llm.batches import over_texts
-from nightrate.llm.rows import attach, constant_array, row_key, with_group_totals
+from nightrate.llm.rows import attach, constant_array, keyed_texts, with_group_totals
 from nightrate.operators.execution import cut_lineage
 from nightrate.session import default_setting
 
@@ -65,8 +65,8 @@ def _blocks(docs: DataFrame, size: int) -> DataFrame:
         blocks = [[text[at : at + size] for at in range(0, len(text) or 1, size)] for text in lowered]
         return pa.array(blocks, pa.list_(pa.binary()))
 
-    cut_up = docs.select(row_key(), over_texts(cut, "array<binary>").alias("blocks"))
-    sized = cut_up.withColumns({"width": F.size("blocks"), "copies": F.lit(1).cast("long")})
+    cut_up = keyed_texts(docs).select("row", "copies", over_texts(cut, "array<binary>").alias("blocks"))
+    sized = cut_up.withColumn("width", F.size("blocks"))
     return sized.select("row", "copies", "width", F.posexplode_outer("blocks").alias("position", "content"))
 
 

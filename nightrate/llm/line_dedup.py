@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from nightrate.llm.rows import attach, row_key, unused_name, with_group_totals
+from nightrate.llm.rows import attach, keyed_texts, unused_name, with_group_totals
 from nightrate.operators.execution import cut_lineage
 
 _PADDING = " \t\x0b\x0c\r"
@@ -22,7 +22,7 @@ def remove_repeated_lines(docs: DataFrame, window_lines: int = 3) -> DataFrame:
     Null texts and those with too few lines are unchanged. Rows that repeat both id and text are one document and
     get the same result. The work on a text is linear in its length. An empty table gives no rows.
     """
-    windows = cut_lineage(_windows(docs, window_lines))
+    windows = cut_lineage(_windows(keyed_texts(docs), window_lines))
     counted = with_group_totals(windows, "window", "place", earliest=F.min("place"), occurrences=F.count("*"))
     later = counted.where("occurrences > 1 AND place != earliest").select("place.*")
 
@@ -37,14 +37,14 @@ def remove_repeated_lines(docs: DataFrame, window_lines: int = 3) -> DataFrame:
     )
 
 
-def _windows(docs: DataFrame, length: int) -> DataFrame:
+def _windows(texts: DataFrame, length: int) -> DataFrame:
     """A 128-bit hash of every ``window``, and its ``place``: the document's row key and its first and last line."""
 
     def hashed(line: Column, number: Column) -> Column:
         content = F.btrim(line, F.lit(_PADDING))
         return F.when(content != "", F.struct(number.alias("number"), F.xxhash64(content).alias("hash")))
 
-    lines = docs.select(row_key(), F.array_compact(F.transform(F.split("text", "\n"), hashed)).alias("lines"))
+    lines = texts.select("row", F.array_compact(F.transform(F.split("text", "\n"), hashed)).alias("lines"))
     count = F.greatest(F.size("lines") - length + 1, F.lit(0))
     names = [f"line_{at}" for at in range(length)]
     shifted = [F.slice("lines", at + 1, count).alias(name) for at, name in enumerate(names)]

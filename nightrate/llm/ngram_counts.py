@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nightrate.llm.batches import hash_pairs, hash_words, over_texts, pieces, scramble, utf8, values_of
-from nightrate.llm.rows import attach, row_key, unused_name
+from nightrate.llm.rows import attach, keyed_texts, unused_name
 from nightrate.operators.execution import cut_lineage
 
 # Counts up to this size are broadcast. Larger ones stay in their shards, and the lookups travel to them.
@@ -201,7 +201,7 @@ def _score_in_bundles(
     result_type: str,
 ) -> DataFrame:
     """The ``score`` of every ``row`` key, from the texts of its bundle and the answers to the bundle's lookups."""
-    texts = docs.select(row_key(), utf8().alias("text"))
+    texts = keyed_texts(docs).select("row", utf8().alias("text"))
     bundled = texts.withColumn("bundle", F.pmod(F.xxhash64("row"), F.lit(_rows_and_shards(texts)[1])))
 
     def score(bundle: pa.Table, answers: pa.Table) -> pa.Table:

@@ -1,7 +1,8 @@
 """How the operators tell documents apart and bring their results back to them. Built-in functions only.
 
 A table of documents has an integer ``doc_id`` and a ``text``. Ids should be unique and present, but nothing
-depends on that: a document is known by its id together with a hash of its text.
+depends on that: a document is known by its id together with a hash of its text. Where one id has very many rows, the
+operators take a plan that spreads even identical rows over tasks. It moves the table once more, with the same results.
 """
 
 from collections.abc import Iterable
@@ -9,6 +10,11 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from nightrate.operators.execution import cut_lineage
+
+# An id with more rows than this is hot.
+HOT_ID_ROWS = 1_000
+
 # The rows of one group are spread over up to this many tasks.
 _SALTS = 256
 
@@ -32,6 +38,33 @@ def unused_name(df: DataFrame, stem: str) -> str:
     return stem
 
 
+def salt_of(member: Column | str) -> Column:
+    """Which of a group's tasks takes this member."""
+    return F.pmod(F.xxhash64(member), F.lit(_SALTS)).cast("short")
+
+
+def has_hot_id(docs: DataFrame) -> bool:
+    """Whether some ``doc_id``, null included, has too many rows for one task. Only the ids are read."""
+    most_rows = docs.groupBy("doc_id").count().agg(F.max("count")).first()[0]
+    return (most_rows or 0) > HOT_ID_ROWS
+
+
+def with_serial(docs: DataFrame, name: str) -> DataFrame:
+    """Add a number that tells even identical rows apart. The rows are stored, so every read and retry agrees on it."""
+    return cut_lineage(docs.withColumn(name, F.monotonically_increasing_id()))
+
+
+def keyed_texts(docs: DataFrame) -> DataFrame:
+    """The ``row`` key and ``text`` of the documents, each standing for a number of ``copies``.
+
+    Merging repeated rows shuffles the texts, so it is done only if an id is hot. Otherwise a key may recur.
+    """
+    texts = docs.select(row_key(), "text")
+    if has_hot_id(docs):
+        return texts.groupBy("row", "text").agg(F.count("*").alias("copies"))
+    return texts.withColumn("copies", F.lit(1).cast("long"))
+
+
 def attach(docs: DataFrame, results: DataFrame, key: Column | None = None, once: str | None = None) -> DataFrame:
     """Give every document the columns that ``results`` holds for its ``row`` key, or null.
 
@@ -40,11 +73,8 @@ def attach(docs: DataFrame, results: DataFrame, key: Column | None = None, once:
     """
     row = unused_name(docs, "row")
     keyed = docs.withColumn(row, row_key() if key is None else key).drop(*results.drop("row").columns)
-    joined = keyed.join(results.withColumnRenamed("row", row), row, "left")
-    if once:
-        first = F.row_number().over(Window.partitionBy(row).orderBy(row)) == 1
-        joined = joined.withColumn(once, F.col(once) & first)
-    return joined.drop(row)
+    join = _join_salted if has_hot_id(docs) else _join_plainly
+    return join(keyed, results.withColumnRenamed("row", row), row, once).drop(row)
 
 
 def with_group_totals(rows: DataFrame, key: str, member: str, **totals: Column) -> DataFrame:
@@ -53,7 +83,7 @@ def with_group_totals(rows: DataFrame, key: str, member: str, **totals: Column)
     The totals are aggregated in every map task first. They come back in a join that is salted by ``member``,
     and a group's totals are repeated only for the salts that it has. ``rows`` is read twice.
     """
-    salted = rows.withColumn("salt", F.pmod(F.xxhash64(member), F.lit(_SALTS)).cast("short"))
+    salted = rows.withColumn("salt", salt_of(member))
     aggregates = [total.alias(name) for name, total in totals.items()]
     groups = salted.groupBy(key).agg(*aggregates, F.collect_set("salt").alias("salt"))
     return salted.join(groups.withColumn("salt", F.explode("salt")), [key, "salt"]).drop("salt")
@@ -62,3 +92,20 @@ def with_group_totals(rows: DataFrame, key: str, member: str, **totals: Column)
 def constant_array(numbers: Iterable[float], element_type: str) -> Column:
     """A literal array of numbers. Spark folds it once, where ``F.lit`` would build an expression per element."""
     return F.split(F.lit(",".join(map(str, numbers))), ",").try_cast(f"array<{element_type}>")
+
+
+def _join_plainly(keyed: DataFrame, results: DataFrame, row: str, once: str | None) -> DataFrame:
+    joined = keyed.join(results, row, "left")
+    is_first = F.row_number().over(Window.partitionBy(row).orderBy(row)) == 1
+    return joined.withColumn(once, F.col(once) & is_first) if once else joined
+
+
+def _join_salted(keyed: DataFrame, results: DataFrame, row: str, once: str | None) -> DataFrame:
+    """Salt the rows by their serial numbers. The first of a key is found by aggregation instead of a window."""
+    serial, first_serial, salt = (unused_name(keyed, stem) for stem in ("serial", "first_serial", "salt"))
+    salted = with_serial(keyed, serial).withColumn(salt, salt_of(serial))
+    keys = salted.groupBy(row).agg(F.min(serial).alias(first_serial), F.collect_set(salt).alias(salt))
+    joined = salted.join(keys.join(results, row, "left").withColumn(salt, F.explode(salt)), [row, salt])
+    if once:
+        joined = joined.withColumn(once, F.col(once) & (F.col(serial) == F.col(first_serial)))
+    return joined.drop(serial, first_serial, salt)

@@ -13,7 +13,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from nightrate.llm.rows import constant_array, unused_name
+from nightrate.llm.rows import constant_array, has_hot_id, salt_of, unused_name, with_serial
 
 # A shard is numbered in this many runs, each of which any task can take.
 _RUNS_PER_SHARD = 1024
@@ -78,20 +78,31 @@ def assign_shards(docs: DataFrame, tree: Sequence[Shard]) -> DataFrame:
 
     Only ``doc_id`` and the tree decide, so texts may be null or of any length. Slots follow a hash of the id, which
     shuffles each shard. Rows with the same id, null included, share a shard and take adjacent slots in any order.
-    An empty table gives no rows.
+    If they are very many, each run is numbered in smaller pieces. An empty table gives no rows.
     """
-    run, start = unused_name(docs, "run"), unused_name(docs, "start")
+    run, piece, serial, start = (unused_name(docs, stem) for stem in ("run", "piece", "serial", "start"))
     key = F.col("doc_id").cast("long")
     placed = docs.withColumns({"shard": shard_of(key, tree), run: F.pmod(F.xxhash64(key), F.lit(_RUNS_PER_SHARD))})
 
-    earlier_rows = F.sum("count").over(Window.partitionBy("shard").orderBy(run)) - F.col("count")
-    starts = placed.groupBy("shard", run).count().select("shard", run, earlier_rows.alias(start))
-    in_run = F.row_number().over(Window.partitionBy("shard", run).orderBy(F.xxhash64(key), key)) - 1
-    numbered = placed.join(starts, ["shard", run]).withColumn("slot", F.col(start) + in_run)
-    return numbered.drop(run, start)
+    part = ["shard", run]
+    starts = placed.groupBy(part).count().select(*part, _rows_before(part).alias(start))
+    if has_hot_id(docs):
+        placed = with_serial(placed, serial).withColumn(piece, F.struct(F.xxhash64(key), key, salt_of(serial)))
+        pieces = placed.groupBy(*part, piece).count().join(starts, part)
+        part = [*part, piece]
+        starts = pieces.select(*part, (F.col(start) + _rows_before(part)).alias(start))
+
+    in_part = F.row_number().over(Window.partitionBy(part).orderBy(F.xxhash64(key), key)) - 1
+    numbered = placed.join(starts, part).withColumn("slot", F.col(start) + in_part)
+    return numbered.drop(run, piece, serial, start)
 
 
 def write_shards(assigned: DataFrame, path: str) -> None:
     """Write the result of ``assign_shards`` as a new Parquet folder per shard, whose files hold runs of slots."""
     ordered = assigned.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
     ordered.write.parquet(path, partitionBy="shard")
+
+
+def _rows_before(part: Sequence[str]) -> Column:
+    """The summed ``count`` of the parts that differ from this one only by a smaller last column."""
+    return F.sum("count").over(Window.partitionBy(*part[:-1]).orderBy(part[-1])) - F.col("count")
