@@ -16,6 +16,7 @@ from nightrate.operators.splitting import holdout_rows, train_rows
 from nightrate.plans.features.modeling_rows import (
     PRICE_FEATURES,
     linear_moments,
+    store_split,
     stored_modeling_rows,
     with_category_indices,
 )
@@ -68,7 +69,7 @@ def boosted_grid_search(spark: SparkSession, data_dir: str, output_dir: str | No
     """Choose depth and rounds by three-fold cross-validation, then refit, save and test the winner once."""
     schema = "max_depth int, rounds int, validated_rows bigint, cv_rmse double, chosen boolean, test_rmse double"
     folder = output_folder(spark, output_dir)
-    rows = stored_modeling_rows(data_dir, folder)
+    rows = store_split(stored_modeling_rows(data_dir, folder), folder)
     train = train_rows(rows)
     results = cross_validate(BOOSTING_GRID, train_boosted, train, F.col("bucket") % BOOSTING_FOLDS, BOOSTING_FOLDS)
     if not results:
