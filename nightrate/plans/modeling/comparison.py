@@ -8,7 +8,7 @@ from nightrate.ml.evaluation import compare_predictions, error_metrics
 from nightrate.ml.pipelines import save_model, score_side_by_side
 from nightrate.operators.joins import join_lookup
 from nightrate.operators.splitting import holdout_rows, train_rows
-from nightrate.plans.features.modeling_rows import stored_modeling_rows
+from nightrate.plans.features.modeling_rows import store_split, stored_modeling_rows
 from nightrate.plans.modeling.families import train_families
 from nightrate.sources.storage import output_folder
 from nightrate.sources.tables import local_table
@@ -54,7 +54,7 @@ def model_leaderboard(
 ) -> DataFrame:
     """Rank all model families by their hold-out error, and save the winner as ``best_model``."""
     folder = output_folder(spark, output_dir)
-    rows = stored_modeling_rows(data_dir, folder)
+    rows = store_split(stored_modeling_rows(data_dir, folder), folder)
     models = train_families(train_rows(rows), CONTENDERS, models_dir)
     scored = score_side_by_side(models, holdout_rows(rows))
     results = compare_predictions(scored, "price", CONTENDERS, ["scored_rows", "rmse", "mae", "r2"]).collect()
