@@ -6,6 +6,7 @@ fixed number of slots, so none is left out and the model's size has a bound.
 
 import sys
 from collections.abc import Iterator
+from contextlib import ExitStack
 from dataclasses import dataclass
 
 import numpy as np
@@ -26,6 +27,8 @@ _STOP_LANGUAGES = ("english", "french", "german", "italian", "spanish")
 _SLOTS = 2**19
 _PASSES = 15
 _STEPS_PER_TEXT = 10
+# The affinities of this many words stay in the processor's cache through all the steps.
+_WORDS_PER_GROUP = 12_000
 
 
 @dataclass(frozen=True)
@@ -51,14 +54,18 @@ class TopicModel:
 
 def fit_topics(texts: DataFrame, text: str, topics: int) -> TopicModel | None:
     """A topic model of all words that are not stop words. None if there is no such word."""
-    with cached(_with_content(texts, text).select("_content")) as content:
-        counts = content.select(F.explode("_content").alias("word")).groupBy("word").count()
-        commonest = F.min_by("word", F.struct(-F.col("count"), "word")).alias("word")
-        known = counts.groupBy(_slot(F.col("word")).alias("slot")).agg(commonest).toArrow().sort_by("slot")
-        if not len(known):
-            return None
-
-        slots, hashed = known["slot"].to_numpy(), content.select(F.transform("_content", _slot))
+    with ExitStack() as passes:
+        with cached(_with_content(texts, text).select("_content")) as content:
+            counts = content.select(F.explode("_content").alias("word")).groupBy("word").count()
+            commonest = F.min_by("word", F.struct(-F.col("count"), "word")).alias("word")
+            known = counts.groupBy(_slot(F.col("word")).alias("slot")).agg(commonest).toArrow().sort_by("slot")
+            if not len(known):
+                return None
+            # The passes need only the slots, so the words are hashed once and then let go.
+            hashed = passes.enter_context(cached(content.select(F.transform("_content", _slot).alias("_slots"))))
+            hashed.count()
+
+        slots = known["slot"].to_numpy()
         uses = np.random.default_rng(SEED).gamma(100, 0.01, (len(slots), topics))
         for _ in range(_PASSES):
             uses = _expected_uses(hashed, slots, uses)
@@ -67,11 +74,14 @@ def fit_topics(texts: DataFrame, text: str, topics: int) -> TopicModel | None:
 
 def score_topics(model: TopicModel, rows: DataFrame, text: str) -> DataFrame:
     """Add ``topic_mix``, shares that sum to 1, or all zeros if the non-null text has no known word."""
-    shared = rows.sparkSession.sparkContext.broadcast((model.slots, _affinities(model.uses)))
+    shared = rows.sparkSession.sparkContext.broadcast(_lookups(model.slots, model.uses))
 
     @F.arrow_udf("array<double>")
     def mix(texts: pa.Array) -> pa.Array:
-        return pa.array(list(_infer(texts, *shared.value)[0]), pa.list_(pa.float64()))
+        mixes = np.zeros((len(texts), len(shared.value[1])))
+        for group, found, _, _ in _infer(texts, *shared.value):
+            mixes[group] = found
+        return pa.FixedSizeListArray.from_arrays(mixes.ravel(), mixes.shape[1]).cast(pa.list_(pa.float64()))
 
     return _with_content(rows, text).select(*rows.columns, mix(F.transform("_content", _slot)).alias("topic_mix"))
 
@@ -88,14 +98,16 @@ def _slot(word: Column) -> Column:
 
 def _expected_uses(hashed: DataFrame, slots: np.ndarray, uses: np.ndarray) -> np.ndarray:
     """One pass: share every word of every text among the topics, and sum the shares per slot."""
-    shared = hashed.sparkSession.sparkContext.broadcast((slots, _affinities(uses)))
+    shared = hashed.sparkSession.sparkContext.broadcast(_lookups(slots, uses))
     names = [f"topic_{at}" for at in range(uses.shape[1])]
 
     def sum_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = np.zeros(shared.value[1].shape[::-1])
+        totals = np.zeros(shared.value[1].shape)
         for batch in batches:
-            _, places, shares = _infer(batch[0], *shared.value)
-            totals += [np.bincount(places, topic, totals.shape[1]) for topic in shares.T]
+            if groups := [found[2:] for found in _infer(batch[0], *shared.value)]:
+                places, shares = map(np.hstack, zip(*groups))
+                for total, topic in zip(totals, shares):
+                    total += np.bincount(places, topic, len(total))
         seen = np.flatnonzero(totals.any(axis=0))
         yield pa.record_batch([seen, *totals[:, seen]], ["place", *names])
 
@@ -105,24 +117,38 @@ def _expected_uses(hashed: DataFrame, slots: np.ndarray, uses: np.ndarray) -> np
     return np.column_stack(totals.columns[1:])
 
 
-def _infer(texts: pa.ListArray, slots: np.ndarray, affinities: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each text's mix, and for each of its known words the place of its slot and its shares of the topics."""
-    hashed = texts.flatten().to_numpy()
-    places = np.searchsorted(slots, hashed).clip(max=len(slots) - 1)
-    known = slots[places] == hashed
-    owners = np.repeat(np.arange(len(texts)), texts.value_lengths().to_numpy())[known]
-    worded, starts, lengths = np.unique(owners, return_index=True, return_counts=True)
-
-    fits, prior = affinities[places[known]], 1 / affinities.shape[1]
-    held = np.ones((len(worded), affinities.shape[1]))
-    for _ in range(_STEPS_PER_TEXT):
-        shares = fits * np.repeat(_exp_digamma(held), lengths, axis=0)
-        shares /= shares.sum(axis=1, keepdims=True)
-        held = prior + np.add.reduceat(shares, starts)
-
-    mixes = np.zeros((len(texts), affinities.shape[1]))
-    mixes[worded] = held / held.sum(axis=1, keepdims=True)
-    return mixes, places[known], shares
+def _lookups(slots: np.ndarray, uses: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The place of every slot among those known, or else -1, and each topic's affinities by place."""
+    places = np.full(_SLOTS, -1, np.int32)
+    places[slots] = np.arange(len(slots))
+    return places, np.ascontiguousarray(_affinities(uses).T)
+
+
+def _infer(texts: pa.ListArray, place_of: np.ndarray, affinities: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+    """Work through the texts that have a known word, in groups of like length that are padded to their longest.
+
+    Yields the numbers of a group's texts, their mixes, the places of their words, and each topic's share of those
+    words. Padding has no share.
+    """
+    found = place_of[texts.flatten().to_numpy()]
+    owners = np.repeat(np.arange(len(texts)), texts.value_lengths().to_numpy())[found >= 0]
+    found, lengths = found[found >= 0].astype(np.intp), np.bincount(owners, minlength=len(texts))
+    starts, prior = np.cumsum(lengths) - lengths, 1 / len(affinities)
+
+    waiting = np.argsort(-lengths, kind="stable")[: np.count_nonzero(lengths)]
+    while len(waiting):
+        positions = np.arange(lengths[waiting[0]])[:, None]
+        group, waiting = np.split(waiting, [max(1, _WORDS_PER_GROUP // len(positions))])
+        real = positions < lengths[group]
+        places = found[starts[group] + positions * real]
+        fits, held = affinities.take(places, axis=1), np.ones((len(affinities), len(group)))
+        for _ in range(_STEPS_PER_TEXT):
+            leanings = _exp_digamma(held)
+            scales = real / np.einsum("kwt,kt->wt", fits, leanings)
+            held = prior + leanings * np.einsum("kwt,wt->kt", fits, scales)
+        fits *= leanings[:, None]
+        fits *= scales
+        yield group, (held / held.sum(axis=0)).T, places.ravel(), fits.reshape(len(affinities), -1)
 
 
 def _affinities(uses: np.ndarray) -> np.ndarray:
@@ -133,4 +159,5 @@ def _affinities(uses: np.ndarray) -> np.ndarray:
 
 def _exp_digamma(x: np.ndarray) -> np.ndarray:
     """To about four digits: two steps of the recurrence, then the start of the asymptotic series."""
-    return (x + 1.5 + 1 / (24 * (x + 1.5) + 3.7 / (x + 1.5))) * np.exp(-1 / x - 1 / (x + 1))
+    shifted = x + 1.5
+    return (shifted + shifted / (24 * shifted * shifted + 3.7)) * np.exp((-2 * x - 1) / (x * x + x))

@@ -144,10 +144,13 @@ def review_topics(spark: SparkSession, data_dir: str, output_dir: str | None = N
     labels = [" ".join(topic) for topic in model.top_words()]
     folder.write_json("topics", labels)
     mix = F.col("topic_mix")
+    means = F.array(*[F.avg(mix[topic]) for topic in range(TOPICS)])
     return (
         score_topics(model, reviews, "review_text")
-        .select("listing_id", F.posexplode(F.when(F.array_max(mix) > 0, mix)).alias("topic", "share"))
-        .groupBy("listing_id", "topic")
-        .agg(F.count("*").alias("reviews"), F.avg("share").alias("share"))
+        .select("listing_id", F.when(F.array_max(mix) > 0, mix).alias("topic_mix"))
+        .groupBy("listing_id")
+        .agg(F.count(mix).alias("reviews"), means.alias("shares"))
+        .where(F.col("reviews") > 0)
+        .select("listing_id", "reviews", F.posexplode("shares").alias("topic", "share"))
         .select("listing_id", "topic", F.lit(labels)[F.col("topic")].alias("top_words"), "reviews", "share")
     )
