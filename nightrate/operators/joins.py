@@ -1,8 +1,9 @@
 """Joins of a large table with a lookup table, safe when one key holds much of the large one."""
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nightrate.operators.execution import cut_lineage, is_small, row_bytes
@@ -51,6 +52,24 @@ def join_salted(
     return _join(salted, repeated, [*on, "_salt"], how, match_nulls).drop("_salt")
 
 
+def shard_by_key(rows: DataFrame, on: Sequence[str], size: Column, size_per_task: int) -> DataFrame:
+    """Partition the rows by key, over as many tasks as their total ``size`` calls for, and add their ``shard``.
+
+    That is null for a key that fits in one task. A larger key is cut into numbered shards, with identical rows in the
+    same one. Grouping by the key, the shard and any further columns then needs no shuffle.
+    """
+    key_hash = F.xxhash64(*on).alias("_key_hash")
+    loads = cut_lineage(rows.groupBy(key_hash).agg((F.sum(size) / size_per_task).alias("_load")))
+    tasks = max(rows.sparkSession.sparkContext.defaultParallelism, math.ceil(loads.agg(F.sum("_load")).first()[0] or 0))
+    hot_keys = loads.where(F.col("_load") > 1).orderBy(F.desc("_load"), "_key_hash").limit(_SALTED_KEYS)
+    return (
+        rows.select("*", key_hash)
+        .join(F.broadcast(hot_keys), "_key_hash", "left")
+        .select(*rows.columns, F.pmod(F.xxhash64(*rows.columns), F.ceil("_load")).alias("shard"))
+        .repartition(tasks, *on, "shard")
+    )
+
+
 def _join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str, match_nulls: bool) -> DataFrame:
     twins = {name: f"_right_{name}" for name in on}
     equal = [
