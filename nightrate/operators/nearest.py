Stop reshuffling the same rows in cross_border_neighbors

Symptom: cross_border_neighbors wrote and read 257 MB of shuffle for 41 MB of listings.
Evidence: Ordering the candidates took four shuffles of 23 MB, each with three derived coordinates, and the opened boxes took 37 MB more because a window cannot reuse a partitioning by floating-point keys.
Fix: Keep the partitioning that is already there: thin by label and number the candidates inside their ranges, deal the spots out by an integer task, and derive the coordinates afterwards (the broadcast size estimate still counts them).
Effect, together with 2 more commits on this code: at 1 GB of input CPU 896 -> 756 s, shuffle 4.45 -> 1.45 GB, spill 0.00 -> 0.00 GB, read 0.58 -> 0.40 GB, longest task 19 -> 4 s, peak JVM execution memory of a task 361 -> 205 MB; at 6 GB of input CPU 3200 -> 3169 s, shuffle 26.48 -> 8.29 GB, spill 0.00 -> 0.00 GB, read 3.39 -> 2.34 GB, longest task 26 -> 12 s, peak JVM execution memory of a task 650 -> 738 MB; with hot keys, at 1 GB of input CPU 721 -> 766 s, shuffle 4.45 -> 1.45 GB, spill 0.00 -> 0.00 GB, read 0.58 -> 0.40 GB, longest task 14 -> 4 s, peak JVM execution memory of a task 361 -> 205 MB.

@@ -13,6 +13,7 @@ level, however dense or lopsided the data is. Points that share a spot, a group
 from collections.abc import Sequence
 from functools import reduce
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -28,7 +29,8 @@ _CORNERS = tuple(f"{axis}_{end}" for axis in _AXES for end in ("low", "high"))
 _WITNESSES = ("_first_witness", "_last_witness")
 # Distances that round to the same millimeter tie, so pruning must leave that much room.
 _TIE_MARGIN_M = 0.002
-_BOX_BYTES = 200
+# What the corners and witnesses of a box add to the measured size of a leaf.
+_BOX_BYTES = 320
 
 
 def nearest_neighbors(
@@ -61,11 +63,13 @@ def nearest_neighbors(
     reach = F.lit(float("inf") if within_m is None else within_m + _TIE_MARGIN_M)
     tasks = int(points.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     spot = ["latitude", "longitude", *same, *([different] if different else [])]
-    spots = points.select(*spot).distinct()
-    search = _located(spots).repartition(tasks, *spot).withColumns({"_parent": F.lit(0), "_reach": reach})
+    # A window cannot reuse a partitioning by floating-point columns, so each spot carries the number of its task.
+    task = F.pmod(F.xxhash64(*spot), F.lit(tasks)).cast("int")
+    spots = _located(points).select(*spot).distinct().withColumn("_task", task).repartitionById(tasks, "_task")
+    search = _with_axes(spots).withColumns({"_parent": F.lit(0), "_reach": reach})
     for boxes in reversed(levels):
         opened = _open(search, boxes, same, label)
-        carried = [*spot, *_AXES, F.col("_node").alias("_parent"), "_near"]
+        carried = ["_task", *spot, *_AXES, F.col("_node").alias("_parent"), "_near"]
         search = opened.select(*carried, (_shrunk_reach(spot, label) if k else reach).alias("_reach"))
         search = search.where(F.col("_near") <= F.col("_reach"))
 
@@ -86,7 +90,7 @@ def count_within(spots: DataFrame, candidates: DataFrame, candidate_key: str, wi
     """
     levels = _levels(_leaves(_located(candidates), candidate_key, None, (), None), (), 1)
     reach = F.lit(within_m + _TIE_MARGIN_M)
-    search, covered = _located(spots).withColumns({"_parent": F.lit(0), "_reach": reach}), []
+    search, covered = _with_axes(_located(spots)).withColumns({"_parent": F.lit(0), "_reach": reach}), []
     inside = arc_length(_distance_across(F.struct(*_CORNERS))) <= within_m
     for boxes in reversed(levels):
         opened = _open(search, boxes, (), None).withColumns({"_parent": F.col("_node"), "_inside": inside})
@@ -97,54 +101,67 @@ def count_within(spots: DataFrame, candidates: DataFrame, candidate_key: str, wi
 
 
 def _located(df: DataFrame) -> DataFrame:
-    point = F.col("latitude"), F.col("longitude")
-    return df.where(is_valid_point(*point)).withColumns(dict(zip(_AXES, to_cartesian(*point))))
+    return df.where(is_valid_point(F.col("latitude"), F.col("longitude")))
+
+
+def _with_axes(df: DataFrame) -> DataFrame:
+    """Add the point's place in space. It hardly compresses, so it is better derived after a shuffle than before."""
+    return df.withColumns(dict(zip(_AXES, to_cartesian(F.col("latitude"), F.col("longitude")))))
 
 
 def _leaves(candidates: DataFrame, key: str, k: int | None, same: Sequence[str], label: Column | None) -> DataFrame:
-    """The candidates, numbered from 0 along the curve within their group."""
-    payload = F.struct(*[name for name in candidates.columns if name not in _AXES])
-    spot = ["latitude", "longitude", *same]
-    # Candidates at one spot tie, so only the smallest keys can win. A point's own label rules out one at most.
-    if label is not None:
-        candidates = top_per_group(top_per_group(candidates, [*spot, label], [key], 1), spot, [key], 2)
-    elif k is not None:
-        candidates = top_per_group(candidates, spot, [key], k)
+    """The candidates, numbered from 0 along the curve, one group after the other."""
+    columns, cell, point = candidates.columns, [*same, "_curve"], ["latitude", "longitude"]
+    # Candidates at one spot tie, so only the smallest keys can win.
+    if k is not None:
+        candidates = top_per_group(candidates, [*point, *same, *([] if label is None else [label])], [key], k)
 
-    on_curve = candidates.withColumn("_curve", hilbert_index(F.col("latitude"), F.col("longitude")))
+    on_curve = candidates.select(*columns, hilbert_index(F.col("latitude"), F.col("longitude")).alias("_curve"))
     with cached(on_curve):
-        numbered = with_running_total(on_curve, F.lit(1), ["_curve", key], same)
-    return cut_lineage(
-        numbered.select(
-            *same,
-            *_AXES,
-            (F.col("running_total") - 1).alias("_node"),
-            (F.lit(0) if label is None else label).alias("_label"),
-            payload.alias("neighbor"),
-        )
+        ordered = on_curve.repartitionByRange(*cell)
+        if label is not None:
+            # A point's own label rules out one candidate at most. No range splits a cell, so this needs no shuffle.
+            ordered = top_per_group(ordered, [*cell, *point], [key], 2)
+        numbered = _numbered(ordered.sortWithinPartitions(*cell, key).select(*columns))
+    return numbered.select(
+        *same, "_node", (F.lit(0) if label is None else label).alias("_label"), F.struct(*columns).alias("neighbor")
     )
 
 
+def _numbered(ordered: DataFrame) -> DataFrame:
+    """Add ``_node``, which counts the rows from 0 as they lie. Only the size of each partition is shuffled."""
+    rows = cut_lineage(ordered.withColumns({"_part": F.spark_partition_id(), "_id": F.monotonically_increasing_id()}))
+    parts = rows.groupBy("_part").agg(F.count("*").alias("_rows"), F.max("_id").alias("_last_id"))
+    totals = with_running_total(parts, F.col("_rows"), ["_part"])
+    found = dict(totals.select("_part", F.col("running_total") - 1 - F.col("_last_id")).collect())
+    shifts = np.array([found.get(part, 0) for part in range(max(found, default=0) + 1)])
+    return rows.withColumn("_node", F.col("_id") + F.lit(shifts)[F.col("_part")])
+
+
+def _as_boxes(leaves: DataFrame, k: int) -> DataFrame:
+    """Each leaf as a box of one point."""
+    place = dict(zip(_AXES, to_cartesian(F.col("neighbor.latitude"), F.col("neighbor.longitude"))))
+    boxes = leaves.withColumns({corner: place[corner.rpartition("_")[0]] for corner in _CORNERS})
+    itself = F.when(F.lit(k == 1), F.struct("_label", *_CORNERS))
+    return boxes.withColumns({"_size": F.lit(1), **dict.fromkeys(_WITNESSES, itself)})
+
+
 def _levels(leaves: DataFrame, same: Sequence[str], k: int) -> list[DataFrame]:
     """The leaves as boxes of one point, then ever larger boxes. Those of the last level all have parent 0.
 
     A level is marked for broadcast if its number of rows and its widest row prove it small.
     """
-    count, groups, last_node, widest = leaves.agg(
-        F.count("*"), F.count_if(F.col("_node") == 0), F.max("_node"), F.max(row_bytes(leaves.columns))
+    count, groups, widest = leaves.agg(
+        F.count("*"), F.count_distinct(F.struct(*same)) if same else F.lit(1), F.max(row_bytes(leaves.columns))
     ).first()
 
-    boxes = leaves.withColumns({corner: F.col(corner.rpartition("_")[0]) for corner in _CORNERS}).drop(*_AXES)
-    itself = F.when(F.lit(k == 1), F.struct("_label", *_CORNERS))
-    boxes = boxes.withColumns({"_size": F.lit(1), **dict.fromkeys(_WITNESSES, itself)})
-
-    levels, leaves_per_box = [], 1
+    boxes, levels, leaves_per_box = _as_boxes(leaves, k), [], 1
     while True:
         boxes = boxes.withColumn("_parent", F.floor(F.col("_node") / FAN_OUT))
         most_bytes = (count // leaves_per_box + groups) * (_BOX_BYTES + (widest or 0))
         levels.append(F.broadcast(boxes) if is_small(most_bytes) else boxes)
         leaves_per_box *= FAN_OUT
-        if leaves_per_box > (last_node or 0):
+        if leaves_per_box >= count:
             return levels
         boxes = cut_lineage(_enclose(boxes, same, k))
 
@@ -179,7 +196,7 @@ def _shrunk_reach(spot: Sequence[str], label: Column | None) -> Column:
         _distance_across(witness) if label is None else F.when(witness["_label"] != label, _distance_across(witness))
         for witness in map(F.col, _WITNESSES)
     ]
-    return F.least("_reach", F.min(F.least(*spans)).over(Window.partitionBy(*spot)) + _TIE_MARGIN_M)
+    return F.least("_reach", F.min(F.least(*spans)).over(Window.partitionBy("_task", *spot)) + _TIE_MARGIN_M)
 
 
 def _distance_to_box() -> Column:

@@ -4,15 +4,16 @@ import csv
 import io
 import json
 import math
-from collections.abc import Iterable, Mapping, Sequence
-from contextlib import redirect_stdout
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager, redirect_stdout
+from dataclasses import dataclass
 from datetime import datetime
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from nightrate.catalog import equivalent_sql
@@ -176,6 +177,35 @@ def plan_of(df: DataFrame) -> str:
     return printed.getvalue()
 
 
+@dataclass
+class Work:
+    rows_read: int = 0
+    rows_shuffled: int = 0
+
+
+@contextmanager
+def work_done(spark: SparkSession, folder: Path) -> Iterator[Work]:
+    """What the tasks inside the block did, from an event log kept in ``folder``. It is filled in as the block ends."""
+    jvm, context, work = spark._jvm, spark._jsc.sc(), Work()
+    plain = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
+    log = jvm.org.apache.spark.scheduler.EventLoggingListener(
+        "events", jvm.scala.Option.empty(), jvm.java.net.URI(folder.as_uri()), plain
+    )
+    log.start()
+    context.listenerBus().waitUntilEmpty()
+    context.addSparkListener(log)
+    try:
+        yield work
+    finally:
+        context.listenerBus().waitUntilEmpty()
+        context.removeSparkListener(log)
+        log.stop()
+    for event in map(json.loads, (folder / "events").read_text().splitlines()):
+        if task := event.get("Task Metrics"):
+            work.rows_read += task["Input Metrics"]["Records Read"]
+            work.rows_shuffled += task["Shuffle Write Metrics"]["Shuffle Records Written"]
+
+
 def rank_distance(values: Sequence[float], value: float, share: float) -> float:
     """How far the closest sorted rank of ``value``, which must be among the values, lies from ``share * n``."""
     return min(abs(rank - share * len(values)) for rank, other in enumerate(sorted(values), 1) if other == value)

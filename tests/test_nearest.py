@@ -7,8 +7,9 @@ from nightrate.functions.geo import EARTH_RADIUS_M
 from nightrate.operators import nearest, proximity
 from nightrate.operators.nearest import nearest_neighbors
 from nightrate.operators.proximity import with_proximity
+from nightrate.plans.market.neighborhoods import cross_border_neighbors
 from nightrate.sources.tables import local_table
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, listing, work_done, write_tables
 
 SCHEMA = "id bigint, kind string, area string, latitude double, longitude double"
 
@@ -74,6 +75,43 @@ def test_a_crowded_spot_is_searched_once_per_group_and_label(spark, places, as_i
     assert_same_rows(pairs.select("id", "neighbor.id", "distance_m"), expected)
 
 
+def scattered(count: int, seed: int) -> list[tuple]:
+    """Places of one kind, each on a spot of its own, in two areas that are mixed all over."""
+    points = np.random.default_rng(seed).normal([36.4, -41.7], 0.01, (count, 2)).tolist()
+    return [(number, "flat", ["east", "west"][number % 2], *point) for number, point in enumerate(points)]
+
+
+def test_candidates_are_shuffled_only_to_be_thinned_and_ordered(spark, tmp_path):
+    points, candidates = (local_table(spark, scattered(count, seed=count), SCHEMA) for count in (5, 4_000))
+    with work_done(spark, tmp_path) as work:
+        assert len(nearest_neighbors(points, candidates, "id", same=["kind"], different="area").collect()) == 5
+    assert work.rows_shuffled < 2.5 * 4_000
+
+
+def test_the_opened_boxes_of_small_levels_are_not_shuffled(spark, tmp_path):
+    points, candidates = (local_table(spark, scattered(count, seed=count), SCHEMA) for count in (4_000, 200))
+    with work_done(spark, tmp_path) as work:
+        assert len(nearest_neighbors(points, candidates, "id", same=["kind"], different="area").collect()) == 4_000
+    # Each spot may travel to be counted, made distinct, dealt out, ranked and joined to its points.
+    assert work.rows_shuffled < 5.5 * 4_000
+
+
+def test_border_pairs_skip_incomplete_listings_and_keep_repeated_ones(spark, tmp_path):
+    def at(listing_id: int, neighborhood: str | None, latitude: float | None = 0.0, **changes) -> dict:
+        return listing(listing_id, neighborhood=neighborhood, latitude=latitude, longitude="0", **changes)
+
+    complete = [at(5, "east"), at(5, "east"), at(6, "east", -0.0), at(7, "west"), at(7, "west"), at(8, "north")]
+    incomplete = [at(1, None), at(2, "west", None), at(3, "west", 91.0), at(4, "west", room_type=None)]
+    pairs = cross_border_neighbors(spark, write_tables(tmp_path, listings=complete + incomplete))
+    assert_same_rows(pairs.select("listing_id", "neighbor_id"), [(5, 7), (5, 7), (6, 7), (7, 5), (7, 5), (8, 5)])
+
+
+def test_an_empty_side_gives_no_pairs(spark, places):
+    some, none = local_table(spark, places[:10], SCHEMA), local_table(spark, [], SCHEMA)
+    assert nearest_neighbors(some, none, "id", same=["kind"], different="area").isEmpty()
+    assert nearest_neighbors(none, some, "id", k=3).isEmpty()
+
+
 def test_an_unbounded_search_is_refused(spark, places):
     table = local_table(spark, places, SCHEMA)
     with pytest.raises(ValueError, match="k or within_m"):
