Finish the search of comparable_listing_price inside map regions

Symptom: comparable_listing_price wrote and read 179 MB of shuffle for 41 MB of listings.
Evidence: Hashing scattered the boxes around a listing over all tasks, so no task could drop losing candidates: 3.4 million pairs (96 MB) were shuffled to keep ten per listing, after 51 MB for the join itself.
Fix: Cut the levels that are too large to broadcast into regions of 16,384 neighboring candidates, move each search there once without its derived coordinates, and share a busy region among several tasks.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 782 -> 643 s, shuffle 3.26 -> 0.77 GB, spill 0.00 -> 0.00 GB, read 0.58 -> 0.43 GB, longest task 10 -> 4 s, peak JVM execution memory of a task 696 -> 170 MB; at 6 GB of input CPU 2316 -> 2096 s, shuffle 20.43 -> 4.58 GB, spill 0.00 -> 0.00 GB, read 3.46 -> 2.57 GB, longest task 25 -> 7 s, peak JVM execution memory of a task 814 -> 306 MB; with hot keys, at 1 GB of input CPU 600 -> 691 s, shuffle 3.27 -> 0.78 GB, spill 0.00 -> 0.00 GB, read 0.58 -> 0.43 GB, longest task 8 -> 5 s, peak JVM execution memory of a task 696 -> 170 MB.

@@ -8,10 +8,14 @@ descends through the boxes, with one equi-join per level, and keeps only those w
 The reach shrinks on the way down. Each box names two witnesses: small boxes inside it that are sure to
 hold ``k`` candidates. No nearest neighbor can lie beyond a witness, so a point opens only a few boxes per
 level, however dense or lopsided the data is. Points that share a spot, a group and a label search only once.
+
+The lowest levels soon outgrow a broadcast. They are cut along the curve into regions, to which a search moves once to
+finish there. Most boxes around a point share a region, so its losing candidates are dropped before the next shuffle.
 """
 
 from collections.abc import Sequence
 from functools import reduce
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window
@@ -23,6 +27,10 @@ from nightrate.operators.joins import join_salted
 from nightrate.operators.ranking import top_per_group, with_running_total
 
 FAN_OUT = 16
+# A power of two, so that no box of up to this many leaves lies in two regions.
+LEAVES_PER_REGION = 2**14
+# A region in which more boxes than this are to be opened is shared by several tasks.
+SEARCHES_PER_TASK = 2**16
 
 _AXES = ("_x", "_y", "_z")
 _CORNERS = tuple(f"{axis}_{end}" for axis in _AXES for end in ("low", "high"))
@@ -31,6 +39,16 @@ _WITNESSES = ("_first_witness", "_last_witness")
 _TIE_MARGIN_M = 0.002
 # What the corners and witnesses of a box add to the measured size of a leaf.
 _BOX_BYTES = 320
+# One spot in so many descends ahead of the search, to tell how many tasks each region needs.
+_SPOTS_PER_SCOUT = 64
+
+
+class _Level(NamedTuple):
+    """The boxes of one size. If they are searched by region, the ``region`` of a ``_parent`` and their number."""
+
+    boxes: DataFrame
+    region: Column | None = None
+    regions: int = 0
 
 
 def nearest_neighbors(
@@ -58,7 +76,7 @@ def nearest_neighbors(
         raise ValueError("Only the single nearest neighbor can be asked to differ in a column.")
 
     label = F.col(different) if different else None
-    leaves, *levels = _levels(_leaves(_located(candidates), candidate_key, k, same, label), same, k or 1)
+    levels = _levels(_leaves(_located(candidates), candidate_key, k, same, label), same, k or 1)
 
     reach = F.lit(float("inf") if within_m is None else within_m + _TIE_MARGIN_M)
     tasks = int(points.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -67,14 +85,21 @@ def nearest_neighbors(
     task = F.pmod(F.xxhash64(*spot), F.lit(tasks)).cast("int")
     spots = _located(points).select(*spot).distinct().withColumn("_task", task).repartitionById(tasks, "_task")
     search = _with_axes(spots).withColumns({"_parent": F.lit(0), "_reach": reach})
-    for boxes in reversed(levels):
-        opened = _open(search, boxes, same, label)
-        carried = ["_task", *spot, *_AXES, F.col("_node").alias("_parent"), "_near"]
-        search = opened.select(*carried, (_shrunk_reach(spot, label) if k else reach).alias("_reach"))
-        search = search.where(F.col("_near") <= F.col("_reach"))
-
-    distance = arc_length(F.col("_near")).alias("distance_m")
-    pairs = _open(search, leaves, same, label).select(*spot, "neighbor", distance)
+    keys, starts = same, None
+    for level in reversed(levels):
+        boxes, at_leaves = level.boxes, level is levels[0]
+        if level.region is not None:
+            if starts is None:
+                keys, starts = ["_task", *same], _task_starts(search, level, spot)
+                search = _with_axes(_move_to_regions(search, level.region, starts, spot))
+            boxes = _copy_to_regions(boxes, level.region, starts)
+        opened = _open(search, _as_boxes(boxes, k or 1) if at_leaves else boxes, keys, label)
+        if not at_leaves:
+            carried = ["_task", *spot, *_AXES, F.col("_node").alias("_parent"), "_near"]
+            search = opened.select(*carried, (_shrunk_reach(spot, label) if k else reach).alias("_reach"))
+            search = search.where(F.col("_near") <= F.col("_reach"))
+
+    pairs = opened.select(*spot, "neighbor", arc_length(F.col("_near")).alias("distance_m"))
     if within_m is not None:
         pairs = pairs.where(F.col("distance_m") <= within_m)
     if k is not None:
@@ -92,8 +117,8 @@ def count_within(spots: DataFrame, candidates: DataFrame, candidate_key: str, wi
     reach = F.lit(within_m + _TIE_MARGIN_M)
     search, covered = _with_axes(_located(spots)).withColumns({"_parent": F.lit(0), "_reach": reach}), []
     inside = arc_length(_distance_across(F.struct(*_CORNERS))) <= within_m
-    for boxes in reversed(levels):
-        opened = _open(search, boxes, (), None).withColumns({"_parent": F.col("_node"), "_inside": inside})
+    for level in reversed(levels):
+        opened = _open(search, level.boxes, (), None).withColumns({"_parent": F.col("_node"), "_inside": inside})
         opened = cut_lineage(opened.select(*search.columns, "_size", "_inside"))
         covered.append(opened.where("_inside"))
         search = opened.where("NOT _inside").drop("_size", "_inside")
@@ -146,10 +171,11 @@ def _as_boxes(leaves: DataFrame, k: int) -> DataFrame:
     return boxes.withColumns({"_size": F.lit(1), **dict.fromkeys(_WITNESSES, itself)})
 
 
-def _levels(leaves: DataFrame, same: Sequence[str], k: int) -> list[DataFrame]:
+def _levels(leaves: DataFrame, same: Sequence[str], k: int) -> list[_Level]:
     """The leaves as boxes of one point, then ever larger boxes. Those of the last level all have parent 0.
 
-    A level is marked for broadcast if its number of rows and its widest row prove it small.
+    A level is marked for broadcast if its number of rows and its widest row prove it small. Otherwise it is searched
+    by region, unless its parents are larger than one.
     """
     count, groups, widest = leaves.agg(
         F.count("*"), F.count_distinct(F.struct(*same)) if same else F.lit(1), F.max(row_bytes(leaves.columns))
@@ -159,8 +185,15 @@ def _levels(leaves: DataFrame, same: Sequence[str], k: int) -> list[DataFrame]:
     while True:
         boxes = boxes.withColumn("_parent", F.floor(F.col("_node") / FAN_OUT))
         most_bytes = (count // leaves_per_box + groups) * (_BOX_BYTES + (widest or 0))
-        levels.append(F.broadcast(boxes) if is_small(most_bytes) else boxes)
         leaves_per_box *= FAN_OUT
+        if is_small(most_bytes):
+            levels.append(_Level(F.broadcast(boxes)))
+        elif leaves_per_box <= LEAVES_PER_REGION:
+            region = F.floor(F.col("_parent") * leaves_per_box / LEAVES_PER_REGION)
+            # Spark would deal a single partition out again for every join.
+            levels.append(_Level(boxes, region, max(2, count // LEAVES_PER_REGION + 1)))
+        else:
+            levels.append(_Level(boxes))
         if leaves_per_box >= count:
             return levels
         boxes = cut_lineage(_enclose(boxes, same, k))
@@ -181,6 +214,28 @@ def _enclose(boxes: DataFrame, same: Sequence[str], k: int) -> DataFrame:
     return enclosing.withColumns({witness: F.coalesce(witness, itself) for witness in _WITNESSES})
 
 
+def _task_starts(search: DataFrame, level: _Level, spot: Sequence[str]) -> np.ndarray:
+    """The first task of each region, followed by the number of all tasks. No result depends on these."""
+    scouts = search.where(F.pmod(F.hash(*spot), F.lit(_SPOTS_PER_SCOUT)) == 0)
+    seen = dict(scouts.groupBy(level.region).count().collect())
+    tasks = [1 + seen.get(region, 0) * _SPOTS_PER_SCOUT // SEARCHES_PER_TASK for region in range(level.regions)]
+    return np.cumsum([0, *tasks], dtype=np.int32)
+
+
+def _move_to_regions(search: DataFrame, region: Column, starts: np.ndarray, spot: Sequence[str]) -> DataFrame:
+    """Send each row to one ``_task`` of its region, which is the same for all rows of a spot."""
+    start = F.lit(starts)
+    task = start[region] + F.pmod(F.xxhash64(*spot), start[region + 1] - start[region]).cast("int")
+    return search.withColumn("_task", task).repartitionById(int(starts[-1]), "_task")
+
+
+def _copy_to_regions(boxes: DataFrame, region: Column, starts: np.ndarray) -> DataFrame:
+    """Send each box to every ``_task`` of its region. A region's size is fixed, so it can be joined without sorts."""
+    start = F.lit(starts)
+    task = F.explode(F.sequence(start[region], start[region + 1] - 1))
+    return boxes.withColumn("_task", task).repartitionById(int(starts[-1]), "_task").hint("shuffle_hash")
+
+
 def _open(search: DataFrame, boxes: DataFrame, same: Sequence[str], label: Column | None) -> DataFrame:
     """The children of each point's boxes that are within its reach and hold a label other than its own."""
     opened = search.join(boxes, ["_parent", *same]).withColumn("_near", _distance_to_box())

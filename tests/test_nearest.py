@@ -4,12 +4,13 @@ import numpy as np
 import pytest
 
 from nightrate.functions.geo import EARTH_RADIUS_M
-from nightrate.operators import nearest, proximity
+from nightrate.operators import execution, nearest, proximity
 from nightrate.operators.nearest import nearest_neighbors
 from nightrate.operators.proximity import with_proximity
 from nightrate.plans.market.neighborhoods import cross_border_neighbors
+from nightrate.plans.modeling.comparables import comparable_listing_price
 from nightrate.sources.tables import local_table
-from tests.support import assert_same_rows, listing, work_done, write_tables
+from tests.support import assert_same_rows, listing, sql_result, work_done, write_tables
 
 SCHEMA = "id bigint, kind string, area string, latitude double, longitude double"
 
@@ -96,6 +97,44 @@ def test_the_opened_boxes_of_small_levels_are_not_shuffled(spark, tmp_path):
     assert work.rows_shuffled < 5.5 * 4_000
 
 
+def test_losing_candidates_are_dropped_before_they_are_shuffled(spark, as_if_large, monkeypatch, tmp_path):
+    monkeypatch.setattr(execution, "SMALL_TABLE_BYTES", 20_000)
+    points, candidates = (local_table(spark, scattered(count, seed=count), SCHEMA) for count in (2_000, 4_000))
+    with work_done(spark, tmp_path) as work:
+        pairs = nearest_neighbors(points, candidates, "id", k=10, same=["kind"]).collect()
+    assert len(pairs) == 20_000 and work.rows_shuffled < 3 * len(pairs)
+
+
+@pytest.mark.parametrize(("k", "different"), [(10, None), (1, "area")])
+def test_searches_cross_regions_and_share_a_busy_one(spark, as_if_large, monkeypatch, k, different):
+    monkeypatch.setattr(nearest, "LEAVES_PER_REGION", 256)
+    monkeypatch.setattr(nearest, "SEARCHES_PER_TASK", 300)
+    searches, open_boxes = [], nearest._open
+    monkeypatch.setattr(nearest, "_open", lambda search, *rest: searches.append(search) or open_boxes(search, *rest))
+    candidates = scattered(700, seed=1)
+    far_off = [(-1 - number, kind, area, north + 1, east) for number, kind, area, north, east in scattered(1_200, 2)]
+    points = scattered(300, seed=3) + far_off
+    left, right = local_table(spark, points, SCHEMA), local_table(spark, candidates, SCHEMA)
+    pairs = nearest_neighbors(left, right, "id", k=k, same=["kind"], different=different)
+
+    expected = []
+    for point in points:
+        eligible = [other for other in candidates if not (different and other[2] == point[2])]
+        expected += [(point[0], *pair) for pair in by_distance(point, eligible)[:k]]
+    assert_same_rows(pairs.select("id", "neighbor.id", "distance_m"), expected)
+    assert max(row["count"] for row in searches[-2].groupBy("_task").count().collect()) < len(far_off) / 2
+
+
+def test_comparables_skip_incomplete_listings_and_count_repeated_ones(spark, tmp_path):
+    split = sql_result("train_test_split", write_tables(tmp_path / "ids", listings=list(map(listing, range(40)))))
+    train, test = ([row["listing_id"] for row in split.to_pylist() if row["split"] == s] for s in ("train", "test"))
+    known = [listing(train[0], price="$50"), listing(train[0], price="$50"), listing(train[1], price="$70")]
+    held_out = [listing(test[0]), listing(test[1], room_type="Boat")]
+    incomplete = [listing(train[2], latitude=None), listing(train[3], room_type=None), listing(test[2], latitude=91.0)]
+    priced = comparable_listing_price(spark, write_tables(tmp_path / "odd", listings=known + held_out + incomplete))
+    assert_same_rows(priced, [(test[0], 100.0, 3, 50.0, 0.0), (test[1], 100.0, 0, None, None)])
+
+
 def test_border_pairs_skip_incomplete_listings_and_keep_repeated_ones(spark, tmp_path):
     def at(listing_id: int, neighborhood: str | None, latitude: float | None = 0.0, **changes) -> dict:
         return listing(listing_id, neighborhood=neighborhood, latitude=latitude, longitude="0", **changes)
