Read each record once in cleanse_exports_by_header

Symptom: cleanse_exports_by_header read 3,374,060 rows to cleanse 400,000 listings.
Fix: Drop both extra passes: the header scan stops at the first line of each file block, and the gaps are counted in the pass that already counts what each filter leaves.
Effect: at 1 GB of input CPU 712 -> 676 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 9.23 -> 6.19 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 2971 -> 2703 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 55.47 -> 37.18 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 1 GB of input CPU 710 -> 595 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 9.23 -> 6.19 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -116,26 +116,28 @@ def cleansed_origin(folder: Folder) -> dict[str, Any]:
     return {} if source is None else {"source": source, "medians": folder.read_json(MEDIANS)}
 
 
-def count_funnel(typed: DataFrame) -> DataFrame:
-    """The rows, and the zero prices among them, that each filter leaves."""
+def count_funnel(typed: DataFrame, gaps_in: Sequence[str] = ()) -> DataFrame:
+    """The rows that each filter leaves, the zero prices among them and, per column of ``gaps_in``, their gaps."""
     steps = {
         "loaded": F.lit(True),
         "valid_host": valid_host(),
         "positive_price": positive_price(),
         "stay_within_year": stay_within_year(),
     }
-    return funnel(typed, steps, watch={"zero_prices": F.col("price") == 0})
+    gaps = {name: F.isnull(name) | F.isnan(name) for name in gaps_in}
+    return funnel(typed, steps, watch={"zero_prices": F.col("price") == 0, **gaps})
 
 
 def store_cleansed_and_report(typed: DataFrame, folder: Folder, source: Any) -> DataFrame:
     """``store_cleansed``, with a report of what each filter left and of any gaps and zero prices in the result."""
     stored = store_cleansed(typed, folder, source=None)
-    gaps = [F.count_if(F.isnull(name) | F.isnan(name)) for name in IMPUTED_COLUMNS]
-    zero_prices, *gap_counts = stored.agg(F.count_if(F.col("price") == 0), *gaps).first()
+    # The last step leaves exactly the rows that were stored, so one pass gives the whole report.
+    steps = count_funnel(fill_gaps(typed, folder.read_json(MEDIANS)), IMPUTED_COLUMNS).collect()
+    result = max(steps, key=lambda row: row.step_no)
     report = {
-        "rows_left": {row.step: row.rows_left for row in count_funnel(typed).collect()},
-        "gaps_left": dict(zip(IMPUTED_COLUMNS, gap_counts)),
-        "zero_prices_left": zero_prices,
+        "rows_left": {row.step: row.rows_left for row in steps},
+        "gaps_left": {name: result[name] for name in IMPUTED_COLUMNS},
+        "zero_prices_left": result.zero_prices,
     }
     folder.write_json(CLEANSING_REPORT, report)
     folder.write_json(_SOURCE, source)

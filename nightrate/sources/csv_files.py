@@ -108,10 +108,30 @@ def read_headers(spark: SparkSession, path: str) -> DataFrame:
             previous = paths[-1:]
 
     with batched_listing(spark):
-        first_blocks = spark.read.text(path, recursiveFileLookup=True).where("_metadata.file_block_start = 0")
-    lines = first_blocks.select("_metadata.file_path", "value").where("value != ''")
-    header = split_fields(F.col("value")).alias("header")
-    return cut_lineage(lines.mapInArrow(first_lines, lines.schema).select("file_path", header))
+        text = spark.read.text(path, recursiveFileLookup=True)
+    scan = text.select("_metadata.file_path", "_metadata.file_block_start", "value").where("value != ''")
+    tops = _first_row_per_block(scan)
+    lines = (scan if tops is None else tops).where("file_block_start = 0").drop("file_block_start")
+    if tops is None:
+        lines = cut_lineage(lines.mapInArrow(first_lines, lines.schema))
+    return lines.select("file_path", split_fields(F.col("value")).alias("header"))
+
+
+def _first_row_per_block(scan: DataFrame) -> DataFrame | None:
+    """The first row of each file block of a scan. Each block gets a task of its own, which reads no further.
+
+    None if the session's own ``spark.sql.files.openCostInBytes`` packs several blocks into a task.
+    """
+    spark = scan.sparkSession
+    task_bytes = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    # A limit is planned as a limit per task beneath one over all tasks. No DataFrame method gives the first alone.
+    limit_per_task = scan.limit(1)._jdf.logicalPlan().child()
+    tops = spark._jvm.org.apache.spark.sql.classic.Dataset.ofRows(spark._jsparkSession, limit_per_task)
+    with default_setting(spark, "spark.sql.files.openCostInBytes", task_bytes):
+        tasks = tops.queryExecution().toRdd().partitions()
+    if any(len(task.files()) > 1 for task in tasks):
+        return None
+    return cut_lineage(DataFrame(tops, spark)).coalesce(spark.sparkContext.defaultParallelism)
 
 
 def read_by_header(path: str, headers: DataFrame, names: Sequence[str]) -> DataFrame:
